@@ -1,0 +1,89 @@
+"""The whole run from delivered ZIP archives to the fraud report."""
+
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from cardwatch.functions.clock import date_literal
+from cardwatch.operators.grouping import summarize, union_all
+from cardwatch.plans.cycle.daily import DailyCycle
+from cardwatch.plans.fraud.rules import DAILY_RULES, RuleBook
+from cardwatch.plans.ingestion.archives import MEMBERS, unpack_new_archives
+from cardwatch.plans.ingestion.masters import read_masters, store_masters
+from cardwatch.schemas import DATE, STAGED_BLACKLIST_ENTRY, STAGED_TERMINAL, STAGED_TRANSACTION, TEXT, record
+from cardwatch.session import in_parallel
+from cardwatch.sources import feed_names
+from cardwatch.sources.delimited import parse_transaction_files
+from cardwatch.sources.feeds import Feed, Feeds, Masters
+from cardwatch.sources.workbooks import read_blacklists, read_terminal_lists
+from cardwatch.storage.warehouse import Table, Warehouse
+
+_MEMBER_KEY = record(archive_name=TEXT, member_path=TEXT)
+
+# One row per feed file found in an archive. It was consumed if `reason` is null, and refused otherwise.
+FILE_LEDGER = Table("archive_file_ledger", record(_MEMBER_KEY, feed=TEXT, file_date=DATE, reason=TEXT))
+
+_PARSERS: dict[str, Callable[[DataFrame, str], DataFrame]] = {
+    feed_names.BLACKLIST: read_blacklists,
+    feed_names.TERMINALS: read_terminal_lists,
+    feed_names.TRANSACTIONS: parse_transaction_files,
+}
+# Everything that was parsed, refused files included, so that the sender can be shown each fault.
+PARSED = {
+    feed: Table(f"archive_{feed}_parsed", record(schema, _MEMBER_KEY, reason=TEXT))
+    for feed, schema in zip(_PARSERS, (STAGED_BLACKLIST_ENTRY, STAGED_TERMINAL, STAGED_TRANSACTION))
+}
+
+
+def run_archives(warehouse: Warehouse, archives: DataFrame, masters: Masters, rules: RuleBook = DAILY_RULES) -> DailyCycle:
+    """Store the masters, take in the archives that are new, and run the daily cycle for their dates."""
+    in_parallel(warehouse.spark, partial(stage_archives, warehouse, archives), partial(store_masters, warehouse, masters))
+    cycle = DailyCycle(warehouse, read_masters(warehouse), rules)
+    cycle.catch_up(staged_feeds(warehouse))
+    return cycle
+
+
+def stage_archives(warehouse: Warehouse, archives: DataFrame) -> None:
+    """Unpack and parse the new archives, and decide in the same commit which of their feed files are consumed.
+
+    A file is refused if any part of it is faulty. It is also refused, as `date_closed`, if an earlier call took files
+    of its date or a later one, because a date's files must be loaded together.
+    """
+    last_staged = max((day for days in _consumed_dates(warehouse).values() for day in days), default=None)
+    closed = f"file_date <= {date_literal(last_staged)}" if last_staged else "false"
+    with warehouse.load() as load:
+        unpack_new_archives(warehouse, load, archives)
+        members = load.written(MEMBERS).selectExpr(*_MEMBER_KEY.names, "member_bytes")
+        files = feed_names.with_feed_and_date(members, "member_path").where("feed IS NOT NULL")
+        load.write_all(
+            {PARSED[feed]: parse(files.where(f"feed = '{feed}'").drop("feed"), "member_bytes") for feed, parse in _PARSERS.items()}
+        )
+        faulty_rows = union_all(load.written(table).where("reason IS NOT NULL") for table in PARSED.values())
+        faults = summarize(faulty_rows, _MEMBER_KEY.names, "min(reason) AS fault")
+        verdict = f"coalesce(fault, IF({closed}, 'date_closed', NULL)) AS reason"
+        load.append(FILE_LEDGER, files.join(faults, _MEMBER_KEY.names, "left").selectExpr("*", verdict))
+
+
+def refused_files(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(FILE_LEDGER).where("reason IS NOT NULL")
+
+
+def staged_feeds(warehouse: Warehouse) -> Feeds:
+    """Return the rows of all consumed files. Workbooks without rows still deliver their date, as an empty snapshot."""
+    dates = _consumed_dates(warehouse)
+    refused = refused_files(warehouse).selectExpr(*_MEMBER_KEY.names)
+
+    def consumed(feed: str) -> Feed:
+        rows = warehouse.read(PARSED[feed]).join(refused, _MEMBER_KEY.names, "left_anti")
+        return Feed(rows.drop(*_MEMBER_KEY.names, "reason"), tuple(dates.get(feed, ())))
+
+    return Feeds(consumed(feed_names.BLACKLIST), consumed(feed_names.TERMINALS), consumed(feed_names.TRANSACTIONS))
+
+
+def _consumed_dates(warehouse: Warehouse) -> dict[str, list[date]]:
+    if not warehouse.loads(FILE_LEDGER):
+        return {}
+    consumed = warehouse.read(FILE_LEDGER).where("reason IS NULL")
+    return dict(summarize(consumed, ["feed"], "sort_array(collect_set(file_date))").collect())
