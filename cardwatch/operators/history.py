@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from cardwatch.functions.clock import OPEN_END, date_array, load_time
 from cardwatch.functions.expressions import digest, quoted, struct_of, window
 from cardwatch.operators.grouping import greatest_per_key, summarize, union_all
+from cardwatch.schemas import INT, TEXT, record, sql_type
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,10 @@ class Dimension:
     def tracked(self) -> list[str]:
         return [name for name in self.schema.names if name not in self.keys]
 
+    @property
+    def tracked_schema(self) -> StructType:
+        return record(**{name: self.schema[name].dataType for name in self.tracked})
+
     @property
     def key_sql(self) -> list[str]:
         return [quoted(name) for name in self.keys]
@@ -135,8 +140,7 @@ def _replay(events: str, dimension: Dimension) -> str:
     It has to be a fold: a listing that is ignored leaves the state alone, so the next one is compared with an older
     row, not with its neighbour.
     """
-    values_type = StructType([dimension.schema[name] for name in dimension.tracked]).toDDL()
-    change_type = f"STRUCT<day INT, type STRING, state STRUCT<{values_type}>, previous STRUCT<{values_type}>>"
+    change_type = sql_type(record(day=INT, type=TEXT, state=dimension.tracked_schema, previous=dimension.tracked_schema))
     live = "IF(try_element_at(changes, -1).type != 'D', try_element_at(changes, -1).state, NULL)"
     if dimension.null_safe:
         differs = f"event.listed != {live}"

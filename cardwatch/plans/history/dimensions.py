@@ -45,10 +45,9 @@ class StoredHistory:
     def __init__(self, warehouse: Warehouse, dimension: Dimension):
         self.warehouse = warehouse
         self.dimension = dimension
-        previous = record(**{name: dimension.schema[name].dataType for name in dimension.tracked})
         self.table = Table(
             f"{dimension.name}_hist",
-            record(dimension.schema, file_date=DATE, change_type=TEXT, previous=previous, version_id=TEXT),
+            record(dimension.schema, file_date=DATE, change_type=TEXT, previous=dimension.tracked_schema, version_id=TEXT),
         )
         self.quarantine = Table(
             f"{dimension.name}_quarantine", record(dimension.schema, file_date=DATE, reason=TEXT, row_count=LONG)

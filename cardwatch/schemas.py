@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cardwatch.functions.expressions import quoted
+
 TEXT = T.StringType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
@@ -28,14 +30,21 @@ def record(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def sql_type(kind: T.DataType) -> str:
+    """Spell a type for SQL. Spark's own short form does not quote the names of a struct's fields."""
+    if isinstance(kind, T.StructType):
+        return f"STRUCT<{', '.join(f'{quoted(field.name)} {sql_type(field.dataType)}' for field in kind)}>"
+    return kind.simpleString()
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name and cast them to its types."""
-    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
+    return rows.selectExpr(*(f"CAST({quoted(f.name)} AS {sql_type(f.dataType)}) AS {quoted(f.name)}" for f in schema))
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """Return a frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    nulls = ", ".join(f"CAST(NULL AS {sql_type(f.dataType)}) AS {quoted(f.name)}" for f in schema)
     return spark.sql(f"SELECT {nulls} WHERE false")
 
 
