@@ -7,7 +7,7 @@ from datetime import date
 
 from cardwatch.catalogue import all_queries
 from cardwatch.plans.cycle.daily import REPORT, DailyCycle
-from cardwatch.plans.cycle.from_archives import refused_files, run_archives
+from cardwatch.plans.cycle.from_files import REFUSED_FILES, run_archives, run_folder
 from cardwatch.plans.fraud.export import export_report
 from cardwatch.session import cluster_session
 from cardwatch.sources.archives import read_archive_folder
@@ -38,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = command("daily", _daily, "data", "warehouse")
     daily.add_argument("--date", type=date.fromisoformat, help="the business date; without it, all outstanding dates run")
     command("archives", _archives, "archives", "data", "warehouse")
+    command("files", _files, "inbox", "data", "warehouse")
     command("export", _export, "warehouse")
     return parser
 
@@ -63,7 +64,7 @@ def _daily(arguments: argparse.Namespace) -> None:
     inputs = Inputs(spark, arguments.data)
     cycle = DailyCycle(Warehouse(spark, arguments.warehouse), inputs.masters())
     if arguments.date:
-        cycle.run_day(inputs.feeds(), arguments.date)
+        cycle.run_day(inputs.feeds([arguments.date]), arguments.date)
     else:
         cycle.catch_up(inputs.feeds())
     _print_progress(cycle)
@@ -72,10 +73,15 @@ def _daily(arguments: argparse.Namespace) -> None:
 def _archives(arguments: argparse.Namespace) -> None:
     """Run the daily cycle from a folder of ZIP archives, with the masters of a folder of input tables."""
     spark = cluster_session()
-    warehouse = Warehouse(spark, arguments.warehouse)
-    cycle = run_archives(warehouse, read_archive_folder(spark, arguments.archives), Inputs(spark, arguments.data).masters())
-    _print_progress(cycle)
-    print(f"{refused_files(warehouse).count()} files refused")
+    archives, masters = read_archive_folder(spark, arguments.archives), Inputs(spark, arguments.data).masters()
+    _print_progress(run_archives(Warehouse(spark, arguments.warehouse), archives, masters))
+
+
+def _files(arguments: argparse.Namespace) -> None:
+    """Run the daily cycle from a folder of loose feed files, with the masters of a folder of input tables."""
+    spark = cluster_session()
+    masters = Inputs(spark, arguments.data).masters()
+    _print_progress(run_folder(Warehouse(spark, arguments.warehouse), arguments.inbox, masters))
 
 
 def _export(arguments: argparse.Namespace) -> None:
@@ -86,3 +92,4 @@ def _export(arguments: argparse.Namespace) -> None:
 
 def _print_progress(cycle: DailyCycle) -> None:
     print(f"{len(cycle.warehouse.dates(REPORT))} dates scored, {cycle.report().count()} alerts in the report")
+    print(f"{cycle.warehouse.read(REFUSED_FILES).count()} files refused")

@@ -6,13 +6,11 @@ error over any number of them (Almeida et al., "Scalable Bloom Filters", 2007).
 """
 
 import math
-from collections.abc import Collection, Mapping
-from datetime import date
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.clock import date_literal
 from cardwatch.operators.grouping import summarize
 from cardwatch.schemas import DATE, LONG, record
 
@@ -47,12 +45,11 @@ def _mask(word: int) -> str:
     return f"(shiftleft(1L, hash(_hash, {2 * word})) | shiftleft(1L, hash(_hash, {2 * word + 1})))"
 
 
-def build_filters(rows: DataFrame, key: str, block_counts: Mapping[date, int]) -> DataFrame:
+def build_filters(rows: DataFrame, key: str, blocks: int) -> DataFrame:
     """Return the non-empty blocks of one filter per date over the values of `key`."""
-    sizes = ", ".join(f"{date_literal(day)}, {blocks}L" for day, blocks in block_counts.items())
     return summarize(
-        rows.selectExpr("file_date", f"xxhash64({key}) AS _hash", f"map({sizes})[file_date] AS block_count"),
-        ["file_date", "block_count", "pmod(_hash, block_count) AS block"],
+        rows.selectExpr("file_date", f"xxhash64({key}) AS _hash"),
+        ["file_date", f"{blocks}L AS block_count", f"pmod(_hash, {blocks}L) AS block"],
         *(f"bit_or({_mask(n)}) AS word_{n}" for n in range(WORDS)),
     )
 

@@ -146,26 +146,47 @@ def _search_across_cluster(placed: DataFrame) -> list[DataFrame]:
         levels.append(level)
 
 
-def personalized_rank(edges: DataFrame, bases: DataFrame, damping: float, steps: int) -> DataFrame:
-    """Give each `node` its `degree` and its personalized PageRank `score` after a fixed number of steps.
+def bipartite_rank(edges: DataFrame, sources: DataFrame, damping: float, steps: int) -> DataFrame:
+    """Give each `node` of each `side` its `degree` and its personalized PageRank `score` after a number of steps.
 
-    The edges must be distinct. `bases` has a `base` for some of their nodes, and the others have 0. Scores start at the
-    base. In each step a node keeps `1 - damping` of its base and gets `damping` of what its neighbours share out.
-    """
-    links = both_ways(edges).toDF("node", "neighbour")
-    [hubs] = find_hot_keys(links, "node")
-
-    def gather(shares: DataFrame, base_weight: float) -> DataFrame:
-        kept = bases.selectExpr("node", f"base * {base_weight!r}D AS kept")
-        return summarize(union_all([shares, kept]), ["node"], "count(share) AS degree", "sum(coalesce(share, kept)) AS score")
+    The distinct edges join nodes of side `a` to nodes of side `b`. Those of the distinct `sources` that are on side `a`
+    share a base of 1, at which the scores start. In each step a node keeps `1 - damping` of its base and gets
+    `damping` of what its neighbours share out.
 
-    scores = gather(links.selectExpr("node", "0D AS share"), 1.0)
-    for step in range(steps):
-        if step and step % STEPS_PER_CHECKPOINT == 0:
+    One side's scores depend only on the other's. So a pass over the edges goes one way, and carries two steps' scores.
+    """
+    if steps < 1:
+        raise ValueError("at least one step is needed")
+    hubs = dict(zip("ab", find_hot_keys(edges, "a", "b")))
+    degrees = summarize(edges, ["a AS node"], "count(*) AS degree")
+    nodes, source_count = materialize_counting(
+        degrees.join(sources.selectExpr("node", "true AS is_source"), "node", "left"), "is_source"
+    )
+    base = 1 / source_count if source_count else 0.0
+    kept = f"IF(is_source, {base * (1 - damping)!r}D, 0)"
+    kept_by_sources = nodes.where("is_source").selectExpr("node", "0 AS edges", f"{kept} AS score", f"{kept} AS next_score")
+
+    def step_from(side: str, scores: DataFrame) -> DataFrame:
+        other = "b" if side == "a" else "a"
+        shares = lookup(edges, scores.withColumnRenamed("node", side), side, hubs[side], spread_by=other).selectExpr(
+            f"{other} AS node", "1 AS edges", *(f"{damping!r}D * {name} / degree AS {name}" for name in ("score", "next_score"))
+        )
+        received = shares.unionByName(kept_by_sources) if other == "a" else shares
+        return summarize(received, ["node"], "sum(edges) AS degree", "sum(score) AS score", "sum(next_score) AS next_score")
+
+    scores = nodes.selectExpr("node", "degree", f"IF(is_source, {base!r}D, 0) AS score", f"{kept} AS next_score")
+    side, other = "ab"
+    for steps_left in range(steps - 1, 0, -1):
+        scores = step_from(side, scores)
+        side, other = other, side
+        if steps_left % STEPS_PER_CHECKPOINT == 1:
             scores = materialize(scores)
-        sent = lookup(links, scores, "node", hubs, spread_by="neighbour", how="inner")
-        scores = gather(sent.selectExpr("neighbour AS node", f"{damping!r}D * score / degree AS share"), 1 - damping)
-    return scores
+    return union_all(
+        [
+            scores.selectExpr(f"'{side}' AS side", "node", "degree", "next_score AS score"),
+            step_from(side, scores).selectExpr(f"'{other}' AS side", "node", "degree", "score"),
+        ]
+    )
 
 
 ship_with_tasks(__name__)

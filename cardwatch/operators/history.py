@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from cardwatch.functions.clock import OPEN_END, date_array, load_time
 from cardwatch.functions.expressions import digest, quoted, struct_of, window
-from cardwatch.operators.grouping import greatest_per_key, summarize, union_all
+from cardwatch.operators.grouping import greatest_per_key, summarize
 from cardwatch.schemas import INT, TEXT, record, sql_type
 
 
@@ -75,24 +75,17 @@ def resolve_snapshots(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
 
 def unused_snapshot_rows(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     """Return the distinct snapshot rows that cannot become versions, with a `reason` and their `row_count`."""
+    keyed, complete = _all_present(dimension.keys), _all_present(dimension.required)
     tracked = struct_of(dimension.tracked_sql)
-    complete = _all_present(dimension.required)
-    columns = [*dimension.key_sql, *dimension.tracked_sql, "file_date"]
-    keyless = summarize(snapshots.where(f"NOT ({_all_present(dimension.keys)})"), columns, "count(*) AS row_count")
-
     doubtful = resolve_snapshots(snapshots, dimension).where(f"listings > 1 OR NOT ({complete})")
     winners = doubtful.selectExpr(*dimension.key_sql, "file_date", f"{tracked} AS _winner")
-    others = summarize(
-        snapshots.join(winners, [*dimension.keys, "file_date"]),
-        columns,
+    suspects = snapshots.join(winners, [*dimension.keys, "file_date"], "left").where(f"_winner IS NOT NULL OR NOT ({keyed})")
+    return summarize(
+        suspects,
+        [*dimension.key_sql, *dimension.tracked_sql, "file_date"],
+        f"CASE WHEN NOT ({keyed}) THEN 'null_key' WHEN {complete} THEN 'repeated_key' ELSE 'missing_value' END AS reason",
         f"count(*) - max(IF({complete} AND {tracked} = _winner, 1, 0)) AS row_count",
-    )
-    return union_all(
-        [
-            keyless.selectExpr("*", "'null_key' AS reason"),
-            others.where("row_count > 0").selectExpr("*", f"IF({complete}, 'repeated_key', 'missing_value') AS reason"),
-        ]
-    )
+    ).where("row_count > 0")
 
 
 def find_changes(

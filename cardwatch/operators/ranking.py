@@ -25,4 +25,5 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str, weight: s
     range_start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range]")
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     position = range_start + F.sum("_weight").over(so_far) - F.col("_weight")
-    return ranged.withColumn(name, position).drop("_range", "_weight")
+    placed = ranged.repartitionById(max(totals, default=0) + 1, "_range")
+    return placed.withColumn(name, position).drop("_range", "_weight")

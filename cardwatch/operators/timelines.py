@@ -57,11 +57,14 @@ class LookBack:
         depth: How far back the measures reach.
         measures: SQL by column name, in which `{window}` stands for the inside of the OVER clause.
         lane: Further columns that the earlier rows must share with the row.
+        still_needed: A condition for the rows that later steps or the result can use. Others may be dropped here. It
+            is applied only to timelines that are not sliced, so it may use measures that reach beyond `depth`.
     """
 
     depth: int
     measures: Mapping[str, str]
     lane: tuple[str, ...] = ()
+    still_needed: str | None = None
 
     def over(self, spec: str) -> dict[str, str]:
         return {name: sql.replace("{window}", spec) for name, sql in self.measures.items()}
@@ -125,6 +128,8 @@ def _measure_slices(rows: DataFrame, timeline: Timeline, steps: Sequence[LookBac
         if sliced:
             columns |= _seam_flags(number, step.depth, spec)
         rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
+        if step.still_needed:
+            rows = rows.where(f"_slice IS NOT NULL OR ({step.still_needed})" if sliced else step.still_needed)
     return rows
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators.history import latest_state
 from cardwatch.plans.casework import investigation, tuning
-from cardwatch.plans.fraud.queries import staged_report, staged_terminals_history
 from cardwatch.plans.fraud.rules import AMOUNT_FALLING, AMOUNT_PROBING, DAILY_RULES
-from cardwatch.plans.fraud.scoring import daily_hits
+from cardwatch.plans.fraud.scoring import daily_hits, fraud_report
+from cardwatch.plans.fraud.staged import report_inputs, sequence_inputs
 from cardwatch.plans.history.dimensions import TERMINALS
 from cardwatch.plans.transactions import Traffic, current_rows
-from cardwatch.sources.feeds import Feed
 from cardwatch.sources.tables import Inputs
 
 CITY_LIMITS_MINUTES = (5, 15, 30, 60, 120, 240)
@@ -22,54 +21,49 @@ MIN_CARDS_PER_TERMINAL = 5
 
 def city_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many alerts and cards the two-city rule would give under limits from 5 minutes to 4 hours."""
-    inputs = Inputs(spark, data_dir)
-    return tuning.sweep_city_limit(Feed.of(inputs.transactions()), staged_terminals_history(inputs), CITY_LIMITS_MINUTES)
+    return tuning.sweep_city_limit(*sequence_inputs(Inputs(spark, data_dir)), CITY_LIMITS_MINUTES)
 
 
 def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the precision and recall of the sequence rules against analysts' verdicts."""
     inputs, rules = Inputs(spark, data_dir), [*DAILY_RULES.sequences, AMOUNT_FALLING]
-    return tuning.precision_and_recall(inputs.transactions(), staged_terminals_history(inputs), inputs.reviews(), rules)
+    return tuning.precision_and_recall(*sequence_inputs(inputs), rules, inputs.reviews())
 
 
 def alert_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which alerts stand, fall or are new once corrections apply and late rows are put on their true day."""
-    inputs = Inputs(spark, data_dir)
-    return tuning.restate_hits(inputs.transactions(), staged_terminals_history(inputs), DAILY_RULES.sequences)
+    return tuning.restate_hits(*sequence_inputs(Inputs(spark, data_dir)), DAILY_RULES.sequences)
 
 
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count alerts and affected passports per report day and rule, with all subtotals."""
-    return investigation.summarize_alerts(staged_report(Inputs(spark, data_dir)))
+    return investigation.summarize_alerts(fraud_report(*report_inputs(Inputs(spark, data_dir))))
 
 
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the passports in the fraud report into a work queue."""
-    return investigation.offender_queue(staged_report(Inputs(spark, data_dir)))
+    return investigation.offender_queue(fraud_report(*report_inputs(Inputs(spark, data_dir))))
 
 
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect what a card did in the half hour before and after each of its amount-probing alerts."""
     transactions = Inputs(spark, data_dir).transactions()
-    hits = daily_hits(transactions, None, [AMOUNT_PROBING], Traffic.of(transactions))
+    hits = daily_hits(transactions, None, Traffic.of(transactions), [AMOUNT_PROBING])
     return investigation.surrounding_activity(hits, current_rows(transactions), EVIDENCE_REACH)
 
 
 def post_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the money that left each flagged card while its alert waited for the daily report, and afterwards."""
-    inputs = Inputs(spark, data_dir)
-    transactions = inputs.transactions()
-    traffic = Traffic.of(transactions)
-    hits = daily_hits(transactions, staged_terminals_history(inputs), DAILY_RULES.sequences, traffic)
+    transactions, terminals, traffic = sequence_inputs(Inputs(spark, data_dir))
+    hits = daily_hits(transactions, terminals, traffic, DAILY_RULES.sequences)
     return investigation.spending_after_first_hit(hits, current_rows(transactions), traffic)
 
 
 def terminal_alert_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the five live terminals in each city at which the most cards trigger alerts."""
-    inputs = Inputs(spark, data_dir)
-    transactions, history = inputs.transactions(), staged_terminals_history(inputs)
-    hits = daily_hits(transactions, history, DAILY_RULES.sequences, Traffic.of(transactions))
-    return investigation.top_terminals(hits, latest_state(history, TERMINALS), TERMINALS_PER_CITY)
+    transactions, terminals, traffic = sequence_inputs(Inputs(spark, data_dir))
+    hits = daily_hits(transactions, terminals, traffic, DAILY_RULES.sequences)
+    return investigation.top_terminals(hits, latest_state(terminals, TERMINALS), TERMINALS_PER_CITY)
 
 
 def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:

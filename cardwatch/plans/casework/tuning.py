@@ -12,21 +12,23 @@ from cardwatch.operators.grouping import summarize, union_all
 from cardwatch.plans.fraud.rules import CityChange, SequenceRule
 from cardwatch.plans.fraud.scoring import daily_hits, sequence_hits, with_terminal_at_run
 from cardwatch.plans.transactions import EVENT_DATE, Traffic, current_rows, verdicts
-from cardwatch.sources.feeds import Feed
+from cardwatch.sources.feeds import distinct_dates
 
 ANY_RULE = "any_rule"
 
 
-def sweep_city_limit(feed: Feed, terminals_history: DataFrame, limits_minutes: Sequence[int]) -> DataFrame:
+def sweep_city_limit(
+    transactions: DataFrame, terminals_history: DataFrame, traffic: Traffic, limits_minutes: Sequence[int]
+) -> DataFrame:
     """Count the two-city rule's hits, cards and amount per date and time limit, from one pass at the widest limit."""
     widest = CityChange(timedelta(minutes=max(limits_minutes)))
     each_limit = f"explode(array({', '.join(map(str, limits_minutes))})) AS limit_minutes"
     hits = (
-        daily_hits(feed.rows, terminals_history, [widest], Traffic.of(feed.rows))
+        daily_hits(transactions, terminals_history, traffic, [widest])
         .selectExpr("file_date", "card_num", "amount", "transaction_date - previous_dt AS gap", each_limit)
         .where("gap <= limit_minutes * INTERVAL 1 MINUTE")
     )
-    dates = feed.rows.sparkSession.sql(f"SELECT explode({date_array(feed.dates)}) AS file_date")
+    dates = transactions.sparkSession.sql(f"SELECT explode({date_array(distinct_dates(transactions))}) AS file_date")
     return summarize(
         union_all([hits, dates.selectExpr("file_date", each_limit)]),
         ["limit_minutes", "file_date"],
@@ -37,12 +39,16 @@ def sweep_city_limit(feed: Feed, terminals_history: DataFrame, limits_minutes: S
 
 
 def precision_and_recall(
-    transactions: DataFrame, terminals_history: DataFrame, reviews: DataFrame, rules: Sequence[SequenceRule]
+    transactions: DataFrame,
+    terminals_history: DataFrame,
+    traffic: Traffic,
+    rules: Sequence[SequenceRule],
+    reviews: DataFrame,
 ) -> DataFrame:
     """Compare the transaction ids that each rule flags, and that any of them flags, with the analysts' verdicts."""
     decided = verdicts(reviews)
     flagged = (
-        daily_hits(transactions, terminals_history, rules, Traffic.of(transactions))
+        daily_hits(transactions, terminals_history, traffic, rules)
         .selectExpr("transaction_id", f"explode(array(rule_name, '{ANY_RULE}')) AS rule_name")
         .distinct()
         .join(decided, "transaction_id", "left")
@@ -62,12 +68,13 @@ def precision_and_recall(
     )
 
 
-def restate_hits(transactions: DataFrame, terminals_history: DataFrame, rules: Sequence[SequenceRule]) -> DataFrame:
+def restate_hits(
+    transactions: DataFrame, terminals_history: DataFrame, traffic: Traffic, rules: Sequence[SequenceRule]
+) -> DataFrame:
     """Score again with only the latest versions, each on its true day, and compare with the hits as delivered.
 
     A flagged id is `confirmed` if both agree, `withdrawn` if it no longer hits, and `added` if it hits only now.
     """
-    traffic = Traffic.of(transactions)
     corrected = current_rows(transactions).withColumn("file_date", F.expr(EVENT_DATE))
     both = union_all([transactions.selectExpr("*", "false AS restated"), corrected.selectExpr("*", "true AS restated")])
     located = with_terminal_at_run(both, terminals_history, traffic)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.plans.cycle.daily import DailyCycle
-from cardwatch.plans.cycle.from_archives import run_archives
+from cardwatch.plans.cycle.from_files import run_archives
 from cardwatch.sources.tables import Inputs
 from cardwatch.storage.warehouse import Warehouse
 

@@ -10,7 +10,7 @@ from cardwatch.plans.fraud.rules import CITY_CHANGE, CityChange
 from cardwatch.plans.fraud.scoring import sequence_hits, with_terminal_at_run
 from cardwatch.plans.history.dimensions import TERMINALS
 from cardwatch.plans.transactions import DATED, EVENT_DATE, TIE_BREAKERS, Traffic
-from cardwatch.sources.feeds import Feed
+from cardwatch.sources.feeds import Feed, distinct_dates
 
 _ON_A_CARD = f"{DATED} AND card_num IS NOT NULL"
 _HIT = ("file_date", "card_num", "transaction_id", "transaction_date AS event_dt", "city", "previous_dt", "previous_city")
@@ -27,7 +27,9 @@ def city_changes_as_of_event(transactions: DataFrame, terminals: Feed, rule: Cit
     return sequence_hits(located, traffic.timeline("file_date"), [rule]).selectExpr(*_HIT)
 
 
-def city_changes_across_files(feed: Feed, terminals_history: DataFrame, rule: CityChange = CITY_CHANGE) -> DataFrame:
+def city_changes_across_files(
+    transactions: DataFrame, terminals_history: DataFrame, traffic: Traffic, rule: CityChange = CITY_CHANGE
+) -> DataFrame:
     """Compare each transaction with the card's nearest earlier one among all files up to its own.
 
     Every run sees a different timeline, yet none is built in full. One pass over the timeline of all files finds the
@@ -35,10 +37,9 @@ def city_changes_across_files(feed: Feed, terminals_history: DataFrame, rule: Ci
     context for the runs from its own file to its neighbour's, since later runs see that neighbour instead. Whatever
     precedes a candidate in its run is among these rows, so a second pass over them alone decides.
     """
-    traffic = Traffic.of(feed.rows)
     ties = (*TIE_BREAKERS, "file_date")
     this = struct_of(["transaction_date", *ties, "city"])
-    located = with_terminal_at_run(feed.rows.where(_ON_A_CARD), terminals_history, traffic)
+    located = with_terminal_at_run(transactions.where(_ON_A_CARD), terminals_history, traffic)
     neighbours = look_back(
         located,
         traffic.timeline(ties=ties),
@@ -47,7 +48,7 @@ def city_changes_across_files(feed: Feed, terminals_history: DataFrame, rule: Ci
         " AND (file_date != before.file_date OR city != before.city)",
     )
 
-    served_runs = f"filter({date_array(feed.dates)}, day -> day >= before.file_date AND day <= file_date)"
+    served_runs = f"filter({date_array(distinct_dates(transactions))}, day -> day >= before.file_date AND day <= file_date)"
     roles = f"""concat(
         array(struct(file_date AS run_date, false AS is_context, {this} AS entry)),
         transform({served_runs}, day -> struct(day AS run_date, true AS is_context, before AS entry))

@@ -3,39 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.functions.clock import SECOND, interval
-from cardwatch.plans.fraud import rules, scoring
+from cardwatch.plans.fraud import rules, scoring, staged
 from cardwatch.plans.fraud.city_variants import city_changes_across_files, city_changes_as_of_event
 from cardwatch.plans.fraud.export import EXPORT, export_report
 from cardwatch.plans.fraud.holders import join_masters, publish_holders_view
-from cardwatch.plans.history.dimensions import BLACKLIST, TERMINALS, history_of
 from cardwatch.plans.transactions import Traffic
 from cardwatch.sources.feeds import Feed
 from cardwatch.sources.tables import Inputs
 from cardwatch.storage.warehouse import Warehouse
 
 
-def staged_terminals_history(inputs: Inputs) -> DataFrame:
-    return history_of(Feed.of(inputs.terminals()), TERMINALS)
-
-
-def staged_blacklist_history(inputs: Inputs) -> DataFrame:
-    return history_of(Feed.of(inputs.blacklist()), BLACKLIST)
-
-
-def staged_report(inputs: Inputs) -> DataFrame:
-    """Compute what the daily cycle would report for the staged feeds, without storing anything."""
-    histories = staged_terminals_history(inputs), staged_blacklist_history(inputs)
-    return scoring.fraud_report(inputs.transactions(), join_masters(inputs.masters()), *histories)
-
-
 def _document_alerts(inputs: Inputs, rule: rules.DocumentRule, blacklist: DataFrame | None = None) -> DataFrame:
     return scoring.document_alerts(inputs.transactions(), join_masters(inputs.masters()), [rule], blacklist)
 
 
-def _sequence_alerts(inputs: Inputs, rule: rules.SequenceRule, terminals: DataFrame | None = None) -> DataFrame:
+def _amount_alerts(inputs: Inputs, rule: rules.AmountProbing) -> DataFrame:
     transactions = inputs.transactions()
     traffic = Traffic.of(transactions)
-    hits = scoring.daily_hits(transactions, terminals, [rule], traffic)
+    hits = scoring.daily_hits(transactions, None, traffic, [rule])
     return scoring.sequence_alerts(hits, join_masters(inputs.masters()), traffic)
 
 
@@ -57,35 +42,37 @@ def fraud_expired_account(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_blacklisted_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag people on the blacklist of the run who used a card on or before their list date."""
     inputs = Inputs(spark, data_dir)
-    return _document_alerts(inputs, rules.BLACKLISTED_UNTIL, staged_blacklist_history(inputs))
+    return _document_alerts(inputs, rules.BLACKLISTED_UNTIL, staged.blacklist_history(inputs))
 
 
 def fraud_blacklisted_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag people on the blacklist of the run who used a card on or after their list date."""
     inputs = Inputs(spark, data_dir)
-    return _document_alerts(inputs, rules.BLACKLISTED_SINCE, staged_blacklist_history(inputs))
+    return _document_alerts(inputs, rules.BLACKLISTED_SINCE, staged.blacklist_history(inputs))
 
 
 def fraud_city_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag transactions that follow one in another city on the same card within an hour."""
     inputs = Inputs(spark, data_dir)
-    return _sequence_alerts(inputs, rules.CITY_CHANGE, staged_terminals_history(inputs))
+    transactions, terminals, traffic = staged.sequence_inputs(inputs)
+    hits = scoring.daily_hits(transactions, terminals, traffic, [rules.CITY_CHANGE])
+    return scoring.sequence_alerts(hits, join_masters(inputs.masters()), traffic)
 
 
 def fraud_amount_probing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag a success that ends four attempts with rising amounts within 20 minutes."""
-    return _sequence_alerts(Inputs(spark, data_dir), rules.AMOUNT_PROBING)
+    return _amount_alerts(Inputs(spark, data_dir), rules.AMOUNT_PROBING)
 
 
 def fraud_amount_falling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag a success that ends four attempts with ever smaller amounts within 20 minutes."""
-    return _sequence_alerts(Inputs(spark, data_dir), rules.AMOUNT_FALLING)
+    return _amount_alerts(Inputs(spark, data_dir), rules.AMOUNT_FALLING)
 
 
 def amount_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the measures behind the amount rule for every outgoing transaction, to tune it or explain an alert."""
     transactions, rule = Inputs(spark, data_dir).transactions(), rules.AMOUNT_PROBING
-    measured = scoring.sequence_measures(transactions, Traffic.of(transactions).timeline("file_date"), [rule])
+    measured = scoring.sequence_measures(transactions, Traffic.of(transactions).timeline("file_date"), rule)
     return measured.selectExpr(
         "file_date",
         "card_num",
@@ -102,8 +89,7 @@ def amount_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_city_cross_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch two-city use that spans daily files, by scoring each file with all earlier ones as context."""
-    inputs = Inputs(spark, data_dir)
-    return city_changes_across_files(Feed.of(inputs.transactions()), staged_terminals_history(inputs))
+    return city_changes_across_files(*staged.sequence_inputs(Inputs(spark, data_dir)))
 
 
 def fraud_city_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,13 +100,11 @@ def fraud_city_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach holder, terminal and blacklist facts, as known at each daily run, to every dated transaction."""
-    inputs = Inputs(spark, data_dir)
-    histories = staged_terminals_history(inputs), staged_blacklist_history(inputs)
-    return scoring.enrich(inputs.transactions(), join_masters(inputs.masters()), *histories)
+    return scoring.enrich(*staged.report_inputs(Inputs(spark, data_dir)))
 
 
 def fraud_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the report of all past days in one pass and export it newest first, with each alert's rank."""
     warehouse = Warehouse.temporary(spark)
-    export_report(warehouse, staged_report(Inputs(spark, data_dir)))
+    export_report(warehouse, scoring.fraud_report(*staged.report_inputs(Inputs(spark, data_dir))))
     return warehouse.read(EXPORT)

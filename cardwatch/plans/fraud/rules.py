@@ -1,6 +1,6 @@
 """What each fraud rule looks for. `scoring` applies them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import ClassVar, Literal
 
@@ -57,6 +57,11 @@ class CityChange:
     def condition(self) -> str:
         return f"city != previous_city AND transaction_date - previous_dt <= {interval(self.limit)}"
 
+    @property
+    def screen(self) -> LookBack:
+        """A first step that rules out most rows. Here it is the whole rule."""
+        return replace(self.steps[0], still_needed=self.condition)
+
 
 @dataclass(frozen=True)
 class AmountProbing:
@@ -111,6 +116,13 @@ class AmountProbing:
             f" AND transaction_date - first_dt <= {interval(self.span)}"
         )
 
+    @property
+    def screen(self) -> LookBack:
+        """A first step that rules out most rows: few cards fail often enough to be worth this rule's two sorts."""
+        whole = "{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        failures = f"count_if(outgoing AND ({SUCCEEDED}) IS NOT TRUE) OVER ({whole})"
+        return LookBack(1, {"failure_count": failures}, still_needed=f"failure_count >= {self.attempts - 1}")
+
 
 SequenceRule = CityChange | AmountProbing
 

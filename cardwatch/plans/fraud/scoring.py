@@ -4,10 +4,9 @@ Each `file_date` is a run of its own: it is reported at its load time, against t
 are live then, and its sequences do not reach into other files. Any number of runs is scored in one pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import load_time
 from cardwatch.operators.grouping import summarize, union_all
@@ -77,26 +76,40 @@ def document_alerts(
     return firsts.selectExpr(*ALERT.names)
 
 
-def sequence_measures(
-    transactions: DataFrame, timeline: Timeline, rules: Sequence[SequenceRule], keep: str | None = None
-) -> DataFrame:
-    """Add the measures of all rules in one shuffle. Rules that walk the same lane also share its sort."""
-    lanes: dict[tuple, dict[str, str]] = {}
-    for rule in rules:
-        for step in rule.steps:
-            lanes.setdefault((step.depth, step.lane), {}).update(step.measures)
-    steps = [LookBack(depth, measures, lane) for (depth, lane), measures in lanes.items()]
+def _shared_steps(steps: Iterable[LookBack]) -> list[LookBack]:
+    """Merge the steps that walk the same lane, so that they share its sort."""
+    lanes: dict[tuple[str, ...], list[LookBack]] = {}
+    for step in steps:
+        lanes.setdefault(step.lane, []).append(step)
+    return [
+        LookBack(
+            max(step.depth for step in alike),
+            {name: sql for step in alike for name, sql in step.measures.items()},
+            lane,
+            " OR ".join(f"({step.still_needed})" for step in alike if step.still_needed),
+        )
+        for lane, alike in lanes.items()
+    ]
+
+
+def _counted_rows(transactions: DataFrame, rules: Sequence[SequenceRule]) -> DataFrame:
     counted = f"{DATED} AND {OUTGOING}" if all(rule.outgoing_only for rule in rules) else DATED
-    rows = transactions.where(counted).selectExpr("*", f"coalesce({OUTGOING}, false) AS outgoing")
-    return look_back(rows, timeline, steps, keep)
+    return transactions.where(counted).selectExpr("*", f"coalesce({OUTGOING}, false) AS outgoing")
+
+
+def sequence_measures(transactions: DataFrame, timeline: Timeline, rule: SequenceRule) -> DataFrame:
+    """Add a rule's measures to every row that it looks at."""
+    return look_back(_counted_rows(transactions, [rule]), timeline, rule.steps)
 
 
 def sequence_hits(transactions: DataFrame, timeline: Timeline, rules: Sequence[SequenceRule]) -> DataFrame:
     """Return one row per transaction and rule that it breaks, with `rule_name`, `event_type` and the measures.
 
-    For the two-city rule the transactions must have a `city`.
+    All rules share one shuffle. For the two-city rule the transactions must have a `city`.
     """
-    hits = sequence_measures(transactions, timeline, rules, " OR ".join(f"({rule.condition})" for rule in rules))
+    steps = _shared_steps([*(rule.screen for rule in rules), *(step for rule in rules for step in rule.steps)])
+    any_broken = " OR ".join(f"({rule.condition})" for rule in rules)
+    hits = look_back(_counted_rows(transactions, rules), timeline, steps, keep=any_broken)
     outcomes = ", ".join(
         f"struct({rule.condition} AS broken, '{rule.name}' AS rule_name, '{rule.event_type}' AS event_type)"
         for rule in rules
@@ -105,7 +118,7 @@ def sequence_hits(transactions: DataFrame, timeline: Timeline, rules: Sequence[S
 
 
 def daily_hits(
-    transactions: DataFrame, terminals_history: DataFrame | None, rules: Sequence[SequenceRule], traffic: Traffic
+    transactions: DataFrame, terminals_history: DataFrame | None, traffic: Traffic, rules: Sequence[SequenceRule]
 ) -> DataFrame:
     """Return the sequence hits of each daily run. Only the two-city rule needs the terminals."""
     if terminals_history is not None:
@@ -133,27 +146,31 @@ def fraud_report(
     holders: DataFrame,
     terminals_history: DataFrame,
     blacklist_history: DataFrame,
+    traffic: Traffic,
     rules: RuleBook = DAILY_RULES,
-    traffic: Traffic | None = None,
 ) -> DataFrame:
     """Return the alerts of all rules. Nothing is de-duplicated across rules or runs."""
     alerts = []
     if rules.documents:
         alerts.append(document_alerts(transactions, holders, rules.documents, blacklist_history))
     if rules.sequences:
-        traffic = traffic or Traffic.of(transactions)
-        hits = daily_hits(transactions, terminals_history, rules.sequences, traffic)
+        hits = daily_hits(transactions, terminals_history, traffic, rules.sequences)
         alerts.append(sequence_alerts(hits, holders, traffic).selectExpr(*ALERT.names))
     return union_all(alerts)
 
 
 def enrich(
-    transactions: DataFrame, holders: DataFrame, terminals_history: DataFrame, blacklist_history: DataFrame
+    transactions: DataFrame,
+    holders: DataFrame,
+    terminals_history: DataFrame,
+    blacklist_history: DataFrame,
+    traffic: Traffic,
 ) -> DataFrame:
     """Attach to each dated transaction what its run knows of its holders, its terminal and the blacklist."""
-    traffic = Traffic.of(transactions)
+    # Spark cannot estimate the size of joined tables. Once stored, few holders are broadcast and spare a shuffle.
+    people = materialize(with_blacklist_periods(holders, blacklist_history))
     located = with_terminal_at_run(transactions.where(DATED), terminals_history, traffic)
-    return traffic.join_by_card(located, with_blacklist_periods(holders, blacklist_history)).selectExpr(
+    return traffic.join_by_card(located, people).selectExpr(
         *transactions.columns,
         "account",
         "account_valid_to",

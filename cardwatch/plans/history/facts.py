@@ -10,7 +10,7 @@ from cardwatch.functions.expressions import digest
 from cardwatch.operators.grouping import summarize
 from cardwatch.operators.skew import find_hot_keys
 from cardwatch.operators.versions import number_copies, with_superseding_date
-from cardwatch.plans.transactions import DATED, PAYLOAD, Traffic, current_rows, unidentified_rows
+from cardwatch.plans.transactions import DATED, PAYLOAD, current_rows, unidentified_rows
 from cardwatch.schemas import DATE, LONG, STAGED_TRANSACTION, TEXT, conform, record
 from cardwatch.sources.feeds import Feed
 from cardwatch.storage.warehouse import Table, Warehouse
@@ -23,7 +23,7 @@ LATEST = Table("current_transactions", record(STAGED_TRANSACTION, first_file_dat
 LATEST_QUARANTINE = Table("current_transactions_quarantine", record(STAGED_TRANSACTION, reason=TEXT))
 
 
-def append_versions(warehouse: Warehouse, feed: Feed, traffic: Traffic | None = None) -> None:
+def append_versions(warehouse: Warehouse, feed: Feed) -> None:
     """Load the days that the fact table does not hold yet. Every row with a time becomes a version.
 
     A load reads no earlier day. Earlier versions of re-sent ids are closed by the same commit all the same, because
@@ -33,12 +33,12 @@ def append_versions(warehouse: Warehouse, feed: Feed, traffic: Traffic | None =
     if not new.dates:
         return
     rows = conform(new.rows, STAGED_TRANSACTION)
-    crowded = bool((traffic or Traffic.of(rows)).card_instants)
+    [repeated_ids] = find_hot_keys(rows, "transaction_id, transaction_date")
     counts = summarize(rows, ["file_date"], "count(*) AS rows_received", f"count_if({DATED}) AS rows_loaded")
     with warehouse.load(new.dates) as load:
         load.write_all(
             {
-                VERSIONS: number_copies(rows.where(DATED), crowded),
+                VERSIONS: number_copies(rows.where(DATED), crowded=bool(repeated_ids)),
                 VERSIONS_QUARANTINE: rows.where(f"NOT {DATED}").selectExpr("*", "'missing_time' AS reason"),
                 LOAD_COUNTS: counts,
             }

@@ -78,15 +78,16 @@ def load_whole_files(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """
     files = TRANSACTION_FILES.files(_not_in(warehouse, deliveries, CONSUMED_FILES))
     lines = materialize(parse_transaction_files(files, "file_bytes"))
-    refused = file_faults(lines, SOURCE_FILE.names)
     not_offered_again = warehouse.read(REFUSED_FILES).join(files, "delivery_id", "left_anti")
     with warehouse.load() as load:
+        # Stored first, the refusals have a known size, and as a rule the lines need no shuffle to be joined to them.
+        load.replace(REFUSED_FILES, not_offered_again.unionByName(file_faults(lines, SOURCE_FILE.names)))
+        refused = load.written(REFUSED_FILES)
         load.write_all(
-            append={
+            {
                 LOADED_LINES: lines.join(refused, "delivery_id", "left_anti"),
                 CONSUMED_FILES: files.join(refused, "delivery_id", "left_anti"),
-            },
-            replace={REFUSED_FILES: not_offered_again.unionByName(refused)},
+            }
         )
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from cardwatch.operators.graphs import personalized_rank
+from cardwatch.operators.graphs import bipartite_rank
 from cardwatch.plans.transactions import verdicts
-from cardwatch.storage.scratch import materialize, materialize_counting
+from cardwatch.storage.scratch import materialize
 
 DAMPING = 0.85
 STEPS = 10
@@ -13,11 +13,8 @@ STEPS = 10
 def propagate_risk(transactions: DataFrame, reviews: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
     """Share a total risk of 1 among the cards with confirmed fraud, and let it flow along card-terminal visits."""
     visits = transactions.where("card_num IS NOT NULL AND terminal IS NOT NULL").select("card_num", "terminal").distinct()
-    edges = materialize(visits.selectExpr("'card:' || card_num AS a", "'terminal:' || terminal AS b"))
     frauds = transactions.join(verdicts(reviews).where("is_fraud"), "transaction_id", "left_semi")
-    defrauded = frauds.selectExpr("'card:' || card_num AS node").intersect(edges.select("a"))
-    sources, source_count = materialize_counting(defrauded)
-    bases = sources.selectExpr("node", f"try_divide(1D, {source_count}) AS base")
-    return personalized_rank(edges, bases, damping, steps).selectExpr(
-        "substring_index(node, ':', 1) AS kind", "substr(node, instr(node, ':') + 1) AS node_id", "degree", "score AS risk"
+    defrauded = frauds.selectExpr("card_num AS node").distinct()
+    return bipartite_rank(materialize(visits.toDF("a", "b")), defrauded, damping, steps).selectExpr(
+        "IF(side = 'a', 'card', 'terminal') AS kind", "node AS node_id", "degree", "score AS risk"
     )

@@ -15,17 +15,16 @@ FALSE_ALARM_RATE = 0.005
 
 
 def store_id_filters(warehouse: Warehouse, transactions: DataFrame) -> None:
-    """Store a filter of the ids of each date that has none yet, sized for that date's rows."""
+    """Store a filter of the ids of each date that has none yet. They all get one size, so that they share a probe."""
     stored = warehouse.dates(ID_FILTERS)
     new = transactions.where(f"{IDENTIFIED} AND NOT {date_in('file_date', stored)}")
-    row_counts = sorted(summarize(new, ["file_date"], "count(*)").collect())
-    sizes = {
-        day: bloom.block_count(rows, filter_no, FALSE_ALARM_RATE)
-        for filter_no, (day, rows) in enumerate(row_counts, start=len(stored) + 1)
-    }
-    if sizes:
-        with warehouse.load(sizes) as load:
-            load.append(ID_FILTERS, bloom.build_filters(new, "transaction_id", sizes))
+    row_counts = dict(sorted(summarize(new, ["file_date"], "count(*)").collect()))
+    if not row_counts:
+        return
+    numbered = enumerate(row_counts.values(), start=len(stored) + 1)
+    blocks = max(bloom.block_count(rows, filter_no, FALSE_ALARM_RATE) for filter_no, rows in numbered)
+    with warehouse.load(row_counts) as load:
+        load.append(ID_FILTERS, bloom.build_filters(new, "transaction_id", blocks))
 
 
 def possibly_resent(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:

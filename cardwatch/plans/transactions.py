@@ -36,17 +36,19 @@ class Traffic:
 
     cards: HotKeys = field(default_factory=HotKeys)
     terminals: HotKeys = field(default_factory=HotKeys)
+    card_files: HotKeys = field(default_factory=HotKeys)
     card_instants: HotKeys = field(default_factory=HotKeys)
     days: HotKeys = field(default_factory=HotKeys)
 
     @classmethod
     def of(cls, transactions: DataFrame) -> Self:
-        keys = ("card_num", "terminal", "card_num, transaction_date", EVENT_DATE)
+        keys = ("card_num", "terminal", "card_num, file_date", "card_num, transaction_date", EVENT_DATE)
         return cls(*find_hot_keys(transactions.where(DATED), *keys))
 
     def timeline(self, *scope: str, ties: tuple[str, ...] = TIE_BREAKERS) -> Timeline:
         """Each card's transactions in order, kept apart by the columns in `scope`."""
-        return Timeline(("card_num", *scope), "transaction_date", ties, self._slicing() if self.cards else None)
+        crowded = self.card_files if "file_date" in scope else self.cards
+        return Timeline(("card_num", *scope), "transaction_date", ties, self._slicing() if crowded else None)
 
     def _slicing(self) -> Slicing:
         # With the square root of the busiest card's rows as the number of slices, slices and seams are equally small.

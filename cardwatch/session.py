@@ -18,9 +18,18 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Daily runs repeat the same plans, which together hold more generated classes than the default cache.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# One machine sees small data, where the cost of starting tasks and re-planning outweighs that of the rows.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+}
+
 
 def cluster_session(app_name: str = "cardwatch") -> SparkSession:
     """Return a session whose master and sizing are left to `spark-submit`."""
@@ -32,7 +41,7 @@ def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     cores = cores or os.cpu_count()
     sizing = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
     builder = SparkSession.builder.appName("cardwatch").master(f"local[{cores}]")
-    return builder.config(map=SETTINGS | sizing).getOrCreate()
+    return builder.config(map=SETTINGS | LOCAL_SETTINGS | sizing).getOrCreate()
 
 
 def task_count(spark: SparkSession) -> int:

@@ -4,14 +4,18 @@ Spark's CSV reader binds all files to one column order, reads `12,50` as 1250 an
 line is bad. So the files are parsed with SQL expressions instead, each against its own header.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.functions.parsing import parse_amount, parse_time
-from cardwatch.operators.grouping import summarize
+from cardwatch.operators.grouping import summarize, union_all
 from cardwatch.schemas import TRANSACTION
 from cardwatch.session import task_count
+from cardwatch.sources.feed_names import TRANSACTIONS, file_name, with_feed_and_date
+from cardwatch.storage.scratch import materialize
 
 UNREADABLE_FILE = "unreadable_file"
 LINES_PER_CHUNK = 10_000
@@ -44,7 +48,31 @@ def parse_transaction_files(files: DataFrame, content: str) -> DataFrame:
         .selectExpr(*layout, "_chunk_no", "posexplode_outer(_chunk) AS (_offset, _line)")
         .selectExpr(*layout, f"coalesce(_chunk_no * {LINES_PER_CHUNK}L + _offset + 2, 0) AS line_no", "_line")
     )
-    return _parse_lines(lines, carried)
+    return _parse_lines(lines, [*carried, "line_no"])
+
+
+def scan_transaction_files(spark: SparkSession, folder: str, dates: Collection[date], *per_file: str) -> DataFrame:
+    """Parse the transaction files of some dates in and below a folder, in splits, so that no task reads a whole file.
+
+    Rows have a `file_path`, a `file_date` and the columns `per_file`, which are SQL over Spark's `_metadata`. Otherwise
+    they are those of `parse_transaction_files`. But a split cannot know its line numbers, so there are none, and any
+    line that repeats the header is skipped along with it.
+    """
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    wanted = text.where(F.col("_metadata.file_name").isin([file_name(TRANSACTIONS, day) for day in dates]))
+    lines = wanted.selectExpr("_metadata.file_path", "value AS _line")
+
+    # A first pass finds each file's header and checks its encoding. Of later splits it keeps only invalid lines.
+    starts = wanted.where("_metadata.file_block_start = 0 OR NOT is_valid_utf8(value)").selectExpr(
+        "_metadata.file_path", *per_file, "value", "monotonically_increasing_id() AS _read_order"
+    )
+    header = "IF(bool_and(is_valid_utf8(value)), min_by(value, _read_order), NULL) AS _header"
+    headers = with_feed_and_date(summarize(starts, starts.columns[:-2], header), "file_path")
+    files = materialize(_with_layout(headers, "_header"))
+    carried = [*starts.columns[:-2], "file_date"]
+
+    bound = lines.join(files.where("_positions IS NOT NULL"), "file_path").where("_line != _header")
+    return _parse_lines(union_all([bound, files.where("_positions IS NULL")]), carried)
 
 
 def file_faults(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
@@ -81,7 +109,7 @@ def _with_layout(files: DataFrame, first_line: str) -> DataFrame:
 
 
 def _parse_lines(lines: DataFrame, carried: Sequence[str]) -> DataFrame:
-    kept = [*carried, "line_no", "_positions", "_width"]
+    kept = [*carried, "_positions", "_width"]
     split = (
         lines.selectExpr(*kept, f"{_without_carriage_return('_line')} AS _line")
         .where("_positions IS NULL OR _line != ''")
@@ -104,5 +132,5 @@ def _parse_lines(lines: DataFrame, carried: Sequence[str]) -> DataFrame:
         WHEN transaction_date IS NULL THEN 'bad_time'
     END"""
     return typed.selectExpr(
-        *carried, "line_no", *TRANSACTION.names, f"{reason} AS reason", f"IF({reason} IS NULL, NULL, _line) AS raw_line"
+        *carried, *TRANSACTION.names, f"{reason} AS reason", f"IF({reason} IS NULL, NULL, _line) AS raw_line"
     )

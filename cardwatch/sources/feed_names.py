@@ -1,6 +1,7 @@
 """Recognising feed files by name."""
 
 import re
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,10 @@ BLACKLIST = "passport_blacklist"
 EXTENSIONS = {TRANSACTIONS: ".txt", TERMINALS: ".xlsx", BLACKLIST: ".xlsx"}
 
 
+def file_name(feed: str, day: date) -> str:
+    return f"{feed}_{day.day:02}{day.month:02}{day.year:04}{EXTENSIONS[feed]}"
+
+
 def with_feed_and_date(files: DataFrame, path: str) -> DataFrame:
     """Add `feed` and `file_date` from the part of the column `path` after the last slash.
 

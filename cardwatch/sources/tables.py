@@ -1,10 +1,13 @@
 """A folder of input tables, each a Parquet file or folder named `<table>.parquet`."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch import schemas
+from cardwatch.functions.clock import date_in
 from cardwatch.sources.feeds import Feeds, Masters
 
 INPUT_SCHEMAS = {
@@ -49,5 +52,7 @@ class Inputs:
     def masters(self) -> Masters:
         return Masters(self.read("cards"), self.read("accounts"), self.read("bank_clients"))
 
-    def feeds(self) -> Feeds:
-        return Feeds.of(self.blacklist(), self.terminals(), self.transactions())
+    def feeds(self, dates: Collection[date] | None = None) -> Feeds:
+        """Return the three staged feeds. Naming `dates` keeps all other days from being scanned."""
+        wanted = "true" if dates is None else date_in("file_date", dates)
+        return Feeds.of(*(rows.where(wanted) for rows in (self.blacklist(), self.terminals(), self.transactions())))

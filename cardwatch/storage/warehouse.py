@@ -7,7 +7,7 @@ a retry starts afresh, and no stored file is ever changed or removed. One applic
 
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
 from threading import RLock
@@ -126,7 +126,7 @@ class Load:
         self.id = uuid4().hex
         self.dates = dates
         self._warehouse = warehouse
-        self._entries: list[LogEntry] = []
+        self._entries: dict[str, LogEntry] = {}
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, replaces=False)
@@ -160,7 +160,11 @@ class Load:
                 folder.move_from(f"{parts.path}/{part}")
             else:
                 folder.create()
-            self._entries.append(LogEntry(table.name, self.id, False, self.dates))
+            self._entries[table.name] = LogEntry(table.name, self.id, False, self.dates)
+
+    def cover(self, table: Table, dates: Collection[date]) -> None:
+        """State the dates of one written table, where they could not be known when the load began."""
+        self._entries[table.name] = replace(self._entries[table.name], dates=tuple(sorted(dates)))
 
     def written(self, table: Table) -> DataFrame:
         """Read back what this load wrote to a table, to build on it without computing it again."""
@@ -168,12 +172,12 @@ class Load:
 
     def commit(self) -> None:
         if self._entries:
-            self._warehouse._commit(self._entries)
-            self._entries = []
+            self._warehouse._commit(list(self._entries.values()))
+            self._entries = {}
 
     def _write(self, table: Table, rows: DataFrame, replaces: bool) -> None:
         conform(rows, table.schema).write.parquet(self._warehouse.folder(table, self.id))
-        self._entries.append(LogEntry(table.name, self.id, replaces, self.dates))
+        self._entries[table.name] = LogEntry(table.name, self.id, replaces, self.dates)
 
     def __enter__(self) -> Self:
         return self

@@ -10,6 +10,7 @@ from cardwatch.plans.transactions import DATED, Traffic
 from cardwatch.schemas import DATE, MONEY, STAGED_BLACKLIST_ENTRY, TEXT, TIME, record
 from cardwatch.sources import feed_names
 from cardwatch.sources.feeds import Feed, Masters
+from cardwatch.storage.scratch import materialize
 from cardwatch.storage.warehouse import Table, Warehouse
 from cardwatch.streaming.jobs import DatedStreamJob
 from cardwatch.streaming.landing import MIXED_FEED, pick_feed
@@ -65,7 +66,7 @@ class BlacklistScreening(DatedStreamJob):
         self._take_up_lists(Feed.of(pick_feed(feed.rows, feed_names.BLACKLIST)))
         known = self.warehouse.dates(self.lists)
         in_force = [day for day in known if day < feed.dates[0]][-1:] + [day for day in known if day >= feed.dates[0]]
-        listed_cards = (
+        listed_cards = materialize(
             join_masters(self.masters)
             .selectExpr("card_num", "passport_num AS passport")
             .join(self.warehouse.read(self.lists, in_force).withColumnRenamed("file_date", "list_date"), "passport")

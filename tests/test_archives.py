@@ -4,7 +4,7 @@ import hashlib
 import io
 from zipfile import ZIP_BZIP2, ZIP_STORED, BadZipFile, ZipFile
 
-from cardwatch.plans.cycle.from_archives import refused_files, run_archives
+from cardwatch.plans.cycle.from_files import REFUSED_FILES, run_archives
 from cardwatch.plans.cycle.queries import archive_to_fraud_report
 from cardwatch.plans.ingestion.archives import DAMAGED_ARCHIVES
 from cardwatch.plans.ingestion.queries import unpack_archives
@@ -91,7 +91,7 @@ def test_archives_delivered_over_several_runs(spark, warehouse, tmp_path):
     assert sorted(tuples(cycle.terminals.changes().select("file_date", "change_type"))) == [(day(0), "I")] * 2 + [(day(2), "D")] * 2
     assert cycle.transactions().count() == 6
     assert tuples(warehouse.read(DAMAGED_ARCHIVES)) == [("torn", "damaged_archive")]
-    assert sorted(tuples(refused_files(warehouse).select("archive_name", "reason"))) == [
+    assert sorted(tuples(warehouse.read(REFUSED_FILES).select("origin", "reason"))) == [
         ("late", "date_closed"),
         ("next", "damaged_workbook"),
         ("south", "bad_amount"),

@@ -59,3 +59,21 @@ def test_command_line_lists_and_runs_queries(spark, messy_dir, tmp_path, capsys)
     assert "late_arrivals" in capsys.readouterr().out
     cli.main(["query", "late_arrivals", "--data", messy_dir, "--output", str(tmp_path / "out")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), messy_dir, "late_arrivals")
+
+
+def test_loose_files_are_taken_once_and_a_mended_one_gets_another_chance(spark, tmp_path, capsys):
+    def trip(number: int) -> bytes:
+        return transaction_file([transaction("1", at(number), terminal="A"), transaction("2", at(number, 60), terminal="B")])
+
+    def run() -> str:
+        cli.main(["files", "--inbox", str(inbox), "--data", data_dir, "--warehouse", str(tmp_path / "warehouse")])
+        return capsys.readouterr().out
+
+    inbox, data_dir = tmp_path / "in box", write_tables(tmp_path / "tables")
+    inbox.mkdir()
+    (inbox / "terminals_01032021.xlsx").write_bytes(workbook([TERMINAL.names, ["A", "POS", "Ayr"], ["B", "ATM", "Bath"]]))
+    (inbox / "transactions_01032021.txt").write_bytes(trip(1))
+    (inbox / "transactions_02032021.txt").write_bytes(trip(2) + b"a bad line, made up for the test")
+    assert run() == run() == "1 dates scored, 1 alerts in the report\n1 files refused\n"
+    (inbox / "transactions_02032021.txt").write_bytes(trip(2))
+    assert run() == "2 dates scored, 2 alerts in the report\n1 files refused\n"

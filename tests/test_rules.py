@@ -57,7 +57,7 @@ def test_amount_rules(spark, tmp_path):
 
 def test_the_amount_rule_can_be_tuned(spark):
     tuned = rules.AmountProbing(comparisons=3, span=timedelta(minutes=3))
-    hits = daily_hits(few_rows(spark, STAGED_TRANSACTION, ATTEMPT_ROWS), None, [tuned], Traffic())
+    hits = daily_hits(few_rows(spark, STAGED_TRANSACTION, ATTEMPT_ROWS), None, Traffic(), [tuned])
     cards = {card for (card,) in tuples(hits.select("card_num"))}
     assert cards == {"five rising", "only four rows", "deposit between", "mixed types", "null results"}
     with pytest.raises(ValueError, match="comparisons"):

@@ -59,7 +59,7 @@ def test_only_the_pooled_card_is_hot(spark):
 @pytest.mark.parametrize("pooled_row", ["id", "0"], ids=["hot card", "copies"])
 def test_sequences_are_spread(spark, pooled_row):
     rows = transactions(spark, pooled_row)
-    plain, sliced = (sequence_measures(rows, traffic.timeline(), [AMOUNT_PROBING]) for traffic in (Traffic(), Traffic.of(rows)))
+    plain, sliced = (sequence_measures(rows, traffic.timeline(), AMOUNT_PROBING) for traffic in (Traffic(), Traffic.of(rows)))
     assert largest_task_share(plain, "first_dt") > 1 / 3
     assert largest_task_share(sliced, "first_dt") < 1 / 6
 

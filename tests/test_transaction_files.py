@@ -6,11 +6,11 @@ from decimal import Decimal
 import pytest
 
 from cardwatch.plans.ingestion import feed_files, queries
-from cardwatch.schemas import DELIVERY, few_rows
+from cardwatch.schemas import DELIVERY, TRANSACTION, few_rows
 from cardwatch.sources import delimited
 from cardwatch.streaming.queries import stream_file_ingest
 from tests.support.feed_files import HEADER, named_date, parse_slowly
-from tests.support.frames import at, bag, day, read_table, tuples, write_tables
+from tests.support.frames import at, bag, day, read_table, settings, tuples, write_tables
 
 GOOD = "007;2021-03-01 10:00:00;1046,40;card;PAYMENT;SUCCESS;T1"
 AMOUNTS = ["12,50", "12.5", "-0,01", "0", "9" * 16 + ",99", "9" * 17, "1,005", "1,", ",5", "+1", "1e3", " 1", "1 000", "١", ""]
@@ -116,3 +116,19 @@ def test_a_refused_file_stays_unconsumed_until_it_is_mended(spark, warehouse):
     assert offer(GOOD, f"{GOOD}\nbroken") == [(0, "loaded", 1), (1, "rejected", 0)]
     assert offer(GOOD) == [(0, "loaded", 1), (1, "rejected", 0)]
     assert offer(GOOD, f"{GOOD}\n{GOOD}") == [(0, "loaded", 1), (1, "loaded", 2)]
+
+
+def test_files_on_storage_are_read_in_splits(spark, tmp_path):
+    expected_good, expected_bad = [], []
+    for number, content in enumerate(filter(None, awkward_files())):
+        (tmp_path / str(number)).mkdir()
+        for name in ("transactions_01032021.txt", "transactions_02032021.txt", "notes.txt"):
+            (tmp_path / str(number) / name).write_bytes(content)
+        good, bad = parse_slowly(content)
+        expected_good += [(str(number), day(1), *line[1:]) for line in good]
+        expected_bad += [(str(number), *line[1:]) for line in bad]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}):
+        parsed = delimited.scan_transaction_files(spark, str(tmp_path), [day(1)])
+        lines = parsed.selectExpr("*", "split_part(file_path, '/', -2) AS folder")
+        assert bag(lines.where("reason IS NULL").select("folder", "file_date", *TRANSACTION.names)) == bag(expected_good)
+        assert bag(lines.where("reason IS NOT NULL").select("folder", "reason", "raw_line")) == bag(expected_bad)
