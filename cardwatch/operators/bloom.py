@@ -9,9 +9,9 @@ import math
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardwatch.operators.grouping import summarize
+from cardwatch.operators.skew import find_hot_keys, lookup
 from cardwatch.schemas import DATE, LONG, record
 
 WORDS = 8
@@ -61,7 +61,16 @@ def maybe_seen_earlier(rows: DataFrame, key: str, filters: DataFrame, sizes: Col
     """
     every_size = f"explode(CAST(array({', '.join(map(str, sizes))}) AS ARRAY<BIGINT>)) AS _size"
     probes = rows.selectExpr("file_date", key, f"xxhash64({key}) AS _hash", every_size)
+    probes = probes.selectExpr("*", "pmod(_hash, _size) AS block")
+    [hot_blocks] = find_hot_keys(probes, "block")
     all_bits_set = " AND ".join(f"word_{n} & {_mask(n)} = {_mask(n)}" for n in range(WORDS))
-    passes = f"_size = block_count AND pmod(_hash, _size) = block AND filter_date < file_date AND {all_bits_set}"
-    passed = probes.join(filters.withColumnRenamed("file_date", "filter_date"), F.expr(passes), "left_semi")
+    passed = lookup(
+        probes,
+        filters.withColumnRenamed("file_date", "filter_date"),
+        "block",
+        hot_blocks,
+        spread_by="file_date",
+        condition=f"_size = block_count AND filter_date < file_date AND {all_bits_set}",
+        how="left_semi",
+    )
     return passed.selectExpr("file_date", key).distinct()

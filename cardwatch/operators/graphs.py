@@ -157,6 +157,8 @@ def bipartite_rank(edges: DataFrame, sources: DataFrame, damping: float, steps:
     """
     if steps < 1:
         raise ValueError("at least one step is needed")
+    # Spark would infer a different part of this filter for each step, and then not reuse one shuffle of the edges.
+    edges = edges.where("a IS NOT NULL AND b IS NOT NULL")
     hubs = dict(zip("ab", find_hot_keys(edges, "a", "b")))
     degrees = summarize(edges, ["a AS node"], "count(*) AS degree")
     nodes, source_count = materialize_counting(

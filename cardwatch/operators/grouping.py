@@ -14,6 +14,16 @@ def summarize(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, measures))
 
 
+def one_row_per_key(rows: DataFrame, key: str, *measures: str) -> DataFrame:
+    """Reduce rows to their distinct keys, with any `measures`, ready to be joined to a table that is skewed on `key`.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and it would join a plain aggregate in
+    place. Grouping by the key's hash as well changes no result but brings that shuffle back.
+    """
+    grouped = summarize(rows, [f"xxhash64({key}) AS _key_hash", key], "count(*) AS _rows", *measures)
+    return grouped.drop("_key_hash", "_rows")
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *measures: str) -> DataFrame:
     """Keep each key's greatest row, comparing `columns` in turn with nulls lowest, plus any further `measures`.
 

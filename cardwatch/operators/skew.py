@@ -80,8 +80,9 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension on a column of the same name, and on a further `condition`.
 
-    Facts of a hot key are dealt over shards by the hash of `spread_by`, and that key's dimension rows are copied
-    to each shard. Whether the dimension is small enough to broadcast is left to Spark's own size check.
+    Facts of a hot key are dealt over shards by the hash of `spread_by` and of their partition, which parts even exact
+    copies, and that key's dimension rows are copied to each shard. Whether the dimension is small enough to broadcast
+    is left to Spark's own size check.
     `how` may be any join type that does not keep unmatched dimension rows.
     """
     dimension = dimension.withColumnRenamed(key, "_lookup_key")
@@ -90,5 +91,7 @@ def lookup(
         tasks = task_count(facts.sparkSession)
         every_shard = f"explode(sequence(0L, {hot.shard_count('_lookup_key', tasks)} - 1))"
         dimension = dimension.selectExpr("*", f"{every_shard} AS _lookup_shard")
-        matches += f" AND pmod(xxhash64({spread_by}), {hot.shard_count(key, tasks)}) = _lookup_shard"
-    return facts.join(dimension, F.expr(matches), how).drop("_lookup_key", "_lookup_shard")
+        own_shard = f"pmod(xxhash64({spread_by}, spark_partition_id()), {hot.shard_count(key, tasks)})"
+        facts = facts.selectExpr("*", f"{own_shard} AS _fact_shard")
+        matches += " AND _fact_shard = _lookup_shard"
+    return facts.join(dimension, F.expr(matches), how).drop("_lookup_key", "_lookup_shard", "_fact_shard")

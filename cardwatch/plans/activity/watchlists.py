@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cardwatch.functions.clock import date_literal
 from cardwatch.functions.expressions import money_total
-from cardwatch.operators.grouping import summarize
+from cardwatch.operators.grouping import one_row_per_key, summarize
 from cardwatch.plans.transactions import DATED, EVENT_DATE, SPENDING
 from cardwatch.sources.feeds import Masters
 
@@ -17,7 +17,8 @@ def _digits(passport: str) -> str:
 
 def spending_of_blacklisted(current: DataFrame, blacklist: DataFrame, masters: Masters) -> DataFrame:
     """Total what the clients on one blacklist spent before and since their list date. Passports match by their digits."""
-    listed = summarize(blacklist.where("entry_date IS NOT NULL"), [_digits("passport")], "min(entry_date) AS entry_date")
+    entries = blacklist.where("entry_date IS NOT NULL").selectExpr(_digits("passport"), "entry_date")
+    listed = one_row_per_key(entries, "passport_digits", "min(entry_date) AS entry_date")
     their_cards = (
         masters.clients.selectExpr("client_id AS client", _digits("passport_num"))
         .join(listed, "passport_digits")

@@ -11,7 +11,7 @@ from cardwatch.functions.expressions import money_total
 from cardwatch.operators.grouping import summarize, union_all
 from cardwatch.plans.fraud.rules import CityChange, SequenceRule
 from cardwatch.plans.fraud.scoring import daily_hits, sequence_hits, with_terminal_at_run
-from cardwatch.plans.transactions import EVENT_DATE, Traffic, current_rows, verdicts
+from cardwatch.plans.transactions import EVENT_DATE, Traffic, confirmed_fraud, current_rows, verdicts
 from cardwatch.sources.feeds import distinct_dates
 
 ANY_RULE = "any_rule"
@@ -46,12 +46,11 @@ def precision_and_recall(
     reviews: DataFrame,
 ) -> DataFrame:
     """Compare the transaction ids that each rule flags, and that any of them flags, with the analysts' verdicts."""
-    decided = verdicts(reviews)
     flagged = (
         daily_hits(transactions, terminals_history, traffic, rules)
         .selectExpr("transaction_id", f"explode(array(rule_name, '{ANY_RULE}')) AS rule_name")
         .distinct()
-        .join(decided, "transaction_id", "left")
+        .join(verdicts(reviews), "transaction_id", "left")
     )
     names = ", ".join(repr(name) for name in [*(rule.name for rule in rules), ANY_RULE])
     counts = summarize(
@@ -61,7 +60,7 @@ def precision_and_recall(
         "count(is_fraud) AS reviewed",
         "count_if(is_fraud) AS confirmed",
     )
-    frauds = transactions.join(decided.where("is_fraud"), "transaction_id", "left_semi")
+    frauds = confirmed_fraud(transactions, reviews, traffic)
     fraud_count = frauds.selectExpr("count(DISTINCT transaction_id)").scalar()
     return counts.withColumns(
         {"precision_rate": F.try_divide("confirmed", "reviewed"), "recall_rate": F.try_divide("confirmed", fraud_count)}

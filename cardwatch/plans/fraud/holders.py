@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.grouping import union_all
+from cardwatch.operators.grouping import one_row_per_key, union_all
 from cardwatch.sources.feeds import Masters
 
 HOLDERS_VIEW = "v_clients_accounts_cards"
@@ -41,7 +41,7 @@ def join_masters(masters: Masters, keep_orphans: bool = False) -> DataFrame:
         linked = F.expr(f"{link} = {key}")
         joined = joined.join(parents, linked, "left")
         if keep_orphans:
-            joined = union_all([joined, parents.join(children.select(link).distinct(), linked, "left_anti")])
+            joined = union_all([joined, parents.join(one_row_per_key(children, link), linked, "left_anti")])
     return joined.selectExpr(*_COLUMNS)
 
 

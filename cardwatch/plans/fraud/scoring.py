@@ -9,13 +9,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from cardwatch.functions.clock import load_time
-from cardwatch.operators.grouping import summarize, union_all
+from cardwatch.operators.grouping import one_row_per_key, summarize, union_all
 from cardwatch.operators.history import valid_at
 from cardwatch.operators.timelines import LookBack, Timeline, look_back
 from cardwatch.plans.fraud.holders import PERSON
 from cardwatch.plans.fraud.rules import DAILY_RULES, DocumentRule, RuleBook, SequenceRule
 from cardwatch.plans.transactions import DATED, EVENT_DATE, OUTGOING, Traffic
 from cardwatch.schemas import ALERT
+from cardwatch.storage.scratch import materialize
 
 # Picks from the periods of `with_blacklist_periods` the date that holds for a row's run.
 BLACKLIST_DATE = (
@@ -38,9 +39,9 @@ def with_blacklist_periods(holders: DataFrame, blacklist_history: DataFrame) ->
 
     Carrying them on the holder spares the transactions a second shuffle, by passport.
     """
-    periods = summarize(
-        blacklist_history.where("deleted_flg = 0"),
-        ["passport AS passport_num"],
+    periods = one_row_per_key(
+        blacklist_history.where("deleted_flg = 0").withColumnRenamed("passport", "passport_num"),
+        "passport_num",
         "collect_list(struct(start_dttm, end_dttm, entry_date)) AS blacklist_periods",
     )
     return holders.join(periods, "passport_num", "left")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cardwatch.functions.expressions import window
 from cardwatch.operators.graphs import connected_components, nearest_source
-from cardwatch.operators.grouping import summarize
+from cardwatch.operators.grouping import one_row_per_key, summarize
 from cardwatch.operators.skew import find_hot_keys, lookup
 
 # A value that more clients than this share is a placeholder, and links nobody.
@@ -50,9 +50,8 @@ def distance_to_blacklist(clients: DataFrame, blacklist: DataFrame, max_sharers:
     """
     memberships = shared_values(clients, max_sharers).selectExpr("explode(client_ids) AS client_id", "value")
     edges = memberships.selectExpr(f"'{_CLIENT}' || client_id AS a", "value AS b")
-    listed = clients.where("client_id IS NOT NULL").join(
-        blacklist.selectExpr("passport AS passport_num").distinct(), "passport_num", "left_semi"
-    )
+    passports = one_row_per_key(blacklist.selectExpr("passport AS passport_num"), "passport_num")
+    listed = clients.where("client_id IS NOT NULL").join(passports, "passport_num", "left_semi")
     reached = nearest_source(edges, listed.selectExpr(f"'{_CLIENT}' || client_id AS node").distinct())
     return reached.where(f"startswith(node, '{_CLIENT}')").selectExpr(
         f"substr(node, {len(_CLIENT) + 1}) AS client_id",

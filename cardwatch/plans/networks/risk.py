@@ -1,9 +1,12 @@
 """Spreading suspicion from defrauded cards to the terminals and cards around them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from cardwatch.operators.graphs import bipartite_rank
-from cardwatch.plans.transactions import verdicts
+from cardwatch.plans.transactions import Traffic, confirmed_fraud
+from cardwatch.session import in_parallel
 from cardwatch.storage.scratch import materialize
 
 DAMPING = 0.85
@@ -13,8 +16,10 @@ STEPS = 10
 def propagate_risk(transactions: DataFrame, reviews: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
     """Share a total risk of 1 among the cards with confirmed fraud, and let it flow along card-terminal visits."""
     visits = transactions.where("card_num IS NOT NULL AND terminal IS NOT NULL").select("card_num", "terminal").distinct()
-    frauds = transactions.join(verdicts(reviews).where("is_fraud"), "transaction_id", "left_semi")
-    defrauded = frauds.selectExpr("card_num AS node").distinct()
-    return bipartite_rank(materialize(visits.toDF("a", "b")), defrauded, damping, steps).selectExpr(
+    edges, traffic = in_parallel(
+        transactions.sparkSession, partial(materialize, visits.toDF("a", "b")), partial(Traffic.of, transactions)
+    )
+    defrauded = confirmed_fraud(transactions, reviews, traffic).selectExpr("card_num AS node").distinct()
+    return bipartite_rank(edges, defrauded, damping, steps).selectExpr(
         "IF(side = 'a', 'card', 'terminal') AS kind", "node AS node_id", "degree", "score AS risk"
     )

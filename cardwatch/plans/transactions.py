@@ -32,17 +32,18 @@ TIE_BREAKERS = ("transaction_id", "amount", "oper_type", "oper_result", "termina
 
 @dataclass(frozen=True)
 class Traffic:
-    """The cards and terminals that carry too many transactions for one task, such as a pooled company card."""
+    """The cards, terminals and ids that carry too many transactions for one task, such as a pooled company card."""
 
     cards: HotKeys = field(default_factory=HotKeys)
     terminals: HotKeys = field(default_factory=HotKeys)
+    ids: HotKeys = field(default_factory=HotKeys)
     card_files: HotKeys = field(default_factory=HotKeys)
     card_instants: HotKeys = field(default_factory=HotKeys)
     days: HotKeys = field(default_factory=HotKeys)
 
     @classmethod
     def of(cls, transactions: DataFrame) -> Self:
-        keys = ("card_num", "terminal", "card_num, file_date", "card_num, transaction_date", EVENT_DATE)
+        keys = ("card_num", "terminal", "transaction_id", "card_num, file_date", "card_num, transaction_date", EVENT_DATE)
         return cls(*find_hot_keys(transactions.where(DATED), *keys))
 
     def timeline(self, *scope: str, ties: tuple[str, ...] = TIE_BREAKERS) -> Timeline:
@@ -83,6 +84,12 @@ def verdicts(reviews: DataFrame) -> DataFrame:
     return latest.selectExpr("transaction_id", "is_fraud")
 
 
+def confirmed_fraud(transactions: DataFrame, reviews: DataFrame, traffic: Traffic) -> DataFrame:
+    """Return the rows, of any version, whose id has the verdict that it is fraud."""
+    frauds = verdicts(reviews).where("is_fraud")
+    return lookup(transactions, frauds, "transaction_id", traffic.ids, spread_by="card_num", how="left_semi")
+
+
 def with_listed_city(transactions: DataFrame, terminal_snapshots: DataFrame, traffic: Traffic) -> DataFrame:
     """Add `city`: the greatest one that the terminal list of the row's own `file_date` gives its terminal."""
     cities = summarize(

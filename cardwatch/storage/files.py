@@ -15,11 +15,10 @@ class Folder:
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
-        """List the entries that Spark's readers would see. A missing folder has none."""
+        """List the entries. A missing folder has none."""
         if not self._fs.exists(self._root):
             return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._root))
-        return sorted(name for name in found if not name.startswith((".", "_")))
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self._root, name))

@@ -87,7 +87,7 @@ class Warehouse:
         return f"{self.root}/{table.name}/load_id={load_id}"
 
     def unused_folders(self, table: Table) -> list[str]:
-        """List what failed and replaced loads left behind, for an operator to purge while no job is running."""
+        """List the leftovers of failed, split and replaced loads, for an operator to purge while no job is running."""
         base = Folder(self.spark, f"{self.root}/{table.name}")
         used = {self.folder(table, entry.load_id) for entry in self.loads(table)}
         return [path for name in base.names() if (path := f"{base.path}/{name}") not in used]
@@ -151,7 +151,7 @@ class Load:
         fields = {field.name: field for table in conditions for field in table.schema}
         cases = " ".join(f"WHEN {condition} THEN '{table.name}'" for table, condition in conditions.items())
         routed = rows.selectExpr("*", f"CASE {cases} END AS destination")
-        parts = Folder(spark, f"{self._warehouse.root}/_incoming/{uuid4().hex}")
+        parts = Folder(spark, f"{self._warehouse.root}/{next(iter(conditions)).name}/_split-{self.id}")
         schema = record(StructType(list(fields.values())), destination=TEXT)
         conform(routed, schema).write.parquet(parts.path, partitionBy="destination")
         for table in conditions:

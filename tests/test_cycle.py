@@ -1,7 +1,5 @@
 """The daily cycle against stored state: one date at a time, after failures, and from the command line."""
 
-import pytest
-
 from cardwatch import cli
 from cardwatch.plain_sql import plain_sql
 from cardwatch.plans.cycle.daily import REPORT, DailyCycle
