@@ -8,8 +8,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from cardwatch.functions.clock import load_time
-from cardwatch.operators.grouping import one_row_per_key, summarize, union_all
+from cardwatch.functions.clock import OPEN_END, ORIGIN, load_time
+from cardwatch.functions.expressions import window
+from cardwatch.operators.grouping import summarize, union_all
 from cardwatch.operators.history import valid_at
 from cardwatch.operators.timelines import LookBack, Timeline, look_back
 from cardwatch.plans.fraud.holders import PERSON
@@ -18,11 +19,7 @@ from cardwatch.plans.transactions import DATED, EVENT_DATE, OUTGOING, Traffic
 from cardwatch.schemas import ALERT
 from cardwatch.storage.scratch import materialize
 
-# Picks from the periods of `with_blacklist_periods` the date that holds for a row's run.
-BLACKLIST_DATE = (
-    "get(filter(blacklist_periods, period ->"
-    f" period.start_dttm <= {load_time()} AND {load_time()} < period.end_dttm), 0).entry_date"
-)
+_VALID_AT_RUN = valid_at(load_time())
 
 
 def with_terminal_at_run(transactions: DataFrame, terminals_history: DataFrame, traffic: Traffic) -> DataFrame:
@@ -30,21 +27,34 @@ def with_terminal_at_run(transactions: DataFrame, terminals_history: DataFrame,
     versions = terminals_history.where("deleted_flg = 0").selectExpr(
         "terminal_id AS terminal", "terminal_type", "terminal_city AS city", "start_dttm", "end_dttm"
     )
-    located = traffic.join_by_terminal(transactions, versions, condition=valid_at(load_time()))
+    located = traffic.join_by_terminal(transactions, versions, condition=_VALID_AT_RUN)
     return located.drop("start_dttm", "end_dttm")
 
 
 def with_blacklist_periods(holders: DataFrame, blacklist_history: DataFrame) -> DataFrame:
-    """Add the list of `blacklist_periods` of each holder's passport, at most one per snapshot.
+    """Cut all time into periods for each holder, with the `blacklist_date` of their passport in each, or null.
 
-    Carrying them on the holder spares the transactions a second shuffle, by passport.
+    Exactly one period holds at any run, so the join by card finds it and the transactions need none by passport.
     """
-    periods = one_row_per_key(
-        blacklist_history.where("deleted_flg = 0").withColumnRenamed("passport", "passport_num"),
+    by_start = window(["xxhash64(passport)", "passport"], ["start_dttm"])
+    changes = blacklist_history.selectExpr(
+        "passport AS passport_num",
+        "start_dttm",
+        f"lead(start_dttm, 1, {OPEN_END}) OVER ({by_start}) AS end_dttm",
+        "IF(deleted_flg = 0, entry_date, NULL) AS blacklist_date",
+        f"row_number() OVER ({by_start}) = 1 AS is_first",
+    )
+    periods = changes.selectExpr(
         "passport_num",
-        "collect_list(struct(start_dttm, end_dttm, entry_date)) AS blacklist_periods",
+        f"""stack(2, start_dttm, end_dttm, blacklist_date, IF(is_first, {ORIGIN}, NULL), start_dttm, NULL)
+            AS (start_dttm, end_dttm, blacklist_date)""",
+    ).where("start_dttm IS NOT NULL")
+    return holders.join(periods, "passport_num", "left").selectExpr(
+        *holders.columns,
+        "blacklist_date",
+        f"coalesce(start_dttm, {ORIGIN}) AS start_dttm",
+        f"coalesce(end_dttm, {OPEN_END}) AS end_dttm",
     )
-    return holders.join(periods, "passport_num", "left")
 
 
 def document_alerts(
@@ -65,8 +75,7 @@ def document_alerts(
     if blacklist_history is None:
         used = card_days.join(holders, "card_num")
     else:
-        used = card_days.join(with_blacklist_periods(holders, blacklist_history), "card_num")
-        used = used.selectExpr("*", f"{BLACKLIST_DATE} AS blacklist_date")
+        used = card_days.join(with_blacklist_periods(holders, blacklist_history), "card_num").where(_VALID_AT_RUN)
     broken = ", ".join(f"IF({rule.condition}, '{rule.event_type}', NULL)" for rule in rules)
     offences = (
         used.where(" OR ".join(f"({rule.condition})" for rule in rules))
@@ -171,7 +180,7 @@ def enrich(
     # Spark cannot estimate the size of joined tables. Once stored, few holders are broadcast and spare a shuffle.
     people = materialize(with_blacklist_periods(holders, blacklist_history))
     located = with_terminal_at_run(transactions.where(DATED), terminals_history, traffic)
-    return traffic.join_by_card(located, people).selectExpr(
+    return traffic.join_by_card(located, people, condition=_VALID_AT_RUN).selectExpr(
         *transactions.columns,
         "account",
         "account_valid_to",
@@ -181,5 +190,5 @@ def enrich(
         "passport_valid_to",
         "terminal_type",
         "city AS terminal_city",
-        f"{BLACKLIST_DATE} AS blacklist_date",
+        "blacklist_date",
     )

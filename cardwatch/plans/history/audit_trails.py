@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from cardwatch.functions.expressions import struct_of, window
 from cardwatch.operators.grouping import greatest_per_key
 from cardwatch.operators.history import Dimension, resolve_snapshots
+from cardwatch.operators.skew import find_hot_keys
+from cardwatch.operators.versions import redelivered
 from cardwatch.plans.transactions import DETAILS, IDENTIFIED
 
 
@@ -30,7 +32,10 @@ def attribute_changes(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
 
 def corrections(transactions: DataFrame) -> DataFrame:
     """Show which columns each re-sent transaction changed against its previous delivery, and the amount's change."""
-    daily = greatest_per_key(transactions.where(IDENTIFIED), ["transaction_id", "file_date"], DETAILS)
+    identified = transactions.where(IDENTIFIED)
+    [hot_ids] = find_hot_keys(identified, "transaction_id")
+    resent = redelivered(identified, "transaction_id", hot_ids)
+    daily = greatest_per_key(resent, ["transaction_id", "file_date"], DETAILS)
     changed = ", ".join(f"IF({name} <=> earlier.{name}, NULL, '{name}')" for name in DETAILS)
     return _with_earlier_delivery(daily, ["transaction_id"], list(DETAILS)).selectExpr(
         "transaction_id",

@@ -52,7 +52,7 @@ def read_versions(warehouse: Warehouse, scored_dates: Collection[date] = ()) ->
     """
     stored = warehouse.read(VERSIONS)
     [hot_ids] = find_hot_keys(stored, "transaction_id")
-    return with_superseding_date(stored, "transaction_id", hot_ids, spread_by="transaction_date").selectExpr(
+    return with_superseding_date(stored, "transaction_id", hot_ids).selectExpr(
         f"{digest(VERSIONS.schema.names)} AS version_id",
         *PAYLOAD,
         "file_date",
