@@ -8,6 +8,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(texts: Iterable[str]) -> str:
+    return f"array({', '.join(map(text_literal, texts))})"
+
+
 def struct_of(columns: Iterable[str]) -> str:
     """Pack columns into one value that compares column by column, with nulls lowest and equal to each other."""
     return f"struct({', '.join(columns)})"

@@ -1,7 +1,7 @@
 """Algorithms on undirected graphs, given as a frame of edges with the columns `a` and `b`."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import batched, count
 
 import numpy as np
@@ -17,7 +17,7 @@ from cardwatch.storage.scratch import materialize, materialize_counting
 # The most edges that a task holds in memory at once.
 EDGES_PER_BLOCK = 1_000_000
 # The most edges of a component that is searched within one task.
-EDGES_PER_LOCAL_SEARCH = 100_000
+EDGES_PER_LOCAL_SEARCH = 500_000
 STEPS_PER_CHECKPOINT = 5
 
 
@@ -41,10 +41,11 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
 
     parents_by_pass = []
     for number in count():
+        # Sorting by both ends makes a task that is run again cut the very same blocks.
         roots = (
             both_ways(edges)
             .hint("rebalance", "a")
-            .sortWithinPartitions("a")
+            .sortWithinPartitions("a", "b")
             .selectExpr("a", "b", f"xxhash64({number}, a) AS a_priority", f"xxhash64({number}, b) AS b_priority")
             .mapInArrow(contract, record(node=node_type, root=node_type))
         )
@@ -112,15 +113,17 @@ def _search_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         node_type = batch["sources"].type.value_type
         row_type = pa.struct({"node": node_type, "distance": pa.int32(), "source": node_type})
-        rows = [row for edges, sources in zip(batch["edges"], batch["sources"]) for row in _search(edges.as_py(), sources.as_py())]
+        rows = []
+        for edges, sources in zip(batch["edges"], batch["sources"]):
+            rows += _search(zip(*(ends.to_pylist() for ends in edges.values.flatten())), sources.as_py())
         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
 
-def _search(edges: list[dict], sources: list) -> Iterator[tuple]:
+def _search(edges: Iterable[tuple], sources: list) -> Iterator[tuple]:
     neighbours = defaultdict(list)
-    for edge in edges:
-        neighbours[edge["a"]].append(edge["b"])
-        neighbours[edge["b"]].append(edge["a"])
+    for a, b in edges:
+        neighbours[a].append(b)
+        neighbours[b].append(a)
     # The queue stays ordered by distance and then source, so a node is first reached from the least source.
     queue = [(source, 0, source) for source in sorted(sources)]
     seen = set(sources)

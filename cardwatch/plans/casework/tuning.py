@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import date_array
-from cardwatch.functions.expressions import money_total
+from cardwatch.functions.expressions import money_total, text_array
 from cardwatch.operators.grouping import summarize, union_all
 from cardwatch.plans.fraud.rules import CityChange, SequenceRule
 from cardwatch.plans.fraud.scoring import daily_hits, sequence_hits, with_terminal_at_run
@@ -52,9 +52,9 @@ def precision_and_recall(
         .distinct()
         .join(verdicts(reviews), "transaction_id", "left")
     )
-    names = ", ".join(repr(name) for name in [*(rule.name for rule in rules), ANY_RULE])
+    names = text_array([*(rule.name for rule in rules), ANY_RULE])
     counts = summarize(
-        union_all([flagged, transactions.sparkSession.sql(f"SELECT explode(array({names})) AS rule_name")]),
+        union_all([flagged, transactions.sparkSession.sql(f"SELECT explode({names}) AS rule_name")]),
         ["rule_name"],
         "count(transaction_id) AS flagged",
         "count(is_fraud) AS reviewed",

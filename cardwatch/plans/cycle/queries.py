@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.operators.grouping import union_all
 from cardwatch.plans.cycle.daily import DailyCycle
-from cardwatch.plans.cycle.from_files import run_archives
+from cardwatch.plans.cycle.from_files import CONSUMED_FILES, REFUSED_FILES, run_archives, stage_archives
+from cardwatch.plans.ingestion.archives import DAMAGED_ARCHIVES
 from cardwatch.sources.tables import Inputs
 from cardwatch.storage.warehouse import Warehouse
 
@@ -57,3 +59,13 @@ def archive_to_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack and parse the delivered archives, keep history, score each day and return the report."""
     inputs = Inputs(spark, data_dir)
     return run_archives(Warehouse.temporary(spark), inputs.read("feed_archives"), inputs.masters()).report()
+
+
+def archive_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each branch which of its archived feed files were consumed, and why any file or archive was refused."""
+    warehouse = Warehouse.temporary(spark)
+    stage_archives(warehouse, Inputs(spark, data_dir).read("feed_archives"))
+    files = union_all(map(warehouse.read, (CONSUMED_FILES, REFUSED_FILES))).withColumnRenamed("origin", "archive_name")
+    return union_all([files, warehouse.read(DAMAGED_ARCHIVES)]).selectExpr(
+        "archive_name", "file_path AS member_path", "feed", "file_date", "coalesce(reason, 'consumed') AS verdict"
+    )

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from cardwatch.functions.clock import OPEN_END, ORIGIN, load_time
-from cardwatch.functions.expressions import window
+from cardwatch.functions.expressions import text_literal, window
 from cardwatch.operators.grouping import summarize, union_all
 from cardwatch.operators.history import valid_at
 from cardwatch.operators.timelines import LookBack, Timeline, look_back
@@ -76,7 +76,7 @@ def document_alerts(
         used = card_days.join(holders, "card_num")
     else:
         used = card_days.join(with_blacklist_periods(holders, blacklist_history), "card_num").where(_VALID_AT_RUN)
-    broken = ", ".join(f"IF({rule.condition}, '{rule.event_type}', NULL)" for rule in rules)
+    broken = ", ".join(f"IF({rule.condition}, {text_literal(rule.event_type)}, NULL)" for rule in rules)
     offences = (
         used.where(" OR ".join(f"({rule.condition})" for rule in rules))
         .selectExpr("event_dt", *PERSON, f"explode(array({broken})) AS event_type", f"{load_time()} AS report_dt")
@@ -121,7 +121,8 @@ def sequence_hits(transactions: DataFrame, timeline: Timeline, rules: Sequence[S
     any_broken = " OR ".join(f"({rule.condition})" for rule in rules)
     hits = look_back(_counted_rows(transactions, rules), timeline, steps, keep=any_broken)
     outcomes = ", ".join(
-        f"struct({rule.condition} AS broken, '{rule.name}' AS rule_name, '{rule.event_type}' AS event_type)"
+        f"struct({rule.condition} AS broken, {text_literal(rule.name)} AS rule_name,"
+        f" {text_literal(rule.event_type)} AS event_type)"
         for rule in rules
     )
     return hits.selectExpr("*", f"inline(array({outcomes}))").where("broken").drop("broken")

@@ -1,6 +1,7 @@
 """Scoring straight from the staged tables, without a warehouse."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,24 @@ from cardwatch.sources.feeds import Feed
 from cardwatch.sources.tables import Inputs
 
 
+class SequenceInputs(NamedTuple):
+    """What the sequence rules need, in the order in which the scoring functions take it."""
+
+    transactions: DataFrame
+    terminals_history: DataFrame
+    traffic: Traffic
+
+
+class ReportInputs(NamedTuple):
+    """What the whole report needs, in the order in which `fraud_report` takes it."""
+
+    transactions: DataFrame
+    holders: DataFrame
+    terminals_history: DataFrame
+    blacklist_history: DataFrame
+    traffic: Traffic
+
+
 def terminals_history(inputs: Inputs) -> DataFrame:
     return history_of(Feed.of(inputs.terminals()), TERMINALS)
 
@@ -20,19 +39,17 @@ def blacklist_history(inputs: Inputs) -> DataFrame:
     return history_of(Feed.of(inputs.blacklist()), BLACKLIST)
 
 
-def sequence_inputs(inputs: Inputs) -> tuple[DataFrame, DataFrame, Traffic]:
-    """Return the transactions, the terminal history and the traffic, which is all that the sequence rules need."""
+def sequence_inputs(inputs: Inputs) -> SequenceInputs:
     transactions = inputs.transactions()
     terminals, traffic = in_parallel(inputs.spark, partial(terminals_history, inputs), partial(Traffic.of, transactions))
-    return transactions, terminals, traffic
+    return SequenceInputs(transactions, terminals, traffic)
 
 
-def report_inputs(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, Traffic]:
-    """Return the transactions, the holders, both histories and the traffic, in the order that `fraud_report` takes."""
+def report_inputs(inputs: Inputs) -> ReportInputs:
     (transactions, terminals, traffic), blacklist, holders = in_parallel(
         inputs.spark,
         partial(sequence_inputs, inputs),
         partial(blacklist_history, inputs),
         lambda: join_masters(inputs.masters()),
     )
-    return transactions, holders, terminals, blacklist, traffic
+    return ReportInputs(transactions, holders, terminals, blacklist, traffic)

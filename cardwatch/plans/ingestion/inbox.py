@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cardwatch.functions.clock import date_array, date_in
+from cardwatch.functions.expressions import struct_of, text_array
 from cardwatch.operators.grouping import summarize
 from cardwatch.schemas import BYTES, DATE, LONG, TEXT, TIME, record
 from cardwatch.sources.feed_names import EXTENSIONS, with_feed_and_date
@@ -29,7 +30,7 @@ FILE_ARCHIVE = Table("inbox_archive", record(delivery_id=LONG, file_path=TEXT, f
 
 def first_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
     """Return each `file_path` with the `delivery_id` and any further `columns` of its first delivery."""
-    first = f"min(struct({', '.join(['arrived_at', 'delivery_id', *columns])})) AS first"
+    first = f"min({struct_of(['arrived_at', 'delivery_id', *columns])}) AS first"
     return summarize(deliveries, ["file_path"], first).selectExpr("file_path", "first.*").drop("arrived_at")
 
 
@@ -78,7 +79,7 @@ def overdue_files(deliveries: DataFrame) -> DataFrame:
         files.selectExpr(folder)
         .distinct()
         .selectExpr("folder", f"explode({date_array(distinct_dates(files))}) AS file_date")
-        .selectExpr("*", f"explode(array({', '.join(map(repr, EXTENSIONS))})) AS feed")
+        .selectExpr("*", f"explode({text_array(EXTENSIONS)}) AS feed")
     )
     return (
         expected.join(arrivals, ["folder", "file_date", "feed"], "left")

@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.functions.expressions import text_literal
 from cardwatch.operators.grouping import summarize, union_all
 from cardwatch.session import in_parallel
 from cardwatch.sources.database import SAVE_MODES, WriteMode
@@ -68,7 +69,7 @@ def staged_totals(spark: SparkSession, schema: str) -> DataFrame:
 def temporary_schema(spark: SparkSession) -> Iterator[str]:
     """Create a catalog schema with a new name in scratch space, and drop it again afterwards."""
     name = f"staging_{uuid4().hex}"
-    spark.sql(f"CREATE SCHEMA {name} LOCATION {scratch_folder(spark, 'staging')!r}")
+    spark.sql(f"CREATE SCHEMA {name} LOCATION {text_literal(scratch_folder(spark, 'staging'))}")
     try:
         yield name
     finally:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.operators.grouping import union_all
+from cardwatch.operators.history import unused_snapshot_rows
 from cardwatch.plans.history.dimensions import BLACKLIST, TERMINALS, history_of
 from cardwatch.plans.quality import loads, masters, snapshots
 from cardwatch.sources.feeds import Feed
@@ -40,6 +42,16 @@ def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return terminals.unionByName(snapshots.validate_snapshots(Feed.of(inputs.blacklist()), BLACKLIST))
 
 
+def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the terminal and blacklist rows that the histories cannot use, with the reason, for the sender to mend."""
+    inputs = Inputs(spark, data_dir)
+    rejects = union_all(
+        unused_snapshot_rows(rows, dimension).selectExpr("*", f"'{dimension.name}' AS feed")
+        for rows, dimension in ((inputs.terminals(), TERMINALS), (inputs.blacklist(), BLACKLIST))
+    )
+    return rejects.select("feed", "file_date", "reason", "row_count", *TERMINALS.schema.names, *BLACKLIST.schema.names)
+
+
 def history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that the terminal history failed to pick up because they changed only to or from null."""
     feed = Feed.of(Inputs(spark, data_dir).terminals())

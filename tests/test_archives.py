@@ -5,11 +5,11 @@ import io
 from zipfile import ZIP_BZIP2, ZIP_STORED, BadZipFile, ZipFile
 
 from cardwatch.plans.cycle.from_files import REFUSED_FILES, run_archives
-from cardwatch.plans.cycle.queries import archive_to_fraud_report
-from cardwatch.plans.ingestion.archives import DAMAGED_ARCHIVES
+from cardwatch.plans.cycle.queries import archive_file_verdicts, archive_to_fraud_report
+from cardwatch.plans.ingestion.archives import DAMAGED_ARCHIVES, MEMBERS, unpack_new_archives
 from cardwatch.plans.ingestion.queries import unpack_archives
 from cardwatch.schemas import ARCHIVE, TERMINAL, few_rows
-from cardwatch.sources.archives import expand_archives
+from cardwatch.sources.archives import expand_archives, read_archive_folder
 from cardwatch.sources.tables import Inputs
 from tests.support.feed_files import named_date, parse_slowly, transaction_file, workbook, zip_of
 from tests.support.frames import assert_matches_sql, at, bag, day, read_table, transaction, tuples, write_tables
@@ -66,6 +66,41 @@ def test_sample_archives_give_the_report_of_their_feeds(spark, sample_dir, tmp_p
     assert assert_matches_sql(archive_to_fraud_report(spark, sample_dir), write_tables(tmp_path, **tables), "daily_report") > 0
 
 
+def test_every_feed_file_and_damaged_archive_gets_a_verdict(spark, tmp_path):
+    good = transaction_file([transaction("1", at(1))])
+    members = [
+        ("transactions_01032021.txt", good),
+        ("transactions_02032021.txt", good + b"2;never;1"),
+        ("terminals_01032021.xlsx", workbook([["terminal_id"]])),
+        ("notes.txt", b""),
+    ]
+    data_dir = write_tables(tmp_path, feed_archives=[("whole", zip_of(members)), ("torn", b"PK")])
+    assert bag(archive_file_verdicts(spark, data_dir)) == bag(
+        [
+            ("whole", "transactions_01032021.txt", "transactions", day(1), "consumed"),
+            ("whole", "transactions_02032021.txt", "transactions", day(2), "bad_time"),
+            ("whole", "terminals_01032021.xlsx", "terminals", day(1), "missing_column"),
+            ("torn", None, None, None, "damaged_archive"),
+        ]
+    )
+
+
+def test_an_archive_in_a_folder_is_unpacked_once_it_is_mended(spark, warehouse, tmp_path):
+    def unpack() -> list[tuple]:
+        with warehouse.load() as load:
+            unpack_new_archives(warehouse, load, read_archive_folder(spark, str(folder)))
+        assert warehouse.read(DAMAGED_ARCHIVES).count() == 1
+        return sorted(tuples(warehouse.read(MEMBERS).select("member_path")))
+
+    folder = tmp_path / "zips"
+    folder.mkdir()
+    (folder / "first.zip").write_bytes(zip_of([("a", b"")]))
+    (folder / "second.zip").write_bytes(b"PK")
+    assert unpack() == unpack() == [("a",)]
+    (folder / "second.zip").write_bytes(zip_of([("b", b"")]))
+    assert unpack() == unpack() == [("a",), ("b",)]
+
+
 def test_archives_delivered_over_several_runs(spark, warehouse, tmp_path):
     def trip(number: int) -> bytes:
         return transaction_file([transaction("1", at(number), terminal="A"), transaction("2", at(number, 60), terminal="B")])
