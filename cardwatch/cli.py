@@ -34,9 +34,13 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
     query = command("query", _query, "data")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
-    query.add_argument("--output", metavar="FOLDER", help="a new folder for the result; without it, the first rows are shown")
+    query.add_argument(
+        "--output", metavar="FOLDER", help="a new folder for the result; without it, the first rows are shown"
+    )
     daily = command("daily", _daily, "data", "warehouse")
-    daily.add_argument("--date", type=date.fromisoformat, help="the business date; without it, all outstanding dates run")
+    daily.add_argument(
+        "--date", type=date.fromisoformat, help="the business date; without it, all outstanding dates run"
+    )
     command("archives", _archives, "archives", "data", "warehouse")
     command("files", _files, "inbox", "data", "warehouse")
     command("export", _export, "warehouse")

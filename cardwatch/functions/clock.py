@@ -59,5 +59,7 @@ def latest_on_or_before(days: Iterable[date], day: str) -> str:
             runs[-1][1] = listed
         else:
             runs.append([listed, listed])
-    cases = (f"WHEN {day} >= {date_literal(first)} THEN least({day}, {date_literal(last)})" for first, last in runs[::-1])
+    cases = (
+        f"WHEN {day} >= {date_literal(first)} THEN least({day}, {date_literal(last)})" for first, last in runs[::-1]
+    )
     return f"CASE {' '.join(cases)} END" if runs else "CAST(NULL AS DATE)"

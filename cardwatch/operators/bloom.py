@@ -32,7 +32,7 @@ def false_positive_rate(keys_per_block: float) -> float:
 
 
 def block_count(keys: int, filter_no: int, total_error: float) -> int:
-    """Size the filter with the given number, counted from 1. Powers of two let filters of similar size share a probe."""
+    """Size the filter with the given number, counted from 1. Powers of two let similar filters share a probe."""
     budget = total_error / (filter_no * (filter_no + 1))
     blocks = 1 << (keys // _MOST_KEYS_PER_BLOCK).bit_length()
     while false_positive_rate(keys / blocks) > budget:
@@ -41,7 +41,7 @@ def block_count(keys: int, filter_no: int, total_error: float) -> int:
 
 
 def _mask(word: int) -> str:
-    """The bits that the key with the hash `_hash` sets in a word. A shift uses only the low six bits of its distance."""
+    """The bits that the key with the hash `_hash` sets in a word. Shift distances are taken modulo 64."""
     return f"(shiftleft(1L, hash(_hash, {2 * word})) | shiftleft(1L, hash(_hash, {2 * word + 1})))"
 
 

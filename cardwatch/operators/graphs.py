@@ -90,7 +90,9 @@ def nearest_source(edges: DataFrame, sources: DataFrame, local_limit: int = EDGE
     edges = materialize(edges)
     node_type = edges.schema["a"].dataType
     # A source is listed as an edge without a second end.
-    placed = materialize(union_all([edges, sources.toDF("a")]).join(connected_components(edges).toDF("a", "component"), "a"))
+    placed = materialize(
+        union_all([edges, sources.toDF("a")]).join(connected_components(edges).toDF("a", "component"), "a")
+    )
     sizes = summarize(placed, ["component"], "count(b) AS edge_count")
     large, large_count = materialize_counting(sizes.where(f"edge_count > {local_limit}"))
 
@@ -102,7 +104,9 @@ def nearest_source(edges: DataFrame, sources: DataFrame, local_limit: int = EDGE
     )
     found = [
         sources.selectExpr("node", "0 AS distance", "node AS source"),
-        small.where("size(sources) > 0").mapInArrow(_search_components, record(node=node_type, distance=INT, source=node_type)),
+        small.where("size(sources) > 0").mapInArrow(
+            _search_components, record(node=node_type, distance=INT, source=node_type)
+        ),
     ]
     if large_count:
         found += _search_across_cluster(materialize(placed.join(large, "component", "left_semi")))
@@ -141,7 +145,10 @@ def _search_across_cluster(placed: DataFrame) -> list[DataFrame]:
     levels = [placed.where("b IS NULL").selectExpr("a AS node", "0 AS distance", "a AS source")]
     while True:
         reached = summarize(
-            steps.join(levels[-1], "node"), ["neighbour AS node"], "min(distance) + 1 AS distance", "min(source) AS source"
+            steps.join(levels[-1], "node"),
+            ["neighbour AS node"],
+            "min(distance) + 1 AS distance",
+            "min(source) AS source",
         )
         level, size = materialize_counting(reached.join(union_all(levels[-2:]), "node", "left_anti"))
         if not size:
@@ -169,15 +176,21 @@ def bipartite_rank(edges: DataFrame, sources: DataFrame, damping: float, steps:
     )
     base = 1 / source_count if source_count else 0.0
     kept = f"IF(is_source, {base * (1 - damping)!r}D, 0)"
-    kept_by_sources = nodes.where("is_source").selectExpr("node", "0 AS edges", f"{kept} AS score", f"{kept} AS next_score")
+    kept_by_sources = nodes.where("is_source").selectExpr(
+        "node", "0 AS edges", f"{kept} AS score", f"{kept} AS next_score"
+    )
 
     def step_from(side: str, scores: DataFrame) -> DataFrame:
         other = "b" if side == "a" else "a"
         shares = lookup(edges, scores.withColumnRenamed("node", side), side, hubs[side], spread_by=other).selectExpr(
-            f"{other} AS node", "1 AS edges", *(f"{damping!r}D * {name} / degree AS {name}" for name in ("score", "next_score"))
+            f"{other} AS node",
+            "1 AS edges",
+            *(f"{damping!r}D * {name} / degree AS {name}" for name in ("score", "next_score")),
         )
         received = shares.unionByName(kept_by_sources) if other == "a" else shares
-        return summarize(received, ["node"], "sum(edges) AS degree", "sum(score) AS score", "sum(next_score) AS next_score")
+        return summarize(
+            received, ["node"], "sum(edges) AS degree", "sum(score) AS score", "sum(next_score) AS next_score"
+        )
 
     scores = nodes.selectExpr("node", "degree", f"IF(is_source, {base!r}D, 0) AS score", f"{kept} AS next_score")
     side, other = "ab"

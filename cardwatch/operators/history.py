@@ -79,11 +79,14 @@ def unused_snapshot_rows(snapshots: DataFrame, dimension: Dimension) -> DataFram
     tracked = struct_of(dimension.tracked_sql)
     doubtful = resolve_snapshots(snapshots, dimension).where(f"listings > 1 OR NOT ({complete})")
     winners = doubtful.selectExpr(*dimension.key_sql, "file_date", f"{tracked} AS _winner")
-    suspects = snapshots.join(winners, [*dimension.keys, "file_date"], "left").where(f"_winner IS NOT NULL OR NOT ({keyed})")
+    suspects = snapshots.join(winners, [*dimension.keys, "file_date"], "left").where(
+        f"_winner IS NOT NULL OR NOT ({keyed})"
+    )
     return summarize(
         suspects,
         [*dimension.key_sql, *dimension.tracked_sql, "file_date"],
-        f"CASE WHEN NOT ({keyed}) THEN 'null_key' WHEN {complete} THEN 'repeated_key' ELSE 'missing_value' END AS reason",
+        f"CASE WHEN NOT ({keyed}) THEN 'null_key'"
+        f" WHEN {complete} THEN 'repeated_key' ELSE 'missing_value' END AS reason",
         f"count(*) - max(IF({complete} AND {tracked} = _winner, 1, 0)) AS row_count",
     ).where("row_count > 0")
 
@@ -133,7 +136,9 @@ def _replay(events: str, dimension: Dimension) -> str:
     It has to be a fold: a listing that is ignored leaves the state alone, so the next one is compared with an older
     row, not with its neighbour.
     """
-    change_type = sql_type(record(day=INT, type=TEXT, state=dimension.tracked_schema, previous=dimension.tracked_schema))
+    change_type = sql_type(
+        record(day=INT, type=TEXT, state=dimension.tracked_schema, previous=dimension.tracked_schema)
+    )
     live = "IF(try_element_at(changes, -1).type != 'D', try_element_at(changes, -1).state, NULL)"
     if dimension.null_safe:
         differs = f"event.listed != {live}"

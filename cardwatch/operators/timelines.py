@@ -141,7 +141,10 @@ def _seam_flags(number: int, depth: int, spec: str) -> dict[str, str]:
         near_unsettled = f"max(_unsettled_{number - 1}) OVER ({spec} ROWS BETWEEN {depth} PRECEDING AND"
         unsettled += f" OR {near_unsettled} CURRENT ROW)"
         seam += f" OR {near_unsettled} {depth} FOLLOWING) OR _seam_{number - 1}"
-    return {f"_unsettled_{number}": f"_slice IS NOT NULL AND ({unsettled})", f"_seam_{number}": f"_slice IS NOT NULL AND ({seam})"}
+    return {
+        f"_unsettled_{number}": f"_slice IS NOT NULL AND ({unsettled})",
+        f"_seam_{number}": f"_slice IS NOT NULL AND ({seam})",
+    }
 
 
 def _mend_seams(rows: DataFrame, timeline: Timeline, steps: Sequence[LookBack]) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH listed AS (
     SELECT regexp_replace(passport, '[^0-9]', '', 'g') AS passport_digits, min(entry_date) AS entry_date
     FROM blacklist_snapshots
-    WHERE file_date = (SELECT max(file_date) FROM blacklist_snapshots) AND passport_digits <> '' AND entry_date IS NOT NULL
+    WHERE file_date = (SELECT max(file_date) FROM blacklist_snapshots) AND passport_digits <> ''
+        AND entry_date IS NOT NULL
     GROUP BY ALL
 ), their_cards AS (
     SELECT DISTINCT passport_digits, entry_date, card_num

@@ -1,6 +1,7 @@
 -- uses: current_rows
 WITH numbered AS (
-    SELECT *, row_number() OVER card AS place, count(*) FILTER (oper_result IS DISTINCT FROM 'REJECT') OVER card AS streak,
+    SELECT *, row_number() OVER card AS place,
+        count(*) FILTER (oper_result IS DISTINCT FROM 'REJECT') OVER card AS streak,
         lead(oper_result) OVER card AS following_result, lead(amount) OVER card AS following_amount
     FROM current_rows WHERE card_num IS NOT NULL
     WINDOW card AS (PARTITION BY card_num ORDER BY transaction_date, transaction_id)

@@ -16,7 +16,7 @@ def _digits(passport: str) -> str:
 
 
 def spending_of_blacklisted(current: DataFrame, blacklist: DataFrame, masters: Masters) -> DataFrame:
-    """Total what the clients on one blacklist spent before and since their list date. Passports match by their digits."""
+    """Total what the clients on one blacklist spent before and since their list date. Passports match by digits."""
     entries = blacklist.where("entry_date IS NOT NULL").selectExpr(_digits("passport"), "entry_date")
     listed = one_row_per_key(entries, "passport_digits", "min(entry_date) AS entry_date")
     their_cards = (

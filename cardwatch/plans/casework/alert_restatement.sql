@@ -9,7 +9,8 @@ WITH corrected AS (
     SELECT 'city_change' AS rule_name, transaction_id
     FROM corrected
     LEFT JOIN terminals_history
-        ON terminal = terminal_id AND deleted_flg = 0 AND start_dttm <= file_date + 1 AND file_date + 1 < end_dttm::TIMESTAMP
+        ON terminal = terminal_id AND deleted_flg = 0 AND start_dttm <= file_date + 1
+            AND file_date + 1 < end_dttm::TIMESTAMP
     WINDOW card_day AS (PARTITION BY file_date, card_num ORDER BY transaction_date, transaction_id)
     QUALIFY terminal_city <> lag(terminal_city) OVER card_day
         AND transaction_date <= lag(transaction_date) OVER card_day + INTERVAL 1 HOUR
@@ -24,6 +25,7 @@ WITH corrected AS (
     FROM sequence_hits WHERE rule_name <> 'amount_falling' AND transaction_id IS NOT NULL
 )
 SELECT rule_name, transaction_id,
-    CASE WHEN reported.rule_name IS NULL THEN 'added' WHEN restated.rule_name IS NULL THEN 'withdrawn' ELSE 'confirmed' END AS status
+    CASE WHEN reported.rule_name IS NULL THEN 'added' WHEN restated.rule_name IS NULL THEN 'withdrawn'
+        ELSE 'confirmed' END AS status
 FROM reported
 FULL JOIN (FROM moves UNION ALL FROM probes) AS restated USING (rule_name, transaction_id)

@@ -78,7 +78,14 @@ def surrounding_activity(hits: DataFrame, current: DataFrame, reach: timedelta)
         .join(alerts.selectExpr("*", f"explode({touched}) AS period"), ["card_num", "period"])
         .where(f"transaction_date BETWEEN event_dt - {margin} AND event_dt + {margin}")
         .selectExpr(
-            "card_num", "event_dt", "transaction_id", "transaction_date", "amount", "oper_type", "oper_result", "terminal"
+            "card_num",
+            "event_dt",
+            "transaction_id",
+            "transaction_date",
+            "amount",
+            "oper_type",
+            "oper_result",
+            "terminal",
         )
     )
 
@@ -89,7 +96,9 @@ def spending_after_first_hit(hits: DataFrame, current: DataFrame, traffic: Traff
     flagged = materialize(
         summarize(hits.where("card_num IS NOT NULL"), ["card_num"], first).selectExpr("card_num", "first.*")
     )
-    spending = traffic.join_by_card(current.where(SPENDING), flagged, condition="transaction_date > event_dt", how="inner")
+    spending = traffic.join_by_card(
+        current.where(SPENDING), flagged, condition="transaction_date > event_dt", how="inner"
+    )
     waiting, later = "transaction_date < report_dt", "transaction_date >= report_dt"
     return summarize(
         union_all([spending, flagged]),

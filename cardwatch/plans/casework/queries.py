@@ -71,4 +71,6 @@ def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     transactions = inputs.transactions()
     traffic = Traffic.of(transactions)
-    return investigation.suspect_terminals(current_rows(transactions), inputs.reviews(), traffic, MIN_CARDS_PER_TERMINAL)
+    return investigation.suspect_terminals(
+        current_rows(transactions), inputs.reviews(), traffic, MIN_CARDS_PER_TERMINAL
+    )

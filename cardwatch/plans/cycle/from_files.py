@@ -99,7 +99,9 @@ def _stage(load: Load, files: DataFrame, parse: Callable[[str], DataFrame]) -> N
     faults = in_parallel(files.sparkSession, *(partial(faulty_rows, feed) for feed in PARSED))
     named = files.selectExpr(*CONSUMED_FILES.schema.names, "IF(closed, 'date_closed', NULL) AS reason")
     verdicts = summarize(
-        union_all([named, *faults]), _FILE.names, *(f"min({name}) AS {name}" for name in ("feed", "file_date", "reason"))
+        union_all([named, *faults]),
+        _FILE.names,
+        *(f"min({name}) AS {name}" for name in ("feed", "file_date", "reason")),
     )
     # A file that was refused before may be parsed again along with its date, but gets no second verdict.
     load.append_split(verdicts.where("feed IS NOT NULL"), {CONSUMED_FILES: "reason IS NULL", REFUSED_FILES: "true"})

@@ -13,7 +13,9 @@ from cardwatch.plans.transactions import DATED, EVENT_DATE, TIE_BREAKERS, Traffi
 from cardwatch.sources.feeds import Feed, distinct_dates
 
 _ON_A_CARD = f"{DATED} AND card_num IS NOT NULL"
-_HIT = ("file_date", "card_num", "transaction_id", "transaction_date AS event_dt", "city", "previous_dt", "previous_city")
+_HIT = (
+    "file_date", "card_num", "transaction_id", "transaction_date AS event_dt", "city", "previous_dt", "previous_city"
+)
 
 
 def city_changes_as_of_event(transactions: DataFrame, terminals: Feed, rule: CityChange = CITY_CHANGE) -> DataFrame:
@@ -48,12 +50,16 @@ def city_changes_across_files(
         " AND (file_date != before.file_date OR city != before.city)",
     )
 
-    served_runs = f"filter({date_array(distinct_dates(transactions))}, day -> day >= before.file_date AND day <= file_date)"
+    served_runs = (
+        f"filter({date_array(distinct_dates(transactions))}, day -> day >= before.file_date AND day <= file_date)"
+    )
     roles = f"""concat(
         array(struct(file_date AS run_date, false AS is_context, {this} AS entry)),
         transform({served_runs}, day -> struct(day AS run_date, true AS is_context, before AS entry))
     )"""
-    per_run = neighbours.selectExpr("card_num", f"inline({roles})").selectExpr("card_num", "run_date", "is_context", "entry.*")
+    per_run = neighbours.selectExpr("card_num", f"inline({roles})").selectExpr(
+        "card_num", "run_date", "is_context", "entry.*"
+    )
     [step] = rule.steps
     hits = look_back(
         per_run,

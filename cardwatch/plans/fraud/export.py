@@ -24,7 +24,7 @@ def with_report_rank(report: DataFrame) -> DataFrame:
 
 
 def export_report(warehouse: Warehouse, report: DataFrame) -> str:
-    """Replace the warehouse's export and return its folder, whose files in name order hold the ranked alerts in order."""
+    """Replace the export and return its folder, whose files in name order hold the ranked alerts in order."""
     ranked = with_report_rank(materialize(report))
     with warehouse.load() as load:
         load.replace(EXPORT, ranked.orderBy("report_rank", "passport", "report_dt"))

@@ -2,7 +2,8 @@
 WITH placed AS (
     SELECT ordered_rows.*, terminal_city AS city
     FROM ordered_rows
-    ASOF LEFT JOIN (SELECT DISTINCT file_date AS listed_on FROM terminal_snapshots) ON transaction_date::DATE >= listed_on
+    ASOF LEFT JOIN (SELECT DISTINCT file_date AS listed_on FROM terminal_snapshots)
+        ON transaction_date::DATE >= listed_on
     LEFT JOIN terminal_listings ON terminal = terminal_id AND terminal_listings.file_date = listed_on
     WHERE card_num IS NOT NULL
 )

@@ -6,7 +6,9 @@ WITH attempts AS (
     WHERE oper_type <> 'DEPOSIT'
 )
 SELECT *,
-    list(CASE WHEN amount > previous_amount THEN 'up' WHEN amount < previous_amount THEN 'down' ELSE '' END) OVER recent AS moves,
+    list(
+        CASE WHEN amount > previous_amount THEN 'up' WHEN amount < previous_amount THEN 'down' ELSE '' END
+    ) OVER recent AS moves,
     list(oper_result IS NOT DISTINCT FROM 'SUCCESS') OVER recent AS successes,
     epoch(transaction_date - first(transaction_date) OVER recent) AS seconds
 FROM attempts

@@ -3,4 +3,5 @@ SELECT located_rows.*, card_holders.* EXCLUDE (card_num), entry_date AS blacklis
 FROM located_rows
 LEFT JOIN card_holders USING (card_num)
 LEFT JOIN blacklist_history
-    ON passport = passport_num AND deleted_flg = 0 AND start_dttm <= file_date + 1 AND file_date + 1 < end_dttm::TIMESTAMP
+    ON passport = passport_num AND deleted_flg = 0 AND start_dttm <= file_date + 1
+        AND file_date + 1 < end_dttm::TIMESTAMP

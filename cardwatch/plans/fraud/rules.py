@@ -49,7 +49,8 @@ class CityChange:
     def steps(self) -> list[LookBack]:
         return [
             LookBack(
-                1, {"previous_dt": "lag(transaction_date) OVER ({window})", "previous_city": "lag(city) OVER ({window})"}
+                1,
+                {"previous_dt": "lag(transaction_date) OVER ({window})", "previous_city": "lag(city) OVER ({window})"},
             )
         ]
 

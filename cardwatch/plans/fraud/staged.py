@@ -41,7 +41,9 @@ def blacklist_history(inputs: Inputs) -> DataFrame:
 
 def sequence_inputs(inputs: Inputs) -> SequenceInputs:
     transactions = inputs.transactions()
-    terminals, traffic = in_parallel(inputs.spark, partial(terminals_history, inputs), partial(Traffic.of, transactions))
+    terminals, traffic = in_parallel(
+        inputs.spark, partial(terminals_history, inputs), partial(Traffic.of, transactions)
+    )
     return SequenceInputs(transactions, terminals, traffic)
 
 

@@ -11,7 +11,7 @@ from cardwatch.plans.transactions import DETAILS, IDENTIFIED
 
 
 def _with_earlier_delivery(daily: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Pair each row with its key's `earlier` one. With one row per key and date, the window is as short as the calendar."""
+    """Pair each row with its key's `earlier` one. With one row per key and date, the calendar bounds the window."""
     by_date = window([f"xxhash64({', '.join(keys)})", *keys], ["file_date"])
     earlier = f"lag({struct_of(['file_date', *columns])}) OVER ({by_date}) AS earlier"
     return daily.selectExpr("*", earlier).where("earlier IS NOT NULL")

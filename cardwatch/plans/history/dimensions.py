@@ -47,7 +47,9 @@ class StoredHistory:
         self.dimension = dimension
         self.table = Table(
             f"{dimension.name}_hist",
-            record(dimension.schema, file_date=DATE, change_type=TEXT, previous=dimension.tracked_schema, version_id=TEXT),
+            record(
+                dimension.schema, file_date=DATE, change_type=TEXT, previous=dimension.tracked_schema, version_id=TEXT
+            ),
         )
         self.quarantine = Table(
             f"{dimension.name}_quarantine", record(dimension.schema, file_date=DATE, reason=TEXT, row_count=LONG)

@@ -44,7 +44,7 @@ def _middle_date(feed: Feed) -> list[date]:
 
 
 def terminals_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the daily terminal lists into a type-2 history with tombstones. Changes only to or from null are ignored."""
+    """Merge the daily terminal lists into a type-2 history with tombstones, ignoring changes to or from null."""
     return _published_history(Feed.of(Inputs(spark, data_dir).terminals()), TERMINALS)
 
 

@@ -19,7 +19,8 @@ WITH RECURSIVE days AS (
         if(change IN ('I', 'U'), listed.terminal_address, state.terminal_address)
     FROM states AS state
     JOIN days ON days.day_no = state.day_no + 1
-    LEFT JOIN terminal_listings AS listed ON listed.terminal_id = state.terminal_id AND listed.file_date = days.file_date
+    LEFT JOIN terminal_listings AS listed
+        ON listed.terminal_id = state.terminal_id AND listed.file_date = days.file_date
 )
 SELECT file_date, change_type, terminal_id, terminal_type, terminal_city, terminal_address
 FROM states

@@ -10,7 +10,8 @@ WITH days AS (
     UNION ALL
     SELECT *, 1 FROM carried ANTI JOIN terminal_listings USING (terminal_id, file_date)
 )
-SELECT terminal_id, terminal_type, terminal_city, terminal_address, deleted_flg, (file_date + 1)::TIMESTAMP AS start_dttm,
+SELECT terminal_id, terminal_type, terminal_city, terminal_address, deleted_flg,
+    (file_date + 1)::TIMESTAMP AS start_dttm,
     coalesce(
         lead(file_date + 1) OVER (PARTITION BY terminal_id ORDER BY file_date) || ' 00:00:00', '5999-12-31 23:59:59'
     ) AS end_dttm

@@ -67,7 +67,9 @@ BLACKLIST_WORKBOOKS = _workbook_reader(feed_names.BLACKLIST, read_blacklists, BL
 def _not_in(warehouse: Warehouse, deliveries: DataFrame, *tables: Table) -> DataFrame:
     for table in tables:
         if warehouse.loads(table):
-            deliveries = deliveries.join(warehouse.read(table).select("delivery_id").distinct(), "delivery_id", "left_anti")
+            deliveries = deliveries.join(
+                warehouse.read(table).select("delivery_id").distinct(), "delivery_id", "left_anti"
+            )
     return deliveries
 
 
@@ -94,7 +96,9 @@ def load_whole_files(warehouse: Warehouse, deliveries: DataFrame) -> None:
 def file_load_report(warehouse: Warehouse) -> DataFrame:
     """Account for every file that `load_whole_files` was offered, with totals taken from the stored rows."""
     consumed = warehouse.read(CONSUMED_FILES).selectExpr("*", "'loaded' AS status", "0L AS bad_lines")
-    totals = summarize(warehouse.read(LOADED_LINES), ["delivery_id"], "count(*) AS rows", f"{money_total('amount')} AS amount")
+    totals = summarize(
+        warehouse.read(LOADED_LINES), ["delivery_id"], "count(*) AS rows", f"{money_total('amount')} AS amount"
+    )
     return (
         consumed.unionByName(warehouse.read(REFUSED_FILES))
         .join(totals, "delivery_id", "left")

@@ -85,6 +85,10 @@ def overdue_files(deliveries: DataFrame) -> DataFrame:
         expected.join(arrivals, ["folder", "file_date", "feed"], "left")
         .where("first_arrived_at IS NULL OR CAST(first_arrived_at AS DATE) > date_add(file_date, 1)")
         .selectExpr(
-            "folder", "file_date", "feed", "IF(first_arrived_at IS NULL, 'missing', 'late') AS status", "first_arrived_at"
+            "folder",
+            "file_date",
+            "feed",
+            "IF(first_arrived_at IS NULL, 'missing', 'late') AS status",
+            "first_arrived_at",
         )
     )

@@ -6,5 +6,6 @@ WITH parts AS (
     FROM inbox_files
 )
 SELECT delivery_id, file_path, arrived_at, file_bytes, regexp_replace(file_path, '/?[^/]*$', '') AS folder,
-    if(is_feed_file, regexp_replace(name, '_[0-9].*', ''), NULL) AS feed, if(is_feed_file, named_date, NULL) AS file_date
+    if(is_feed_file, regexp_replace(name, '_[0-9].*', ''), NULL) AS feed,
+    if(is_feed_file, named_date, NULL) AS file_date
 FROM parts

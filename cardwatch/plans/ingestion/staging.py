@@ -36,7 +36,9 @@ def write_table(rows: DataFrame, name: str, mode: WriteMode) -> None:
 
 def stage_feeds(feeds: Feeds, schema: str) -> None:
     """Write each feed, one date after the other, to its staging table in a catalog schema."""
-    writers = (partial(_stage, feed, f"{schema}.{table.name}", table.mode) for feed, table in zip(feeds, STAGING_TABLES))
+    writers = (
+        partial(_stage, feed, f"{schema}.{table.name}", table.mode) for feed, table in zip(feeds, STAGING_TABLES)
+    )
     in_parallel(feeds.transactions.rows.sparkSession, *writers)
 
 

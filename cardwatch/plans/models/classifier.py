@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from cardwatch.functions.clock import SECOND, date_in, interval
 from cardwatch.operators.grouping import summarize
 from cardwatch.operators.timelines import LookBack, look_back
-from cardwatch.plans.transactions import DECLINED, DEPOSIT, WITHDRAWAL, Traffic, current_rows, verdicts, with_listed_city
+from cardwatch.plans.transactions import (
+    DECLINED, DEPOSIT, WITHDRAWAL, Traffic, current_rows, verdicts, with_listed_city
+)
 from cardwatch.schemas import DOUBLE, LONG, TEXT, few_rows, record
 from cardwatch.storage.scratch import materialize_counting
 from cardwatch.storage.warehouse import Table, Warehouse
@@ -74,19 +76,24 @@ def transaction_features(transactions: DataFrame, terminal_snapshots: DataFrame)
 def fit_weights(examples: DataFrame) -> dict[str, float]:
     """Fit the model to features that have an `is_fraud` verdict."""
     vectors = examples.selectExpr(f"array({', '.join(FEATURES)}) AS features", "double(is_fraud) AS label")
-    fitted = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(vectors.withColumn("features", array_to_vector("features")))
+    fitted = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(
+        vectors.withColumn("features", array_to_vector("features"))
+    )
     return {INTERCEPT: fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))}
 
 
 def with_fraud_score(warehouse: Warehouse, features: DataFrame) -> DataFrame:
     """Add the stored model's `fraud_score`, from 0 to 1. A model that had nothing to learn from gives one half."""
     weights = dict(warehouse.read(MODEL).collect())
-    terms = [f"double('{weights.get(INTERCEPT, 0)}')", *(f"double('{weights.get(name, 0)}') * {name}" for name in FEATURES)]
+    terms = [
+        f"double('{weights.get(INTERCEPT, 0)}')",
+        *(f"double('{weights.get(name, 0)}') * {name}" for name in FEATURES),
+    ]
     return features.selectExpr("*", f"1 / (1 + exp(-({' + '.join(terms)}))) AS fraud_score")
 
 
 def measure_quality(scored: DataFrame) -> tuple[int, int, float | None]:
-    """Return the numbers of fraudulent and genuine rows, and the chance that one of the first outscores one of the second."""
+    """Return the numbers of fraudulent and genuine rows, and the area under their ROC curve."""
     curve = summarize(
         scored.where("is_fraud IS NOT NULL"),
         [f"floor(fraud_score * {10**ROC_DECIMALS})"],
@@ -101,10 +108,14 @@ def measure_quality(scored: DataFrame) -> tuple[int, int, float | None]:
     return frauds, genuine, wins / (frauds * genuine) if frauds and genuine else None
 
 
-def train_and_score(warehouse: Warehouse, features: DataFrame, reviews: DataFrame, held_out: Collection[date]) -> DataFrame:
-    """Train on the reviewed rows outside the `held_out` dates, store the model, and score and measure those dates with it."""
+def train_and_score(
+    warehouse: Warehouse, features: DataFrame, reviews: DataFrame, held_out: Collection[date]
+) -> DataFrame:
+    """Train on the reviewed rows outside the `held_out` dates, then score those dates with the stored model."""
     spark, is_held_out = warehouse.spark, date_in("file_date", held_out)
-    labelled = features.join(verdicts(reviews), "transaction_id", "left").where(f"{is_held_out} OR is_fraud IS NOT NULL")
+    labelled = features.join(verdicts(reviews), "transaction_id", "left").where(
+        f"{is_held_out} OR is_fraud IS NOT NULL"
+    )
     labelled, example_count = materialize_counting(labelled, f"NOT {is_held_out}")
     weights = fit_weights(labelled.where(f"NOT {is_held_out}")) if example_count else {}
     with warehouse.load() as load:

@@ -42,7 +42,9 @@ def fit_segments(warehouse: Warehouse, profiles: DataFrame, count: int) -> None:
     if card_count:
         scaling = [1 / deviation if deviation > _LEAST_DEVIATION else 0.0 for deviation in deviations]
         scaled = ", ".join(f"{name} * {factor!r}D" for name, factor in zip(MEASURES, scaling))
-        points = profiles.selectExpr(f"array({scaled}) AS features").select(array_to_vector("features").alias("features"))
+        points = profiles.selectExpr(f"array({scaled}) AS features").select(
+            array_to_vector("features").alias("features")
+        )
         centres = KMeans(k=count, seed=0, maxIter=100, tol=0.01).fit(points).clusterCenters()
         segments = [(number, centre, scaling) for number, centre in enumerate(sorted(c.tolist() for c in centres))]
     with warehouse.load() as load:

@@ -13,9 +13,11 @@ DAMPING = 0.85
 STEPS = 10
 
 
-def propagate_risk(transactions: DataFrame, reviews: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
+def propagate_risk(
+    transactions: DataFrame, reviews: DataFrame, damping: float = DAMPING, steps: int = STEPS
+) -> DataFrame:
     """Share a total risk of 1 among the cards with confirmed fraud, and let it flow along card-terminal visits."""
-    visits = transactions.where("card_num IS NOT NULL AND terminal IS NOT NULL").select("card_num", "terminal").distinct()
+    visits = transactions.select("card_num", "terminal").dropna().distinct()
     edges, traffic = in_parallel(
         transactions.sparkSession, partial(materialize, visits.toDF("a", "b")), partial(Traffic.of, transactions)
     )

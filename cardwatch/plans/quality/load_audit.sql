@@ -1,6 +1,7 @@
 -- uses: transaction_versions
 WITH first_loads AS (
-    SELECT transaction_id, min(file_date) AS first_date FROM card_transactions WHERE transaction_date IS NOT NULL GROUP BY ALL
+    SELECT transaction_id, min(file_date) AS first_date
+    FROM card_transactions WHERE transaction_date IS NOT NULL GROUP BY ALL
 )
 SELECT file_date, count(*) AS rows_received, count(*) FILTER (transaction_date IS NULL) AS rows_rejected,
     count(transaction_date) AS rows_loaded,

@@ -71,7 +71,9 @@ def unknown_cards_and_terminals(transactions: DataFrame, cards: DataFrame, termi
         keys = [f"'{kind}' AS kind", f"{column} AS key_value", "file_date"]
         return summarize(transactions.where(f"{column} IS NOT NULL"), keys, "count(*) AS rows", "sum(amount) AS amount")
 
-    unknown_cards = daily_use("card", "card_num").join(cards.selectExpr("card_num AS key_value").distinct(), "key_value", "left_anti")
+    unknown_cards = daily_use("card", "card_num").join(
+        cards.selectExpr("card_num AS key_value").distinct(), "key_value", "left_anti"
+    )
     listed = terminals.rows.selectExpr("terminal_id AS key_value", "file_date AS listed_on").distinct()
     unknown_terminals = (
         daily_use("terminal", "terminal")

@@ -28,7 +28,9 @@ def _with_match(rows: DataFrame, values: DataFrame | None, flag: str) -> DataFra
     """Add a flag that is null where a row's value is not in `values`, a frame of one column of the same name."""
     if values is None:
         return rows.selectExpr("*", f"true AS {flag}")
-    return rows.join(one_row_per_key(values, *values.columns).selectExpr("*", f"true AS {flag}"), values.columns, "left")
+    return rows.join(
+        one_row_per_key(values, *values.columns).selectExpr("*", f"true AS {flag}"), values.columns, "left"
+    )
 
 
 def _problems(

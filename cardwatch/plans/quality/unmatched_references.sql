@@ -1,5 +1,6 @@
 WITH unmatched AS (
-    SELECT 'card' AS kind, card_num AS key_value, amount, file_date FROM card_transactions ANTI JOIN cards USING (card_num)
+    SELECT 'card' AS kind, card_num AS key_value, amount, file_date
+    FROM card_transactions ANTI JOIN cards USING (card_num)
     UNION ALL
     SELECT 'terminal', terminal, amount, file_date
     FROM card_transactions

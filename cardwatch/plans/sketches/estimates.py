@@ -29,7 +29,9 @@ def store_card_sketches(warehouse: Warehouse, feed: Feed, terminal_snapshots: Da
     new = feed.without(warehouse.dates(CARD_SKETCHES))
     if not new.dates:
         return
-    located = with_listed_city(new.rows.where(f"{DATED} AND card_num IS NOT NULL"), terminal_snapshots, Traffic.of(new.rows))
+    located = with_listed_city(
+        new.rows.where(f"{DATED} AND card_num IS NOT NULL"), terminal_snapshots, Traffic.of(new.rows)
+    )
     sketches = summarize(
         located.where("city IS NOT NULL"),
         ["city", "file_date"],
@@ -60,7 +62,10 @@ def amount_quantiles(transactions: DataFrame, percents: tuple[int, ...] = (50, 9
         *keys, "CAST(amount * 100 AS BIGINT) AS cents", _MERGE_LANE
     )
     lanes = summarize(
-        cents, [*keys, "lane"], "count(*) AS row_count", f"kll_sketch_agg_bigint(cents, {QUANTILE_SKETCH_SIZE}) AS sketch"
+        cents,
+        [*keys, "lane"],
+        "count(*) AS row_count",
+        f"kll_sketch_agg_bigint(cents, {QUANTILE_SKETCH_SIZE}) AS sketch",
     )
     merged = summarize(
         lanes, keys, "sum(row_count) AS row_count", f"kll_merge_agg_bigint(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"
@@ -80,7 +85,9 @@ def heavy_hitters(transactions: DataFrame, share: float = HEAVY_SHARE) -> DataFr
     lanes = summarize(
         values, ["kind", "lane"], "count(*) AS total", f"approx_top_k_accumulate(value, {TRACKED_VALUES}) AS sketch"
     )
-    merged = summarize(lanes, ["kind"], "sum(total) AS total", f"approx_top_k_combine(sketch, {TRACKED_VALUES}) AS sketch")
+    merged = summarize(
+        lanes, ["kind"], "sum(total) AS total", f"approx_top_k_combine(sketch, {TRACKED_VALUES}) AS sketch"
+    )
     return (
         merged.selectExpr("kind", "total", f"inline(approx_top_k_estimate(sketch, {TRACKED_VALUES}))")
         .where(f"count >= total * {share}")

@@ -43,7 +43,9 @@ class Traffic:
 
     @classmethod
     def of(cls, transactions: DataFrame) -> Self:
-        keys = ("card_num", "terminal", "transaction_id", "card_num, file_date", "card_num, transaction_date", EVENT_DATE)
+        keys = (
+            "card_num", "terminal", "transaction_id", "card_num, file_date", "card_num, transaction_date", EVENT_DATE
+        )
         return cls(*find_hot_keys(transactions.where(DATED), *keys))
 
     def timeline(self, *scope: str, ties: tuple[str, ...] = TIE_BREAKERS) -> Timeline:

@@ -94,7 +94,9 @@ class CardSessions(SettlingAggregate):
         )
         unsettled = self.warehouse.read(self.output, self.warehouse.dates(self.output)[-1:]).where("NOT settled")
         by_start = window(["card_num"], ["started_at"])
-        reach = f"max(ended_at) OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + {interval(self.gap)}"
+        reach = (
+            f"max(ended_at) OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + {interval(self.gap)}"
+        )
         chained = (
             union_all([pieces, unsettled])
             .selectExpr("*", f"IF(started_at <= {reach}, NULL, started_at) AS opens")
@@ -119,9 +121,18 @@ class TerminalDeclines(SettlingAggregate):
     key = "terminal"
     output = Table(
         "terminal_declines",
-        record(_STEP_COLUMNS, terminal=TEXT, period_start=TIME, operation_count=LONG, decline_count=LONG, declined_cards=LONG),
+        record(
+            _STEP_COLUMNS,
+            terminal=TEXT,
+            period_start=TIME,
+            operation_count=LONG,
+            decline_count=LONG,
+            declined_cards=LONG,
+        ),
+    )
+    context = Table(
+        "terminal_declines_context", record(terminal=TEXT, transaction_date=TIME, card_num=TEXT, oper_result=TEXT)
     )
-    context = Table("terminal_declines_context", record(terminal=TEXT, transaction_date=TIME, card_num=TEXT, oper_result=TEXT))
     set_aside = Table("terminal_declines_set_aside", STAGED_TRANSACTION)
 
     def aggregate(self, rows: DataFrame, horizon: str) -> DataFrame:
@@ -136,7 +147,9 @@ class TerminalDeclines(SettlingAggregate):
         end = period_start("period + 2", self.slide)
         for previous_step in self.warehouse.dates(self.output)[-1:]:
             periods = periods.where(f"{end} > {self.horizon_after(date_literal(previous_step))}")
-        return periods.selectExpr("*", f"{period_start('period', self.slide)} AS period_start", f"{end} <= {horizon} AS settled")
+        return periods.selectExpr(
+            "*", f"{period_start('period', self.slide)} AS period_start", f"{end} <= {horizon} AS settled"
+        )
 
     def carried_over(self, rows: DataFrame, horizon: str) -> dict[Table, DataFrame]:
         return {self.context: self._with_context(rows).where(f"transaction_date >= {horizon} - {interval(self.slide)}")}

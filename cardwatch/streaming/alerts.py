@@ -65,7 +65,9 @@ class CityChangeAlerts(SequenceAlerts):
     context = Table("city_change_context", record(STAGED_TRANSACTION, city=TEXT))
     set_aside = Table("city_change_set_aside", STAGED_TRANSACTION)
 
-    def __init__(self, warehouse: Warehouse, terminal_snapshots: Callable[[], DataFrame], rule: CityChange = CITY_CHANGE):
+    def __init__(
+        self, warehouse: Warehouse, terminal_snapshots: Callable[[], DataFrame], rule: CityChange = CITY_CHANGE
+    ):
         """`terminal_snapshots` is called at every step, so that lists staged since the start are seen."""
         super().__init__(warehouse, rule)
         self.terminal_snapshots = terminal_snapshots
@@ -95,7 +97,9 @@ class AmountProbingAlerts(SequenceAlerts):
 
     def carried_over(self, rows: DataFrame, midnight: str) -> DataFrame:
         """Keep each type's newest row, however old, and the rows that its recent attempts were compared with."""
-        newest_first = window(["card_num", "oper_type"], [f"{name} DESC" for name in ("transaction_date", *TIE_BREAKERS)])
+        newest_first = window(
+            ["card_num", "oper_type"], [f"{name} DESC" for name in ("transaction_date", *TIE_BREAKERS)]
+        )
         last = rows.selectExpr("*", f"row_number() OVER ({newest_first}) AS age").where(f"age <= {self.rule.attempts}")
         followed = last.selectExpr("*", f"lag(transaction_date) OVER ({newest_first}) AS next_dt")
         return followed.where(f"next_dt IS NULL OR next_dt >= {midnight} - {interval(self.rule.span)}")

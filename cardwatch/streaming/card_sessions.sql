@@ -7,5 +7,7 @@ WITH gaps AS (
 SELECT card_num, min(transaction_date) AS started_at, max(transaction_date) AS ended_at, count(*) AS operation_count,
     count(*) FILTER (oper_result = 'REJECT') AS decline_count,
     coalesce(sum(amount) FILTER (oper_result = 'SUCCESS'), 0)::DECIMAL(28, 2) AS success_amount
-FROM (SELECT *, count(*) FILTER (gap_seconds > 1200) OVER (PARTITION BY card_num ORDER BY place) AS session_no FROM gaps)
+FROM (
+    SELECT *, count(*) FILTER (gap_seconds > 1200) OVER (PARTITION BY card_num ORDER BY place) AS session_no FROM gaps
+)
 GROUP BY card_num, session_no

@@ -17,7 +17,11 @@ from cardwatch.storage.files import Folder
 from cardwatch.storage.scratch import scratch_folder
 from cardwatch.streaming.jobs import StreamJob
 
-_PAYLOADS = {feed_names.BLACKLIST: BLACKLIST_ENTRY, feed_names.TERMINALS: TERMINAL, feed_names.TRANSACTIONS: TRANSACTION}
+_PAYLOADS = {
+    feed_names.BLACKLIST: BLACKLIST_ENTRY,
+    feed_names.TERMINALS: TERMINAL,
+    feed_names.TRANSACTIONS: TRANSACTION,
+}
 
 # Feeds that belong together travel in one stream. Separate streams could show a day's transactions before its lists.
 MIXED_FEED = record(*_PAYLOADS.values(), feed=TEXT, file_date=DATE)
@@ -75,7 +79,8 @@ def replay(job: StreamJob, rows: DataFrame, steps: int, day: str = "file_date")
         last_days = [group[-1] for group in batched(days, ceil(len(days) / steps))]
         cases = " ".join(f"WHEN {day} <= {date_literal(last)} THEN {number}" for number, last in enumerate(last_days))
         drafts = landing.new_draft()
-        conform(rows, job.schema).selectExpr("*", f"CASE {cases} END AS parcel").write.parquet(drafts, partitionBy="parcel")
+        parcels = conform(rows, job.schema).selectExpr("*", f"CASE {cases} END AS parcel")
+        parcels.write.parquet(drafts, partitionBy="parcel")
         for number in range(len(last_days)):
             landing.admit(f"{drafts}/parcel={number}")
             job.drain(landing.stream())

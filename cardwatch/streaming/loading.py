@@ -77,7 +77,10 @@ class TransactionDedup(DatedStreamJob):
             new = new.alias("new").join(passed.alias("passed"), F.expr(same_row), "left_anti")
         with self.warehouse.load(feed.dates) as load:
             load.write_all(
-                {self.output: new.selectExpr("*", f"{EVENT_DATE} AS event_date"), self.quarantine: unidentified_rows(feed.rows)}
+                {
+                    self.output: new.selectExpr("*", f"{EVENT_DATE} AS event_date"),
+                    self.quarantine: unidentified_rows(feed.rows),
+                }
             )
 
     def result(self) -> DataFrame:

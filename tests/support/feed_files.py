@@ -15,6 +15,7 @@ from cardwatch.schemas import TRANSACTION
 HEADER = ";".join(TRANSACTION.names)
 
 _SHEET_NAMESPACE = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+_LINK_NAMESPACE = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -35,25 +36,38 @@ def workbook_of_xml(rows_xml: str, shared_xml: str = "") -> bytes:
     """A workbook whose first tab is not its first sheet file."""
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{n}" Type="{_LINK_TYPES}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(items)}</Relationships>'
+        items = (
+            f'<Relationship Id="r{n}" Type="{_LINK_TYPES}/{kind}" Target="{to}"/>'
+            for n, (kind, to) in enumerate(targets)
+        )
+        return f'<Relationships {_LINK_NAMESPACE}>{"".join(items)}</Relationships>'
 
     tabs = '<sheet name="Data" sheetId="7" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/>'
-    parts = ("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml"), ("sharedStrings", "strings.xml")
+    parts = [
+        ("worksheet", "worksheets/sheet1.xml"),
+        ("worksheet", "/xl/worksheets/sheet2.xml"),
+        ("sharedStrings", "strings.xml"),
+    ]
     return zip_of(
         [
             ("_rels/.rels", links(("officeDocument", "xl/workbook.xml"))),
-            ("xl/workbook.xml", f'<workbook {_SHEET_NAMESPACE} xmlns:r="{_LINK_TYPES}"><sheets>{tabs}</sheets></workbook>'),
+            (
+                "xl/workbook.xml",
+                f'<workbook {_SHEET_NAMESPACE} xmlns:r="{_LINK_TYPES}"><sheets>{tabs}</sheets></workbook>',
+            ),
             ("xl/_rels/workbook.xml.rels", links(*parts)),
             ("xl/worksheets/sheet1.xml", f"<worksheet {_SHEET_NAMESPACE}><sheetData/></worksheet>"),
-            ("xl/worksheets/sheet2.xml", f"<worksheet {_SHEET_NAMESPACE}><sheetData>{rows_xml}</sheetData></worksheet>"),
+            (
+                "xl/worksheets/sheet2.xml",
+                f"<worksheet {_SHEET_NAMESPACE}><sheetData>{rows_xml}</sheetData></worksheet>",
+            ),
             ("xl/strings.xml", f"<sst {_SHEET_NAMESPACE}>{shared_xml}</sst>"),
         ]
     )
 
 
 def workbook(rows: Iterable[Sequence], strings: str = "shared") -> bytes:
-    """A workbook of texts, numbers and dates, whose `strings` are shared, inline or formatted. None leaves a cell out."""
+    """A workbook of texts, numbers and dates, whose `strings` are shared, inline or formatted. None is no cell."""
     shared = []
 
     def cell(address: str, value) -> str:
@@ -65,7 +79,8 @@ def workbook(rows: Iterable[Sequence], strings: str = "shared") -> bytes:
         if strings == "inline":
             return f'<c r="{address}" t="inlineStr"><is>{text}</is></c>'
         if strings == "formatted":
-            text = f"<r><t>{escape(value[:1])}</t></r><r><rPr><b/></rPr><t>{escape(value[1:])}</t></r><rPh><t>hint</t></rPh>"
+            first, rest = escape(value[:1]), escape(value[1:])
+            text = f"<r><t>{first}</t></r><r><rPr><b/></rPr><t>{rest}</t></r><rPh><t>hint</t></rPh>"
         shared.append(f"<si>{text}</si>")
         return f'<c r="{address}" t="s"><v>{len(shared) - 1}</v></c>'
 

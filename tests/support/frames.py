@@ -57,7 +57,9 @@ def read_table(data_dir: str, name: str) -> list[tuple]:
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return [tuple(tuple(value) if isinstance(value, list) else value for value in row.values()) for row in table.to_pylist()]
+    return [
+        tuple(tuple(value) if isinstance(value, list) else value for value in row.values()) for row in table.to_pylist()
+    ]
 
 
 def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
@@ -85,7 +87,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert bag(actual.drop_columns(floats)) == bag(expected.drop_columns(floats))
     order = [(name, "ascending") for name in actual.column_names if name not in floats]
     for name in floats:
-        assert actual.sort_by(order)[name].to_pylist() == pytest.approx(expected.sort_by(order)[name].to_pylist(), rel=1e-9)
+        assert actual.sort_by(order)[name].to_pylist() == pytest.approx(
+            expected.sort_by(order)[name].to_pylist(), rel=1e-9
+        )
 
 
 @contextmanager

@@ -20,14 +20,23 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
     transactions = _transactions(chance)
     reviews = [
-        (n, chance.choice(transactions)[0], at(20, chance.randrange(3)), chance.choice([True, False, False, False, None]))
+        (
+            n,
+            chance.choice(transactions)[0],
+            at(20, chance.randrange(3)),
+            chance.choice([True, False, False, False, None]),
+        )
         for n in range(150)
     ]
     return {
         "card_transactions": transactions,
         "terminal_snapshots": _terminal_snapshots(chance),
         "blacklist_snapshots": _blacklist_snapshots(chance),
-        "case_reviews": [*reviews, *((n + 1000, *rest[:2], not rest[2]) for n, *rest in reviews[:30]), (2000, "?", at(20), True)],
+        "case_reviews": [
+            *reviews,
+            *((n + 1000, *rest[:2], not rest[2]) for n, *rest in reviews[:30]),
+            (2000, "?", at(20), True),
+        ],
         "master_inserts": _master_inserts(chance),
         "inbox_files": _inbox_files(chance),
         **_masters(chance),
@@ -42,8 +51,18 @@ def _transactions(chance: random.Random) -> list[tuple]:
         terminal, kind = chance.choice(TERMINALS), chance.choice(["PAYMENT", "WITHDRAW"])
         length, step = chance.randint(1, 6), chance.choice([-10, 10])
         for n in range(length):
-            time += timedelta(seconds=chance.choice([0, 0, 0.5, 1, 1, 2, 100, 400, 1200, 3600, 3600.5]) if burst % 2 else 1)
-            usual = [f"{burst:03}{n}", time, 500 + step * n, card, kind, "SUCCESS" if n == length - 1 else "REJECT", terminal]
+            time += timedelta(
+                seconds=chance.choice([0, 0, 0.5, 1, 1, 2, 100, 400, 1200, 3600, 3600.5]) if burst % 2 else 1
+            )
+            usual = [
+                f"{burst:03}{n}",
+                time,
+                500 + step * n,
+                card,
+                kind,
+                "SUCCESS" if n == length - 1 else "REJECT",
+                terminal,
+            ]
             odd = [
                 chance.choice([None, "0010"]),
                 None,
@@ -69,7 +88,9 @@ def _terminal_snapshots(chance: random.Random) -> list[tuple]:
     for terminal in [*(f"T{n}" for n in range(14)), None]:
         values = [chance.choice(options) for options in choices]
         for number in (12, 13, 14, 17, 18, 19):
-            values = [chance.choice(options) if chance.random() < 0.25 else value for value, options in zip(values, choices)]
+            values = [
+                chance.choice(options) if chance.random() < 0.25 else value for value, options in zip(values, choices)
+            ]
             listings = [values, values, [chance.choice(options) for options in choices]]
             rows += [(terminal, *listing, day(number)) for listing in listings[: chance.choice([0, 1, 1, 1, 1, 2, 3])]]
     return rows
@@ -89,19 +110,34 @@ def _masters(chance: random.Random) -> dict[str, list[tuple]]:
         return chance.choice([None, day(13), day(18), day(48), day(49)])
 
     accounts, clients = [*(f"A{n}" for n in range(10)), None], [*(f"C{n}" for n in range(9)), None]
-    cards = [(card, chance.choice(accounts + ["gone"]), day(1), None) for card in CARDS[5:-2] + ["card0", "spare", None]]
+    cards = [
+        (card, chance.choice(accounts + ["gone"]), day(1), None) for card in CARDS[5:-2] + ["card0", "spare", None]
+    ]
     owned = [
         (account, expiry(), chance.choice(clients + ["gone"]), day(1), chance.choice([None, day(2)]))
         for account in accounts + accounts[:3]
     ]
     people = [
-        (client, chance.choice(["Doe", None]), "Sam", chance.choice([" Lee", None]), day(-9000), chance.choice(PASSPORTS))
+        (
+            client,
+            chance.choice(["Doe", None]),
+            "Sam",
+            chance.choice([" Lee", None]),
+            day(-9000),
+            chance.choice(PASSPORTS),
+        )
         + (expiry(), chance.choice(["+1", "+2", "", None]), day(1), None)
         for client in clients + clients[:2]
     ]
     chain = [(f"L{n:02}", *[None] * 4, f"chain{n // 2}", None, f"+{(n + 1) // 2 + 2}", None, None) for n in range(24)]
-    sharing = [(f"S{n:02}", *[None] * 4, "twenty" if n < 20 else None, None, "placeholder", None, None) for n in range(21)]
-    return {"cards": cards + cards[1:2], "accounts": owned + owned[4:5], "bank_clients": people + people[3:4] + chain + sharing}
+    sharing = [
+        (f"S{n:02}", *[None] * 4, "twenty" if n < 20 else None, None, "placeholder", None, None) for n in range(21)
+    ]
+    return {
+        "cards": cards + cards[1:2],
+        "accounts": owned + owned[4:5],
+        "bank_clients": people + people[3:4] + chain + sharing,
+    }
 
 
 def _master_inserts(chance: random.Random) -> list[tuple]:
@@ -109,13 +145,20 @@ def _master_inserts(chance: random.Random) -> list[tuple]:
     rows = []
     for number in range(150):
         cells = [
-            ("account", chance.choice([f"A{chance.randrange(14)}", f"A{chance.randrange(14)}", None, "𝔸" * 128, "x" * 129])),
+            (
+                "account",
+                chance.choice([f"A{chance.randrange(14)}", f"A{chance.randrange(14)}", None, "𝔸" * 128, "x" * 129]),
+            ),
             ("create_dt", chance.choice(dates)),
-            *chance.choice([[], [], [], [("client", "C1")], [("valid_to", "2030-01-01")], [("account", "A1")], [(None, "")]]),
+            *chance.choice(
+                [[], [], [], [("client", "C1")], [("valid_to", "2030-01-01")], [("account", "A1")], [(None, "")]]
+            ),
         ]
         chance.shuffle(cells)
         names, literals = map(list, zip(*cells))
-        lists = chance.choice([(names, literals)] * 12 + [(None, literals), (names, None), ([], []), (names, literals[1:])])
+        lists = chance.choice(
+            [(names, literals)] * 12 + [(None, literals), (names, None), ([], []), (names, literals[1:])]
+        )
         rows.append((number, chance.choice(["accounts"] * 5 + ["cards", "bank_clients", "Cards", None]), *lists))
     return [*rows, (1000, "bank_clients", ["phone", "date_of_birth", "client_id"], [" +1", "1990-12-31", None])]
 
@@ -134,5 +177,7 @@ def _inbox_files(chance: random.Random) -> list[tuple]:
         pattern, content = chance.choice(list(contents.items()))
         name = pattern.format(chance.choice(["28022021", "01032021", "29022021"]))
         arrived = at(chance.randint(1, 3), chance.choice([0, 86_399]))
-        rows.append((number, chance.choice(["in/a/", "in/b_1/", ""]) + name, arrived, chance.choice([content, content, b"x"])))
+        rows.append(
+            (number, chance.choice(["in/a/", "in/b_1/", ""]) + name, arrived, chance.choice([content, content, b"x"]))
+        )
     return rows

@@ -37,7 +37,9 @@ def decode_slowly(content: bytes, feed: str) -> list[tuple] | None:
     for column, number, attributes, body in re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', sheet, re.DOTALL):
         if 't="s"' in attributes:
             body = shared[int(_text(body))]
-        rows.setdefault(int(number), {})[column] = (_text(body) or None) if "t=" in attributes else int(float(_text(body)))
+        rows.setdefault(int(number), {})[column] = (
+            (_text(body) or None) if "t=" in attributes else int(float(_text(body)))
+        )
     columns = {name: column for column, name in rows.pop(1, {}).items()}
     if not set(HEADERS[feed]) <= set(columns):
         return None

@@ -33,6 +33,8 @@ def test_on_messy_tables_with_hot_keys_and_a_clock_change(spark, messy_dir, many
         assert assert_matches_sql(QUERIES[name](spark, messy_dir), messy_dir, STATEMENTS[name]) > 0
 
 
-@pytest.mark.parametrize("name", ["daily_cycle", "terminals_history", "blacklist_history", "transaction_versions", "load_masters"])
+@pytest.mark.parametrize(
+    "name", ["daily_cycle", "terminals_history", "blacklist_history", "transaction_versions", "load_masters"]
+)
 def test_on_sample_tables(spark, sample_dir, name):
     assert assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, STATEMENTS[name]) > 0

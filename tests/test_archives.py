@@ -30,14 +30,24 @@ def sample_members(sample_dir: str) -> list[tuple[str, str, bytes]]:
 def test_members_keep_their_names_and_bytes(spark):
     nested = zip_of([("inner.txt", "x")])
     members = [("data/", b""), ("twice", b"first"), ("data/Опись.txt", b""), ("nested.zip", nested), ("twice", b"last")]
-    archives = [("deflated", zip_of(members)), ("stored", zip_of(members, ZIP_STORED)), ("bzip2", zip_of(members, ZIP_BZIP2))]
+    archives = [
+        ("deflated", zip_of(members)),
+        ("stored", zip_of(members, ZIP_STORED)),
+        ("bzip2", zip_of(members, ZIP_BZIP2)),
+    ]
     expanded = expand_archives(few_rows(spark, ARCHIVE, archives))
     assert bag(expanded) == bag((name, *member, None) for name, _ in archives for member in members[2:])
 
 
 def test_one_bad_member_refuses_its_whole_archive_and_no_other(spark):
     whole = zip_of([("a", b"fine"), ("b", b"spoilt")], ZIP_STORED)
-    archives = {"whole": whole, "checksum": whole.replace(b"spoilt", b"SPOILT"), "cut": whole[:-9], "zero": b"", "bare": zip_of([])}
+    archives = {
+        "whole": whole,
+        "checksum": whole.replace(b"spoilt", b"SPOILT"),
+        "cut": whole[:-9],
+        "zero": b"",
+        "bare": zip_of([]),
+    }
     expanded = expand_archives(few_rows(spark, ARCHIVE, archives.items()))
     assert sorted(tuples(expanded.select("archive_name", "member_path", "reason"))) == [
         ("bare", None, "empty_archive"),
@@ -50,7 +60,9 @@ def test_one_bad_member_refuses_its_whole_archive_and_no_other(spark):
 
 
 def test_sample_archives_unpack(spark, sample_dir):
-    expected = [(name, path, len(data), hashlib.sha256(data).hexdigest()) for name, path, data in sample_members(sample_dir)]
+    expected = [
+        (name, path, len(data), hashlib.sha256(data).hexdigest()) for name, path, data in sample_members(sample_dir)
+    ]
     assert expected and bag(unpack_archives(spark, sample_dir)) == bag(expected)
 
 
@@ -63,7 +75,8 @@ def test_sample_archives_give_the_report_of_their_feeds(spark, sample_dir, tmp_p
         for feed, table in (("terminals", "terminal_snapshots"), ("passport_blacklist", "blacklist_snapshots")):
             if filed := named_date(path, feed, "xlsx"):
                 tables.setdefault(table, []).extend((*row[1:], filed) for row in decode_slowly(content, feed) or [])
-    assert assert_matches_sql(archive_to_fraud_report(spark, sample_dir), write_tables(tmp_path, **tables), "daily_report") > 0
+    report = archive_to_fraud_report(spark, sample_dir)
+    assert assert_matches_sql(report, write_tables(tmp_path, **tables), "daily_report") > 0
 
 
 def test_every_feed_file_and_damaged_archive_gets_a_verdict(spark, tmp_path):
@@ -103,14 +116,19 @@ def test_an_archive_in_a_folder_is_unpacked_once_it_is_mended(spark, warehouse,
 
 def test_archives_delivered_over_several_runs(spark, warehouse, tmp_path):
     def trip(number: int) -> bytes:
-        return transaction_file([transaction("1", at(number), terminal="A"), transaction("2", at(number, 60), terminal="B")])
+        return transaction_file(
+            [transaction("1", at(number), terminal="A"), transaction("2", at(number, 60), terminal="B")]
+        )
 
     def terminals(*names: str) -> bytes:
         return workbook([TERMINAL.names, *([name, "POS", f"city of {name}", None] for name in names)])
 
     first = [
         ("north", zip_of([("terminals_28022021.xlsx", terminals("A")), ("x/transactions_28022021.txt", trip(0))])),
-        ("south", zip_of([("terminals_28022021.xlsx", terminals("B")), ("transactions_28022021.txt", trip(0) + b"bad")])),
+        (
+            "south",
+            zip_of([("terminals_28022021.xlsx", terminals("B")), ("transactions_28022021.txt", trip(0) + b"bad")]),
+        ),
         ("next", zip_of([("terminals_01032021.xlsx", b"unreadable"), ("transactions_01032021.txt", trip(1))])),
         ("torn", b"PK"),
     ]
@@ -123,7 +141,10 @@ def test_archives_delivered_over_several_runs(spark, warehouse, tmp_path):
         cycle = run_archives(warehouse, few_rows(spark, ARCHIVE, delivered), masters)
         assert sorted(tuples(cycle.report().select("event_dt"))) == [(at(0, 60),), (at(1, 60),)]
 
-    assert sorted(tuples(cycle.terminals.changes().select("file_date", "change_type"))) == [(day(0), "I")] * 2 + [(day(2), "D")] * 2
+    assert (
+        sorted(tuples(cycle.terminals.changes().select("file_date", "change_type")))
+        == [(day(0), "I")] * 2 + [(day(2), "D")] * 2
+    )
     assert cycle.transactions().count() == 6
     assert tuples(warehouse.read(DAMAGED_ARCHIVES)) == [("torn", "damaged_archive")]
     assert sorted(tuples(warehouse.read(REFUSED_FILES).select("origin", "reason"))) == [

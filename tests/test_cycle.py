@@ -49,7 +49,9 @@ def test_command_line_from_archives_to_export(spark, tmp_path, capsys):
     cli.main(["archives", "--archives", str(tmp_path / "zips"), "--data", data_dir, "--warehouse", root])
     assert capsys.readouterr().out == "1 dates scored, 1 alerts in the report\n0 files refused\n"
     cli.main(["export", "--warehouse", root])
-    assert tuples(spark.read.parquet(capsys.readouterr().out.strip()).select("event_dt", "report_rank")) == [(at(1, 60), 1)]
+    assert tuples(spark.read.parquet(capsys.readouterr().out.strip()).select("event_dt", "report_rank")) == [
+        (at(1, 60), 1)
+    ]
 
 
 def test_command_line_lists_and_runs_queries(spark, messy_dir, tmp_path, capsys):
@@ -61,7 +63,9 @@ def test_command_line_lists_and_runs_queries(spark, messy_dir, tmp_path, capsys)
 
 def test_loose_files_are_taken_once_and_a_mended_one_gets_another_chance(spark, tmp_path, capsys):
     def trip(number: int) -> bytes:
-        return transaction_file([transaction("1", at(number), terminal="A"), transaction("2", at(number, 60), terminal="B")])
+        return transaction_file(
+            [transaction("1", at(number), terminal="A"), transaction("2", at(number, 60), terminal="B")]
+        )
 
     def run() -> str:
         cli.main(["files", "--inbox", str(inbox), "--data", data_dir, "--warehouse", str(tmp_path / "warehouse")])
@@ -69,7 +73,9 @@ def test_loose_files_are_taken_once_and_a_mended_one_gets_another_chance(spark,
 
     inbox, data_dir = tmp_path / "in box", write_tables(tmp_path / "tables")
     inbox.mkdir()
-    (inbox / "terminals_01032021.xlsx").write_bytes(workbook([TERMINAL.names, ["A", "POS", "Ayr"], ["B", "ATM", "Bath"]]))
+    (inbox / "terminals_01032021.xlsx").write_bytes(
+        workbook([TERMINAL.names, ["A", "POS", "Ayr"], ["B", "ATM", "Bath"]])
+    )
     (inbox / "transactions_01032021.txt").write_bytes(trip(1))
     (inbox / "transactions_02032021.txt").write_bytes(trip(2) + b"a bad line, made up for the test")
     assert run() == run() == "1 dates scored, 1 alerts in the report\n1 files refused\n"

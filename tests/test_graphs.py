@@ -27,7 +27,12 @@ def tangle(nodes: int, edges: int) -> list[tuple[int, int]]:
 
 @pytest.mark.parametrize("edges_per_block", [16, 1_000_000])
 def test_components_of_a_chain_a_star_and_a_tangle(spark, edges_per_block):
-    edges = [(n, n + 1) for n in range(1000, 1300)] + [(2000, n) for n in range(2001, 2200)] + tangle(300, 180) + [(5000, 5000)]
+    edges = (
+        [(n, n + 1) for n in range(1000, 1300)]
+        + [(2000, n) for n in range(2001, 2200)]
+        + tangle(300, 180)
+        + [(5000, 5000)]
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
         labels = tuples(connected_components(few_rows(spark, EDGE, edges), edges_per_block))
     assert sorted(node for node, _ in labels) == sorted({end for edge in edges for end in edge})
@@ -41,7 +46,9 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark, edges_per_block):
 def test_nearest_source(spark, local_limit):
     edges = tangle(60, 75) + [(100, 101), (101, 102), (200, 201)]
     sources = [9, 3, 40, 102, 100, 999]
-    routes = [(distance, source, node) for source in sources for node, distance in distances_from(source, edges).items()]
+    routes = [
+        (distance, source, node) for source in sources for node, distance in distances_from(source, edges).items()
+    ]
     expected = {node: (node, distance, source) for distance, source, node in sorted(routes, reverse=True)}
     found = nearest_source(few_rows(spark, EDGE, edges), few_rows(spark, record(node=LONG), zip(sources)), local_limit)
     assert bag(found) == bag(expected.values())

@@ -18,7 +18,9 @@ from cardwatch.storage.warehouse import Warehouse
 from tests.support.frames import assert_matches_sql, at, bag, day, transaction, tuples
 
 OPEN = datetime(5999, 12, 31, 23, 59, 59)
-SHOPS = Dimension("shops", record(region=INT, shop=INT, **{"sign colour": TEXT, "order": TEXT}), keys=("region", "shop"))
+SHOPS = Dimension(
+    "shops", record(region=INT, shop=INT, **{"sign colour": TEXT, "order": TEXT}), keys=("region", "shop")
+)
 SHOP_ROW = record(SHOPS.schema, file_date=DATE)
 # The snapshot of day 9 is delivered, but empty.
 DATES = tuple(map(day, (1, 2, 3, 5, 6, 9)))
@@ -46,7 +48,12 @@ def history_in_place(rows: list[tuple], dimension: Dimension) -> list[tuple]:
             live = next((values for values, deleted, _, end in versions if end == OPEN and not deleted), None)
             if new == live or (new and any(new[index] is None for index in required)):
                 continue
-            if new and live and not dimension.null_safe and all(a is None or b is None or a == b for a, b in zip(new, live)):
+            if (
+                new
+                and live
+                and not dimension.null_safe
+                and all(a is None or b is None or a == b for a, b in zip(new, live))
+            ):
                 continue
             for version in versions:
                 if version[3] == OPEN and (live or dimension.gapless):

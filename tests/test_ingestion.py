@@ -21,9 +21,11 @@ def test_masters_hold_the_loaded_rows_and_the_quarantine_the_rest(spark, warehou
     for _ in range(2):
         masters.load_from_inserts(warehouse, Inputs(spark, messy_dir).read("master_inserts"))
     for table in masters.MASTER_TABLES:
-        loaded = f"SELECT {', '.join(table.schema.names)} FROM {checked} WHERE status = 'loaded' AND target_table = '{table.name}'"
+        columns = ", ".join(table.schema.names)
+        loaded = f"SELECT {columns} FROM {checked} WHERE status = 'loaded' AND target_table = '{table.name}'"
         assert bag(warehouse.read(table)) == bag(run_sql(messy_dir, loaded)) != bag([])
-    refused = f"SELECT master_inserts.*, status FROM master_inserts JOIN {checked} USING (statement_id) WHERE status <> 'loaded'"
+    judged = f"master_inserts JOIN {checked} USING (statement_id)"
+    refused = f"SELECT master_inserts.*, status FROM {judged} WHERE status <> 'loaded'"
     assert bag(warehouse.read(masters.REFUSED_STATEMENTS)) == bag(run_sql(messy_dir, refused))
 
 

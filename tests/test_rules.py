@@ -73,9 +73,15 @@ def test_city_rule(spark, tmp_path):
         "two files": [(86_100, "A"), (86_700, "B")],
         None: [(0, "A"), (1, "B")],
     }
-    rows = [transaction("1", at(1, second), card=card, terminal=where) for card, trip in trips.items() for second, where in trip]
+    rows = [
+        transaction("1", at(1, second), card=card, terminal=where)
+        for card, trip in trips.items()
+        for second, where in trip
+    ]
     terminals = [(name, "POS", f"city {name}", None, day(1)) for name in "AB"]
-    data_dir = write_tables(tmp_path, card_transactions=rows, terminal_snapshots=terminals, **masters(holder("an hour")))
+    data_dir = write_tables(
+        tmp_path, card_transactions=rows, terminal_snapshots=terminals, **masters(holder("an hour"))
+    )
     assert bag(queries.fraud_city_change(spark, data_dir).select("card_num", "event_dt", "fio", "report_dt")) == bag(
         [
             ("an hour", at(1, 3600), "Doe Sam ", at(2)),
@@ -91,7 +97,9 @@ def test_city_rule(spark, tmp_path):
 def test_the_last_valid_day_is_no_offence_and_a_person_is_reported_once_per_run(spark, tmp_path):
     times = [at(1, 86_399), at(2, 5), at(2), at(3, 7)]
     rows = [transaction("1", time, card=card) for time in times for card in ("passport", "account", "timeless")]
-    people = masters(holder("passport", passport_valid_to=day(1)), holder("account", account_valid_to=day(1)), holder("timeless"))
+    people = masters(
+        holder("passport", passport_valid_to=day(1)), holder("account", account_valid_to=day(1)), holder("timeless")
+    )
     data_dir = write_tables(tmp_path, card_transactions=rows, **people)
     for query, name, event in (
         (queries.fraud_expired_passport, "passport", "просроченный паспорт"),
@@ -111,7 +119,10 @@ def test_both_readings_of_a_list_date(spark, tmp_path):
         blacklist_snapshots=[*((name, day(2), day(1)) for name in names), ("other", day(2), day(4))],
         **masters(*map(holder, names)),
     )
-    assert sorted(tuples(queries.fraud_blacklisted_passport(spark, data_dir).select("passport"))) == [("before",), ("on",)]
+    assert sorted(tuples(queries.fraud_blacklisted_passport(spark, data_dir).select("passport"))) == [
+        ("before",),
+        ("on",),
+    ]
     assert sorted(tuples(queries.fraud_blacklisted_since(spark, data_dir).select("passport"))) == [("after",), ("on",)]
 
 

@@ -25,7 +25,12 @@ def crowded_dir(tmp_path_factory) -> str:
     cards += [str(chance.randrange(70_000)) for _ in range(90_000 - len(cards))]
     chance.shuffle(cards)
     rows = [
-        transaction(str(chance.randrange(900_000)), at(chance.choice([1, 7, 7, 8])), Decimal(chance.randrange(10**18)) / 100, card)
+        transaction(
+            str(chance.randrange(900_000)),
+            at(chance.choice([1, 7, 7, 8])),
+            Decimal(chance.randrange(10**18)) / 100,
+            card,
+        )
         for card in cards
     ]
     terminals = [("terminal", "POS", "Ayr", None, at(number).date()) for number in (1, 7, 8)]
@@ -38,7 +43,9 @@ def data_dir(request) -> str:
 
 
 def test_active_cards(spark, data_dir):
-    cities = {(terminal, filed): city for terminal, filed, city in tuples(run_sql(data_dir, plain_sql("listed_cities")))}
+    cities = {
+        (terminal, filed): city for terminal, filed, city in tuples(run_sql(data_dir, plain_sql("listed_cities")))
+    }
     cards = defaultdict(list)
     for _, time, _, card, _, _, terminal, filed in read_table(data_dir, "card_transactions"):
         if time and card and terminal and (city := cities.get((terminal, filed))):
@@ -71,12 +78,16 @@ def test_heavy_hitters(spark, data_dir):
         counts = Counter(row[position] for row in rows if row[position] is not None)
         total, estimates = counts.total(), {value: rows for its_kind, value, rows in reported if its_kind == kind}
         assert estimates.keys() >= {value for value, count in counts.items() if count >= 0.005 * total}
-        assert all(counts[value] >= 0.004 * total and abs(counts[value] - n) <= 0.001 * total for value, n in estimates.items())
+        assert all(
+            counts[value] >= 0.004 * total and abs(counts[value] - n) <= 0.001 * total for value, n in estimates.items()
+        )
 
 
 def test_prefilter_misses_nothing_and_passes_few_new_ids(spark, data_dir):
     pairs = {(row[7], row[0]) for row in read_table(data_dir, "card_transactions") if row[0] and row[1]}
-    new = set({transaction_id: (filed, transaction_id) for filed, transaction_id in sorted(pairs, reverse=True)}.values())
+    new = set(
+        {transaction_id: (filed, transaction_id) for filed, transaction_id in sorted(pairs, reverse=True)}.values()
+    )
     passed = tuples(queries.resent_id_prefilter(spark, data_dir))
     assert len(passed) == len(set(passed)) and pairs - new <= set(passed) <= pairs
     assert len(new.intersection(passed)) <= 0.01 * len(new)
@@ -87,7 +98,9 @@ def test_filters_stored_day_by_day_judge_alike(spark, warehouse, messy_dir):
     transactions = Inputs(spark, messy_dir).transactions()
     for through in (12, 15, 15, 31):
         resent_ids.store_id_filters(warehouse, transactions.where(f"day(file_date) <= {through}"))
-    assert bag(resent_ids.possibly_resent(warehouse, transactions)) == bag(queries.resent_id_prefilter(spark, messy_dir))
+    assert bag(resent_ids.possibly_resent(warehouse, transactions)) == bag(
+        queries.resent_id_prefilter(spark, messy_dir)
+    )
 
 
 @given(keys=st.integers(1, 10**12), filter_no=st.integers(1, 5000))

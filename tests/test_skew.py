@@ -52,14 +52,17 @@ def largest_task_share(rows: DataFrame, measure: str) -> float:
 def test_only_the_pooled_card_is_hot(spark):
     traffic = Traffic.of(transactions(spark))
     assert list(traffic.cards.rows.values()) == [pytest.approx(ROWS / 3, rel=0.3)]
-    assert tuples(transactions(spark).where(traffic.cards.include("card_num")).select("card_num").distinct()) == [("pooled",)]
+    hot_rows = transactions(spark).where(traffic.cards.include("card_num"))
+    assert tuples(hot_rows.select("card_num").distinct()) == [("pooled",)]
     assert not traffic.terminals and not traffic.card_instants
 
 
 @pytest.mark.parametrize("pooled_row", ["id", "0"], ids=["hot card", "copies"])
 def test_sequences_are_spread(spark, pooled_row):
     rows = transactions(spark, pooled_row)
-    plain, sliced = (sequence_measures(rows, traffic.timeline(), AMOUNT_PROBING) for traffic in (Traffic(), Traffic.of(rows)))
+    plain, sliced = (
+        sequence_measures(rows, traffic.timeline(), AMOUNT_PROBING) for traffic in (Traffic(), Traffic.of(rows))
+    )
     assert largest_task_share(plain, "first_dt") > 1 / 3
     assert largest_task_share(sliced, "first_dt") < 1 / 6
 
@@ -71,12 +74,15 @@ def test_velocity_is_spread(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, many_hot_keys, how):
-    facts = spark.range(600).selectExpr("id", "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN 1000 ELSE id END AS key")
+    facts = spark.range(600).selectExpr(
+        "id", "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN 1000 ELSE id END AS key"
+    )
     dimension = spark.range(80).selectExpr("nullif(id div 2, 0) AS key", "id AS version")
     [hot] = find_hot_keys(facts, "key")
     assert len(hot.rows) == 3
     salted, plain = (
-        lookup(facts, dimension, "key", keys, spread_by="id", condition="(id + version) % 3 > 0", how=how) for keys in (hot, HotKeys())
+        lookup(facts, dimension, "key", keys, spread_by="id", condition="(id + version) % 3 > 0", how=how)
+        for keys in (hot, HotKeys())
     )
     assert bag(salted) == bag(plain)
 

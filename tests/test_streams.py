@@ -76,7 +76,11 @@ def test_a_running_stream_merges_two_sessions_for_a_late_row(spark, warehouse, t
 def test_probing_reaches_across_midnight_and_back_to_an_old_amount(spark, warehouse):
     job = AmountProbingAlerts(warehouse)
     steps = [
-        [transaction("older", at(1), 99), transaction("old", at(1, 1), 10), transaction("cash", at(1, 2), 1, kind="WITHDRAW")],
+        [
+            transaction("older", at(1), 99),
+            transaction("old", at(1, 1), 10),
+            transaction("cash", at(1, 2), 1, kind="WITHDRAW"),
+        ],
         [transaction("other", at(5), card="other")],
         [transaction(str(n), at(10, -1200 + n), 20 + n, result="REJECT") for n in range(3)],
         [transaction("hit", at(10), 2, kind="WITHDRAW")],

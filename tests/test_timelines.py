@@ -5,7 +5,9 @@ from datetime import timedelta
 
 import pytest
 
-from cardwatch.operators.timelines import LookBack, Slicing, Timeline, TrailingSum, look_back, with_next_match, with_trailing_sums
+from cardwatch.operators.timelines import (
+    LookBack, Slicing, Timeline, TrailingSum, look_back, with_next_match, with_trailing_sums
+)
 from cardwatch.schemas import INT, TEXT, TIME, few_rows, record
 from tests.support.frames import at, bag, settings
 
@@ -36,10 +38,17 @@ def events_by_owner(copies: bool) -> list[list[tuple]]:
     timelines = []
     for owner, count in (("busy", 600), (None, 90), ("quiet", 40), ("single", 1)):
         events = [
-            (owner, at(1, 60 * chance.randrange(500) + chance.choice([0, 0, 0.000001])), chance.choice("aaaaaabbc"), chance.randrange(9))
+            (
+                owner,
+                at(1, 60 * chance.randrange(500) + chance.choice([0, 0, 0.000001])),
+                chance.choice("aaaaaabbc"),
+                chance.randrange(9),
+            )
             for _ in range(count)
         ]
-        timelines.append(sorted(events + events[:1] * (count // 2) if copies else set(events), key=lambda event: event[1:]))
+        timelines.append(
+            sorted(events + events[:1] * (count // 2) if copies else set(events), key=lambda event: event[1:])
+        )
     return timelines
 
 
@@ -70,13 +79,17 @@ def test_next_match(spark, timeline):
         for n, event in enumerate(events)
     ]
     matched = with_next_match(frame(spark, timelines), timeline, "colour = 'b' AND value = 0", [], "next")
-    assert bag(matched.selectExpr(*EVENT.names, "next.time AS t", "next.colour AS c", "next.value AS v")) == bag(expected)
+    flat = matched.selectExpr(*EVENT.names, "next.time AS t", "next.colour AS c", "next.value AS v")
+    assert bag(flat) == bag(expected)
 
 
 def test_trailing_sums(spark, timeline):
     timelines, periods = events_by_owner(copies=True), [timedelta(hours=1), timedelta(hours=3)]
     expected = [
-        (*event, *(sum(other[3] for other in events if event[1] - period <= other[1] <= event[1]) for period in periods))
+        (
+            *event,
+            *(sum(other[3] for other in events if event[1] - period <= other[1] <= event[1]) for period in periods),
+        )
         for events in timelines
         for event in events
     ]

@@ -13,11 +13,13 @@ from tests.support.feed_files import HEADER, named_date, parse_slowly
 from tests.support.frames import at, bag, day, read_table, settings, tuples, write_tables
 
 GOOD = "007;2021-03-01 10:00:00;1046,40;card;PAYMENT;SUCCESS;T1"
-AMOUNTS = ["12,50", "12.5", "-0,01", "0", "9" * 16 + ",99", "9" * 17, "1,005", "1,", ",5", "+1", "1e3", " 1", "1 000", "١", ""]
-TIMES = [
-    *("2020-02-29 23:59:59", "2021-03-14 02:30:00", "0001-01-01 00:00:00", "2021-02-29 10:00:00", "2021-03-01 24:00:00"),
-    *("2021-03-01 10:00:60", "2021-3-1 10:00:00", "2021-03-01T10:00:00", "2021-03-01", "0000-01-01 00:00:00", ""),
-]
+GOOD_AMOUNTS = ["12,50", "12.5", "-0,01", "0", "9" * 16 + ",99"]
+BAD_AMOUNTS = ["9" * 17, "1,005", "1,", ",5", "+1", "1e3", " 1", "1 000", "١", ""]
+GOOD_TIMES = ["2020-02-29 23:59:59", "2021-03-14 02:30:00", "0001-01-01 00:00:00"]
+IMPOSSIBLE_TIMES = ["2021-02-29 10:00:00", "2021-03-01 24:00:00", "2021-03-01 10:00:60", "0000-01-01 00:00:00"]
+MISSHAPEN_TIMES = ["2021-3-1 10:00:00", "2021-03-01T10:00:00", "2021-03-01", ""]
+AMOUNTS = GOOD_AMOUNTS + BAD_AMOUNTS
+TIMES = GOOD_TIMES + IMPOSSIBLE_TIMES + MISSHAPEN_TIMES
 
 
 def awkward_files() -> list[bytes]:
@@ -39,14 +41,26 @@ def awkward_files() -> list[bytes]:
         HEADER,
         HEADER + "\n",
     ]
-    unreadable = [b"", f"{HEADER}\n{GOOD}".encode("utf-16"), f"{HEADER}\n{GOOD}".encode() + b"\xff", f"\n{HEADER}".encode()]
+    unreadable = [
+        b"",
+        f"{HEADER}\n{GOOD}".encode("utf-16"),
+        f"{HEADER}\n{GOOD}".encode() + b"\xff",
+        f"\n{HEADER}".encode(),
+    ]
     return [text.encode() for text in readable] + unreadable + [f"{HEADER.replace('amount', 'total')}\n{GOOD}".encode()]
 
 
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory) -> str:
-    files = [(n, f"in/{n % 11}/transactions_01032021.txt", at(5 - n % 3), data) for n, data in enumerate(awkward_files())]
-    strays = ["transactions_30022021.txt", "TRANSACTIONS_01032021.TXT", "transactions_01032021.txt.backup", "old_transactions_01032021.txt"]
+    files = [
+        (n, f"in/{n % 11}/transactions_01032021.txt", at(5 - n % 3), data) for n, data in enumerate(awkward_files())
+    ]
+    strays = [
+        "transactions_30022021.txt",
+        "TRANSACTIONS_01032021.TXT",
+        "transactions_01032021.txt.backup",
+        "old_transactions_01032021.txt",
+    ]
     files += [(100 + n, name, at(2), f"{HEADER}\n{GOOD}".encode()) for n, name in enumerate(strays)]
     return write_tables(tmp_path_factory.mktemp("awkward"), inbox_files=files)
 
@@ -109,7 +123,9 @@ def test_ids_keep_their_zeros_and_a_comma_is_a_decimal_point(spark, warehouse):
 
 def test_a_refused_file_stays_unconsumed_until_it_is_mended(spark, warehouse):
     def offer(*bodies: str) -> list[tuple]:
-        files = [(n, f"{n}/transactions_01032021.txt", at(2), f"{HEADER}\n{body}".encode()) for n, body in enumerate(bodies)]
+        files = [
+            (n, f"{n}/transactions_01032021.txt", at(2), f"{HEADER}\n{body}".encode()) for n, body in enumerate(bodies)
+        ]
         feed_files.load_whole_files(warehouse, few_rows(spark, DELIVERY, files))
         return sorted(tuples(feed_files.file_load_report(warehouse).select("delivery_id", "status", "rows_loaded")))
 
@@ -130,5 +146,7 @@ def test_files_on_storage_are_read_in_splits(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}):
         parsed = delimited.scan_transaction_files(spark, str(tmp_path), [day(1)])
         lines = parsed.selectExpr("*", "split_part(file_path, '/', -2) AS folder")
-        assert bag(lines.where("reason IS NULL").select("folder", "file_date", *TRANSACTION.names)) == bag(expected_good)
+        assert bag(lines.where("reason IS NULL").select("folder", "file_date", *TRANSACTION.names)) == bag(
+            expected_good
+        )
         assert bag(lines.where("reason IS NOT NULL").select("folder", "reason", "raw_line")) == bag(expected_bad)

@@ -89,7 +89,10 @@ def test_unreadable_workbooks_give_a_reason_and_no_rows(spark):
     ]
     lacking = [workbook([["Date", "passport"], [day(1), "x"]]), workbook([[], ["date", "passport"], [day(1), "x"]])]
     rows = read_blacklists(files(spark, *damaged, *lacking, whole), "content").orderBy("number")
-    assert tuples(rows.select("reason", "row_no")) == [("damaged_workbook", None)] * 5 + [("missing_column", None)] * 2 + [(None, 2)]
+    assert (
+        tuples(rows.select("reason", "row_no"))
+        == [("damaged_workbook", None)] * 5 + [("missing_column", None)] * 2 + [(None, 2)]
+    )
 
 
 def test_sample_terminal_workbooks(spark, sample_dir):
