@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,7 +10,7 @@ from cardwatch.catalogue import all_queries
 from cardwatch.plans.cycle.daily import REPORT, DailyCycle
 from cardwatch.plans.cycle.from_files import REFUSED_FILES, run_archives, run_folder
 from cardwatch.plans.fraud.export import export_report
-from cardwatch.session import cluster_session
+from cardwatch.session import default_session
 from cardwatch.sources.archives import read_archive_folder
 from cardwatch.sources.tables import Inputs
 from cardwatch.storage.warehouse import Warehouse
@@ -17,6 +18,8 @@ from cardwatch.storage.warehouse import Warehouse
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cardwatch").setLevel(logging.INFO)
     arguments.run(arguments)
 
 
@@ -55,7 +58,7 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run one query over a folder of input tables."""
-    result = all_queries()[arguments.name](cluster_session(), arguments.data)
+    result = all_queries()[arguments.name](default_session(), arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -64,7 +67,7 @@ def _query(arguments: argparse.Namespace) -> None:
 
 def _daily(arguments: argparse.Namespace) -> None:
     """Run the daily cycle from staged tables."""
-    spark = cluster_session()
+    spark = default_session()
     inputs = Inputs(spark, arguments.data)
     cycle = DailyCycle(Warehouse(spark, arguments.warehouse), inputs.masters())
     if arguments.date:
@@ -76,21 +79,21 @@ def _daily(arguments: argparse.Namespace) -> None:
 
 def _archives(arguments: argparse.Namespace) -> None:
     """Run the daily cycle from a folder of ZIP archives, with the masters of a folder of input tables."""
-    spark = cluster_session()
+    spark = default_session()
     archives, masters = read_archive_folder(spark, arguments.archives), Inputs(spark, arguments.data).masters()
     _print_progress(run_archives(Warehouse(spark, arguments.warehouse), archives, masters))
 
 
 def _files(arguments: argparse.Namespace) -> None:
     """Run the daily cycle from a folder of loose feed files, with the masters of a folder of input tables."""
-    spark = cluster_session()
+    spark = default_session()
     masters = Inputs(spark, arguments.data).masters()
     _print_progress(run_folder(Warehouse(spark, arguments.warehouse), arguments.inbox, masters))
 
 
 def _export(arguments: argparse.Namespace) -> None:
     """Export the stored report newest first, and print the folder it is in."""
-    warehouse = Warehouse(cluster_session(), arguments.warehouse)
+    warehouse = Warehouse(default_session(), arguments.warehouse)
     print(export_report(warehouse, warehouse.read(REPORT)))
 
 

@@ -8,6 +8,7 @@ from cardwatch.operators.grouping import summarize
 from cardwatch.schemas import BYTES, DATE, LONG, TEXT, TIME, record
 from cardwatch.sources.feed_names import EXTENSIONS, with_feed_and_date
 from cardwatch.sources.feeds import distinct_dates
+from cardwatch.storage.scratch import materialize
 from cardwatch.storage.warehouse import Table, Warehouse
 
 ARRIVAL_DATE = "CAST(arrived_at AS DATE)"
@@ -46,9 +47,11 @@ def sweep_inbox(warehouse: Warehouse, deliveries: DataFrame) -> None:
     days = distinct_dates(unseen, ARRIVAL_DATE)
     if not days:
         return
-    new = with_feed_and_date(unseen.where(date_in(ARRIVAL_DATE, days)), "file_path").selectExpr(
+    on_those_days = date_in(ARRIVAL_DATE, days)
+    measured = unseen.where(on_those_days).selectExpr(
         "*", "length(file_bytes) AS size_bytes", "sha2(file_bytes, 256) AS sha256"
     )
+    new = materialize(with_feed_and_date(measured.drop("file_bytes"), "file_path"))
     taken_before = ledger.where("status = 'ingested'").selectExpr("file_path", "delivery_id", "sha256")
     taken_now = first_deliveries(new.where("feed IS NOT NULL"), "sha256").join(taken_before, "file_path", "left_anti")
     taken = taken_before.unionByName(taken_now).toDF("file_path", "taken_id", "taken_sha256")
@@ -62,7 +65,7 @@ def sweep_inbox(warehouse: Warehouse, deliveries: DataFrame) -> None:
         load.write_all(
             {
                 LEDGER: new.join(taken, "file_path", "left").selectExpr("*", status),
-                FILE_ARCHIVE: new.join(taken_now.select("delivery_id"), "delivery_id", "left_semi"),
+                FILE_ARCHIVE: deliveries.where(on_those_days).join(taken_now, "delivery_id", "left_semi"),
             }
         )
 

@@ -31,9 +31,13 @@ LOCAL_SETTINGS = {
 }
 
 
-def cluster_session(app_name: str = "cardwatch") -> SparkSession:
-    """Return a session whose master and sizing are left to `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+def default_session() -> SparkSession:
+    """Return the active session. Failing that, leave master and sizing to `spark-submit`, or without it run locally."""
+    if active := SparkSession.getActiveSession():
+        return active
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.appName("cardwatch").config(map=SETTINGS).getOrCreate()
+    return local_session()
 
 
 def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:

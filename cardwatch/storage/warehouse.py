@@ -1,11 +1,12 @@
 """A folder of Parquet tables with a load log, which makes a load of several tables all-or-nothing.
 
 Each load writes to a `load_id=...` partition of its own in every table it touches, and then adds one small JSON
-file to `_loads/`. Readers take only the partitions that the log names. So a load that stops half way is invisible,
+file to `load_log/`. Readers take only the partitions that the log names. So a load that stops half way is invisible,
 a retry starts afresh, and no stored file is ever changed or removed. One application writes at a time.
 """
 
 import json
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date
@@ -23,6 +24,8 @@ from cardwatch.session import in_parallel
 from cardwatch.storage.files import Folder
 from cardwatch.storage.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 _LOG_SCHEMA = "sequence LONG, table STRING, load_id STRING, replaces BOOLEAN, dates ARRAY<DATE>"
 
 
@@ -50,7 +53,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log_folder = Folder(spark, f"{self.root}/_loads")
+        self._log_folder = Folder(spark, f"{self.root}/load_log")
         self._lock = RLock()
         self._commits = 0
         self._entries: list[LogEntry] = []
@@ -79,9 +82,7 @@ class Warehouse:
 
     def loads(self, table: Table) -> list[LogEntry]:
         """Return the loads that make up a table: the last one that replaced it, and all after that."""
-        entries = [entry for entry in self._log() if entry.table == table.name]
-        first = max((index for index, entry in enumerate(entries) if entry.replaces), default=0)
-        return entries[first:]
+        return self._loads_of(table.name)
 
     def folder(self, table: Table, load_id: str) -> str:
         return f"{self.root}/{table.name}/load_id={load_id}"
@@ -92,6 +93,11 @@ class Warehouse:
         used = {self.folder(table, entry.load_id) for entry in self.loads(table)}
         return [path for name in base.names() if (path := f"{base.path}/{name}") not in used]
 
+    def _loads_of(self, table_name: str) -> list[LogEntry]:
+        entries = [entry for entry in self._log() if entry.table == table_name]
+        first = max((index for index, entry in enumerate(entries) if entry.replaces), default=0)
+        return entries[first:]
+
     def _read_loads(self, table: Table, load_ids: list[str]) -> DataFrame:
         if not load_ids:
             return no_rows(self.spark, table.schema)
@@ -104,7 +110,7 @@ class Warehouse:
         """Return the log, reading it only if storage holds a commit that this object has not seen."""
         with self._lock:
             if self._log_folder.contains(self._next_log_name()):
-                stored = self.spark.read.schema(_LOG_SCHEMA).json(f"{self._log_folder.path}/*.json", mode="FAILFAST")
+                stored = self.spark.read.schema(_LOG_SCHEMA).json(self._log_folder.path, mode="FAILFAST")
                 lines = sorted(stored.collect(), key=lambda line: line.sequence)
                 self._entries = [LogEntry(line.table, line.load_id, line.replaces, tuple(line.dates)) for line in lines]
                 self._commits = lines[-1].sequence + 1
@@ -113,10 +119,16 @@ class Warehouse:
     def _commit(self, entries: list[LogEntry]) -> None:
         with self._lock:
             known = self._log()
+            for entry in entries:
+                taken = {day for earlier in self._loads_of(entry.table) for day in earlier.dates} & set(entry.dates)
+                if taken and not entry.replaces:
+                    raise RuntimeError(f"another run has loaded {min(taken)} into {entry.table} in the meantime")
             lines = (json.dumps({"sequence": self._commits} | asdict(entry), default=str) for entry in entries)
             self._log_folder.publish_text("\n".join(lines), self._next_log_name())
             self._entries = known + entries
             self._commits += 1
+        for entry in entries:
+            logger.info("%s: committed load %s for %d dates", entry.table, entry.load_id, len(entry.dates))
 
 
 class Load:

@@ -58,6 +58,15 @@ def test_a_failed_load_shows_none_of_its_tables(spark, warehouse):
     assert values(reopened.read(FIRST)) == [1] and len(reopened.unused_folders(FIRST)) == 1
 
 
+def test_of_two_runs_for_one_date_only_the_first_commits(spark, warehouse):
+    slower = Warehouse(spark, warehouse.root).load([day(1)])
+    slower.append(FIRST, few_rows(spark, ROW, [(99, day(1))]))
+    put(warehouse, 1)
+    with pytest.raises(RuntimeError, match="another run"):
+        slower.commit()
+    assert values(warehouse.read(FIRST)) == [1]
+
+
 def test_a_split_sends_each_row_to_the_first_table_it_fits(spark, warehouse):
     with warehouse.load() as load:
         rows = few_rows(spark, ROW, [(n, day(1)) for n in range(4)])
