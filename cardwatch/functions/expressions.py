@@ -1,5 +1,6 @@
 """General pieces of SQL that many jobs share."""
 
+import re
 from collections.abc import Iterable
 
 
@@ -9,7 +10,8 @@ def quoted(name: str) -> str:
 
 
 def text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote text. Braces are escaped too, or Spark would take `${...}` for a setting to fill in."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def text_array(texts: Iterable[str]) -> str:

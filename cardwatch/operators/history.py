@@ -109,15 +109,19 @@ def find_changes(
 
     # Most rows repeat the day before. Only days on which a key's listing differs or ends go on to be replayed.
     by_day = window(keys, ["_day"])
-    events = listed.selectExpr(
+    compared = listed.selectExpr(
+        "*",
+        f"IF(lag(_day) OVER ({by_day}) = _day - 1, lag(_values) OVER ({by_day}), NULL) AS _before",
+        f"lead(_day, 1, {len(dates) + 1}) OVER ({by_day}) > _day + 1 AS _ends",
+    )
+    differs = "_day > 0 AND NOT _values <=> _before"
+    events = compared.where(f"{differs} OR _ends").selectExpr(
         *keys,
         f"""array_compact(array(
-            IF(lag(_day) OVER ({by_day}) = _day - 1 AND lag(_values) OVER ({by_day}) = _values,
-               NULL, struct(_day AS day, _values AS listed)),
-            IF(lead(_day, 1, {len(dates) + 1}) OVER ({by_day}) = _day + 1,
-               NULL, struct(_day + 1 AS day, IF(false, _values, NULL) AS listed))
+            IF({differs}, struct(_day AS day, _before AS before, _values AS listed), NULL),
+            IF(_ends, struct(_day + 1 AS day, _values AS before, IF(false, _values, NULL) AS listed), NULL)
         )) AS _events""",
-    ).where("size(_events) > 0")
+    )
     # A key has at most one event per date, which bounds the list.
     per_key = summarize(events, keys, "sort_array(flatten(collect_list(_events))) AS _events")
     changes = per_key.selectExpr(*keys, f"explode({_replay('_events', dimension)}) AS _change").where("_change.day > 0")
@@ -145,11 +149,15 @@ def _replay(events: str, dimension: Dimension) -> str:
     else:
         differs = " OR ".join(f"event.listed.{column} != {live}.{column}" for column in dimension.tracked_sql)
 
+    # Nothing changed before the first event, so the listing that precedes it is the state to start from.
+    first = f"{events}[0].before"
+    start = f"IF({first} IS NULL, array(), array(struct(0, 'I', {first}, NULL)))"
+
     def add(kind: str, state: str) -> str:
         change = f"struct(event.day AS day, '{kind}' AS type, {state} AS state, {live} AS previous)"
         return f"concat(changes, array({change}))"
 
-    return f"""aggregate({events}, CAST(array() AS ARRAY<{change_type}>), (changes, event) -> CASE
+    return f"""aggregate({events}, CAST({start} AS ARRAY<{change_type}>), (changes, event) -> CASE
         WHEN event.listed IS NULL THEN IF({live} IS NULL, changes, {add("D", live)})
         WHEN NOT ({_all_present(dimension.required, "event.listed.")}) THEN changes
         WHEN {live} IS NULL THEN {add("I", "event.listed")}

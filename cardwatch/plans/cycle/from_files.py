@@ -105,7 +105,9 @@ def _stage(load: Load, files: DataFrame, parse: Callable[[str], DataFrame]) -> N
     )
     # A file that was refused before may be parsed again along with its date, but gets no second verdict.
     load.append_split(verdicts.where("feed IS NOT NULL"), {CONSUMED_FILES: "reason IS NULL", REFUSED_FILES: "true"})
-    for feed, dates in summarize(load.written(CONSUMED_FILES), ["feed"], "collect_set(file_date)").collect():
+    consumed = dict(summarize(load.written(CONSUMED_FILES), ["feed"], "collect_set(file_date)").collect())
+    load.cover(CONSUMED_FILES, set().union(*consumed.values()))
+    for feed, dates in consumed.items():
         load.cover(PARSED[feed], dates)
 
 
@@ -118,7 +120,8 @@ def _run(warehouse: Warehouse, stage: Callable[[], None], masters: Masters, rule
         dates = tuple(sorted(set(warehouse.dates(PARSED[feed])).difference(warehouse.dates(target))))
         rows = warehouse.read(PARSED[feed], dates).where("reason IS NULL")
         if feed == TRANSACTIONS:
-            rows = rows.join(warehouse.read(REFUSED_FILES), _FILE.names, "left_anti")
+            # Only a text file can hold good rows and yet be refused.
+            rows = rows.join(warehouse.read(CONSUMED_FILES, dates), _FILE.names, "left_semi")
         return Feed(rows, dates)
 
     cycle.catch_up(

@@ -36,7 +36,7 @@ def with_blacklist_periods(holders: DataFrame, blacklist_history: DataFrame) ->
 
     Exactly one period holds at any run, so the join by card finds it and the transactions need none by passport.
     """
-    by_start = window(["xxhash64(passport)", "passport"], ["start_dttm"])
+    by_start = window(["passport"], ["start_dttm"])
     changes = blacklist_history.selectExpr(
         "passport AS passport_num",
         "start_dttm",
@@ -49,7 +49,8 @@ def with_blacklist_periods(holders: DataFrame, blacklist_history: DataFrame) ->
         f"""stack(2, start_dttm, end_dttm, blacklist_date, IF(is_first, {ORIGIN}, NULL), start_dttm, NULL)
             AS (start_dttm, end_dttm, blacklist_date)""",
     ).where("start_dttm IS NOT NULL")
-    return holders.join(periods, "passport_num", "left").selectExpr(
+    # Left partitioned by passport, the periods would be joined in place, and Spark could not split a skewed passport.
+    return holders.join(periods.hint("rebalance"), "passport_num", "left").selectExpr(
         *holders.columns,
         "blacklist_date",
         f"coalesce(start_dttm, {ORIGIN}) AS start_dttm",

@@ -83,8 +83,9 @@ class StoredHistory:
             raise ValueError(f"repairing {self.table.name} needs the snapshots of {', '.join(map(str, lacking))}")
         kept = self.warehouse.read(self.table, kept_dates)
         repaired = union_all([kept, self._changes_in(replayed, latest_state(kept, self.dimension))])
-        with self.warehouse.load([*merged, *late.dates]) as load:
+        with self.warehouse.load(late.dates) as load:
             load.write_all(append={self.quarantine: self._unused_rows(late)}, replace={self.table: repaired})
+            load.cover(self.table, [*merged, *late.dates])
 
     def changes(self) -> DataFrame:
         return self.warehouse.read(self.table)
