@@ -13,7 +13,7 @@ from xml.etree import ElementTree
 from zipfile import ZipFile
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from cardwatch.functions.expressions import quoted
 from cardwatch.functions.parsing import parse_date
@@ -69,34 +69,38 @@ def _typed_cell(index: int, kind: DataType) -> str:
 def _bound_rows(wanted: Sequence[str], data: bytes) -> list[tuple]:
     """Return the wanted cells of a whole sheet, so that damage near its end refuses all of it."""
     try:
-        rows = dict(_first_sheet(ZipFile(io.BytesIO(data))))
+        rows = _first_sheet(ZipFile(io.BytesIO(data)))
+        first_no, first_cells = next(rows, (1, {}))
+        header = {text: column for column, (text, _) in reversed(first_cells.items())}
+        if first_no != 1 or not header.keys() >= set(wanted):
+            raise UnreadableFile("missing_column")
+        columns = [header[name] for name in wanted]
+        picked = ((row_no, *zip(*[cells.get(column, _EMPTY) for column in columns])) for row_no, cells in rows)
+        return [(row_no, texts, numeric) for row_no, texts, numeric in picked if any(texts)]
     except (*ZIP_ERRORS, ElementTree.ParseError, LookupError) as error:
         raise UnreadableFile("damaged_workbook") from error
-    header = {text: column for column, (text, _) in reversed(rows.pop(1, {}).items())}
-    if not header.keys() >= set(wanted):
-        raise UnreadableFile("missing_column")
-    picked = ((row_no, [cells.get(header[name], _EMPTY) for name in wanted]) for row_no, cells in rows.items())
-    return [(row_no, *zip(*cells)) for row_no, cells in picked if any(text for text, _ in cells)]
 
 
 def _first_sheet(package: ZipFile) -> Iterator[tuple[int, dict[int, Cell]]]:
     """Yield the number and the cells, by column number, of each row of the first sheet in tab order."""
     workbook = _links(package, "")["officeDocument"]
     links = _links(package, workbook)
-    first_tab = ElementTree.fromstring(package.read(workbook)).findall("{*}sheets/{*}sheet")[0]
+    book = ElementTree.fromstring(package.read(workbook))
+    namespace = book.tag.removesuffix("workbook")
+    first_tab = book.findall(f"{namespace}sheets/{namespace}sheet")[0]
     link_id = {name.rpartition("}")[2]: value for name, value in first_tab.attrib.items()}["id"]
     shared = []
     if "sharedStrings" in links:
-        shared = [_rich_text(item) for item in _elements(package, links["sharedStrings"], "si")]
+        shared = [_rich_text(item, namespace) for item in _elements(package, links["sharedStrings"], f"{namespace}si")]
 
     # A row or cell without an address follows the one before it.
     row_no = 0
-    for row in _elements(package, links[link_id], "row"):
+    for row in _elements(package, links[link_id], f"{namespace}row"):
         row_no = int(row.get("r", row_no + 1))
         cells, column = {}, 0
         for cell in row:
-            column = _column_number(cell.get("r", "")) or column + 1
-            cells[column] = _cell(cell, shared)
+            column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
+            cells[column] = _cell(cell, shared, namespace)
         yield row_no, cells
 
 
@@ -113,28 +117,28 @@ def _links(package: ZipFile, part: str) -> dict[str, str]:
 def _elements(package: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
     with package.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
 
-def _rich_text(item: ElementTree.Element) -> str:
+def _rich_text(item: ElementTree.Element, namespace: str) -> str:
     """Join the runs of a formatted string, leaving out phonetic hints."""
-    text = "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+    text = "".join([part.findtext(f"{namespace}t", "") for part in (item, *item.findall(f"{namespace}r"))])
+    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
 
-def _cell(cell: ElementTree.Element, shared: Sequence[str]) -> Cell:
-    kind, value = cell.get("t", "n"), cell.findtext("{*}v")
+def _cell(cell: ElementTree.Element, shared: Sequence[str], namespace: str) -> Cell:
+    kind, value = cell.get("t", "n"), cell.findtext(f"{namespace}v")
     if kind == "inlineStr":
-        return "".join(map(_rich_text, cell.findall("{*}is"))) or None, False
+        return "".join([_rich_text(item, namespace) for item in cell.findall(f"{namespace}is")]) or None, False
     if not value:
         return _EMPTY
     if kind == "s":

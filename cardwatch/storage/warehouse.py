@@ -15,11 +15,11 @@ from threading import RLock
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from cardwatch.functions.clock import date_in
-from cardwatch.schemas import TEXT, conform, no_rows, record
+from cardwatch.schemas import BYTES, TEXT, conform, no_rows, record
 from cardwatch.session import in_parallel
 from cardwatch.storage.files import Folder
 from cardwatch.storage.scratch import scratch_folder
@@ -165,7 +165,7 @@ class Load:
         routed = rows.selectExpr("*", f"CASE {cases} END AS destination")
         parts = Folder(spark, f"{self._warehouse.root}/{next(iter(conditions)).name}/_split-{self.id}")
         schema = record(StructType(list(fields.values())), destination=TEXT)
-        conform(routed, schema).write.parquet(parts.path, partitionBy="destination")
+        _writer(routed, schema).parquet(parts.path, partitionBy="destination")
         for table in conditions:
             part, folder = f"destination={table.name}", Folder(spark, self._warehouse.folder(table, self.id))
             if parts.contains(part):
@@ -188,7 +188,7 @@ class Load:
             self._entries = {}
 
     def _write(self, table: Table, rows: DataFrame, replaces: bool) -> None:
-        conform(rows, table.schema).write.parquet(self._warehouse.folder(table, self.id))
+        _writer(rows, table.schema).parquet(self._warehouse.folder(table, self.id))
         self._entries[table.name] = LogEntry(table.name, self.id, replaces, self.dates)
 
     def __enter__(self) -> Self:
@@ -197,3 +197,11 @@ class Load:
     def __exit__(self, error_type, error, traceback) -> None:
         if error_type is None:
             self.commit()
+
+
+def _writer(rows: DataFrame, schema: StructType) -> DataFrameWriter:
+    writer = conform(rows, schema).write
+    if any(field.dataType == BYTES for field in schema):
+        # Parquet looks at the size of its buffer only every hundred rows, which is too late if rows are whole files.
+        writer = writer.option("parquet.page.size.row.check.min", 1).option("parquet.page.size.row.check.max", 1)
+    return writer
