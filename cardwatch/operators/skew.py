@@ -35,6 +35,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.rows)
 
+    @property
+    def most_rows(self) -> float:
+        return max(self.rows.values(), default=0)
+
     def include(self, key: str) -> str:
         """SQL that tells whether a key is hot. A null key can be hot too."""
         return f"xxhash64({key}) IN ({', '.join(f'{key_hash}L' for key_hash in self.rows)})" if self else "false"

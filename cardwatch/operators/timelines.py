@@ -27,12 +27,12 @@ class Slicing:
     Attributes:
         hot: SQL that is true for all rows of a hot key and false for all others.
         width: The length of a slice.
-        crowded_instants: Whether a single instant may hold too many rows of a key, so that cuts in time cannot help.
+        bursty: Whether many rows of a key may share one instant or one slice, so that even cuts in time cannot help.
     """
 
     hot: str
     width: timedelta
-    crowded_instants: bool = False
+    bursty: bool = False
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def _time_slice(timeline: Timeline) -> str:
 
 def _with_slice(rows: DataFrame, timeline: Timeline) -> DataFrame:
     """Add `_slice`, which never falls along a hot key's timeline and is null for other keys."""
-    if not timeline.slicing.crowded_instants:
+    if not timeline.slicing.bursty:
         return rows.selectExpr("*", f"{_time_slice(timeline)} AS _slice")
     # Ranges of the full order cut through a single instant, and the source partition even through exact copies.
     hot = timeline.slicing.hot

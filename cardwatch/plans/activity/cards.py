@@ -1,16 +1,12 @@
 """A card's behaviour over time. Both jobs take one row per transaction id and ignore file boundaries."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 
-from cardwatch.functions.clock import DAY
+from cardwatch.functions.clock import DAY, HOUR
 from cardwatch.operators.grouping import summarize
 from cardwatch.operators.timelines import TrailingSum, with_next_match, with_trailing_sums
 from cardwatch.plans.transactions import DECLINED, SPENDING, Traffic
 
-HOUR = timedelta(hours=1)
-
 VELOCITY = {
     "count_1h": TrailingSum("1", HOUR),
     "declines_1h": TrailingSum(f"IF({DECLINED}, 1, 0)", HOUR),

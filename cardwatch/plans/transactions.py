@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from cardwatch.functions.clock import DAY, MICROSECOND
+from cardwatch.functions.clock import DAY, HOUR, MICROSECOND, period_number
 from cardwatch.operators.grouping import greatest_per_key, summarize
 from cardwatch.operators.skew import HotKeys, find_hot_keys, lookup
 from cardwatch.operators.timelines import Slicing, Timeline
@@ -29,6 +29,19 @@ DETAILS = tuple(name for name in PAYLOAD if name != "transaction_id")
 # Decides the order of a card's transactions at one instant, so that results never depend on the order of the input.
 TIE_BREAKERS = ("transaction_id", "amount", "oper_type", "oper_result", "terminal")
 
+# What `Traffic` profiles, by the name of its field.
+_PROFILED_KEYS = {
+    "cards": "card_num",
+    "terminals": "terminal",
+    "ids": "transaction_id",
+    "days": EVENT_DATE,
+    "card_files": "card_num, file_date",
+    "card_hours": f"card_num, {period_number('transaction_date', HOUR)}",
+    "card_instants": "card_num, transaction_date",
+}
+# An hour that holds this share of the busiest card's rows is a burst. An ordinary day's peak hour stays far below.
+_BURST_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Traffic:
@@ -37,27 +50,25 @@ class Traffic:
     cards: HotKeys = field(default_factory=HotKeys)
     terminals: HotKeys = field(default_factory=HotKeys)
     ids: HotKeys = field(default_factory=HotKeys)
+    days: HotKeys = field(default_factory=HotKeys)
     card_files: HotKeys = field(default_factory=HotKeys)
+    card_hours: HotKeys = field(default_factory=HotKeys)
     card_instants: HotKeys = field(default_factory=HotKeys)
-    days: HotKeys = field(default_factory=HotKeys)
 
     @classmethod
     def of(cls, transactions: DataFrame) -> Self:
-        keys = (
-            "card_num", "terminal", "transaction_id", "card_num, file_date", "card_num, transaction_date", EVENT_DATE
-        )
-        return cls(*find_hot_keys(transactions.where(DATED), *keys))
+        return cls(**dict(zip(_PROFILED_KEYS, find_hot_keys(transactions.where(DATED), *_PROFILED_KEYS.values()))))
 
     def timeline(self, *scope: str, ties: tuple[str, ...] = TIE_BREAKERS) -> Timeline:
         """Each card's transactions in order, kept apart by the columns in `scope`."""
-        crowded = self.card_files if "file_date" in scope else self.cards
+        crowded = self.cards and (self.card_files or "file_date" not in scope)
         return Timeline(("card_num", *scope), "transaction_date", ties, self._slicing() if crowded else None)
 
     def _slicing(self) -> Slicing:
         # With the square root of the busiest card's rows as the number of slices, slices and seams are equally small.
-        slices = math.sqrt(max(self.cards.rows.values()))
-        width = max(DAY * max(len(self.days.rows), 1) / slices, MICROSECOND)
-        return Slicing(self.cards.include("card_num"), width, crowded_instants=bool(self.card_instants))
+        width = max(DAY * max(len(self.days.rows), 1) / math.sqrt(self.cards.most_rows), MICROSECOND)
+        bursty = bool(self.card_instants) or self.card_hours.most_rows > _BURST_SHARE * self.cards.most_rows
+        return Slicing(self.cards.include("card_num"), width, bursty)
 
     def join_by_card(self, transactions: DataFrame, cards: DataFrame, **options: str) -> DataFrame:
         """Look up rows by `card_num`, with the options of `lookup`."""

@@ -27,7 +27,7 @@ def like_a_cluster(spark):
 
 
 def transactions(spark, pooled_row: str = "id") -> DataFrame:
-    """A third of the rows are on one card. With a constant `pooled_row`, those are all copies of one row."""
+    """A third of the rows are on one card. Their values follow from the number `pooled_row`."""
     return (
         spark.range(ROWS, numPartitions=8)
         .selectExpr("id % 3 = 0 AS pooled", f"IF(id % 3 = 0, {pooled_row}, id) AS n")
@@ -54,10 +54,10 @@ def test_only_the_pooled_card_is_hot(spark):
     assert list(traffic.cards.rows.values()) == [pytest.approx(ROWS / 3, rel=0.3)]
     hot_rows = transactions(spark).where(traffic.cards.include("card_num"))
     assert tuples(hot_rows.select("card_num").distinct()) == [("pooled",)]
-    assert not traffic.terminals and not traffic.card_instants
+    assert not traffic.terminals and not traffic.timeline().slicing.bursty
 
 
-@pytest.mark.parametrize("pooled_row", ["id", "0"], ids=["hot card", "copies"])
+@pytest.mark.parametrize("pooled_row", ["id", "id / 1000", "0"], ids=["hot card", "burst", "copies"])
 def test_sequences_are_spread(spark, pooled_row):
     rows = transactions(spark, pooled_row)
     plain, sliced = (

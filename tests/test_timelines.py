@@ -18,7 +18,7 @@ SLICINGS = {
     "tiny slices": Slicing(HOT, timedelta(seconds=1)),
     "small slices": Slicing(HOT, timedelta(minutes=7)),
     "large slices": Slicing(HOT, timedelta(hours=2)),
-    "ranges": Slicing(HOT, timedelta(hours=2), crowded_instants=True),
+    "ranges": Slicing(HOT, timedelta(hours=2), bursty=True),
 }
 STEPS = [
     LookBack(1, {"alike": "lag(value) OVER ({window})"}, lane=("colour",)),
