@@ -6,10 +6,12 @@ error over any number of them (Almeida et al., "Scalable Bloom Filters", 2007).
 """
 
 import math
-from collections.abc import Collection
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from cardwatch.functions.clock import date_literal
 from cardwatch.operators.grouping import summarize
 from cardwatch.operators.skew import find_hot_keys, lookup
 from cardwatch.schemas import DATE, LONG, record
@@ -45,23 +47,32 @@ def _mask(word: int) -> str:
     return f"(shiftleft(1L, hash(_hash, {2 * word})) | shiftleft(1L, hash(_hash, {2 * word + 1})))"
 
 
-def build_filters(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+def build_filters(rows: DataFrame, key: str, block_counts: Mapping[date, int]) -> DataFrame:
     """Return the non-empty blocks of one filter per date over the values of `key`."""
+    sizes = ", ".join(f"{date_literal(day)}, {blocks}L" for day, blocks in block_counts.items())
     return summarize(
-        rows.selectExpr("file_date", f"xxhash64({key}) AS _hash"),
-        ["file_date", f"{blocks}L AS block_count", f"pmod(_hash, {blocks}L) AS block"],
+        rows.selectExpr("file_date", f"xxhash64({key}) AS _hash", f"map({sizes})[file_date] AS block_count"),
+        ["file_date", "block_count", "pmod(_hash, block_count) AS block"],
         *(f"bit_or({_mask(n)}) AS word_{n}" for n in range(WORDS)),
     )
 
 
-def maybe_seen_earlier(rows: DataFrame, key: str, filters: DataFrame, sizes: Collection[int]) -> DataFrame:
+def first_dates_by_size(filters: DataFrame) -> dict[int, date]:
+    """Return the block counts that occur, a few powers of two, each with the date of its first filter."""
+    return dict(summarize(filters, ["block_count"], "min(file_date)").collect())
+
+
+def maybe_seen_earlier(rows: DataFrame, key: str, filters: DataFrame) -> DataFrame:
     """Return the distinct pairs of `file_date` and `key` that pass the filter of some earlier date.
 
-    `sizes` are the block counts that occur. A key is shuffled once per size, not once per filter.
+    A key is shuffled once per size of the earlier filters, not once per filter.
     """
-    every_size = f"explode(CAST(array({', '.join(map(str, sizes))}) AS ARRAY<BIGINT>)) AS _size"
-    probes = rows.selectExpr("file_date", key, f"xxhash64({key}) AS _hash", every_size)
-    probes = probes.selectExpr("*", "pmod(_hash, _size) AS block")
+    sizes = (f"IF(file_date > {date_literal(day)}, {size}, NULL)" for size, day in first_dates_by_size(filters).items())
+    probes = (
+        rows.selectExpr("file_date", key, f"explode(CAST(array({', '.join(sizes)}) AS ARRAY<BIGINT>)) AS _size")
+        .where("_size IS NOT NULL")
+        .selectExpr("*", f"xxhash64({key}) AS _hash", f"pmod(xxhash64({key}), _size) AS block")
+    )
     [hot_blocks] = find_hot_keys(probes, "block")
     all_bits_set = " AND ".join(f"word_{n} & {_mask(n)} = {_mask(n)}" for n in range(WORDS))
     passed = lookup(

@@ -12,19 +12,25 @@ ID_FILTERS = Table("transaction_id_filters", bloom.FILTER)
 
 # The most that the share of new ids mistaken for old ones can reach, however many days are stored.
 FALSE_ALARM_RATE = 0.005
+# The budgets from filter n on add up to an nth of the total. Starting late keeps them, and the sizes, even for months.
+_FIRST_FILTER_NO = 100
 
 
 def store_id_filters(warehouse: Warehouse, transactions: DataFrame) -> None:
-    """Store a filter of the ids of each date that has none yet. They all get one size, so that they share a probe."""
+    """Store a filter of the ids of each date that has none yet.
+
+    A filter is never smaller than the one before it, so a quiet day shares its neighbours' size and their probe.
+    """
     stored = warehouse.dates(ID_FILTERS)
     new = transactions.where(f"{IDENTIFIED} AND NOT {date_in('file_date', stored)}")
     row_counts = dict(sorted(summarize(new, ["file_date"], "count(*)").collect()))
     if not row_counts:
         return
-    numbered = enumerate(row_counts.values(), start=len(stored) + 1)
-    blocks = max(bloom.block_count(rows, filter_no, FALSE_ALARM_RATE) for filter_no, rows in numbered)
-    with warehouse.load(row_counts) as load:
-        load.append(ID_FILTERS, bloom.build_filters(new, "transaction_id", blocks))
+    blocks, sizes = max(bloom.first_dates_by_size(warehouse.read(ID_FILTERS)), default=1), {}
+    for filter_no, (day, rows) in enumerate(row_counts.items(), start=len(stored) + _FIRST_FILTER_NO):
+        sizes[day] = blocks = max(blocks, bloom.block_count(rows, filter_no, FALSE_ALARM_RATE * _FIRST_FILTER_NO))
+    with warehouse.load(sizes) as load:
+        load.append(ID_FILTERS, bloom.build_filters(new, "transaction_id", sizes))
 
 
 def possibly_resent(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
