@@ -35,6 +35,4 @@ def store_id_filters(warehouse: Warehouse, transactions: DataFrame) -> None:
 
 def possibly_resent(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     """Return the dates and ids worth looking up in the fact table. No id of an earlier stored date is missed."""
-    filters = warehouse.read(ID_FILTERS)
-    sizes = [size for (size,) in filters.select("block_count").distinct().collect()]
-    return bloom.maybe_seen_earlier(transactions.where(IDENTIFIED), "transaction_id", filters, sizes)
+    return bloom.maybe_seen_earlier(transactions.where(IDENTIFIED), "transaction_id", warehouse.read(ID_FILTERS))
