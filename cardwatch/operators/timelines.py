@@ -5,7 +5,6 @@ processed apart, and only a few rows per slice meet again to carry information a
 ordinary window, and without hot keys the extra work is not planned at all.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -13,11 +12,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.clock import MICROSECOND, SECOND, period_number
+from cardwatch.functions.clock import period_number
 from cardwatch.functions.expressions import struct_of, window
 from cardwatch.operators.grouping import summarize, union_all
-
-MIN_TRAILING_LANES = 60
+from cardwatch.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -90,26 +88,24 @@ def look_back(rows: DataFrame, timeline: Timeline, steps: Sequence[LookBack], ke
     return measured.where(keep or "true").selectExpr(*rows.columns, *added)
 
 
-def _time_slice(timeline: Timeline) -> str:
-    return f"IF({timeline.slicing.hot}, {period_number(timeline.time, timeline.slicing.width)}, NULL)"
-
-
-def _with_slice(rows: DataFrame, timeline: Timeline) -> DataFrame:
+def _with_slice(rows: DataFrame, timeline: Timeline, read_twice: bool = False) -> DataFrame:
     """Add `_slice`, which never falls along a hot key's timeline and is null for other keys."""
+    hot = timeline.slicing.hot
     if not timeline.slicing.bursty:
-        return rows.selectExpr("*", f"{_time_slice(timeline)} AS _slice")
+        period = period_number(timeline.time, timeline.slicing.width)
+        return rows.selectExpr("*", f"IF({hot}, {period}, NULL) AS _slice")
     # Ranges of the full order cut through a single instant, and the source partition even through exact copies.
-    hot = timeline.slicing.hot
     ranged = (
         rows.where(hot)
         .selectExpr("*", "spark_partition_id() AS _source")
         .repartitionByRange(*timeline.keys, *timeline.order, "_source")
         .selectExpr(*rows.columns, "spark_partition_id() AS _slice")
     )
-    return union_all([ranged, rows.where(f"NOT ({hot})")])
+    # The ranges' bounds come from a sample, so two readers agree on them only if the rows are stored.
+    return union_all([materialize(ranged) if read_twice else ranged, rows.where(f"NOT ({hot})")])
 
 
-def _gather(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def gather(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Shuffle rows by key, and return them with window keys that lead with a hash, which sorts fastest."""
     hashed = rows.withColumn("_group", F.expr(f"xxhash64({', '.join(keys)})"))
     return hashed.repartition("_group"), ["_group", *keys]
@@ -118,7 +114,7 @@ def _gather(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]
 def _measure_slices(rows: DataFrame, timeline: Timeline, steps: Sequence[LookBack]) -> DataFrame:
     """Measure each slice as if nothing came before it."""
     sliced = timeline.slicing is not None
-    rows, keys = _gather(rows, [*timeline.keys, "_slice"] if sliced else timeline.keys)
+    rows, keys = gather(rows, [*timeline.keys, "_slice"] if sliced else timeline.keys)
     for number, step in enumerate(steps):
         # The first step tells exact copies apart, and `_copy` keeps them in that order through later sorts.
         spec = window([*keys, *step.lane], [*timeline.order, "_copy"] if number else timeline.order)
@@ -150,7 +146,7 @@ def _seam_flags(number: int, depth: int, spec: str) -> dict[str, str]:
 def _mend_seams(rows: DataFrame, timeline: Timeline, steps: Sequence[LookBack]) -> DataFrame:
     """Bring each key's seam rows together and measure the unsettled ones again. Other rows stay with their slice."""
     rows = rows.selectExpr("*", f"IF(_seam_{len(steps) - 1}, NULL, _slice) AS _interior")
-    rows, keys = _gather(rows, [*timeline.keys, "_interior"])
+    rows, keys = gather(rows, [*timeline.keys, "_interior"])
     for number, step in enumerate(steps):
         measures = step.over(window([*keys, *step.lane], ["_slice", *timeline.order, "_copy"]))
         mended = {name: F.expr(f"IF(_unsettled_{number}, {sql}, {name})") for name, sql in measures.items()}
@@ -170,73 +166,12 @@ def with_next_match(
     keys = list(timeline.keys)
     if timeline.slicing:
         # Each slice gets one extra row, without a time, that carries the first match of all later slices.
-        marked = marked.selectExpr("*", f"{_time_slice(timeline)} AS _slice")
+        marked = _with_slice(marked, timeline, read_twice=True)
         firsts = summarize(marked.where("_slice IS NOT NULL"), [*keys, "_slice"], "min(_match) AS _match")
         later = f"{window(keys, ['_slice DESC'])} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         marked = union_all([marked, firsts.withColumn("_match", F.expr(f"min(_match) OVER ({later})"))])
         keys.append("_slice")
         backwards[0] += " NULLS FIRST"
-    marked, keys = _gather(marked, keys)
+    marked, keys = gather(marked, keys)
     nearest = f"last(_match, true) OVER ({window(keys, backwards)} ROWS UNBOUNDED PRECEDING) AS {name}"
     return marked.selectExpr(*rows.columns, nearest).where(f"{timeline.time} IS NOT NULL")
-
-
-@dataclass(frozen=True)
-class TrailingSum:
-    """The sum of a non-null `value` over the whole seconds of `period` up to a row's time, both ends included."""
-
-    value: str
-    period: timedelta
-
-
-def with_trailing_sums(rows: DataFrame, timeline: Timeline, sums: Mapping[str, TrailingSum]) -> DataFrame:
-    """Add sums over each row's recent past, at a cost per row that does not grow with the rows in the period.
-
-    A hot key's slices are dealt out to lanes in turn, in a cycle that divides every period. Both ends of a row's
-    period then lie in the row's own lane, and other lanes contribute only whole slices, whose totals are known.
-    """
-    values = [f"{trailing.value} AS _{name}" for name, trailing in sums.items()]
-    timed = rows.selectExpr("*", f"{period_number(timeline.time, MICROSECOND)} AS _micros", *values)
-    keys = list(timeline.keys)
-    if timeline.slicing:
-        width, lanes = _lanes([trailing.period for trailing in sums.values()], timeline.slicing.width)
-        timed = timed.selectExpr("*", f"IF({timeline.slicing.hot}, (_micros div {width}) % {lanes}, NULL) AS _lane")
-        timed = union_all([timed, _other_lanes(timed, keys, sums, width)])
-        keys.append("_lane")
-    timed, keys = _gather(timed, keys)
-    totals = {name: _trailing(f"_{name}", keys, trailing.period) for name, trailing in sums.items()}
-    if timeline.slicing:
-        others = f"last(_others, true) OVER ({window(keys, ['_micros'])})"
-        totals = {name: f"{own} + coalesce(({others}).{name}, 0)" for name, own in totals.items()}
-    result = timed.selectExpr(*rows.columns, *(f"{sql} AS {name}" for name, sql in totals.items()))
-    return result.where(f"{timeline.time} IS NOT NULL")
-
-
-def _lanes(periods: Sequence[timedelta], widest: timedelta) -> tuple[int, int]:
-    """Choose a slice width, in microseconds, and a number of lanes whose product divides all periods."""
-    cycle = math.gcd(*(period // SECOND for period in periods))
-    limit = max(1, min(widest // SECOND, cycle // MIN_TRAILING_LANES))
-    seconds = next(width for width in range(limit, 0, -1) if cycle % width == 0)
-    return seconds * SECOND // MICROSECOND, cycle // seconds
-
-
-def _trailing(value: str, keys: Sequence[str], period: timedelta) -> str:
-    """The difference of two running sums, because Spark adds up a sliding frame anew for every row."""
-    since_start = f"{window(keys, ['_micros'])} RANGE BETWEEN UNBOUNDED PRECEDING AND"
-    expired = f"sum({value}) OVER ({since_start} {period // MICROSECOND + 1} PRECEDING)"
-    return f"(sum({value}) OVER ({since_start} CURRENT ROW) - coalesce({expired}, 0))"
-
-
-def _other_lanes(timed: DataFrame, keys: Sequence[str], sums: Mapping[str, TrailingSum], width: int) -> DataFrame:
-    """Return one row at the start of each hot slice with what the other lanes add to the sums of its rows."""
-    slices = summarize(
-        timed.where("_lane IS NOT NULL"),
-        [*keys, "_lane", f"_micros - _micros % {width} AS _micros"],
-        *(f"sum(_{name}) AS _{name}" for name in sums),
-    )
-    others = struct_of(
-        f"{_trailing(f'_{name}', keys, trailing.period)} - {_trailing(f'_{name}', [*keys, '_lane'], trailing.period)}"
-        f" AS {name}"
-        for name, trailing in sums.items()
-    )
-    return slices.selectExpr(*keys, "_lane", "_micros", f"{others} AS _others")

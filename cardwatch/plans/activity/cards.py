@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from cardwatch.functions.clock import DAY, HOUR
 from cardwatch.operators.grouping import summarize
-from cardwatch.operators.timelines import TrailingSum, with_next_match, with_trailing_sums
+from cardwatch.operators.timelines import with_next_match
+from cardwatch.operators.trailing import TrailingSum, with_trailing_sums
 from cardwatch.plans.transactions import DECLINED, SPENDING, Traffic
 
 VELOCITY = {

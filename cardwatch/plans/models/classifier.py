@@ -22,7 +22,10 @@ QUALITY = Table("fraud_model_quality", record(frauds=LONG, genuine=LONG, area_un
 
 INTERCEPT = "intercept"
 RECENT_ROWS = 8
+CITY_LAGS = (1, 2, 4, RECENT_ROWS)
 REGULARIZATION = 0.01
+# Sums over partitions differ in their last bits from run to run. Cutting the weights short keeps scores repeatable.
+WEIGHT_DECIMALS = 6
 # Scores are compared to this many decimals when the model is measured, which bounds the size of the ROC curve.
 ROC_DECIMALS = 4
 
@@ -35,7 +38,7 @@ _HISTORY = LookBack(
         "previous_declined": "lag(declined) OVER ({window})",
         "usual_size": f"avg(size) OVER ({_RECENT})",
         "recently_elsewhere": " + ".join(
-            f"IF(lag(city, {back}) OVER ({{window}}) != city, 1, 0)" for back in range(1, RECENT_ROWS + 1)
+            f"IF(lag(city, {back}) OVER ({{window}}) != city, 1, 0)" for back in CITY_LAGS
         ),
     },
 )
@@ -58,7 +61,7 @@ FEATURES = {
     "first_seen": "gap_seconds IS NULL",
     "changed_city": "city != previous_city",
     "changed_city_quickly": "city != previous_city AND gap_seconds <= 3600",
-    "recently_elsewhere": f"recently_elsewhere / {RECENT_ROWS}",
+    "recently_elsewhere": f"recently_elsewhere / {len(CITY_LAGS)}",
     "unknown_city": "city IS NULL",
 }
 
@@ -75,11 +78,11 @@ def transaction_features(transactions: DataFrame, terminal_snapshots: DataFrame)
 
 def fit_weights(examples: DataFrame) -> dict[str, float]:
     """Fit the model to features that have an `is_fraud` verdict."""
-    vectors = examples.selectExpr(f"array({', '.join(FEATURES)}) AS features", "double(is_fraud) AS label")
-    fitted = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(
-        vectors.withColumn("features", array_to_vector("features"))
-    )
-    return {INTERCEPT: fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))}
+    arrays = examples.selectExpr(f"array({', '.join(FEATURES)}) AS features", "double(is_fraud) AS label")
+    vectors = arrays.withColumn("features", array_to_vector("features"))
+    fitted = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(vectors)
+    weights = zip([INTERCEPT, *FEATURES], [fitted.intercept, *fitted.coefficients.toArray().tolist()])
+    return {name: round(weight, WEIGHT_DECIMALS) for name, weight in weights}
 
 
 def with_fraud_score(warehouse: Warehouse, features: DataFrame) -> DataFrame:

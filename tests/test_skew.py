@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators.ranking import with_position
 from cardwatch.operators.skew import HotKeys, find_hot_keys, lookup
+from cardwatch.operators.timelines import with_next_match
 from cardwatch.plans.activity.cards import with_velocity
 from cardwatch.plans.fraud.rules import AMOUNT_PROBING
 from cardwatch.plans.fraud.scoring import sequence_measures
@@ -13,6 +14,7 @@ from cardwatch.plans.transactions import Traffic
 from tests.support.frames import bag, settings, tuples
 
 ROWS = 150_000
+POOLED_SHAPES = pytest.mark.parametrize("pooled_row", ["id", "id / 1000", "0"], ids=["hot card", "burst", "copies"])
 
 
 @pytest.fixture(autouse=True)
@@ -57,7 +59,7 @@ def test_only_the_pooled_card_is_hot(spark):
     assert not traffic.terminals and not traffic.timeline().slicing.bursty
 
 
-@pytest.mark.parametrize("pooled_row", ["id", "id / 1000", "0"], ids=["hot card", "burst", "copies"])
+@POOLED_SHAPES
 def test_sequences_are_spread(spark, pooled_row):
     rows = transactions(spark, pooled_row)
     plain, sliced = (
@@ -67,8 +69,16 @@ def test_sequences_are_spread(spark, pooled_row):
     assert largest_task_share(sliced, "first_dt") < 1 / 6
 
 
-def test_velocity_is_spread(spark):
-    rows = transactions(spark)
+@POOLED_SHAPES
+def test_the_search_for_a_next_row_is_spread(spark, pooled_row):
+    rows = transactions(spark, pooled_row)
+    followed = with_next_match(rows, Traffic.of(rows).timeline(), "amount > 90", [], "next")
+    assert largest_task_share(followed, "next") < 1 / 6
+
+
+@POOLED_SHAPES
+def test_velocity_is_spread(spark, pooled_row):
+    rows = transactions(spark, pooled_row)
     assert largest_task_share(with_velocity(rows, Traffic.of(rows)), "count_1h") < 1 / 6
 
 

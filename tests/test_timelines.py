@@ -5,9 +5,8 @@ from datetime import timedelta
 
 import pytest
 
-from cardwatch.operators.timelines import (
-    LookBack, Slicing, Timeline, TrailingSum, look_back, with_next_match, with_trailing_sums
-)
+from cardwatch.operators.timelines import LookBack, Slicing, Timeline, look_back, with_next_match
+from cardwatch.operators.trailing import TrailingSum, with_trailing_sums
 from cardwatch.schemas import INT, TEXT, TIME, few_rows, record
 from tests.support.frames import at, bag, settings
 
