@@ -1,5 +1,6 @@
 """A fraud score learnt from analysts' verdicts: logistic regression on a transaction and its card's recent past."""
 
+import logging
 from collections.abc import Collection
 from datetime import date
 
@@ -17,6 +18,8 @@ from cardwatch.schemas import DOUBLE, LONG, TEXT, few_rows, record
 from cardwatch.storage.scratch import materialize_counting
 from cardwatch.storage.warehouse import Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
 MODEL = Table("fraud_model", record(feature=TEXT, weight=DOUBLE))
 QUALITY = Table("fraud_model_quality", record(frauds=LONG, genuine=LONG, area_under_roc=DOUBLE))
 
@@ -125,6 +128,8 @@ def train_and_score(
         load.replace(MODEL, few_rows(spark, MODEL.schema, weights.items()))
 
     scored = with_fraud_score(warehouse, labelled.where(is_held_out))
+    quality = measure_quality(scored)
+    logger.info("held out: %d frauds, %d genuine, area under the ROC curve %s", *quality)
     with warehouse.load(held_out) as load:
-        load.replace(QUALITY, few_rows(spark, QUALITY.schema, [measure_quality(scored)]))
+        load.replace(QUALITY, few_rows(spark, QUALITY.schema, [quality]))
     return scored.selectExpr("transaction_id", "file_date", "fraud_score")

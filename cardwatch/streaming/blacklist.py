@@ -1,5 +1,7 @@
 """Stream jobs on the passport blacklist."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from cardwatch.functions.clock import latest_on_or_before
@@ -8,6 +10,7 @@ from cardwatch.plans.fraud.holders import join_masters
 from cardwatch.plans.history.dimensions import BLACKLIST, StoredHistory
 from cardwatch.plans.transactions import DATED, Traffic
 from cardwatch.schemas import DATE, MONEY, STAGED_BLACKLIST_ENTRY, TEXT, TIME, record
+from cardwatch.session import in_parallel
 from cardwatch.sources import feed_names
 from cardwatch.sources.feeds import Feed, Masters
 from cardwatch.storage.scratch import materialize
@@ -63,20 +66,21 @@ class BlacklistScreening(DatedStreamJob):
         self.masters = masters
 
     def advance(self, feed: Feed) -> None:
-        self._take_up_lists(Feed.of(pick_feed(feed.rows, feed_names.BLACKLIST)))
-        known = self.warehouse.dates(self.lists)
-        in_force = [day for day in known if day < feed.dates[0]][-1:] + [day for day in known if day >= feed.dates[0]]
-        listed_cards = materialize(
-            join_masters(self.masters)
-            .selectExpr("card_num", "passport_num AS passport")
-            .join(self.warehouse.read(self.lists, in_force).withColumnRenamed("file_date", "list_date"), "passport")
-            .distinct()
-        )
         transactions = pick_feed(feed.rows, feed_names.TRANSACTIONS).where(DATED)
-        own_list = f"{latest_on_or_before(in_force, 'file_date')} = list_date"
-        matches = Traffic.of(transactions).join_by_card(transactions, listed_cards, condition=own_list, how="inner")
+        listed_cards, traffic = in_parallel(
+            self.warehouse.spark, partial(self._listed_cards, feed), partial(Traffic.of, transactions)
+        )
+        own_list = f"{latest_on_or_before(self.warehouse.dates(self.lists), 'file_date')} = list_date"
         with self.warehouse.load(feed.dates) as load:
-            load.append(self.output, matches)
+            load.append(self.output, traffic.join_by_card(transactions, listed_cards, condition=own_list, how="inner"))
+
+    def _listed_cards(self, feed: Feed) -> DataFrame:
+        """Return the cards of the passports on the step's own lists and on the last list before them."""
+        self._take_up_lists(Feed.of(pick_feed(feed.rows, feed_names.BLACKLIST)))
+        earlier = [day for day in self.warehouse.dates(self.lists) if day < feed.dates[0]]
+        lists = self.warehouse.read(self.lists, [*earlier[-1:], *feed.dates])
+        holders = join_masters(self.masters).selectExpr("card_num", "passport_num AS passport")
+        return materialize(holders.join(lists.withColumnRenamed("file_date", "list_date"), "passport").distinct())
 
     def _take_up_lists(self, lists: Feed) -> None:
         new = lists.without(self.warehouse.dates(self.lists))

@@ -24,8 +24,8 @@ def test_masters_hold_the_loaded_rows_and_the_quarantine_the_rest(spark, warehou
         columns = ", ".join(table.schema.names)
         loaded = f"SELECT {columns} FROM {checked} WHERE status = 'loaded' AND target_table = '{table.name}'"
         assert bag(warehouse.read(table)) == bag(run_sql(messy_dir, loaded)) != bag([])
-    judged = f"master_inserts JOIN {checked} USING (statement_id)"
-    refused = f"SELECT master_inserts.*, status FROM {judged} WHERE status <> 'loaded'"
+    joined = f"master_inserts JOIN {checked} USING (statement_id)"
+    refused = f"SELECT master_inserts.*, status FROM {joined} WHERE status <> 'loaded'"
     assert bag(warehouse.read(masters.REFUSED_STATEMENTS)) == bag(run_sql(messy_dir, refused))
 
 
