@@ -22,6 +22,7 @@ STEPS_PER_CHECKPOINT = 5
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
+    """Give each edge once in either direction."""
     return edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
 
 
@@ -30,13 +31,13 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
 
     Each pass gathers the edges around every node, cuts them into blocks and contracts what is connected within a
     block to one root. Nodes seen in several blocks tie their roots together, which gives the next, smaller graph. Roots
-    are picked in an order that is shuffled anew for each pass, so even a long chain takes a logarithmic number of them.
+    are picked in an order that is shuffled anew for each pass, so even a long chain takes logarithmically many.
     """
     node_type = edges.schema["a"].dataType
     batch_rows = int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
     batches_per_block = max(1, edges_per_block // batch_rows) if batch_rows > 0 else 1
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_block_roots(pa.Table.from_batches(block)) for block in batched(batches, batches_per_block))
 
     parents_by_pass = []
@@ -47,7 +48,7 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
             .hint("rebalance", "a")
             .sortWithinPartitions("a", "b")
             .selectExpr("a", "b", f"xxhash64({number}, a) AS a_priority", f"xxhash64({number}, b) AS b_priority")
-            .mapInArrow(contract, record(node=node_type, root=node_type))
+            .mapInArrow(shrink, record(node=node_type, root=node_type))
         )
         chosen = roots.selectExpr("*", "min(root) OVER (PARTITION BY node) AS parent").distinct()
         chosen, ties = materialize_counting(chosen, "root != parent")
@@ -197,6 +198,7 @@ def bipartite_rank(edges: DataFrame, sources: DataFrame, damping: float, steps:
     for steps_left in range(steps - 1, 0, -1):
         scores = step_from(side, scores)
         side, other = other, side
+        # This includes the last step here, whose scores are read twice.
         if steps_left % STEPS_PER_CHECKPOINT == 1:
             scores = materialize(scores)
     return union_all(

@@ -10,6 +10,7 @@ _USES = "-- uses:"
 
 
 def statement_files() -> dict[str, Path]:
+    """Return the `.sql` files by the name of their result."""
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 

@@ -52,6 +52,7 @@ def run_folder(warehouse: Warehouse, folder: str, masters: Masters, rules: RuleB
 
 
 def stage_archives(warehouse: Warehouse, archives: DataFrame) -> None:
+    """Unpack the new archives and stage the feed files in them, in whichever folder they lie."""
     with warehouse.load() as load:
         unpack_new_archives(warehouse, load, archives)
         members = load.written(MEMBERS).selectExpr("archive_name AS origin", "member_path AS file_path", "member_bytes")
@@ -60,7 +61,7 @@ def stage_archives(warehouse: Warehouse, archives: DataFrame) -> None:
 
 
 def stage_folder(warehouse: Warehouse, folder: str) -> None:
-    """Transaction files are read in splits here, so they may be of any size. The folder is left as it is."""
+    """Stage the new files of a folder, leaving them there. Transaction files are read in splits, at any size."""
     spark, origin = warehouse.spark, "string(unix_millis(_metadata.file_modification_time)) AS origin"
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     files = _feed_files(warehouse, listed.selectExpr(origin, "_metadata.file_path", "content"))

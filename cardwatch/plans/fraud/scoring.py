@@ -179,7 +179,7 @@ def enrich(
     traffic: Traffic,
 ) -> DataFrame:
     """Attach to each dated transaction what its run knows of its holders, its terminal and the blacklist."""
-    # Spark cannot estimate the size of joined tables. Once stored, few holders are broadcast and spare a shuffle.
+    # Spark cannot estimate the size of joined tables. Once they are stored, it can broadcast them if they are few.
     people = materialize(with_blacklist_periods(holders, blacklist_history))
     located = with_terminal_at_run(transactions.where(DATED), terminals_history, traffic)
     return traffic.join_by_card(located, people, condition=_VALID_AT_RUN).selectExpr(

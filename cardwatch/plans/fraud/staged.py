@@ -40,6 +40,7 @@ def blacklist_history(inputs: Inputs) -> DataFrame:
 
 
 def sequence_inputs(inputs: Inputs) -> SequenceInputs:
+    """Derive the terminal history and profile the traffic, side by side."""
     transactions = inputs.transactions()
     terminals, traffic = in_parallel(
         inputs.spark, partial(terminals_history, inputs), partial(Traffic.of, transactions)
@@ -48,6 +49,7 @@ def sequence_inputs(inputs: Inputs) -> SequenceInputs:
 
 
 def report_inputs(inputs: Inputs) -> ReportInputs:
+    """Add the holders and the blacklist history to `sequence_inputs`."""
     (transactions, terminals, traffic), blacklist, holders = in_parallel(
         inputs.spark,
         partial(sequence_inputs, inputs),

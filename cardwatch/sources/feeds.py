@@ -42,6 +42,8 @@ class Feed:
 
 
 class Feeds(NamedTuple):
+    """The three feeds of the daily cycle. They need not have the same dates."""
+
     blacklist: Feed
     terminals: Feed
     transactions: Feed
@@ -61,6 +63,8 @@ class Feeds(NamedTuple):
 
 
 class Masters(NamedTuple):
+    """The master tables. A card names its account, and an account its client."""
+
     cards: DataFrame
     accounts: DataFrame
     clients: DataFrame

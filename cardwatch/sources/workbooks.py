@@ -50,10 +50,12 @@ def read_workbooks(
 
 
 def read_terminal_lists(files: DataFrame, content: str) -> DataFrame:
+    """Read workbooks whose headers are the names of the terminal columns."""
     return read_workbooks(files, content, TERMINAL)
 
 
 def read_blacklists(files: DataFrame, content: str) -> DataFrame:
+    """Read workbooks with the headers `passport` and `date`."""
     return read_workbooks(files, content, BLACKLIST_ENTRY, headers={"entry_date": "date"})
 
 

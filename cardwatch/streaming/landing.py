@@ -34,6 +34,7 @@ def mix_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def pick_feed(mixed: DataFrame, name: str) -> DataFrame:
+    """Return one feed's rows from a frame of the `MIXED_FEED` schema."""
     return mixed.where(f"feed = '{name}'").selectExpr(*_PAYLOADS[name].names, "file_date")
 
 
