@@ -3,14 +3,16 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardwatch.plans.cycle.daily import DailyCycle
 from cardwatch.schemas import STAGED_TRANSACTION, few_rows
+from cardwatch.sources.feed_names import BLACKLIST, TERMINALS, TRANSACTIONS
 from cardwatch.sources.tables import Inputs
 from cardwatch.storage.warehouse import Load, Warehouse
 from cardwatch.streaming import queries
 from cardwatch.streaming.activity import CardSessions
 from cardwatch.streaming.alerts import AmountProbingAlerts
-from cardwatch.streaming.landing import Landing
-from cardwatch.streaming.loading import TransactionDedup
+from cardwatch.streaming.landing import MIXED_FEED, Landing, mix_feeds
+from cardwatch.streaming.loading import DailyCycleStream, TransactionDedup
 from tests.support.frames import assert_matches_sql, at, day, transaction, tuples
 
 
@@ -54,6 +56,27 @@ def test_a_failed_step_is_neither_lost_nor_doubled(spark, warehouse, messy_dir,
     assert counted + warehouse.read(resumed.set_aside).count() == transactions.count()
 
 
+def test_the_cycle_resumes_a_step_that_loaded_its_dates_but_did_not_score_them(
+    spark, warehouse, messy_dir, tmp_path, monkeypatch
+):
+    def fail(cycle: DailyCycle) -> None:
+        raise OSError("storage went away")
+
+    def restarted() -> DailyCycleStream:
+        return DailyCycleStream(DailyCycle(Warehouse(spark, warehouse.root), inputs.masters()))
+
+    inputs, landing = Inputs(spark, messy_dir), Landing(spark, str(tmp_path / "landing"), MIXED_FEED)
+    feeds = {BLACKLIST: inputs.blacklist(), TERMINALS: inputs.terminals(), TRANSACTIONS: inputs.transactions()}
+    landing.publish(mix_feeds(spark, feeds))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage went away"):
+        patch.setattr(DailyCycle, "write_report", fail)
+        restarted().drain(landing.stream())
+    assert restarted().result().isEmpty() and restarted().cycle.unscored_dates()
+
+    restarted().drain(landing.stream())
+    assert_matches_sql(restarted().cycle.row_counts(), messy_dir, "stored_row_counts")
+
+
 def test_a_running_stream_merges_two_sessions_for_a_late_row(spark, warehouse, tmp_path):
     landing, job = Landing(spark, str(tmp_path / "landing"), STAGED_TRANSACTION), CardSessions(warehouse)
     running = job.start(landing.stream())
