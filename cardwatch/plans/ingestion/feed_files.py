@@ -67,9 +67,8 @@ BLACKLIST_WORKBOOKS = _workbook_reader(feed_names.BLACKLIST, read_blacklists, BL
 def _not_in(warehouse: Warehouse, deliveries: DataFrame, *tables: Table) -> DataFrame:
     for table in tables:
         if warehouse.loads(table):
-            deliveries = deliveries.join(
-                warehouse.read(table).select("delivery_id").distinct(), "delivery_id", "left_anti"
-            )
+            known = warehouse.read(table).select("delivery_id").distinct()
+            deliveries = deliveries.join(known, "delivery_id", "left_anti")
     return deliveries
 
 

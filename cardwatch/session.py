@@ -41,7 +41,7 @@ def default_session() -> SparkSession:
 
 
 def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
-    """Return a session for one machine, with one shuffle partition per core."""
+    """Return a session for one machine, with one shuffle partition per core. `memory` must be at least 2g."""
     cores = cores or os.cpu_count()
     sizing = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
     builder = SparkSession.builder.appName("cardwatch").master(f"local[{cores}]")

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from cardwatch.functions.clock import date_in, date_literal, interval, load_time, period_number, period_start
 from cardwatch.functions.expressions import money_total, window
 from cardwatch.operators.grouping import summarize, union_all
-from cardwatch.plans.transactions import DECLINED, EVENT_DATE, SUCCEEDED
+from cardwatch.plans.transactions import DECLINED, SUCCEEDED
 from cardwatch.schemas import BOOLEAN, DATE, LONG, MONEY_TOTAL, STAGED_TRANSACTION, TEXT, TIME, record
 from cardwatch.sources.feeds import Feed
 from cardwatch.storage.warehouse import Table
-from cardwatch.streaming.jobs import DatedStreamJob
+from cardwatch.streaming.jobs import SET_ASIDE_ROW, DatedStreamJob, split_usable
 
 MAX_DAYS_LATE = 2
 _STEP_COLUMNS = record(settled=BOOLEAN, file_date=DATE)
@@ -39,14 +39,14 @@ class SettlingAggregate(DatedStreamJob):
         return {}
 
     def advance(self, feed: Feed) -> None:
-        counted = f"({self.key} IS NOT NULL AND datediff(file_date, {EVENT_DATE}) BETWEEN 0 AND {MAX_DAYS_LATE})"
-        rows, last_date = feed.rows.where(counted), date_literal(feed.dates[-1])
+        rows, unusable = split_usable(feed.rows, self.key, MAX_DAYS_LATE)
+        last_date = date_literal(feed.dates[-1])
         horizon = self.horizon_after(last_date)
         with self.warehouse.load(feed.dates) as load:
             load.write_all(
                 append={
                     self.output: self.aggregate(rows, horizon).selectExpr("*", f"{last_date} AS file_date"),
-                    self.set_aside: feed.rows.where(f"{counted} IS NOT TRUE"),
+                    self.set_aside: unusable,
                 },
                 replace=self.carried_over(rows, horizon),
             )
@@ -78,7 +78,7 @@ class CardSessions(SettlingAggregate):
             success_amount=MONEY_TOTAL,
         ),
     )
-    set_aside = Table("card_sessions_set_aside", STAGED_TRANSACTION)
+    set_aside = Table("card_sessions_set_aside", SET_ASIDE_ROW)
 
     def aggregate(self, rows: DataFrame, horizon: str) -> DataFrame:
         # Rows within one period as long as the gap always share a session. So even the busiest card brings only one
@@ -133,7 +133,7 @@ class TerminalDeclines(SettlingAggregate):
     context = Table(
         "terminal_declines_context", record(terminal=TEXT, transaction_date=TIME, card_num=TEXT, oper_result=TEXT)
     )
-    set_aside = Table("terminal_declines_set_aside", STAGED_TRANSACTION)
+    set_aside = Table("terminal_declines_set_aside", SET_ASIDE_ROW)
 
     def aggregate(self, rows: DataFrame, horizon: str) -> DataFrame:
         slot = period_number("transaction_date", self.slide)
@@ -145,8 +145,9 @@ class TerminalDeclines(SettlingAggregate):
             f"count(DISTINCT IF({DECLINED}, card_num, NULL)) AS declined_cards",
         ).where(f"declined_cards >= {self.min_declined_cards}")
         end = period_start("period + 2", self.slide)
-        for previous_step in self.warehouse.dates(self.output)[-1:]:
-            periods = periods.where(f"{end} > {self.horizon_after(date_literal(previous_step))}")
+        if done := self.warehouse.dates(self.output):
+            # The context reaches into one period that the last step has settled already.
+            periods = periods.where(f"{end} > {self.horizon_after(date_literal(done[-1]))}")
         return periods.selectExpr(
             "*", f"{period_start('period', self.slide)} AS period_start", f"{end} <= {horizon} AS settled"
         )

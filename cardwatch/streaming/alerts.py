@@ -11,14 +11,11 @@ from cardwatch.functions.expressions import window
 from cardwatch.operators.grouping import greatest_per_key, union_all
 from cardwatch.plans.fraud.rules import AMOUNT_PROBING, CITY_CHANGE, AmountProbing, CityChange, SequenceRule
 from cardwatch.plans.fraud.scoring import sequence_hits
-from cardwatch.plans.transactions import EVENT_DATE, OUTGOING, TIE_BREAKERS, Traffic, with_listed_city
+from cardwatch.plans.transactions import OUTGOING, TIE_BREAKERS, Traffic, with_listed_city
 from cardwatch.schemas import MONEY, STAGED_TRANSACTION, TEXT, TIME, record
 from cardwatch.sources.feeds import Feed
 from cardwatch.storage.warehouse import Table, Warehouse
-from cardwatch.streaming.jobs import DatedStreamJob
-
-# Rows dated on the day of their file arrive in time order, so nothing ever has to be scored again.
-_IN_SEQUENCE = f"(card_num IS NOT NULL AND {EVENT_DATE} <=> file_date)"
+from cardwatch.streaming.jobs import SET_ASIDE_ROW, DatedStreamJob, split_usable
 
 
 class SequenceAlerts(DatedStreamJob):
@@ -41,15 +38,17 @@ class SequenceAlerts(DatedStreamJob):
         """Return the rows that a transaction at or after `midnight` may depend on."""
 
     def advance(self, feed: Feed) -> None:
-        traffic = Traffic.of(feed.rows)
-        new = self.prepare(Feed(feed.rows.where(_IN_SEQUENCE), feed.dates), traffic)
+        # Rows dated on the day of their file arrive in time order, so nothing ever has to be scored again.
+        in_sequence, unusable = split_usable(feed.rows, "card_num", max_days_late=0)
+        traffic = Traffic.of(in_sequence)
+        new = self.prepare(Feed(in_sequence, feed.dates), traffic)
         rows = union_all([new, self.warehouse.read(self.context)])
         hits = sequence_hits(rows, traffic.timeline(), [self.rule]).where(date_in("file_date", feed.dates))
         with self.warehouse.load(feed.dates) as load:
             load.write_all(
                 append={
                     self.output: hits.withColumnRenamed("transaction_date", "event_dt"),
-                    self.set_aside: feed.rows.where(f"NOT {_IN_SEQUENCE}"),
+                    self.set_aside: unusable,
                 },
                 replace={self.context: self.carried_over(rows, load_time(date_literal(feed.dates[-1])))},
             )
@@ -63,7 +62,7 @@ class CityChangeAlerts(SequenceAlerts):
         record(card_num=TEXT, transaction_id=TEXT, event_dt=TIME, city=TEXT, previous_dt=TIME, previous_city=TEXT),
     )
     context = Table("city_change_context", record(STAGED_TRANSACTION, city=TEXT))
-    set_aside = Table("city_change_set_aside", STAGED_TRANSACTION)
+    set_aside = Table("city_change_set_aside", SET_ASIDE_ROW)
 
     def __init__(
         self, warehouse: Warehouse, terminal_snapshots: Callable[[], DataFrame], rule: CityChange = CITY_CHANGE
@@ -87,7 +86,7 @@ class AmountProbingAlerts(SequenceAlerts):
         "amount_probing_alerts", record(card_num=TEXT, transaction_id=TEXT, event_dt=TIME, amount=MONEY, first_dt=TIME)
     )
     context = Table("amount_probing_context", STAGED_TRANSACTION)
-    set_aside = Table("amount_probing_set_aside", STAGED_TRANSACTION)
+    set_aside = Table("amount_probing_set_aside", SET_ASIDE_ROW)
 
     def __init__(self, warehouse: Warehouse, rule: AmountProbing = AMOUNT_PROBING):
         super().__init__(warehouse, rule)

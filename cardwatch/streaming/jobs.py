@@ -6,8 +6,10 @@ is written exactly once.
 
 Context lives in tables and not in Spark's state store. A stateful operator hands all of a key's rows to one task,
 which a pooled card would overwhelm, and a watermark would hold back the last results until more data came.
+A micro-batch is not cached between its uses, because scanning its Parquet files again is faster.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -15,9 +17,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cardwatch.plans.transactions import EVENT_DATE
+from cardwatch.schemas import STAGED_TRANSACTION, TEXT, record
 from cardwatch.sources.feeds import Feed
 from cardwatch.storage.warehouse import Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
+SET_ASIDE_ROW = record(STAGED_TRANSACTION, reason=TEXT)
+
+
+def split_usable(transactions: DataFrame, key: str, max_days_late: int) -> tuple[DataFrame, DataFrame]:
+    """Return the rows that have a `key` and came on time, and apart from them all others with a `reason`."""
+    days_late = f"datediff(file_date, {EVENT_DATE})"
+    usable = f"({key} IS NOT NULL AND {days_late} BETWEEN 0 AND {max_days_late})"
+    reason = f"""CASE
+        WHEN {key} IS NULL THEN 'missing_{key}'
+        WHEN {days_late} < 0 THEN 'dated_ahead'
+        WHEN {days_late} > 0 THEN 'late'
+        ELSE 'missing_time'
+    END AS reason"""
+    return transactions.where(usable), transactions.where(f"{usable} IS NOT TRUE").selectExpr("*", reason)
+
 
 class StreamJob(ABC):
     """Consumes a stream with the declared `schema` and keeps its results in the table `output`."""
@@ -57,7 +78,10 @@ class DatedStreamJob(StreamJob):
 
     def step(self, rows: DataFrame) -> None:
         done = self.warehouse.dates(self.output)
-        new = Feed.of(rows).without(done)
+        arrived = Feed.of(rows)
+        new = arrived.without(done)
+        for day in sorted(set(arrived.dates).intersection(done)):
+            logger.warning("%s: skipping %s, which it has taken before", self.output.name, day)
         if not new.dates:
             return
         if done and new.dates[0] < done[-1]:

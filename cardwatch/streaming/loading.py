@@ -1,7 +1,5 @@
 """Stream jobs that load the warehouse."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +10,7 @@ from cardwatch.plans.ingestion.feed_files import TRANSACTION_FILES
 from cardwatch.plans.ingestion.inbox import first_deliveries
 from cardwatch.plans.transactions import EVENT_DATE, IDENTIFIED, PAYLOAD, unidentified_rows
 from cardwatch.schemas import DATE, DELIVERY, LONG, STAGED_TRANSACTION, TEXT, record
-from cardwatch.session import in_parallel
-from cardwatch.sources import feed_names
+from cardwatch.sources.feed_names import BLACKLIST, TERMINALS, TRANSACTIONS
 from cardwatch.sources.feeds import Feed, Feeds, distinct_dates
 from cardwatch.storage.scratch import materialize
 from cardwatch.storage.warehouse import Table
@@ -33,16 +30,9 @@ class DailyCycleStream(StreamJob):
 
     def step(self, rows: DataFrame) -> None:
         # Every use of a micro-batch reads all of it, so the small feeds, which are used often, are set apart first.
-        def snapshots(name: str) -> Feed:
-            return Feed.of(materialize(pick_feed(rows, name)))
-
-        feeds = in_parallel(
-            rows.sparkSession,
-            partial(snapshots, feed_names.BLACKLIST),
-            partial(snapshots, feed_names.TERMINALS),
-            partial(Feed.of, pick_feed(rows, feed_names.TRANSACTIONS)),
-        )
-        self.cycle.catch_up(Feeds(*feeds))
+        lists = materialize(rows.where(f"feed != '{TRANSACTIONS}'"))
+        feeds = Feeds.of(pick_feed(lists, BLACKLIST), pick_feed(lists, TERMINALS), pick_feed(rows, TRANSACTIONS))
+        self.cycle.catch_up(feeds)
 
 
 class FileIngest(StreamJob):

@@ -114,6 +114,15 @@ def test_probing_reaches_across_midnight_and_back_to_an_old_amount(spark, wareho
     assert warehouse.read(job.context).count() == 3
 
 
+def test_rows_out_of_sequence_are_set_aside_with_a_reason(spark, warehouse):
+    times = {"late": at(1, 86_399), "dated_ahead": at(3), "missing_time": None, "fine": at(2)}
+    rows = [transaction(name, time, filed=day(2)) for name, time in times.items()]
+    job = AmountProbingAlerts(warehouse)
+    job.step(few_rows(spark, STAGED_TRANSACTION, [*rows, transaction("missing_card_num", at(2), card=None)]))
+    reasons = dict(tuples(warehouse.read(job.set_aside).select("transaction_id", "reason")))
+    assert reasons == {name: name for name in ("late", "dated_ahead", "missing_time", "missing_card_num")}
+
+
 def test_dates_may_not_go_backwards(spark, warehouse):
     job = TransactionDedup(warehouse)
     job.step(few_rows(spark, STAGED_TRANSACTION, [transaction("1", at(2))]))
