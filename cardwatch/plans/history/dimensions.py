@@ -98,9 +98,13 @@ class StoredHistory:
         """Return the versions that are live after the latest snapshot."""
         return self.history().where(f"deleted_flg = 0 AND end_dttm = {OPEN_END}")
 
+    def for_readers(self, history: DataFrame) -> DataFrame:
+        """Cut history rows down to the columns that users outside the warehouse see."""
+        return history.select("version_id", *self.dimension.schema.names, "deleted_flg", "start_dttm", "end_dttm")
+
     def publish_view(self) -> DataFrame:
         """Publish the current state as the view `v_<dimension>`, and return it."""
-        current = self.current().select("version_id", *self.dimension.schema.names, "start_dttm", "end_dttm")
+        current = self.for_readers(self.current())
         current.createOrReplaceTempView(f"v_{self.dimension.name}")
         return current
 

@@ -45,12 +45,13 @@ def append_versions(warehouse: Warehouse, feed: Feed) -> None:
         )
 
 
-def read_versions(warehouse: Warehouse, scored_dates: Collection[date] = ()) -> DataFrame:
+def read_versions(warehouse: Warehouse, scored_dates: Collection[date] = (), since: date = date.min) -> DataFrame:
     """Return every version with its id, its period and whether its day is among `scored_dates`.
 
-    A version ends one second before the load of the next day that brings its transaction id again.
+    A version ends one second before the load of the next day that brings its transaction id again. Only later
+    days can end it, so for the versions `since` a date no earlier day is read.
     """
-    stored = warehouse.read(VERSIONS)
+    stored = warehouse.read(VERSIONS, [day for day in warehouse.dates(VERSIONS) if day >= since])
     [hot_ids] = find_hot_keys(stored, "transaction_id")
     return with_superseding_date(stored, "transaction_id", hot_ids).selectExpr(
         f"{digest(VERSIONS.schema.names)} AS version_id",

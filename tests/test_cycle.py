@@ -22,7 +22,13 @@ def test_each_date_adds_its_own_alerts_and_no_others(spark, warehouse, messy_dir
 
     cycle.publish_views()
     assert_matches_sql(spark.table("v_clients_accounts_cards"), messy_dir, "card_holders")
-    assert_matches_sql(spark.table("v_terminals").drop("version_id", "end_dttm"), messy_dir, "current_terminals")
+    assert_matches_sql(spark.table("v_terminals").select(*TERMINAL.names, "start_dttm"), messy_dir, "current_terminals")
+
+    cycle.publish_tables(since=feeds.dates[3])
+    assert bag(spark.table("fraud_report")) == bag(expected)
+    assert bag(spark.table("transactions")) == bag(cycle.transactions().where(f"file_date >= '{feeds.dates[3]}'"))
+    history = spark.sql("SELECT * EXCEPT (version_id, end_dttm), string(end_dttm) FROM passport_blacklist_hist")
+    assert_matches_sql(history, messy_dir, "blacklist_history")
 
 
 def test_a_written_report_stays_hidden_until_its_rows_are_marked_scored(spark, warehouse, messy_dir):
