@@ -99,6 +99,8 @@ def _first_sheet(package: ZipFile) -> Iterator[tuple[int, dict[int, Cell]]]:
     row_no = 0
     for row in _elements(package, links[link_id], f"{namespace}row"):
         row_no = int(row.get("r", row_no + 1))
+        if not 0 < row_no < 2**31:
+            raise ValueError(f"no sheet has a row {row_no}")
         cells, column = {}, 0
         for cell in row:
             column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1

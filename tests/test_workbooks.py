@@ -86,12 +86,13 @@ def test_unreadable_workbooks_give_a_reason_and_no_rows(spark):
         zip_of([("other.txt", "x")]),
         workbook_of_xml(header + "<row>"),
         workbook_of_xml(header + '<row><c t="s"><v>3</v></c></row>'),
+        workbook_of_xml(header + f'<row r="{10**30}"><c><v>1</v></c></row>'),
     ]
     lacking = [workbook([["Date", "passport"], [day(1), "x"]]), workbook([[], ["date", "passport"], [day(1), "x"]])]
     rows = read_blacklists(files(spark, *damaged, *lacking, whole), "content").orderBy("number")
     assert (
         tuples(rows.select("reason", "row_no"))
-        == [("damaged_workbook", None)] * 5 + [("missing_column", None)] * 2 + [(None, 2)]
+        == [("damaged_workbook", None)] * 6 + [("missing_column", None)] * 2 + [(None, 2)]
     )
 
 
