@@ -24,6 +24,8 @@ _PARSERS = {"transaction_date": parse_time, "amount": parse_amount}
 _BYTE_ORDER_MARK = r"\x{FEFF}"
 # One field with the semicolon before it. A quote that is never closed runs to the end of the line.
 _FIELD = ';((?:"(?:[^"]++|"")*+"?)?[^;]*+)'
+# Inside quotes: a doubled quote, which stands for one, or the closing quote with whatever follows it.
+_INNER_QUOTE = '(?s)"(?:(")|(.*))'
 
 
 def parse_transaction_files(files: DataFrame, content: str) -> DataFrame:
@@ -95,7 +97,8 @@ def _fields(line: str) -> str:
 
 
 def _field_value(field: str) -> str:
-    return f"""nullif(IF(startswith({field}, '"'), regexp_replace(substr({field}, 2), '"("?)', '$1'), {field}), '')"""
+    unquoted = f"regexp_replace(substr({field}, 2), '{_INNER_QUOTE}', '$1$2')"
+    return f"""nullif(IF(startswith({field}, '"'), {unquoted}, {field}), '')"""
 
 
 def _with_layout(files: DataFrame, first_line: str) -> DataFrame:

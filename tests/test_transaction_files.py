@@ -24,7 +24,7 @@ TIMES = GOOD_TIMES + IMPOSSIBLE_TIMES + MISSHAPEN_TIMES
 
 def awkward_files() -> list[bytes]:
     chance = random.Random(5)
-    texts = ["plain", "", '""', '"a;b"', '"say ""hi"""', " padded ", 'in"side', '"closed"after', "Ёж", '""""']
+    texts = ["plain", "", '""', '"a;b"', '"say ""hi"""', " padded ", 'in"side', '"closed"after', '""a"b', "Ёж", '""""']
     random_lines = [
         ";".join(["1", '"2021-03-01 10:00:00"', "5", *chance.choices(texts, k=chance.choice([0, 3, 4, 4, 4, 5]))])
         for _ in range(200)
