@@ -6,10 +6,15 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from cardwatch.catalogue import all_queries
 from cardwatch.plans.cycle.daily import REPORT, DailyCycle
-from cardwatch.plans.cycle.from_files import REFUSED_FILES, run_archives, run_folder
+from cardwatch.plans.cycle.from_files import run_archives, run_folder
+from cardwatch.plans.cycle.intake import REFUSED_FILES, waiting_transactions
+from cardwatch.plans.cycle.upkeep import compact_small_tables, progress_by_date
 from cardwatch.plans.fraud.export import export_report
+from cardwatch.plans.history.facts import VERSIONS
 from cardwatch.session import default_session
 from cardwatch.sources.archives import read_archive_folder
 from cardwatch.sources.tables import Inputs
@@ -37,9 +42,6 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
     query = command("query", _query, "data")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
-    query.add_argument(
-        "--output", metavar="FOLDER", help="a new folder for the result; without it, the first rows are shown"
-    )
     daily = command("daily", _daily, "data", "warehouse")
     daily.add_argument(
         "--date", type=date.fromisoformat, help="the business date; without it, all outstanding dates run"
@@ -47,6 +49,17 @@ def _parser() -> argparse.ArgumentParser:
     command("archives", _archives, "archives", "data", "warehouse")
     command("files", _files, "inbox", "data", "warehouse")
     command("export", _export, "warehouse")
+    sql = command("sql", _sql, "data", "warehouse")
+    sql.add_argument("statement", metavar="STATEMENT")
+    sql.add_argument(
+        "--since", type=date.fromisoformat, default=date.min, help="leave out the transactions of earlier files"
+    )
+    status = command("status", _status, "warehouse")
+    command("compact", _compact, "warehouse")
+    for with_result in (query, sql, status):
+        with_result.add_argument(
+            "--output", metavar="FOLDER", help="a new folder for the result; without it, the first rows are shown"
+        )
     return parser
 
 
@@ -58,11 +71,7 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run one query over a folder of input tables."""
-    result = all_queries()[arguments.name](default_session(), arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=False)
+    _deliver(all_queries()[arguments.name](default_session(), arguments.data), arguments.output)
 
 
 def _daily(arguments: argparse.Namespace) -> None:
@@ -97,6 +106,35 @@ def _export(arguments: argparse.Namespace) -> None:
     print(export_report(warehouse, warehouse.read(REPORT)))
 
 
+def _sql(arguments: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the warehouse's tables and views and the masters of a folder of input tables."""
+    spark = default_session()
+    cycle = DailyCycle(Warehouse(spark, arguments.warehouse), Inputs(spark, arguments.data).masters())
+    cycle.publish_views()
+    cycle.publish_tables(arguments.since)
+    _deliver(spark.sql(arguments.statement), arguments.output)
+
+
+def _status(arguments: argparse.Namespace) -> None:
+    """Show what has been merged, loaded and scored for each business date, newest first."""
+    progress = progress_by_date(Warehouse(default_session(), arguments.warehouse))
+    _deliver(progress.orderBy("file_date", ascending=False), arguments.output)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Gather the small files of the histories and the bookkeeping tables. No other job may write meanwhile."""
+    compact_small_tables(Warehouse(default_session(), arguments.warehouse))
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(truncate=False)
+
+
 def _print_progress(cycle: DailyCycle) -> None:
     print(f"{len(cycle.warehouse.dates(REPORT))} dates scored, {cycle.report().count()} alerts in the report")
     print(f"{cycle.warehouse.read(REFUSED_FILES).count()} files refused")
+    if waiting := waiting_transactions(cycle.warehouse, cycle.warehouse.dates(VERSIONS)).count():
+        print(f"{waiting} transactions of late files wait for the next date")

@@ -22,6 +22,12 @@ def date_array(days: Iterable[date]) -> str:
     return f"CAST(array({', '.join(map(date_literal, days))}) AS ARRAY<DATE>)"
 
 
+def latest_of(days: Iterable[date]) -> str:
+    """The latest of `days`, or null without any."""
+    latest = max(days, default=None)
+    return date_literal(latest) if latest else "CAST(NULL AS DATE)"
+
+
 def date_in(column: str, days: Iterable[date]) -> str:
     """Test a date column against a list, in a form that reaches the Parquet scan."""
     listed = ", ".join(map(date_literal, days))

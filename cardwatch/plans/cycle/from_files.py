@@ -1,42 +1,19 @@
-"""The whole run from delivered files, zipped or loose, to the fraud report.
-
-Staging parses the new files and decides in one commit which of them are consumed. A file is refused if any part of
-it is faulty. It is also refused, as `date_closed`, if an earlier run has taken its feed for that date, or for a
-snapshot any later date, because the files of a date together form one feed.
-"""
+"""The whole run from delivered files to the fraud report. `intake` decides which files count, and for which date."""
 
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from cardwatch.functions.clock import date_in, date_literal
-from cardwatch.operators.grouping import summarize, union_all
 from cardwatch.plans.cycle.daily import DailyCycle
+from cardwatch.plans.cycle.intake import stage_archives, stage_deliveries, stage_folder, staged_feed
 from cardwatch.plans.fraud.rules import DAILY_RULES, RuleBook
 from cardwatch.plans.history.facts import VERSIONS
-from cardwatch.plans.ingestion.archives import MEMBERS, unpack_new_archives
 from cardwatch.plans.ingestion.masters import read_masters, store_masters
-from cardwatch.schemas import DATE, STAGED_BLACKLIST_ENTRY, STAGED_TERMINAL, STAGED_TRANSACTION, TEXT, record
 from cardwatch.session import in_parallel
-from cardwatch.sources.delimited import parse_transaction_files, scan_transaction_files
-from cardwatch.sources.feed_names import BLACKLIST, TERMINALS, TRANSACTIONS, with_feed_and_date
-from cardwatch.sources.feeds import Feed, Feeds, Masters, distinct_dates
-from cardwatch.sources.workbooks import read_blacklists, read_terminal_lists
-from cardwatch.storage.warehouse import Load, Table, Warehouse
-
-# A delivery is known by its path and its origin: the archive it came in, or for a loose file the time it was written.
-_FILE = record(origin=TEXT, file_path=TEXT)
-
-CONSUMED_FILES = Table("consumed_feed_files", record(_FILE, feed=TEXT, file_date=DATE))
-REFUSED_FILES = Table("refused_feed_files", record(CONSUMED_FILES.schema, reason=TEXT))
-# Everything that was parsed, refused files included, so that the sender can be shown each fault.
-PARSED = {
-    BLACKLIST: Table("parsed_blacklists", record(STAGED_BLACKLIST_ENTRY, _FILE, reason=TEXT)),
-    TERMINALS: Table("parsed_terminal_lists", record(STAGED_TERMINAL, _FILE, reason=TEXT)),
-    TRANSACTIONS: Table("parsed_transactions", record(STAGED_TRANSACTION, _FILE, reason=TEXT, raw_line=TEXT)),
-}
-_PARSERS = {BLACKLIST: read_blacklists, TERMINALS: read_terminal_lists, TRANSACTIONS: parse_transaction_files}
+from cardwatch.sources.feed_names import BLACKLIST, TERMINALS, TRANSACTIONS
+from cardwatch.sources.feeds import Feeds, Masters
+from cardwatch.storage.warehouse import Warehouse
 
 
 def run_archives(
@@ -46,90 +23,21 @@ def run_archives(
     return _run(warehouse, partial(stage_archives, warehouse, archives), masters, rules)
 
 
+def run_deliveries(
+    warehouse: Warehouse, deliveries: DataFrame, masters: Masters, rules: RuleBook = DAILY_RULES
+) -> DailyCycle:
+    """Store the masters, take in the new rows of an inbox table, and run the daily cycle for their dates."""
+    return _run(warehouse, partial(stage_deliveries, warehouse, deliveries), masters, rules)
+
+
 def run_folder(warehouse: Warehouse, folder: str, masters: Masters, rules: RuleBook = DAILY_RULES) -> DailyCycle:
     """Store the masters, take in the new feed files in and below a folder, and run the daily cycle for their dates."""
     return _run(warehouse, partial(stage_folder, warehouse, folder), masters, rules)
 
 
-def stage_archives(warehouse: Warehouse, archives: DataFrame) -> None:
-    """Unpack the new archives and stage the feed files in them, in whichever folder they lie."""
-    with warehouse.load() as load:
-        unpack_new_archives(warehouse, load, archives)
-        members = load.written(MEMBERS).selectExpr("archive_name AS origin", "member_path AS file_path", "member_bytes")
-        files = _feed_files(warehouse, members)
-        _stage(load, files, lambda feed: _PARSERS[feed](_open_files(files, feed), "member_bytes"))
-
-
-def stage_folder(warehouse: Warehouse, folder: str) -> None:
-    """Stage the new files of a folder, leaving them there. Transaction files are read in splits, at any size."""
-    spark, origin = warehouse.spark, "string(unix_millis(_metadata.file_modification_time)) AS origin"
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = _feed_files(warehouse, listed.selectExpr(origin, "_metadata.file_path", "content"))
-    known = union_all(map(warehouse.read, (CONSUMED_FILES, REFUSED_FILES)))
-    new = files.drop("content").join(known, _FILE.names, "left_anti")
-
-    def parse(feed: str) -> DataFrame:
-        dates = distinct_dates(_open_files(new, feed))
-        if feed == TRANSACTIONS:
-            return scan_transaction_files(spark, folder, dates, origin)
-        return _PARSERS[feed](_open_files(files, feed).where(date_in("file_date", dates)), "content")
-
-    with warehouse.load() as load:
-        _stage(load, new, parse)
-
-
-def _feed_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Keep the feed files, and add `closed` for those that come too late."""
-    cases = [f"WHEN '{TRANSACTIONS}' THEN {date_in('file_date', warehouse.dates(PARSED[TRANSACTIONS]))}"]
-    for feed in (BLACKLIST, TERMINALS):
-        if staged := warehouse.dates(PARSED[feed]):
-            cases.append(f"WHEN '{feed}' THEN file_date <= {date_literal(staged[-1])}")
-    closed = f"CASE feed {' '.join(cases)} ELSE false END AS closed"
-    return with_feed_and_date(files, "file_path").where("feed IS NOT NULL").selectExpr("*", closed)
-
-
-def _open_files(files: DataFrame, feed: str) -> DataFrame:
-    return files.where(f"feed = '{feed}' AND NOT closed").drop("feed", "closed")
-
-
-def _stage(load: Load, files: DataFrame, parse: Callable[[str], DataFrame]) -> None:
-    def faulty_rows(feed: str) -> DataFrame:
-        load.append(PARSED[feed], parse(feed))
-        return load.written(PARSED[feed]).where("reason IS NOT NULL").selectExpr(*_FILE.names, "reason")
-
-    faults = in_parallel(files.sparkSession, *(partial(faulty_rows, feed) for feed in PARSED))
-    named = files.selectExpr(*CONSUMED_FILES.schema.names, "IF(closed, 'date_closed', NULL) AS reason")
-    verdicts = summarize(
-        union_all([named, *faults]),
-        _FILE.names,
-        *(f"min({name}) AS {name}" for name in ("feed", "file_date", "reason")),
-    )
-    # A file that was refused before may be parsed again along with its date, but gets no second verdict.
-    load.append_split(verdicts.where("feed IS NOT NULL"), {CONSUMED_FILES: "reason IS NULL", REFUSED_FILES: "true"})
-    consumed = dict(summarize(load.written(CONSUMED_FILES), ["feed"], "collect_set(file_date)").collect())
-    load.cover(CONSUMED_FILES, set().union(*consumed.values()))
-    for feed, dates in consumed.items():
-        load.cover(PARSED[feed], dates)
-
-
 def _run(warehouse: Warehouse, stage: Callable[[], None], masters: Masters, rules: RuleBook) -> DailyCycle:
     in_parallel(warehouse.spark, stage, partial(store_masters, warehouse, masters))
     cycle = DailyCycle(warehouse, read_masters(warehouse), rules)
-
-    def outstanding(feed: str, target: Table) -> Feed:
-        # Workbooks without rows still deliver their date, as an empty snapshot.
-        dates = tuple(sorted(set(warehouse.dates(PARSED[feed])).difference(warehouse.dates(target))))
-        rows = warehouse.read(PARSED[feed], dates).where("reason IS NULL")
-        if feed == TRANSACTIONS:
-            # Only a text file can hold good rows and yet be refused.
-            rows = rows.join(warehouse.read(CONSUMED_FILES, dates), _FILE.names, "left_semi")
-        return Feed(rows, dates)
-
-    cycle.catch_up(
-        Feeds(
-            outstanding(BLACKLIST, cycle.blacklist.table),
-            outstanding(TERMINALS, cycle.terminals.table),
-            outstanding(TRANSACTIONS, VERSIONS),
-        )
-    )
+    targets = {BLACKLIST: cycle.blacklist.table, TERMINALS: cycle.terminals.table, TRANSACTIONS: VERSIONS}
+    cycle.catch_up(Feeds(*(staged_feed(warehouse, feed, warehouse.dates(table)) for feed, table in targets.items())))
     return cycle

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators.grouping import union_all
 from cardwatch.plans.cycle.daily import DailyCycle
-from cardwatch.plans.cycle.from_files import CONSUMED_FILES, REFUSED_FILES, run_archives, stage_archives
+from cardwatch.plans.cycle.from_files import run_archives, run_deliveries
+from cardwatch.plans.cycle.intake import file_verdicts, stage_archives, stage_deliveries
 from cardwatch.plans.ingestion.archives import DAMAGED_ARCHIVES
 from cardwatch.sources.tables import Inputs
 from cardwatch.storage.warehouse import Warehouse
@@ -65,7 +66,19 @@ def archive_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each branch which of its archived feed files were consumed, and why any file or archive was refused."""
     warehouse = Warehouse.temporary(spark)
     stage_archives(warehouse, Inputs(spark, data_dir).read("feed_archives"))
-    files = union_all(map(warehouse.read, (CONSUMED_FILES, REFUSED_FILES))).withColumnRenamed("origin", "archive_name")
-    return union_all([files, warehouse.read(DAMAGED_ARCHIVES)]).selectExpr(
-        "archive_name", "file_path AS member_path", "feed", "file_date", "coalesce(reason, 'consumed') AS verdict"
-    )
+    damaged = warehouse.read(DAMAGED_ARCHIVES).selectExpr("archive_name AS origin", "reason AS verdict")
+    verdicts = union_all([file_verdicts(warehouse), damaged])
+    return verdicts.withColumnsRenamed({"origin": "archive_name", "file_path": "member_path"})
+
+
+def inbox_to_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cycle from the inbox's loose files, taking each path's first sound delivery, and return the report."""
+    inputs = Inputs(spark, data_dir)
+    return run_deliveries(Warehouse.temporary(spark), inputs.inbox(), inputs.masters()).report()
+
+
+def inbox_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each office which deliveries of its feed files the cycle consumes, and why it refuses the others."""
+    warehouse = Warehouse.temporary(spark)
+    stage_deliveries(warehouse, Inputs(spark, data_dir).inbox())
+    return file_verdicts(warehouse).selectExpr("bigint(origin) AS delivery_id", "* EXCEPT (origin)")

@@ -31,10 +31,15 @@ _LOG_SCHEMA = "sequence LONG, table STRING, load_id STRING, replaces BOOLEAN, da
 
 @dataclass(frozen=True)
 class Table:
-    """The declaration of a stored table. It exists, empty, before anything is written to it."""
+    """The declaration of a stored table. It exists, empty, before anything is written to it.
+
+    Attributes:
+        once_per_date: Whether one load brings all rows of a business date, so that a second would double them.
+    """
 
     name: str
     schema: StructType
+    once_per_date: bool = True
 
 
 @dataclass(frozen=True)
@@ -82,7 +87,15 @@ class Warehouse:
 
     def loads(self, table: Table) -> list[LogEntry]:
         """Return the loads that make up a table: the last one that replaced it, and all after that."""
-        return self._loads_of(table.name)
+        entries = [entry for entry in self._log() if entry.table == table.name]
+        first = max((index for index, entry in enumerate(entries) if entry.replaces), default=0)
+        return entries[first:]
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table's loads as one with the same rows and dates, so that readers open a few large files."""
+        if len(self.loads(table)) > 1:
+            with self.load(self.dates(table)) as load:
+                load.replace(table, self.read(table).hint("rebalance"))
 
     def folder(self, table: Table, load_id: str) -> str:
         return f"{self.root}/{table.name}/load_id={load_id}"
@@ -93,11 +106,6 @@ class Warehouse:
         used = {self.folder(table, entry.load_id) for entry in self.loads(table)}
         return [path for name in base.names() if (path := f"{base.path}/{name}") not in used]
 
-    def _loads_of(self, table_name: str) -> list[LogEntry]:
-        entries = [entry for entry in self._log() if entry.table == table_name]
-        first = max((index for index, entry in enumerate(entries) if entry.replaces), default=0)
-        return entries[first:]
-
     def _read_loads(self, table: Table, load_ids: list[str]) -> DataFrame:
         if not load_ids:
             return no_rows(self.spark, table.schema)
@@ -116,12 +124,13 @@ class Warehouse:
                 self._commits = lines[-1].sequence + 1
             return self._entries
 
-    def _commit(self, entries: list[LogEntry]) -> None:
+    def _commit(self, written: Mapping[Table, LogEntry]) -> None:
+        entries = list(written.values())
         with self._lock:
             known = self._log()
-            for entry in entries:
-                taken = {day for earlier in self._loads_of(entry.table) for day in earlier.dates} & set(entry.dates)
-                if taken and not entry.replaces:
+            for table, entry in written.items():
+                taken = set(self.dates(table)).intersection(entry.dates)
+                if taken and table.once_per_date and not entry.replaces:
                     raise RuntimeError(f"another run has loaded {min(taken)} into {entry.table} in the meantime")
             lines = (json.dumps({"sequence": self._commits} | asdict(entry), default=str) for entry in entries)
             self._log_folder.publish_text("\n".join(lines), self._next_log_name())
@@ -138,7 +147,7 @@ class Load:
         self.id = uuid4().hex
         self.dates = dates
         self._warehouse = warehouse
-        self._entries: dict[str, LogEntry] = {}
+        self._entries: dict[Table, LogEntry] = {}
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, replaces=False)
@@ -172,11 +181,11 @@ class Load:
                 folder.move_from(f"{parts.path}/{part}")
             else:
                 folder.create()
-            self._entries[table.name] = LogEntry(table.name, self.id, False, self.dates)
+            self._entries[table] = LogEntry(table.name, self.id, False, self.dates)
 
     def cover(self, table: Table, dates: Collection[date]) -> None:
         """State the dates of one written table, where they could not be known when the load began."""
-        self._entries[table.name] = replace(self._entries[table.name], dates=tuple(sorted(dates)))
+        self._entries[table] = replace(self._entries[table], dates=tuple(sorted(dates)))
 
     def written(self, table: Table) -> DataFrame:
         """Read back what this load wrote to a table, to build on it without computing it again."""
@@ -184,12 +193,12 @@ class Load:
 
     def commit(self) -> None:
         if self._entries:
-            self._warehouse._commit(list(self._entries.values()))
+            self._warehouse._commit(self._entries)
             self._entries = {}
 
     def _write(self, table: Table, rows: DataFrame, replaces: bool) -> None:
         _writer(rows, table.schema).parquet(self._warehouse.folder(table, self.id))
-        self._entries[table.name] = LogEntry(table.name, self.id, replaces, self.dates)
+        self._entries[table] = LogEntry(table.name, self.id, replaces, self.dates)
 
     def __enter__(self) -> Self:
         return self

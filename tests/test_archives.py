@@ -4,7 +4,8 @@ import hashlib
 import io
 from zipfile import ZIP_BZIP2, ZIP_STORED, BadZipFile, ZipFile
 
-from cardwatch.plans.cycle.from_files import REFUSED_FILES, run_archives
+from cardwatch.plans.cycle.from_files import run_archives
+from cardwatch.plans.cycle.intake import REFUSED_FILES
 from cardwatch.plans.cycle.queries import archive_file_verdicts, archive_to_fraud_report
 from cardwatch.plans.ingestion.archives import DAMAGED_ARCHIVES, MEMBERS, unpack_new_archives
 from cardwatch.plans.ingestion.queries import unpack_archives
@@ -134,7 +135,7 @@ def test_archives_delivered_over_several_runs(spark, warehouse, tmp_path):
     ]
     second = [
         ("emptied", zip_of([("terminals_02032021.xlsx", terminals()), ("transactions_02032021.txt", trip(2))])),
-        ("late", zip_of([("transactions_01032021.txt", trip(1))])),
+        ("late", zip_of([("terminals_28022021.xlsx", terminals("C")), ("transactions_01032021.txt", trip(1))])),
     ]
     masters = Inputs(spark, write_tables(tmp_path / "masters")).masters()
     for delivered in (first, first + second, first + second):
@@ -145,7 +146,7 @@ def test_archives_delivered_over_several_runs(spark, warehouse, tmp_path):
         sorted(tuples(cycle.terminals.changes().select("file_date", "change_type")))
         == [(day(0), "I")] * 2 + [(day(2), "D")] * 2
     )
-    assert cycle.transactions().count() == 6
+    assert bag(cycle.transactions().select("file_date")) == {(day(0),): 2, (day(1),): 2, (day(2),): 4}
     assert tuples(warehouse.read(DAMAGED_ARCHIVES)) == [("torn", "damaged_archive")]
     assert sorted(tuples(warehouse.read(REFUSED_FILES).select("origin", "reason"))) == [
         ("late", "date_closed"),

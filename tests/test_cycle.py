@@ -8,16 +8,16 @@ from cardwatch.schemas import TERMINAL
 from cardwatch.sources.tables import Inputs
 from cardwatch.storage.warehouse import Warehouse
 from tests.support.feed_files import transaction_file, workbook, zip_of
-from tests.support.frames import assert_matches_sql, at, bag, run_sql, transaction, tuples, write_tables
+from tests.support.frames import assert_matches_sql, at, bag, day, run_sql, transaction, tuples, write_tables
 
 
 def test_each_date_adds_its_own_alerts_and_no_others(spark, warehouse, messy_dir):
     inputs = Inputs(spark, messy_dir)
     feeds, expected = inputs.feeds(), tuples(run_sql(messy_dir, plain_sql("daily_report")))
-    for day in feeds.dates:
+    for business_date in feeds.dates:
         cycle = DailyCycle(Warehouse(spark, warehouse.root), inputs.masters())
-        cycle.run_day(feeds, day)
-        assert bag(cycle.report()) == bag(alert for alert in expected if (alert[5].date() - day).days <= 1)
+        cycle.run_day(feeds, business_date)
+        assert bag(cycle.report()) == bag(alert for alert in expected if (alert[5].date() - business_date).days <= 1)
     assert_matches_sql(cycle.row_counts(), messy_dir, "stored_row_counts")
 
     cycle.publish_views()
@@ -60,6 +60,35 @@ def test_command_line_from_archives_to_export(spark, tmp_path, capsys):
     ]
 
 
+def test_command_line_compacts_shows_progress_and_answers_sql(spark, warehouse, tmp_path):
+    def result_of(command: str, *arguments: str) -> list[tuple]:
+        cli.main([command, *arguments, "--warehouse", warehouse.root, "--output", str(tmp_path / command)])
+        return sorted(tuples(spark.read.parquet(str(tmp_path / command))))
+
+    trip = [transaction("1", at(1), terminal="A"), transaction("2", at(1, 60), terminal="B")]
+    cities = [("A", "Ayr", 1), ("B", "Bath", 1), ("A", "Cork", 2)]
+    data_dir = write_tables(
+        tmp_path / "tables",
+        card_transactions=[*trip, transaction("3", None, filed=day(1))],
+        terminal_snapshots=[(terminal, "POS", city, None, day(number)) for terminal, city, number in cities],
+        cards=[("card", "account", None, None)],
+    )
+    inputs = Inputs(spark, data_dir)
+    cycle, feeds = DailyCycle(warehouse, inputs.masters()), inputs.feeds()
+    for business_date in feeds.dates:
+        cycle.run_day(feeds, business_date)
+
+    cli.main(["compact", "--warehouse", warehouse.root])
+    assert len(warehouse.loads(cycle.terminals.table)) == 1
+    assert result_of("status") == [
+        (day(1), False, True, True, True, 3, 2, 1),
+        (day(2), False, True, False, False, 0, 0, 0),
+    ]
+    statement = """SELECT transaction_id, account, terminal_city
+        FROM transactions JOIN cards USING (card_num) JOIN v_terminals ON terminal = terminal_id"""
+    assert result_of("sql", statement, "--data", data_dir) == [("1", "account", "Cork")]
+
+
 def test_command_line_lists_and_runs_queries(spark, messy_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "late_arrivals" in capsys.readouterr().out

@@ -67,6 +67,16 @@ def test_of_two_runs_for_one_date_only_the_first_commits(spark, warehouse):
     assert values(warehouse.read(FIRST)) == [1]
 
 
+def test_compacting_keeps_rows_and_dates(spark, warehouse):
+    for number in (1, 2, 3):
+        put(warehouse, number)
+    warehouse.compact(FIRST)
+    put(warehouse, 4)
+    reopened = Warehouse(spark, warehouse.root)
+    assert len(reopened.loads(FIRST)) == 2 and reopened.dates(FIRST) == [day(1), day(2), day(3), day(4)]
+    assert values(reopened.read(FIRST)) == [1, 2, 3, 4] and values(reopened.read(FIRST, [day(2)])) == [2]
+
+
 def test_a_split_sends_each_row_to_the_first_table_it_fits(spark, warehouse):
     with warehouse.load() as load:
         rows = few_rows(spark, ROW, [(n, day(1)) for n in range(4)])
