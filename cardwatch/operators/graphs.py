@@ -1,7 +1,6 @@
 """Algorithms on undirected graphs, given as a frame of edges with the columns `a` and `b`."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import batched, count
 
 import numpy as np
@@ -10,14 +9,12 @@ from pyspark.sql import DataFrame
 
 from cardwatch.operators.grouping import summarize, union_all
 from cardwatch.operators.skew import find_hot_keys, lookup
-from cardwatch.schemas import INT, record
+from cardwatch.schemas import record
 from cardwatch.session import ship_with_tasks
 from cardwatch.storage.scratch import materialize, materialize_counting
 
 # The most edges that a task holds in memory at once.
 EDGES_PER_BLOCK = 1_000_000
-# The most edges of a component that is searched within one task.
-EDGES_PER_LOCAL_SEARCH = 500_000
 STEPS_PER_CHECKPOINT = 5
 
 
@@ -82,81 +79,6 @@ def _block_roots(edges: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([nodes, nodes.take(root)], ["node", "root"])
 
 
-def nearest_source(edges: DataFrame, sources: DataFrame, local_limit: int = EDGES_PER_LOCAL_SEARCH) -> DataFrame:
-    """Give each `node` that the distinct `sources` reach its `distance` in edges and the least `source` that near.
-
-    A search across the cluster costs one job per step of the longest path. So components of up to `local_limit` edges
-    are each searched within a task, and only larger ones step by step.
-    """
-    edges = materialize(edges)
-    node_type = edges.schema["a"].dataType
-    # A source is listed as an edge without a second end.
-    placed = materialize(
-        union_all([edges, sources.toDF("a")]).join(connected_components(edges).toDF("a", "component"), "a")
-    )
-    sizes = summarize(placed, ["component"], "count(b) AS edge_count")
-    large, large_count = materialize_counting(sizes.where(f"edge_count > {local_limit}"))
-
-    small = summarize(
-        placed.join(large, "component", "left_anti") if large_count else placed,
-        ["component"],
-        "collect_list(struct(a, b)) FILTER (WHERE b IS NOT NULL) AS edges",
-        "collect_list(a) FILTER (WHERE b IS NULL) AS sources",
-    )
-    found = [
-        sources.selectExpr("node", "0 AS distance", "node AS source"),
-        small.where("size(sources) > 0").mapInArrow(
-            _search_components, record(node=node_type, distance=INT, source=node_type)
-        ),
-    ]
-    if large_count:
-        found += _search_across_cluster(materialize(placed.join(large, "component", "left_semi")))
-    return union_all(found)
-
-
-def _search_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        node_type = batch["sources"].type.value_type
-        row_type = pa.struct({"node": node_type, "distance": pa.int32(), "source": node_type})
-        rows = []
-        for edges, sources in zip(batch["edges"], batch["sources"]):
-            rows += _search(zip(*(ends.to_pylist() for ends in edges.values.flatten())), sources.as_py())
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
-
-def _search(edges: Iterable[tuple], sources: list) -> Iterator[tuple]:
-    neighbours = defaultdict(list)
-    for a, b in edges:
-        neighbours[a].append(b)
-        neighbours[b].append(a)
-    # The queue stays ordered by distance and then source, so a node is first reached from the least source.
-    queue = [(source, 0, source) for source in sorted(sources)]
-    seen = set(sources)
-    for node, distance, source in queue:
-        for neighbour in neighbours[node]:
-            if neighbour not in seen:
-                seen.add(neighbour)
-                queue.append((neighbour, distance + 1, source))
-                yield queue[-1]
-
-
-def _search_across_cluster(placed: DataFrame) -> list[DataFrame]:
-    """Return the nodes at each distance from 1 on. A step can lead back only into the last two levels."""
-    steps = both_ways(placed.where("b IS NOT NULL")).toDF("node", "neighbour")
-    levels = [placed.where("b IS NULL").selectExpr("a AS node", "0 AS distance", "a AS source")]
-    while True:
-        reached = summarize(
-            steps.join(levels[-1], "node"),
-            ["neighbour AS node"],
-            "min(distance) + 1 AS distance",
-            "min(source) AS source",
-        )
-        level, size = materialize_counting(reached.join(union_all(levels[-2:]), "node", "left_anti"))
-        if not size:
-            return levels[1:]
-        levels.append(level)
-
-
 def bipartite_rank(edges: DataFrame, sources: DataFrame, damping: float, steps: int) -> DataFrame:
     """Give each `node` of each `side` its `degree` and its personalized PageRank `score` after a number of steps.
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from cardwatch.functions.expressions import window
-from cardwatch.operators.graphs import connected_components, nearest_source
+from cardwatch.operators.graphs import connected_components
 from cardwatch.operators.grouping import one_row_per_key, summarize
+from cardwatch.operators.paths import nearest_source
 from cardwatch.operators.skew import find_hot_keys, lookup
 
 # A value that more clients than this share is a placeholder, and links nobody.
