@@ -24,6 +24,16 @@ def one_row_per_key(rows: DataFrame, key: str, *measures: str) -> DataFrame:
     return grouped.drop("_key_hash", "_rows")
 
 
+def regroup(joined: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
+    """Reduce a join to the distinct values of columns that include its key, with any `measures`.
+
+    Spark would aggregate in place, and for that leave a skewed key in one task. Packed into a struct, the columns get
+    a shuffle of their own, and the join can be split.
+    """
+    grouped = summarize(joined, [f"{struct_of(by)} AS _group"], "count(*) AS _rows", *measures)
+    return grouped.selectExpr("_group.*", "*").drop("_group", "_rows")
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *measures: str) -> DataFrame:
     """Keep each key's greatest row, comparing `columns` in turn with nulls lowest, plus any further `measures`.
 

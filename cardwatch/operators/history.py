@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from cardwatch.functions.clock import OPEN_END, date_array, load_time
 from cardwatch.functions.expressions import digest, quoted, struct_of, window
-from cardwatch.operators.grouping import greatest_per_key, summarize
+from cardwatch.operators.grouping import greatest_per_key, regroup, summarize
 from cardwatch.schemas import INT, TEXT, record, sql_type
 
 
@@ -82,11 +82,10 @@ def unused_snapshot_rows(snapshots: DataFrame, dimension: Dimension) -> DataFram
     suspects = snapshots.join(winners, [*dimension.keys, "file_date"], "left").where(
         f"_winner IS NOT NULL OR NOT ({keyed})"
     )
-    return summarize(
+    reason = f"CASE WHEN NOT ({keyed}) THEN 'null_key' WHEN {complete} THEN 'repeated_key' ELSE 'missing_value' END"
+    return regroup(
         suspects,
-        [*dimension.key_sql, *dimension.tracked_sql, "file_date"],
-        f"CASE WHEN NOT ({keyed}) THEN 'null_key'"
-        f" WHEN {complete} THEN 'repeated_key' ELSE 'missing_value' END AS reason",
+        [*dimension.key_sql, *dimension.tracked_sql, "file_date", f"{reason} AS reason"],
         f"count(*) - max(IF({complete} AND {tracked} = _winner, 1, 0)) AS row_count",
     ).where("row_count > 0")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cardwatch.functions.clock import date_literal
 from cardwatch.functions.expressions import money_total
-from cardwatch.operators.grouping import one_row_per_key, summarize
+from cardwatch.operators.grouping import one_row_per_key, regroup, summarize, union_all
 from cardwatch.plans.transactions import DATED, EVENT_DATE, SPENDING
 from cardwatch.sources.feeds import Masters
 
@@ -19,12 +19,12 @@ def spending_of_blacklisted(current: DataFrame, blacklist: DataFrame, masters: M
     """Total what the clients on one blacklist spent before and since their list date. Passports match by digits."""
     entries = blacklist.where("entry_date IS NOT NULL").selectExpr(_digits("passport"), "entry_date")
     listed = one_row_per_key(entries, "passport_digits", "min(entry_date) AS entry_date")
+    matches = masters.clients.selectExpr("client_id AS client", _digits("passport_num")).join(listed, "passport_digits")
+    listed_clients = regroup(matches, matches.columns)
+    # Inner joins, because Spark cannot split the right side of a left join. Clients without cards come back below.
     their_cards = (
-        masters.clients.selectExpr("client_id AS client", _digits("passport_num"))
-        .join(listed, "passport_digits")
-        .distinct()
-        .join(masters.accounts.selectExpr("client", "account"), "client", "left")
-        .join(masters.cards.selectExpr("account", "card_num"), "account", "left")
+        listed_clients.join(masters.accounts.selectExpr("client", "account").distinct(), "client")
+        .join(masters.cards.selectExpr("account", "card_num"), "account")
         .selectExpr("passport_digits", "entry_date", "card_num")
         .distinct()
     )
@@ -35,7 +35,7 @@ def spending_of_blacklisted(current: DataFrame, blacklist: DataFrame, masters: M
         "max(transaction_date) AS last_spent_at",
     )
     return summarize(
-        their_cards.join(card_days, "card_num", "left"),
+        union_all([their_cards.join(card_days, "card_num", "left"), listed_clients]),
         ["passport_digits", "entry_date"],
         "count(DISTINCT card_num) AS card_count",
         f"{money_total('amount', 'event_date < entry_date')} AS amount_before",

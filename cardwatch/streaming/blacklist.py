@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cardwatch.functions.clock import latest_on_or_before
+from cardwatch.operators.grouping import regroup
 from cardwatch.operators.history import resolve_snapshots
 from cardwatch.plans.fraud.holders import join_masters
 from cardwatch.plans.history.dimensions import BLACKLIST, StoredHistory
@@ -80,7 +81,8 @@ class BlacklistScreening(DatedStreamJob):
         earlier = [day for day in self.warehouse.dates(self.lists) if day < feed.dates[0]]
         lists = self.warehouse.read(self.lists, [*earlier[-1:], *feed.dates])
         holders = join_masters(self.masters).selectExpr("card_num", "passport_num AS passport")
-        return materialize(holders.join(lists.withColumnRenamed("file_date", "list_date"), "passport").distinct())
+        listed = holders.join(lists.withColumnRenamed("file_date", "list_date"), "passport")
+        return materialize(regroup(listed, listed.columns))
 
     def _take_up_lists(self, lists: Feed) -> None:
         new = lists.without(self.warehouse.dates(self.lists))

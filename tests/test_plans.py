@@ -5,12 +5,22 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from cardwatch.operators.history import unused_snapshot_rows
 from cardwatch.plans.fraud import queries, staged
 from cardwatch.plans.fraud.holders import join_masters
 from cardwatch.plans.fraud.scoring import fraud_report, with_blacklist_periods
+from cardwatch.plans.history.dimensions import BLACKLIST
 from cardwatch.sources.tables import Inputs
+from cardwatch.storage.scratch import materialize
 from tests.support.frames import settings
 
+# Limits at which a few thousand rows count as skew, in a session that splits a join only if that costs no shuffle.
+EAGER_TO_SPLIT = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 
 @pytest.fixture
 def plan_of(spark, capsys):
@@ -47,11 +57,17 @@ def test_spark_can_split_the_join_of_a_passport_that_most_cards_share(spark, mes
     inputs = Inputs(spark, messy_dir)
     crowd = spark.range(50_000, numPartitions=8).selectExpr("string(id) AS card_num", "'chain0' AS passport_num")
     holders = join_masters(inputs.masters()).select(*crowd.columns).union(crowd)
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, small_limits):
+    with settings(spark, EAGER_TO_SPLIT):
         joined = with_blacklist_periods(holders, staged.blacklist_history(inputs))
         joined.toArrow()
         assert re.search(r"SortMergeJoin\(skew=true\) \[passport_num", plan_of(joined))
+
+
+def test_spark_can_split_the_quarantine_of_a_key_that_fills_a_snapshot(spark, plan_of):
+    snapshot = spark.range(50_000, numPartitions=8).selectExpr(
+        "'same' AS passport", "date_from_unix_date(int(id)) AS entry_date", "DATE '2021-03-01' AS file_date"
+    )
+    with settings(spark, EAGER_TO_SPLIT):
+        unused = unused_snapshot_rows(materialize(snapshot), BLACKLIST)
+        assert unused.toArrow().num_rows == 49_999
+        assert "SortMergeJoin(skew=true)" in plan_of(unused)
