@@ -4,6 +4,8 @@ import hashlib
 import io
 from zipfile import ZIP_BZIP2, ZIP_STORED, BadZipFile, ZipFile
 
+import pytest
+
 from cardwatch.plans.cycle.from_files import run_archives
 from cardwatch.plans.cycle.intake import REFUSED_FILES
 from cardwatch.plans.cycle.queries import archive_file_verdicts, archive_to_fraud_report
@@ -28,7 +30,13 @@ def sample_members(sample_dir: str) -> list[tuple[str, str, bytes]]:
     return members
 
 
-def test_members_keep_their_names_and_bytes(spark):
+@pytest.fixture(params=["held in memory", "expanded member by member"])
+def either_size(request, monkeypatch) -> None:
+    if request.param != "held in memory":
+        monkeypatch.setattr("cardwatch.sources.archives.MAX_HELD_BYTES", 0)
+
+
+def test_members_keep_their_names_and_bytes(spark, either_size):
     nested = zip_of([("inner.txt", "x")])
     members = [("data/", b""), ("twice", b"first"), ("data/Опись.txt", b""), ("nested.zip", nested), ("twice", b"last")]
     archives = [
@@ -40,7 +48,7 @@ def test_members_keep_their_names_and_bytes(spark):
     assert bag(expanded) == bag((name, *member, None) for name, _ in archives for member in members[2:])
 
 
-def test_one_bad_member_refuses_its_whole_archive_and_no_other(spark):
+def test_one_bad_member_refuses_its_whole_archive_and_no_other(spark, either_size):
     whole = zip_of([("a", b"fine"), ("b", b"spoilt")], ZIP_STORED)
     archives = {
         "whole": whole,
