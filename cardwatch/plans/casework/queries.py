@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators.history import latest_state
 from cardwatch.plans.casework import investigation, tuning
-from cardwatch.plans.fraud.rules import AMOUNT_FALLING, AMOUNT_PROBING, DAILY_RULES
+from cardwatch.plans.fraud.rules import AMOUNT_FALLING, AMOUNT_PROBING, CITY_CHANGE, DAILY_RULES
 from cardwatch.plans.fraud.scoring import daily_hits, fraud_report
 from cardwatch.plans.fraud.staged import report_inputs, sequence_inputs
 from cardwatch.plans.history.dimensions import TERMINALS
@@ -24,6 +24,14 @@ def city_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.sweep_city_limit(*sequence_inputs(Inputs(spark, data_dir)), CITY_LIMITS_MINUTES)
 
 
+def city_pair_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show between which cities the two-city rule fires, to find neighbours and misspellings behind false alarms."""
+    inputs = Inputs(spark, data_dir)
+    transactions, terminals, traffic = sequence_inputs(inputs)
+    hits = daily_hits(transactions, terminals, traffic, [CITY_CHANGE])
+    return tuning.hits_by_city_pair(hits, inputs.reviews(), traffic)
+
+
 def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the precision and recall of the sequence rules against analysts' verdicts."""
     inputs, rules = Inputs(spark, data_dir), [*DAILY_RULES.sequences, AMOUNT_FALLING]

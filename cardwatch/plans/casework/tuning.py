@@ -6,9 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.clock import date_array
+from cardwatch.functions.clock import SECOND, date_array, interval
 from cardwatch.functions.expressions import money_total, text_array
 from cardwatch.operators.grouping import summarize, union_all
+from cardwatch.operators.skew import lookup
 from cardwatch.plans.fraud.rules import CityChange, SequenceRule
 from cardwatch.plans.fraud.scoring import daily_hits, sequence_hits, with_terminal_at_run
 from cardwatch.plans.transactions import EVENT_DATE, Traffic, confirmed_fraud, current_rows, verdicts
@@ -38,6 +39,25 @@ def sweep_city_limit(
     )
 
 
+def hits_by_city_pair(hits: DataFrame, reviews: DataFrame, traffic: Traffic) -> DataFrame:
+    """Count the two-city hits between each two cities, in either direction, with the analysts' verdicts on them.
+
+    Many hits and few confirmations point to neighbouring cities. A pair is `spelt_apart` if its names differ only in
+    letter case or padding, so that its alerts are faults of the terminal list.
+    """
+    judged = lookup(hits, verdicts(reviews), "transaction_id", traffic.ids, spread_by="transaction_date")
+    pairs = summarize(
+        judged,
+        ["least(city, previous_city) AS first_city", "greatest(city, previous_city) AS second_city"],
+        "count(*) AS hit_count",
+        "count(DISTINCT card_num) AS card_count",
+        f"min(transaction_date - previous_dt) div {interval(SECOND)} AS shortest_gap_seconds",
+        "count(is_fraud) AS reviewed",
+        "count_if(is_fraud) AS confirmed",
+    )
+    return pairs.selectExpr("*", "lower(trim(first_city)) = lower(trim(second_city)) AS spelt_apart")
+
+
 def precision_and_recall(
     transactions: DataFrame,
     terminals_history: DataFrame,

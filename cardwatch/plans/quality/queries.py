@@ -6,6 +6,7 @@ from cardwatch.operators.grouping import union_all
 from cardwatch.operators.history import unused_snapshot_rows
 from cardwatch.plans.history.dimensions import BLACKLIST, TERMINALS, history_of
 from cardwatch.plans.quality import loads, masters, snapshots
+from cardwatch.plans.transactions import current_rows
 from cardwatch.sources.feeds import Feed
 from cardwatch.sources.tables import Inputs
 from cardwatch.storage.warehouse import Warehouse
@@ -56,3 +57,10 @@ def history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that the terminal history failed to pick up because they changed only to or from null."""
     feed = Feed.of(Inputs(spark, data_dir).terminals())
     return snapshots.drift_from_history(feed.rows, history_of(feed, TERMINALS), TERMINALS)
+
+
+def delisted_terminal_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell terminals that closed from holes in the daily list, by the transactions they took while off it."""
+    inputs = Inputs(spark, data_dir)
+    history = history_of(Feed.of(inputs.terminals()), TERMINALS)
+    return snapshots.use_while_delisted(history, current_rows(inputs.transactions()))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import date_array, load_time
-from cardwatch.functions.expressions import struct_of, window
+from cardwatch.functions.expressions import money_total, struct_of, window
 from cardwatch.operators.grouping import summarize
 from cardwatch.operators.history import Dimension, live_at, resolve_snapshots
+from cardwatch.plans.transactions import EVENT_DATE
 from cardwatch.sources.feeds import Feed
 
 
@@ -53,3 +54,27 @@ def drift_from_history(snapshots: DataFrame, history: DataFrame, dimension: Dime
     )
     per_column = paired.selectExpr("file_date", *dimension.key_sql, f"inline(array({comparisons}))", "start_dttm")
     return per_column.where("NOT snapshot_value <=> history_value")
+
+
+def use_while_delisted(terminals_history: DataFrame, current: DataFrame) -> DataFrame:
+    """Give each deletion of a terminal, the date of its return if any, and the transactions dated in between.
+
+    A terminal that closed has none. Any at all mean a hole in the list, in which the two-city rule saw no city.
+    """
+    next_change = f"lead(file_date) OVER ({window(['terminal_id'], ['file_date'])}) AS relisted_on"
+    absences = terminals_history.selectExpr("*", "file_date AS delisted_on", next_change).where("deleted_flg = 1")
+    terminal_days = summarize(
+        current,
+        ["terminal", f"{EVENT_DATE} AS event_date"],
+        "count(*) AS operations",
+        "sum(amount) AS amount",
+        "max(transaction_date) AS last_used_at",
+    )
+    while_absent = "terminal = terminal_id AND event_date >= delisted_on AND (event_date < relisted_on) IS NOT FALSE"
+    return summarize(
+        absences.join(terminal_days, F.expr(while_absent), "left"),
+        ["terminal_id", "terminal_city", "delisted_on", "relisted_on"],
+        "coalesce(sum(operations), 0) AS operation_count",
+        f"{money_total('amount')} AS amount_sum",
+        "max(last_used_at) AS last_used_at",
+    )
