@@ -1,7 +1,7 @@
 """Staging delivered feed files, zipped or loose, as the feeds of the daily cycle.
 
 Staging parses the new files and decides in one commit which of them are consumed. A file is refused if any part of
-it is faulty, and a loose one also, as `repeated_path`, if an earlier delivery of its path was consumed.
+it is faulty. A sound loose one is passed over, as `repeated_path`, if an earlier delivery of its path was consumed.
 
 The files of a date together form one feed, so a run closes the dates that it takes. A transaction file that comes
 after that joins the next new date. A workbook that does, or that is older than the newest snapshot, is refused as
@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardwatch.functions.clock import date_array, date_in, latest_of
@@ -37,6 +37,7 @@ CONSUMED_FILES = Table(
     "consumed_feed_files", record(_FILE, feed=TEXT, file_date=DATE, waits_after=DATE), once_per_date=False
 )
 REFUSED_FILES = Table("refused_feed_files", record(_FILE, feed=TEXT, file_date=DATE, reason=TEXT))
+REPEATED_FILES = Table("repeated_feed_files", REFUSED_FILES.schema, once_per_date=False)
 LATE_TRANSACTIONS = Table("late_transactions", record(STAGED_TRANSACTION, _FILE, waits_after=DATE))
 # Everything that was parsed, refused files included, so that the sender can be shown each fault.
 PARSED = {
@@ -44,6 +45,7 @@ PARSED = {
     TERMINALS: Table("parsed_terminal_lists", record(STAGED_TERMINAL, _FILE, reason=TEXT)),
     TRANSACTIONS: Table("parsed_transactions", record(STAGED_TRANSACTION, _FILE, reason=TEXT, raw_line=TEXT)),
 }
+_REPEATED = "repeated_path"
 _PARSERS = {BLACKLIST: read_blacklists, TERMINALS: read_terminal_lists, TRANSACTIONS: parse_transaction_files}
 
 
@@ -82,9 +84,12 @@ def stage_folder(warehouse: Warehouse, folder: str) -> None:
 def staged_feed(warehouse: Warehouse, feed: str, loaded: Collection[date]) -> Feed:
     """Return the rows of a feed's consumed files for the dates that are not `loaded` yet."""
     dates = tuple(sorted(set(warehouse.dates(PARSED[feed])).difference(loaded)))
-    on_time = warehouse.read(CONSUMED_FILES, dates).where("waits_after IS NULL")
-    rows = warehouse.read(PARSED[feed], dates).join(on_time, _FILE.names, "left_semi")
-    if feed == TRANSACTIONS and warehouse.loads(LATE_TRANSACTIONS):
+    rows = warehouse.read(PARSED[feed], dates).where("reason IS NULL")
+    if feed != TRANSACTIONS:
+        # A faulty workbook has no good rows. One without any rows still delivers its date, as an empty snapshot.
+        return Feed(rows.join(warehouse.read(REPEATED_FILES, dates), _FILE.names, "left_anti"), dates)
+    rows = rows.join(warehouse.read(CONSUMED_FILES, dates).where("waits_after IS NULL"), _FILE.names, "left_semi")
+    if warehouse.loads(LATE_TRANSACTIONS):
         next_date = F.expr(f"array_min(filter({date_array(dates)}, day -> day > waits_after))")
         late = waiting_transactions(warehouse, loaded).withColumn("file_date", next_date)
         rows = union_all([rows, late.where("file_date IS NOT NULL")])
@@ -98,8 +103,8 @@ def waiting_transactions(warehouse: Warehouse, loaded: Collection[date]) -> Data
 
 
 def file_verdicts(warehouse: Warehouse) -> DataFrame:
-    """Return every staged file with its `verdict`: consumed, or the reason it was refused for."""
-    files = union_all(map(warehouse.read, (CONSUMED_FILES, REFUSED_FILES)))
+    """Return every staged file with its `verdict`: consumed, or the reason why not."""
+    files = union_all(map(warehouse.read, (CONSUMED_FILES, REPEATED_FILES, REFUSED_FILES)))
     return files.selectExpr(*_FILE.names, "feed", "file_date", "coalesce(reason, 'consumed') AS verdict")
 
 
@@ -155,22 +160,26 @@ def _parse_and_judge(load: Load, files: DataFrame, parse: Callable[[str], DataFr
 
 
 def _once_per_path(verdicts: DataFrame, consumed_before: DataFrame) -> DataFrame:
-    """Refuse all but the first sound delivery of each path. Those of earlier runs have no arrival, and so lead."""
+    """Mark all but the first sound delivery of each path. Those of earlier runs have no arrival, and so lead."""
     sound = union_all([verdicts.where("reason IS NULL"), consumed_before])
     firsts = one_row_per_key(sound, "file_path", "min(struct(arrival, origin)).origin AS first_origin")
-    reason = "coalesce(reason, IF(origin = first_origin, NULL, 'repeated_path'))"
+    reason = f"coalesce(reason, IF(origin = first_origin, NULL, '{_REPEATED}'))"
     return verdicts.join(firsts, "file_path", "left").withColumn("reason", F.expr(reason))
 
 
 def _record(load: Load, verdicts: DataFrame) -> None:
     """Store the verdicts, close the dates of the files that came on time, and put the rows of late ones aside."""
-    load.append_split(verdicts, {CONSUMED_FILES: "reason IS NULL", REFUSED_FILES: "true"})
-    consumed = load.written(CONSUMED_FILES)
-    groups = summarize(consumed, ["feed", "waits_after"], "collect_set(file_date) AS dates").collect()
-    load.cover(CONSUMED_FILES, {day for group in groups for day in group.dates})
-    for feed, waits_after, dates in groups:
-        if waits_after:
-            late_files = consumed.where("waits_after IS NOT NULL").selectExpr(*_FILE.names, "waits_after")
-            load.append(LATE_TRANSACTIONS, load.written(PARSED[feed]).join(late_files, _FILE.names))
-        else:
-            load.cover(PARSED[feed], dates)
+    seen = Observation()
+    observed = verdicts.observe(seen, F.expr("collect_set(struct(feed, file_date, waits_after, reason)) AS kinds"))
+    load.append_split(
+        observed, {CONSUMED_FILES: "reason IS NULL", REPEATED_FILES: f"reason = '{_REPEATED}'", REFUSED_FILES: "true"}
+    )
+    kinds = seen.get["kinds"]
+    consumed = [kind for kind in kinds if not kind.reason]
+    load.cover(CONSUMED_FILES, {kind.file_date for kind in consumed})
+    load.cover(REPEATED_FILES, {kind.file_date for kind in kinds if kind.reason == _REPEATED})
+    for feed, table in PARSED.items():
+        load.cover(table, {kind.file_date for kind in consumed if kind.feed == feed and not kind.waits_after})
+    if any(kind.waits_after for kind in consumed):
+        late = load.written(CONSUMED_FILES).where("waits_after IS NOT NULL").selectExpr(*_FILE.names, "waits_after")
+        load.append(LATE_TRANSACTIONS, load.written(PARSED[TRANSACTIONS]).join(late, _FILE.names))

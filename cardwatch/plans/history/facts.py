@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from cardwatch.functions.clock import OPEN_END, date_in, load_time
 from cardwatch.functions.expressions import digest
 from cardwatch.operators.grouping import summarize
-from cardwatch.operators.skew import find_hot_keys
+from cardwatch.operators.skew import HotKeys, find_hot_keys
 from cardwatch.operators.versions import number_copies, with_superseding_date
 from cardwatch.plans.transactions import DATED, PAYLOAD, current_rows, unidentified_rows
 from cardwatch.schemas import DATE, LONG, STAGED_TRANSACTION, TEXT, conform, record
@@ -23,22 +23,24 @@ LATEST = Table("current_transactions", record(STAGED_TRANSACTION, first_file_dat
 LATEST_QUARANTINE = Table("current_transactions_quarantine", record(STAGED_TRANSACTION, reason=TEXT))
 
 
-def append_versions(warehouse: Warehouse, feed: Feed) -> None:
+def append_versions(warehouse: Warehouse, feed: Feed, hot_ids: HotKeys | None = None) -> None:
     """Load the days that the fact table does not hold yet. Every row with a time becomes a version.
 
     A load reads no earlier day. Earlier versions of re-sent ids are closed by the same commit all the same, because
-    `read_versions` derives the end of a version from the days that follow it.
+    `read_versions` derives the end of a version from the days that follow it. A caller that knows the `hot_ids`
+    saves the scan that looks for them.
     """
     new = feed.without(warehouse.dates(VERSIONS))
     if not new.dates:
         return
     rows = conform(new.rows, STAGED_TRANSACTION)
-    [repeated_ids] = find_hot_keys(rows, "transaction_id, transaction_date")
+    if hot_ids is None:
+        [hot_ids] = find_hot_keys(rows, "transaction_id, transaction_date")
     counts = summarize(rows, ["file_date"], "count(*) AS rows_received", f"count_if({DATED}) AS rows_loaded")
     with warehouse.load(new.dates) as load:
         load.write_all(
             {
-                VERSIONS: number_copies(rows.where(DATED), crowded=bool(repeated_ids)),
+                VERSIONS: number_copies(rows.where(DATED), crowded=bool(hot_ids)),
                 VERSIONS_QUARANTINE: rows.where(f"NOT {DATED}").selectExpr("*", "'missing_time' AS reason"),
                 LOAD_COUNTS: counts,
             }
