@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,24 @@ from cardwatch.session import default_session
 from cardwatch.sources.archives import read_archive_folder
 from cardwatch.sources.tables import Inputs
 from cardwatch.storage.warehouse import Warehouse
+from cardwatch.streaming.activity import CardSessions, TerminalDeclines
+from cardwatch.streaming.alerts import AmountProbingAlerts, CityChangeAlerts
+from cardwatch.streaming.blacklist import BlacklistChanges, BlacklistScreening
+from cardwatch.streaming.jobs import StreamJob
+from cardwatch.streaming.landing import Landing
+from cardwatch.streaming.loading import DailyCycleStream, FileIngest, TransactionDedup
+
+STREAM_JOBS: dict[str, Callable[[Warehouse, Inputs], StreamJob]] = {
+    "daily_cycle": lambda warehouse, inputs: DailyCycleStream(DailyCycle(warehouse, inputs.masters())),
+    "file_ingest": lambda warehouse, _: FileIngest(warehouse),
+    "transaction_dedup": lambda warehouse, _: TransactionDedup(warehouse),
+    "blacklist_changes": lambda warehouse, _: BlacklistChanges(warehouse),
+    "blacklist_screening": lambda warehouse, inputs: BlacklistScreening(warehouse, inputs.masters()),
+    "city_change": lambda warehouse, inputs: CityChangeAlerts(warehouse, inputs.terminals),
+    "amount_probing": lambda warehouse, _: AmountProbingAlerts(warehouse),
+    "terminal_declines": lambda warehouse, _: TerminalDeclines(warehouse),
+    "card_sessions": lambda warehouse, _: CardSessions(warehouse),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -56,7 +74,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     status = command("status", _status, "warehouse")
     command("compact", _compact, "warehouse")
-    for with_result in (query, sql, status):
+    stream = command("stream", _stream, "landing", "data", "warehouse")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, stop once drained")
+    for with_result in (query, sql, status, stream):
         with_result.add_argument(
             "--output", metavar="FOLDER", help="a new folder for the result; without it, the first rows are shown"
         )
@@ -126,6 +147,18 @@ def _compact(arguments: argparse.Namespace) -> None:
     compact_small_tables(Warehouse(default_session(), arguments.warehouse))
 
 
+def _stream(arguments: argparse.Namespace) -> None:
+    """Start or resume a stream job on a landing folder, with any masters or lists from a folder of input tables."""
+    spark = default_session()
+    job = STREAM_JOBS[arguments.job](Warehouse(spark, arguments.warehouse), Inputs(spark, arguments.data))
+    stream = Landing(spark, arguments.landing, job.schema).stream()
+    if arguments.every:
+        job.start(stream, processingTime=arguments.every).awaitTermination()
+    else:
+        job.drain(stream)
+    _deliver(job.result(), arguments.output)
+
+
 def _deliver(result: DataFrame, folder: str | None) -> None:
     if folder:
         result.write.parquet(folder)

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -47,6 +49,16 @@ class Folder:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def passing_child(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a new name, give its path to a block, and remove it when the block ends."""
+        child = self.new_temporary_child(prefix)
+        try:
+            yield child
+        finally:
+            self._fs.delete(self._to_path(child), True)
+            self._fs.cancelDeleteOnExit(self._to_path(child))
+
     def _move(self, source: str, target) -> None:
         if self._fs.exists(target):
             raise FileExistsError(target.toString())

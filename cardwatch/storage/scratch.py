@@ -1,6 +1,7 @@
 """Scratch space on shared storage, which outlives the loss of any executor."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +12,29 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a new folder under `spark.checkpoint.dir` that lasts as long as the application.
+    """Create a new folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    return _shared_folder(spark).new_temporary_child(f"cardwatch-{purpose}")
 
-    Only a local session may leave the setting out, because only there is the machine's own disk seen by all tasks.
-    """
+
+def passing_scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Create one that lasts only for a block, so that the steps of a long-running stream leave nothing behind."""
+    return _shared_folder(spark).passing_child("cardwatch-step")
+
+
+def _shared_folder(spark: SparkSession) -> Folder:
+    """Only a local session may leave the setting out, because only there do all tasks see the machine's own disk."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         shared = f"file://{tempfile.gettempdir()}"
-    return Folder(spark, shared).new_temporary_child(f"cardwatch-{purpose}")
+    return Folder(spark, shared)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write a frame to scratch space and read it back, which cuts its lineage and tells Spark its true size."""
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write a frame to a scratch folder of its own and read it back. That cuts its lineage and tells Spark its size."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
+    path = f"{folder or scratch_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

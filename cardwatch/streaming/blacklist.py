@@ -14,7 +14,7 @@ from cardwatch.schemas import DATE, MONEY, STAGED_BLACKLIST_ENTRY, TEXT, TIME, r
 from cardwatch.session import in_parallel
 from cardwatch.sources import feed_names
 from cardwatch.sources.feeds import Feed, Masters
-from cardwatch.storage.scratch import materialize
+from cardwatch.storage.scratch import materialize, passing_scratch_folder
 from cardwatch.storage.warehouse import Table, Warehouse
 from cardwatch.streaming.jobs import DatedStreamJob
 from cardwatch.streaming.landing import MIXED_FEED, pick_feed
@@ -67,12 +67,12 @@ class BlacklistScreening(DatedStreamJob):
         self.masters = masters
 
     def advance(self, feed: Feed) -> None:
-        transactions = pick_feed(feed.rows, feed_names.TRANSACTIONS).where(DATED)
-        listed_cards, traffic = in_parallel(
-            self.warehouse.spark, partial(self._listed_cards, feed), partial(Traffic.of, transactions)
-        )
-        own_list = f"{latest_on_or_before(self.warehouse.dates(self.lists), 'file_date')} = list_date"
-        with self.warehouse.load(feed.dates) as load:
+        spark, transactions = self.warehouse.spark, pick_feed(feed.rows, feed_names.TRANSACTIONS).where(DATED)
+        with passing_scratch_folder(spark) as folder, self.warehouse.load(feed.dates) as load:
+            listed_cards, traffic = in_parallel(
+                spark, lambda: materialize(self._listed_cards(feed), folder), partial(Traffic.of, transactions)
+            )
+            own_list = f"{latest_on_or_before(self.warehouse.dates(self.lists), 'file_date')} = list_date"
             load.append(self.output, traffic.join_by_card(transactions, listed_cards, condition=own_list, how="inner"))
 
     def _listed_cards(self, feed: Feed) -> DataFrame:
@@ -82,7 +82,7 @@ class BlacklistScreening(DatedStreamJob):
         lists = self.warehouse.read(self.lists, [*earlier[-1:], *feed.dates])
         holders = join_masters(self.masters).selectExpr("card_num", "passport_num AS passport")
         listed = holders.join(lists.withColumnRenamed("file_date", "list_date"), "passport")
-        return materialize(regroup(listed, listed.columns))
+        return regroup(listed, listed.columns)
 
     def _take_up_lists(self, lists: Feed) -> None:
         new = lists.without(self.warehouse.dates(self.lists))

@@ -12,7 +12,7 @@ from cardwatch.plans.transactions import EVENT_DATE, IDENTIFIED, PAYLOAD, uniden
 from cardwatch.schemas import DATE, DELIVERY, LONG, STAGED_TRANSACTION, TEXT, record
 from cardwatch.sources.feed_names import BLACKLIST, TERMINALS, TRANSACTIONS
 from cardwatch.sources.feeds import Feed, Feeds, distinct_dates
-from cardwatch.storage.scratch import materialize
+from cardwatch.storage.scratch import materialize, passing_scratch_folder
 from cardwatch.storage.warehouse import Table
 from cardwatch.streaming.jobs import DatedStreamJob, StreamJob
 from cardwatch.streaming.landing import MIXED_FEED, pick_feed
@@ -30,9 +30,10 @@ class DailyCycleStream(StreamJob):
 
     def step(self, rows: DataFrame) -> None:
         # Every use of a micro-batch reads all of it, so the small feeds, which are used often, are set apart first.
-        lists = materialize(rows.where(f"feed != '{TRANSACTIONS}'"))
-        feeds = Feeds.of(pick_feed(lists, BLACKLIST), pick_feed(lists, TERMINALS), pick_feed(rows, TRANSACTIONS))
-        self.cycle.catch_up(feeds)
+        with passing_scratch_folder(self.warehouse.spark) as folder:
+            lists = materialize(rows.where(f"feed != '{TRANSACTIONS}'"), folder)
+            feeds = Feeds.of(pick_feed(lists, BLACKLIST), pick_feed(lists, TERMINALS), pick_feed(rows, TRANSACTIONS))
+            self.cycle.catch_up(feeds)
 
 
 class FileIngest(StreamJob):

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardwatch import cli
 from cardwatch.plans.cycle.daily import DailyCycle
 from cardwatch.schemas import STAGED_TRANSACTION, few_rows
 from cardwatch.sources.feed_names import BLACKLIST, TERMINALS, TRANSACTIONS
@@ -128,3 +129,19 @@ def test_dates_may_not_go_backwards(spark, warehouse):
     job.step(few_rows(spark, STAGED_TRANSACTION, [transaction("1", at(2))]))
     with pytest.raises(ValueError, match="cannot go back"):
         job.step(few_rows(spark, STAGED_TRANSACTION, [transaction("2", at(1))]))
+
+
+def test_command_line_resumes_a_stream_where_it_stopped(spark, messy_dir, tmp_path):
+    transactions = Inputs(spark, messy_dir).transactions()
+    landing = Landing(spark, str(tmp_path / "landing"), STAGED_TRANSACTION)
+    folders = ["--landing", landing.path, "--data", messy_dir, "--warehouse", str(tmp_path / "warehouse")]
+    for output, days in (("half", "<= 13"), ("whole", "> 13")):
+        landing.publish(transactions.where(f"day(file_date) {days}"))
+        cli.main(["stream", "city_change", *folders, "--output", str(tmp_path / output)])
+    assert assert_matches_sql(spark.read.parquet(str(tmp_path / "whole")), messy_dir, "city_change_alerts") > 0
+
+
+def test_command_line_offers_every_stream_job(spark, warehouse, messy_dir):
+    assert {f"stream_{name}" for name in cli.STREAM_JOBS} == {name for name in vars(queries) if "stream_" in name}
+    jobs = [make(warehouse, Inputs(spark, messy_dir)) for make in cli.STREAM_JOBS.values()]
+    assert len({job.output.name for job in jobs}) == len(jobs)

@@ -1,12 +1,13 @@
 """Loads are all-or-nothing, and everything a job knows is in storage."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from cardwatch.schemas import DATE, LONG, few_rows, record
-from cardwatch.storage.scratch import materialize
+from cardwatch.storage.scratch import materialize, passing_scratch_folder
 from cardwatch.storage.warehouse import Table, Warehouse
 from tests.support.frames import day, settings, tuples
 
@@ -89,3 +90,12 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             files = materialize(spark.range(3)).inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
+
+
+def test_a_passing_scratch_folder_goes_with_its_block_and_takes_nothing_else(spark):
+    lasting = materialize(spark.range(2))
+    with passing_scratch_folder(spark) as folder:
+        assert values(materialize(spark.range(3), folder)) == [0, 1, 2]
+        assert Path(urlparse(folder).path).exists()
+    assert not Path(urlparse(folder).path).exists()
+    assert values(lasting) == [0, 1]
