@@ -144,8 +144,11 @@ def _seam_flags(number: int, depth: int, spec: str) -> dict[str, str]:
 
 
 def _mend_seams(rows: DataFrame, timeline: Timeline, steps: Sequence[LookBack]) -> DataFrame:
-    """Bring each key's seam rows together and measure the unsettled ones again. Other rows stay with their slice."""
-    rows = rows.selectExpr("*", f"IF(_seam_{len(steps) - 1}, NULL, _slice) AS _interior")
+    """Bring each key's seam rows together and measure the unsettled ones again.
+
+    Other rows only pass through. They are scattered into groups of about one, which the sorts tell apart by hash alone.
+    """
+    rows = rows.selectExpr("*", f"IF(_seam_{len(steps) - 1}, NULL, xxhash64(_slice, _copy)) AS _interior")
     rows, keys = gather(rows, [*timeline.keys, "_interior"])
     for number, step in enumerate(steps):
         measures = step.over(window([*keys, *step.lane], ["_slice", *timeline.order, "_copy"]))
