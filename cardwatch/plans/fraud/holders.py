@@ -29,7 +29,7 @@ def join_masters(masters: Masters, keep_orphans: bool = False) -> DataFrame:
     """Join each card to its accounts and their clients, if any. Repeated master rows multiply.
 
     With `keep_orphans`, accounts without a card and clients without an account stay too. That is a full outer join,
-    written as left and anti joins because Spark can split those, but not a full one, when a key is skewed.
+    written as inner and anti joins because Spark can split those, but not a full one, whichever side is skewed.
     """
     accounts = masters.accounts.selectExpr("account AS account_id", "valid_to AS account_valid_to", "client")
     clients = masters.clients.drop("create_dt", "update_dt")
@@ -39,9 +39,12 @@ def join_masters(masters: Masters, keep_orphans: bool = False) -> DataFrame:
         (accounts, "client", clients, "client_id"),
     ):
         linked = F.expr(f"{link} = {key}")
-        joined = joined.join(parents, linked, "left")
         if keep_orphans:
-            joined = union_all([joined, parents.join(one_row_per_key(children, link), linked, "left_anti")])
+            without_parent = joined.join(one_row_per_key(parents, key), linked, "left_anti")
+            without_child = parents.join(one_row_per_key(children, link), linked, "left_anti")
+            joined = union_all([joined.join(parents, linked), without_parent, without_child])
+        else:
+            joined = joined.join(parents, linked, "left")
     return joined.selectExpr(*_COLUMNS)
 
 
