@@ -39,3 +39,17 @@ def test_the_queue_puts_more_rules_before_more_days(spark):
         ("often", 5, 5, 1, ("a",), 3, at(7), 2),
         ("varied", 2, 1, 2, ("a", "b"), 1, at(1), 1),
     ]
+
+
+def test_city_pairs_join_both_directions_and_show_a_city_spelt_two_ways(spark, tmp_path):
+    cities = {"A": "Омск", "B": "ОМСК ", "C": "Тула"}
+    stops = [("A", 0), ("B", 60), ("A", 90.5), ("C", 3690.5), ("A", 7291)]
+    data_dir = write_tables(
+        tmp_path,
+        terminal_snapshots=[(terminal, "POS", city, None, day(1)) for terminal, city in cities.items()],
+        card_transactions=[transaction(str(n), at(1, second), terminal=to) for n, (to, second) in enumerate(stops)],
+        case_reviews=[(1, "1", at(2), False), (2, "3", at(2), True)],
+    )
+    assert bag(queries.city_pair_alerts(spark, data_dir)) == bag(
+        [("ОМСК ", "Омск", 2, 1, 30, 1, 0, True), ("Омск", "Тула", 1, 1, 3600, 1, 1, False)]
+    )
