@@ -1,4 +1,4 @@
-"""Finding the library's entry points by name."""
+"""Finding the warehouse's entry points by name."""
 
 import inspect
 from collections.abc import Callable
@@ -7,14 +7,16 @@ from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame, SparkSession
 
-import cardwatch
+from cardwatch import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """Return every public function of a `queries` module that takes `(spark, data_dir)`."""
-    module_names = (found.name for found in walk_packages(cardwatch.__path__, "cardwatch."))
+    module_names = (
+        found.name for jobs in (plans, streaming) for found in walk_packages(jobs.__path__, f"{jobs.__name__}.")
+    )
     return {
         name: function
         for module_name in module_names
