@@ -14,7 +14,7 @@ from cardwatch.llm.workers import per_worker, text_slices
 from cardwatch.session import ship_with_tasks
 
 SPACE_MARK = "▁"
-SYMBOLS_PER_SCAN = 1 << 19
+CHUNKS_PER_SCAN = 4096
 _PROBES = ("  Two  spaces\tand a\nbreak ", "ﬁne ＡＢ é \U0001fae0", "unbelievably internationalized 12345")
 
 
@@ -33,10 +33,10 @@ def count_texts(transducer: Transducer, texts: Sequence[str]) -> np.ndarray:
     """Scan texts as one stream, each after a break and its leading space, and add up what each one emits."""
     marked = [f"\0 {text}" if text else "\0" for text in texts]
     starts = np.cumsum([0, *map(len, marked[:-1])])
-    stream = "".join(marked)
+    stream, per_scan = "".join(marked), CHUNKS_PER_SCAN * transducer.chunk
     counts, state = np.zeros(len(texts), np.int64), START
-    for offset in range(0, len(stream), SYMBOLS_PER_SCAN):
-        stretch = stream[offset : offset + SYMBOLS_PER_SCAN].replace(" ", SPACE_MARK)
+    for offset in range(0, len(stream), per_scan):
+        stretch = stream[offset : offset + per_scan].replace(" ", SPACE_MARK)
         symbols = transducer.symbol_of[np.frombuffer(stretch.encode("utf-32-le"), "<u4")]
         first, end = np.searchsorted(starts, [offset + 1, offset + len(symbols)])
         local_starts = starts[first - 1 : end] - offset

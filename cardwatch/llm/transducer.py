@@ -35,7 +35,7 @@ class Transducer:
     def __init__(self, scores: dict[str, float], chunk: int = 128):
         self._scores = scores
         self._longest = max(map(len, scores))
-        self._chunk = chunk
+        self.chunk = chunk
         self._unfinished = {piece[:end]: piece[:end] for piece in scores for end in range(1, len(piece))}
         self._inner_pairs = {a + b for piece in scores for a, b in pairwise(piece)}
         self._characters = [""] * FIRST_MERGING + sorted(set("".join(self._inner_pairs)))
@@ -58,7 +58,7 @@ class Transducer:
         """
         if len(self._states) > REMEMBERED_STATES:
             self._forget()
-        chunks = np.pad(symbols, (0, -len(symbols) % self._chunk), constant_values=BREAK).reshape(-1, self._chunk)
+        chunks = np.pad(symbols, (0, -len(symbols) % self.chunk), constant_values=BREAK).reshape(-1, self.chunk)
         runs, exits, emitted = self._state_maps(chunks, self._number(entry))
 
         by_key = np.argsort(runs)
