@@ -44,8 +44,12 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     measures = text_measures(or_empty("text"), rules.window)
     measured = docs.select("doc_id", _row_key(rules), F.inline(F.array(measures)))
     judged = _with_losses(measured.withColumn("base_failed", _fails(F.struct("*"), rules)), docs, rules)
-    return judged.withColumns(
-        {"removed_lines": F.size("removed_lines").cast("long"), "kept": F.expr("NOT base_failed AND NOT depleted")}
+    return judged.selectExpr(
+        "* EXCEPT (removed_letters, removed_lines, depleted)",
+        "NOT base_failed AND NOT depleted AS kept",
+        "removed_letters",
+        "bigint(size(removed_lines)) AS removed_lines",
+        "depleted",
     )
 
 

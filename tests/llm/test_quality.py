@@ -66,4 +66,6 @@ def test_the_sample(spark, sample_dir):
     found = by_id(queries.quality_verdicts(spark, sample_dir))
     for doc in docs:
         removed = [line for line in lines[doc] if line and len(holders[doc.source, line]) > 10]
-        assert found[doc.doc_id][1:9] == (*slow_measures(doc.text), sum(map(len, removed)), len(removed))
+        letters, lost, measures = sum(map(len, lines[doc])), sum(map(len, removed)), slow_measures(doc.text)
+        depleted = lost > 0 and letters - lost < max(40, 0.2 * letters)
+        assert found[doc.doc_id][1:] == (*measures, not (measures[-1] or depleted), lost, len(removed), depleted)
