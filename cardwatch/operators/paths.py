@@ -1,152 +1,99 @@
-"""The nearest of many sources in an undirected graph, exact for components of any size.
+"""The nearest of many sources in an undirected graph, by one exact method for graphs of any size and shape.
 
 The search works on ways. A way says that `node` can be reached over `length` edges, either from its neighbour `via`
-or, if that is null, from `source`.
+or, if that is null, from `source`. Each pass takes nodes out of the graph and hands their ways on to their neighbours:
+
+- the frontier, whose distances are final. This alone finishes a dense graph, where paths are short.
+- some of the nodes with few neighbours. This shortens a chain by a third, so a long one takes few passes.
+
+Only what is left of the graph is written again. The thin nodes get their distances at the end, in reverse order.
 """
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardwatch.functions.expressions import struct_of
-from cardwatch.operators.graphs import both_ways, connected_components
+from cardwatch.operators.graphs import both_ways
 from cardwatch.operators.grouping import one_row_per_key, summarize, union_all
-from cardwatch.schemas import INT, record
-from cardwatch.session import ship_with_tasks
-from cardwatch.storage.scratch import materialize, materialize_counting
+from cardwatch.storage.scratch import materialize, materialize_measuring, passing_scratch_folder
 
-# The most edges of a component that is searched within one task.
-EDGES_PER_LOCAL_SEARCH = 500_000
 # The most neighbours of a node that is bypassed, which links them to each other. Below six, a ladder does not shrink.
 _THIN_DEGREE = 6
-# Thinning goes on while it removes at least one node per this many ways.
-_WAYS_PER_BYPASS = 40
+_NEAREST = "min(IF(via IS NULL, length, NULL))"
 
 
-def nearest_source(edges: DataFrame, sources: DataFrame, local_limit: int = EDGES_PER_LOCAL_SEARCH) -> DataFrame:
-    """Give each `node` that the distinct `sources` reach its `distance` in edges and the least `source` that near.
-
-    A search across the cluster costs one job per step of the longest path. So components of up to `local_limit` edges
-    are each searched within a task. Larger ones are thinned, which shortens a chain by a third per pass, until they
-    are that small. Only one that is too dense for that is searched step by step.
-    """
-    edges = materialize(edges.where("a != b"))
+def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Give each `node` that the distinct `sources` reach its `distance` in edges and the least `source` that near."""
     starts = sources.selectExpr("node", "0 AS length", "node AS source")
-    steps = both_ways(edges).selectExpr("a AS node", "b AS via", "1 AS length")
-    ways = materialize(union_all([steps, starts]).join(connected_components(edges), "node"))
-    reached = _search(ways, local_limit, pass_no=0).where("distance > 0")
-    return union_all([starts.withColumnRenamed("length", "distance"), reached])
-
-
-def _search(ways: DataFrame, local_limit: int, pass_no: int) -> DataFrame:
-    sizes = summarize(ways, ["component"], "count(via) div 2 AS edge_count")
-    large, large_count = materialize_counting(sizes.where(f"edge_count > {local_limit}"))
-    if not large_count:
-        return _search_within_tasks(ways)
-    small_part = _search_within_tasks(ways.join(large, "component", "left_anti"))
-    ways, way_count = materialize_counting(ways.join(large, "component", "left_semi"))
-    thin, thin_count = materialize_counting(_thin_nodes(ways, pass_no))
-    if thin_count * _WAYS_PER_BYPASS < way_count:
-        return union_all([small_part, _search_step_by_step(ways)])
-    others = materialize(_search(materialize(_bypass(ways, thin)), local_limit, pass_no + 1))
-    return union_all([small_part, others, _shortest(_follow(thin.selectExpr("node", "inline(ways)"), others))])
-
-
-def _thin_nodes(ways: DataFrame, pass_no: int) -> DataFrame:
-    """Pick nodes with few neighbours, each with the list of its `ways`.
-
-    Of two adjacent ones only that with fewer neighbours can be picked, and a tie is broken anew in each pass.
+    steps = both_ways(edges.where("a != b")).selectExpr("a AS node", "b AS via", "1 AS length")
+    removals = _take_apart(union_all([steps, starts]))
+
+    reached = [_distances(union_all(removals).where("settled"))]
+    for removed in reversed(removals):
+        ways = removed.where("NOT settled")
+        behind = union_all(reached).toDF("via", "so_far", "via_source")
+        offers = ways.join(behind, "via").selectExpr("node", "length + so_far AS length", "via_source AS source")
+        reached.append(materialize(_distances(_shortest(union_all([offers, ways.where("via IS NULL")]), ["node"]))))
+    return union_all(reached)
+
+
+def _take_apart(ways: DataFrame) -> list[DataFrame]:
+    """Return the ways of the nodes that each pass removes, until no way from a source is left."""
+    removals = []
+    with ExitStack() as previous:
+        for pass_no in count():
+            with previous.pop_all():
+                folder = previous.enter_context(passing_scratch_folder(ways.sparkSession))
+                ways, nearest = materialize_measuring(ways, _NEAREST, folder)
+            if nearest is None and removals:
+                return removals
+            removals.append(materialize(_removable(ways, nearest or 0, pass_no)))
+            ways = _without(ways, removals[-1])
+
+
+def _removable(ways: DataFrame, nearest: int, pass_no: int) -> DataFrame:
+    """Return the one way of each `settled` node, and all ways of some thin nodes of which no two are adjacent.
+
+    A node is settled if its way from a source is shorter than anything that a neighbour could still offer. A thin
+    node gives way to a neighbour that is settled or has fewer neighbours, and ties are broken anew in each pass.
     """
-    degrees = one_row_per_key(ways, "node", "count(via) AS degree").where(f"degree <= {_THIN_DEGREE}")
-    ranks = degrees.selectExpr("node", f"struct(degree, xxhash64({pass_no}, node)) AS rank")
+    nodes = one_row_per_key(
+        ways,
+        "node",
+        "count(via) AS degree",
+        f"({_NEAREST} < {nearest} + coalesce(min(IF(via IS NULL, NULL, length)), 1)) IS TRUE AS settled",
+    )
+    ranks = nodes.where(f"settled OR degree <= {_THIN_DEGREE}").selectExpr(
+        "node", "settled", f"struct(NOT settled, degree, xxhash64({pass_no}, node)) AS rank"
+    )
+    candidates = ways.join(ranks, "node").where("via IS NULL OR NOT settled")
     listed = summarize(
-        ways.join(ranks, "node").join(ranks.toDF("via", "via_rank"), "via", "left"),
-        ["node", "component"],
+        candidates.join(ranks.selectExpr("node AS via", "rank AS via_rank"), "via", "left"),
+        ["node", "settled"],
         "collect_list(struct(via, length, source)) AS ways",
         "bool_and(via_rank IS NULL OR rank < via_rank) AS picked",
     )
-    return listed.where("picked").drop("picked")
-
-
-def _bypass(ways: DataFrame, thin: DataFrame) -> DataFrame:
-    """Remove the thin nodes, and hand each one's ways on to its neighbours, so that no other distance changes."""
-    kept = ways.join(thin, "node", "left_anti").join(thin.selectExpr("node AS via"), "via", "left_anti")
-    handed_on = (
-        thin.selectExpr("component", "ways", "explode(ways) AS exit")
-        .selectExpr("component", "exit", "inline(ways)")
-        .where("exit.via IS NOT NULL AND NOT exit.via <=> via")
-        .selectExpr("component", "exit.via AS node", "via", "length + exit.length AS length", "source")
+    return listed.where("picked").selectExpr("node", "settled", "inline(ways)")
+
+
+def _without(ways: DataFrame, removed: DataFrame) -> DataFrame:
+    """Drop the removed nodes, and lengthen each way through one by that node's own, so that no distance changes."""
+    onward = removed.selectExpr("node AS via", "via AS next_via", "length AS extra", "source AS next_source")
+    rerouted = ways.join(removed, "node", "left_anti").join(onward, "via", "left")
+    rerouted = rerouted.selectExpr(
+        "node",
+        "IF(extra IS NULL, via, next_via) AS via",
+        "length + coalesce(extra, 0) AS length",
+        "coalesce(source, next_source) AS source",
     )
-    return _least(union_all([kept, handed_on]), ["component", "node", "via"], ["length", "source"])
-
-
-def _search_step_by_step(ways: DataFrame) -> DataFrame:
-    """Pass on each improved distance to the neighbours until none improves."""
-    steps = ways.where("via IS NOT NULL")
-    best = ways.where("via IS NULL").selectExpr("node", "length AS distance", "source", "true AS improved")
-    while True:
-        offers = _follow(steps, best.where("improved")).selectExpr("*", "true AS improved")
-        both = union_all([best.withColumn("improved", F.lit(False)), offers])
-        best, improvements = materialize_counting(_shortest(both, "improved"), "improved")
-        if not improvements:
-            return best.drop("improved")
-
-
-def _follow(ways: DataFrame, reached: DataFrame) -> DataFrame:
-    """Return the distance and source that each way offers its node, given the nodes `reached` so far."""
-    behind = reached.selectExpr("node AS via", "distance AS so_far", "source AS via_source")
-    followed = ways.join(behind, "via", "left").where("via IS NULL OR so_far IS NOT NULL")
-    return followed.selectExpr(
-        "node", "length + coalesce(so_far, 0) AS distance", "coalesce(source, via_source) AS source"
-    )
-
-
-def _shortest(offers: DataFrame, *ties: str) -> DataFrame:
-    return _least(offers, ["node"], ["distance", "source", *ties])
-
+    return _shortest(rerouted.where("NOT node <=> via"), ["node", "via"])
 
-def _least(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    return summarize(rows, keys, f"min({struct_of(columns)}) AS least").selectExpr(*keys, "least.*")
 
-
-def _search_within_tasks(ways: DataFrame) -> DataFrame:
-    node_type = ways.schema["node"].dataType
-    components = summarize(
-        ways, ["component"], "collect_list(struct(node, via, length, source)) AS ways", "count(source) AS sources"
-    )
-    return components.where("sources > 0").mapInArrow(
-        _search_components, record(node=node_type, distance=INT, source=node_type)
-    )
+def _shortest(ways: DataFrame, keys: list[str]) -> DataFrame:
+    return summarize(ways, keys, f"min({struct_of(['length', 'source'])}) AS least").selectExpr(*keys, "least.*")
 
 
-def _search_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        node_type = batch["component"].type
-        row_type = pa.struct({"node": node_type, "distance": pa.int32(), "source": node_type})
-        rows = []
-        for ways in batch["ways"]:
-            rows += _dijkstra(zip(*(column.to_pylist() for column in ways.values.flatten())))
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
-
-def _dijkstra(ways: Iterable[tuple]) -> Iterator[tuple]:
-    onward, queue, settled = defaultdict(list), [], set()
-    for node, via, length, source in ways:
-        if via is None:
-            heapq.heappush(queue, (length, source, node))
-        else:
-            onward[via].append((node, length))
-    while queue:
-        distance, source, node = heapq.heappop(queue)
-        if node not in settled:
-            settled.add(node)
-            yield node, distance, source
-            for neighbour, length in onward[node]:
-                heapq.heappush(queue, (distance + length, source, neighbour))
-
-
-ship_with_tasks(__name__)
+def _distances(ways: DataFrame) -> DataFrame:
+    return ways.selectExpr("node", "length AS distance", "source")

@@ -2,6 +2,7 @@
 
 import tempfile
 from contextlib import AbstractContextManager
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,13 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, aggregate: str, folder: str | None = None) -> tuple[DataFrame, Any]:
+    """Materialize a frame and compute, in the same pass, one aggregate over its rows."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.expr(f"{aggregate} AS measure")), folder)
+    return stored, observation.get["measure"]
+
+
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Materialize a frame and count, in the same pass, its rows that meet a condition."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
-    return stored, observation.get["matches"]
+    return materialize_measuring(rows, f"count_if({condition})")

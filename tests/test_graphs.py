@@ -2,6 +2,8 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -44,29 +46,36 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark, edges_per_block):
     assert all(nodes == distances_from(component, edges).keys() for component, nodes in members.items())
 
 
-def assert_finds_nearest(spark, edges: list[tuple[int, int]], sources: list[int], local_limit: int) -> None:
+def assert_finds_nearest(spark, edges: list[tuple[int, int]], sources: list[int]) -> None:
     routes = [
         (distance, source, node) for source in sources for node, distance in distances_from(source, edges).items()
     ]
     expected = {node: (node, distance, source) for distance, source, node in sorted(routes, reverse=True)}
-    found = nearest_source(few_rows(spark, EDGE, edges), few_rows(spark, record(node=LONG), zip(sources)), local_limit)
+    found = nearest_source(few_rows(spark, EDGE, edges), few_rows(spark, record(node=LONG), zip(sources)))
     assert bag(found) == bag(expected.values())
 
 
-@pytest.mark.parametrize("local_limit", [3, 100_000], ids=["mostly across the cluster", "within tasks"])
-def test_nearest_source(spark, local_limit):
+def test_nearest_source(spark):
     edges = tangle(60, 75) + [(100, 101), (101, 102), (200, 201)]
-    assert_finds_nearest(spark, edges, [9, 3, 40, 102, 100, 999], local_limit)
+    assert_finds_nearest(spark, edges, [9, 3, 40, 102, 100, 999])
 
 
-def test_a_long_chain_and_a_ladder_are_thinned_and_never_walked(spark, monkeypatch):
-    monkeypatch.setattr(paths, "_search_step_by_step", None)
+def test_a_long_chain_and_a_ladder_take_few_passes_and_leave_no_old_graph_behind(spark, monkeypatch):
+    folders, store = [], paths.materialize_measuring
+
+    def store_and_note(rows, aggregate, folder):
+        assert not any(old.exists() for old in folders[:-1])
+        folders.append(Path(urlparse(folder).path))
+        return store(rows, aggregate, folder)
+
+    monkeypatch.setattr(paths, "materialize_measuring", store_and_note)
     chain = [(n, n + 1) for n in range(600)]
     ladder = [(n, n + 2) for n in range(1000, 1300)] + [(n, n + 1) for n in range(1000, 1300, 2)]
-    assert_finds_nearest(spark, chain + ladder + chain[:5], [0, 200, 1001, 1100], local_limit=300)
+    assert_finds_nearest(spark, chain + ladder + chain[:5], [0, 200, 1001, 1100])
+    assert len(folders) < 25 and not any(folder.exists() for folder in folders)
 
 
-def test_a_component_too_dense_to_thin_is_searched_step_by_step(spark):
+def test_a_graph_too_dense_to_thin(spark):
     ring = [(n, (n + reach) % 24) for n in range(24) for reach in (1, 2, 3)]
     detours = [edge for n in range(0, 24, 2) for edge in ((n, 100 + n), (100 + n, 200 + n), (200 + n, (n + 11) % 24))]
-    assert_finds_nearest(spark, ring + detours, [0, 7, 216], local_limit=10)
+    assert_finds_nearest(spark, ring + detours, [0, 7, 216])
