@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 
 from cardwatch.catalogue import all_queries
 from cardwatch.plans.cycle.daily import REPORT, DailyCycle
-from cardwatch.plans.cycle.from_files import run_archives, run_folder
-from cardwatch.plans.cycle.intake import REFUSED_FILES, waiting_transactions
+from cardwatch.plans.cycle.from_files import run_archives, run_folder, run_night
+from cardwatch.plans.cycle.intake import REFUSED_FILES
 from cardwatch.plans.cycle.upkeep import compact_small_tables, progress_by_date
 from cardwatch.plans.fraud.export import export_report
-from cardwatch.plans.history.facts import VERSIONS
 from cardwatch.session import default_session
 from cardwatch.sources.archives import read_archive_folder
 from cardwatch.sources.tables import Inputs
@@ -66,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("archives", _archives, "archives", "data", "warehouse")
     command("files", _files, "inbox", "data", "warehouse")
+    night = command("night", _night, "data", "warehouse")
+    night.add_argument("night", type=date.fromisoformat, metavar="DATE", help="the day that begins with this night")
     command("export", _export, "warehouse")
     sql = command("sql", _sql, "data", "warehouse")
     sql.add_argument("statement", metavar="STATEMENT")
@@ -121,6 +122,15 @@ def _files(arguments: argparse.Namespace) -> None:
     _print_progress(run_folder(Warehouse(spark, arguments.warehouse), arguments.inbox, masters))
 
 
+def _night(arguments: argparse.Namespace) -> None:
+    """Run one night on the rows of the inbox table that have arrived by then."""
+    spark = default_session()
+    inputs = Inputs(spark, arguments.data)
+    cycle = DailyCycle(Warehouse(spark, arguments.warehouse), inputs.masters())
+    run_night(cycle, inputs.inbox(), arguments.night)
+    _print_progress(cycle)
+
+
 def _export(arguments: argparse.Namespace) -> None:
     """Export the stored report newest first, and print the folder it is in."""
     warehouse = Warehouse(default_session(), arguments.warehouse)
@@ -169,5 +179,3 @@ def _deliver(result: DataFrame, folder: str | None) -> None:
 def _print_progress(cycle: DailyCycle) -> None:
     print(f"{len(cycle.warehouse.dates(REPORT))} dates scored, {cycle.report().count()} alerts in the report")
     print(f"{cycle.warehouse.read(REFUSED_FILES).count()} files refused")
-    if waiting := waiting_transactions(cycle.warehouse, cycle.warehouse.dates(VERSIONS)).count():
-        print(f"{waiting} transactions of late files wait for the next date")

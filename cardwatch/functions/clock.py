@@ -1,7 +1,7 @@
 """Time arithmetic on zoneless timestamps. Nothing here depends on the session's time zone or on the wall clock."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 # The end of a validity period that is still open.
 OPEN_END = "TIMESTAMP_NTZ '5999-12-31 23:59:59'"
@@ -22,10 +22,14 @@ def date_array(days: Iterable[date]) -> str:
     return f"CAST(array({', '.join(map(date_literal, days))}) AS ARRAY<DATE>)"
 
 
-def latest_of(days: Iterable[date]) -> str:
-    """The latest of `days`, or null without any."""
-    latest = max(days, default=None)
-    return date_literal(latest) if latest else "CAST(NULL AS DATE)"
+def time_literal(instant: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{instant}'"
+
+
+def time_in(column: str, instants: Iterable[datetime]) -> str:
+    """Test a timestamp against a list."""
+    listed = ", ".join(map(time_literal, instants))
+    return f"{column} IN ({listed})" if listed else "false"
 
 
 def date_in(column: str, days: Iterable[date]) -> str:

@@ -5,7 +5,8 @@ rows whichever keys are called hot.
 """
 
 import math
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -19,8 +20,8 @@ MIN_ROWS_SETTING = "spark.cardwatch.skew.minRows"
 DEFAULT_SAMPLE_FRACTION = 0.002
 DEFAULT_MIN_ROWS = 20_000
 
-# A hot key holds at least one in this many rows, which is also the most hot keys there can be.
-MAX_HOT_KEYS = 10_000
+# A key is hot from half of one task's fair share of the rows. The share is reckoned for at least this many tasks.
+LEAST_TASKS = 5_000
 # Shards land on tasks by hash, so there must be several per task for the load to even out.
 SHARDS_PER_TASK = 16
 
@@ -41,15 +42,22 @@ class HotKeys:
 
     def include(self, key: str) -> str:
         """SQL that tells whether a key is hot. A null key can be hot too."""
-        return f"xxhash64({key}) IN ({', '.join(f'{key_hash}L' for key_hash in self.rows)})" if self else "false"
+        return _hash_in(key, self.rows) if self else "false"
 
     def shard_count(self, key: str, tasks: int) -> str:
-        """SQL for the number of shards of a key: one, or for a hot key a number in step with its share of rows."""
-        pairs = ", ".join(
-            f"{key_hash}L, {math.ceil(rows / self.total_rows * tasks * SHARDS_PER_TASK)}"
-            for key_hash, rows in self.rows.items()
-        )
-        return f"IF({self.include(key)}, map({pairs})[xxhash64({key})], 1)"
+        """SQL for the number of shards of a key: one, or for a hot key a number in step with its share of rows.
+
+        The numbers are powers of two, so a row probes a few hash sets, however many keys are hot.
+        """
+        by_count = defaultdict(list)
+        for key_hash, rows in self.rows.items():
+            by_count[2 ** math.ceil(math.log2(rows / self.total_rows * tasks * SHARDS_PER_TASK))].append(key_hash)
+        cases = [f"WHEN {_hash_in(key, hashes)} THEN {count}" for count, hashes in by_count.items() if count > 1]
+        return f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1"
+
+
+def _hash_in(key: str, hashes: Iterable[int]) -> str:
+    return f"xxhash64({key}) IN ({', '.join(f'{key_hash}L' for key_hash in hashes)})"
 
 
 def find_hot_keys(rows: DataFrame, *keys: str) -> list[HotKeys]:
@@ -62,10 +70,11 @@ def find_hot_keys(rows: DataFrame, *keys: str) -> list[HotKeys]:
     hashes = ", ".join(f"xxhash64({key})" for key in (*keys, "0"))
     sampled = rows.sample(fraction=fraction, seed=0).selectExpr(f"posexplode(array({hashes})) AS (key_no, key_hash)")
     counts = summarize(sampled, ["key_no", "key_hash"], f"count(*) / {fraction}D AS rows").where(f"rows >= {min_rows}")
-    largest = counts.orderBy(F.desc("rows")).take(len(keys) * MAX_HOT_KEYS + 1)
+    most_keys = 2 * max(LEAST_TASKS, task_count(rows.sparkSession))
+    largest = counts.orderBy(F.desc("rows")).take(len(keys) * most_keys + 1)
 
     total = largest[0].rows if largest else 0
-    hot = [found for found in largest if found.rows * MAX_HOT_KEYS >= total]
+    hot = [found for found in largest if found.rows * most_keys >= total]
     return [
         HotKeys({found.key_hash: found.rows for found in hot if found.key_no == key_no}, total)
         for key_no in range(len(keys))

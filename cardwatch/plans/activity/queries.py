@@ -17,7 +17,7 @@ EXPIRY_HORIZON_DAYS = 30
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every transaction its card's counts and spending over the past hour and day, for velocity limits."""
     transactions = Inputs(spark, data_dir).transactions()
-    return cards.with_velocity(current_rows(transactions), Traffic.of(transactions)).selectExpr(
+    return cards.with_velocity(current_rows(transactions), Traffic.of_cards(transactions)).selectExpr(
         "transaction_id",
         "card_num",
         "transaction_date",
@@ -31,7 +31,7 @@ def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find runs of three or more declined operations on a card, and what followed them."""
     transactions = Inputs(spark, data_dir).transactions()
-    return cards.streaks_of_declines(current_rows(transactions), Traffic.of(transactions), MIN_STREAK_LENGTH)
+    return cards.streaks_of_declines(current_rows(transactions), Traffic.of_cards(transactions), MIN_STREAK_LENGTH)
 
 
 def account_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report volume, declines, cards and turnover by day, city and operation type, with subtotals."""
     inputs = Inputs(spark, data_dir)
     transactions = inputs.transactions()
-    located = with_listed_city(current_rows(transactions), inputs.terminals(), Traffic.of(transactions))
+    located = with_listed_city(current_rows(transactions), inputs.terminals(), Traffic.of_terminals(transactions))
     return flows.turnover_by_level(located)
 
 

@@ -65,28 +65,23 @@ def offender_queue(report: DataFrame) -> DataFrame:
     return with_position(offenders, priority, "queue_position")
 
 
-def surrounding_activity(hits: DataFrame, current: DataFrame, reach: timedelta) -> DataFrame:
+def surrounding_activity(hits: DataFrame, current: DataFrame, traffic: Traffic, reach: timedelta) -> DataFrame:
     """Return, for each card and time with a hit, the card's transactions at most `reach` before or after it.
 
-    Time is cut into periods as long as the whole span, so that an alert meets only the rows of the two it touches.
+    Time is cut into periods as long as the whole span, so that an alert meets only the rows of the two it touches. The
+    rows of a hot card are spread over many tasks even within one period.
     """
     span, margin = 2 * reach, interval(reach)
     touched = f"array({period_number(f'event_dt - {margin}', span)}, {period_number(f'event_dt + {margin}', span)})"
     alerts = hits.selectExpr("card_num", "transaction_date AS event_dt").distinct()
-    return (
-        current.selectExpr("*", f"{period_number('transaction_date', span)} AS period")
-        .join(alerts.selectExpr("*", f"explode({touched}) AS period"), ["card_num", "period"])
-        .where(f"transaction_date BETWEEN event_dt - {margin} AND event_dt + {margin}")
-        .selectExpr(
-            "card_num",
-            "event_dt",
-            "transaction_id",
-            "transaction_date",
-            "amount",
-            "oper_type",
-            "oper_result",
-            "terminal",
-        )
+    nearby = traffic.join_by_card(
+        current,
+        alerts.selectExpr("*", f"explode({touched}) AS period"),
+        condition=f"{period_number('transaction_date', span)} = period",
+        how="inner",
+    )
+    return nearby.where(f"transaction_date BETWEEN event_dt - {margin} AND event_dt + {margin}").selectExpr(
+        "card_num", "event_dt", "transaction_id", "transaction_date", "amount", "oper_type", "oper_result", "terminal"
     )
 
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators.history import latest_state
+from cardwatch.operators.skew import find_hot_keys
 from cardwatch.plans.casework import investigation, tuning
 from cardwatch.plans.fraud.rules import AMOUNT_FALLING, AMOUNT_PROBING, CITY_CHANGE, DAILY_RULES
 from cardwatch.plans.fraud.scoring import daily_hits, fraud_report
@@ -29,7 +30,7 @@ def city_pair_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     transactions, terminals, traffic = sequence_inputs(inputs)
     hits = daily_hits(transactions, terminals, traffic, [CITY_CHANGE])
-    return tuning.hits_by_city_pair(hits, inputs.reviews(), traffic)
+    return tuning.hits_by_city_pair(hits, inputs.reviews(), *find_hot_keys(transactions, "transaction_id"))
 
 
 def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +57,9 @@ def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect what a card did in the half hour before and after each of its amount-probing alerts."""
     transactions = Inputs(spark, data_dir).transactions()
-    hits = daily_hits(transactions, None, Traffic.of(transactions), [AMOUNT_PROBING])
-    return investigation.surrounding_activity(hits, current_rows(transactions), EVIDENCE_REACH)
+    traffic = Traffic.of_cards(transactions)
+    hits = daily_hits(transactions, None, traffic, [AMOUNT_PROBING])
+    return investigation.surrounding_activity(hits, current_rows(transactions), traffic, EVIDENCE_REACH)
 
 
 def post_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find terminals whose customers were later defrauded unusually often."""
     inputs = Inputs(spark, data_dir)
     transactions = inputs.transactions()
-    traffic = Traffic.of(transactions)
+    traffic = Traffic.of_cards(transactions)
     return investigation.suspect_terminals(
         current_rows(transactions), inputs.reviews(), traffic, MIN_CARDS_PER_TERMINAL
     )

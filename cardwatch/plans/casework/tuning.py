@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.clock import SECOND, date_array, interval
 from cardwatch.functions.expressions import money_total, text_array
 from cardwatch.operators.grouping import summarize, union_all
-from cardwatch.operators.skew import lookup
+from cardwatch.operators.skew import HotKeys, lookup
 from cardwatch.plans.fraud.rules import CityChange, SequenceRule
 from cardwatch.plans.fraud.scoring import daily_hits, sequence_hits, with_terminal_at_run
 from cardwatch.plans.transactions import EVENT_DATE, Traffic, confirmed_fraud, current_rows, verdicts
@@ -39,13 +39,13 @@ def sweep_city_limit(
     )
 
 
-def hits_by_city_pair(hits: DataFrame, reviews: DataFrame, traffic: Traffic) -> DataFrame:
+def hits_by_city_pair(hits: DataFrame, reviews: DataFrame, hot_ids: HotKeys) -> DataFrame:
     """Count the two-city hits between each two cities, in either direction, with the analysts' verdicts on them.
 
     Many hits and few confirmations point to neighbouring cities. A pair is `spelt_apart` if its names differ only in
     letter case or padding, so that its alerts are faults of the terminal list.
     """
-    judged = lookup(hits, verdicts(reviews), "transaction_id", traffic.ids, spread_by="transaction_date")
+    judged = lookup(hits, verdicts(reviews), "transaction_id", hot_ids, spread_by="transaction_date")
     pairs = summarize(
         judged,
         ["least(city, previous_city) AS first_city", "greatest(city, previous_city) AS second_city"],
@@ -80,7 +80,7 @@ def precision_and_recall(
         "count(is_fraud) AS reviewed",
         "count_if(is_fraud) AS confirmed",
     )
-    frauds = confirmed_fraud(transactions, reviews, traffic)
+    frauds = confirmed_fraud(transactions, reviews)
     fraud_count = frauds.selectExpr("count(DISTINCT transaction_id)").scalar()
     return counts.withColumns(
         {"precision_rate": F.try_divide("confirmed", "reviewed"), "recall_rate": F.try_divide("confirmed", fraud_count)}

@@ -1,4 +1,4 @@
--- uses: ordered_rows, current_terminals, blacklist_history, card_holders
+-- uses: ordered_rows, current_terminals, blacklist_history, card_holders, reported_holders
 WITH moves AS (
     SELECT card_num, transaction_date, 'в разных городах в течение одного часа' AS event_type
     FROM ordered_rows LEFT JOIN current_terminals ON terminal = terminal_id
@@ -28,6 +28,8 @@ WITH moves AS (
     FROM offences WHERE event_type IS NOT NULL GROUP BY ALL
     UNION ALL
     SELECT transaction_date, passport_num, full_name, phone, event_type
-    FROM (FROM moves UNION ALL FROM probes) LEFT JOIN card_holders USING (card_num)
+    FROM (SELECT *, 'city_change' AS rule_name FROM moves UNION ALL SELECT *, 'amount_probing' FROM probes)
+    LEFT JOIN reported_holders USING (card_num, rule_name)
+    WHERE withheld IS NOT TRUE
 )
 SELECT *, (SELECT max(file_date) + 1 FROM card_transactions)::TIMESTAMP AS report_dt FROM alerts

@@ -1,43 +1,88 @@
-"""The whole run from delivered files to the fraud report. `intake` decides which files count, and for which date."""
+"""The whole run from delivered files to the fraud report. `intake` decides which files count, and for which run."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from cardwatch.functions.clock import date_literal
+from cardwatch.plans.cycle import intake
 from cardwatch.plans.cycle.daily import DailyCycle
-from cardwatch.plans.cycle.intake import stage_archives, stage_deliveries, stage_folder, staged_feed
 from cardwatch.plans.fraud.rules import DAILY_RULES, RuleBook
-from cardwatch.plans.history.facts import VERSIONS
+from cardwatch.plans.history import dimensions
+from cardwatch.plans.history.facts import append_parcels
+from cardwatch.plans.ingestion.inbox import ARRIVAL_DATE
 from cardwatch.plans.ingestion.masters import read_masters, store_masters
 from cardwatch.session import in_parallel
-from cardwatch.sources.feed_names import BLACKLIST, TERMINALS, TRANSACTIONS
-from cardwatch.sources.feeds import Feeds, Masters
+from cardwatch.sources.feed_names import BLACKLIST, TERMINALS, with_feed_and_date
+from cardwatch.sources.feeds import Masters, distinct_dates
 from cardwatch.storage.warehouse import Warehouse
 
+DIMENSIONS = {TERMINALS: dimensions.TERMINALS, BLACKLIST: dimensions.BLACKLIST}
+# A file is taken in the night of its arrival. One that comes on its own business date waits for that date to end.
+_NIGHT = f"IF(file_date = {ARRIVAL_DATE}, date_add(file_date, 1), {ARRIVAL_DATE})"
+
 
 def run_archives(
     warehouse: Warehouse, archives: DataFrame, masters: Masters, rules: RuleBook = DAILY_RULES
 ) -> DailyCycle:
-    """Store the masters, take in the ZIP archives that are new, and run the daily cycle for their dates."""
-    return _run(warehouse, partial(stage_archives, warehouse, archives), masters, rules)
+    """Store the masters, take in the deliveries of ZIP archives that are new, and run the cycle for their files."""
+    return _run(warehouse, partial(intake.stage_archives, warehouse, archives), masters, rules)
 
 
 def run_deliveries(
     warehouse: Warehouse, deliveries: DataFrame, masters: Masters, rules: RuleBook = DAILY_RULES
 ) -> DailyCycle:
-    """Store the masters, take in the new rows of an inbox table, and run the daily cycle for their dates."""
-    return _run(warehouse, partial(stage_deliveries, warehouse, deliveries), masters, rules)
+    """Store the masters, take in the new rows of an inbox table, and run the cycle for each of their dates."""
+    return _run(warehouse, partial(intake.stage_deliveries, warehouse, deliveries), masters, rules)
 
 
 def run_folder(warehouse: Warehouse, folder: str, masters: Masters, rules: RuleBook = DAILY_RULES) -> DailyCycle:
-    """Store the masters, take in the new feed files in and below a folder, and run the daily cycle for their dates."""
-    return _run(warehouse, partial(stage_folder, warehouse, folder), masters, rules)
+    """Store the masters, take in the new feed files in and below a folder, and run the cycle for their dates."""
+    return _run(warehouse, partial(intake.stage_folder, warehouse, folder), masters, rules)
+
+
+def run_night(cycle: DailyCycle, deliveries: DataFrame, night: date) -> None:
+    """Run one night against stored state, on the rows of an inbox table that are due by then and have no verdict yet.
+
+    Workbooks join the snapshots of their own dates. The transactions of all dates are loaded and scored as one run.
+    """
+    stage_night(cycle.warehouse, deliveries, night)
+    _run_staged(cycle)
+
+
+def stage_night(warehouse: Warehouse, deliveries: DataFrame, night: date) -> None:
+    """Stage the rows of an inbox table that are due by a night."""
+    due = with_feed_and_date(deliveries, "file_path").where(f"{_NIGHT} <= {date_literal(night)}")
+    intake.stage_deliveries(warehouse, due, night)
+
+
+def nights_of(deliveries: DataFrame) -> list[date]:
+    """Return the nights in which a feed file of an inbox table falls due."""
+    return distinct_dates(with_feed_and_date(deliveries, "file_path").where("feed IS NOT NULL"), _NIGHT)
+
+
+def merge_workbooks(warehouse: Warehouse) -> None:
+    """Bring both histories up to date with the staged workbooks."""
+    histories = {feed: dimensions.StoredHistory(warehouse, dimension) for feed, dimension in DIMENSIONS.items()}
+    in_parallel(warehouse.spark, *(partial(intake.merge_staged, stored, feed) for feed, stored in histories.items()))
 
 
 def _run(warehouse: Warehouse, stage: Callable[[], None], masters: Masters, rules: RuleBook) -> DailyCycle:
     in_parallel(warehouse.spark, stage, partial(store_masters, warehouse, masters))
     cycle = DailyCycle(warehouse, read_masters(warehouse), rules)
-    targets = {BLACKLIST: cycle.blacklist.table, TERMINALS: cycle.terminals.table, TRANSACTIONS: VERSIONS}
-    cycle.catch_up(Feeds(*(staged_feed(warehouse, feed, warehouse.dates(table)) for feed, table in targets.items())))
+    _run_staged(cycle)
     return cycle
+
+
+def _run_staged(cycle: DailyCycle) -> None:
+    """Finish whatever has been staged, by this call or by one that stopped half way."""
+    warehouse, waiting = cycle.warehouse, intake.staged_parcels(cycle.warehouse)
+    for parcels in waiting[:-1]:
+        append_parcels(warehouse, parcels)
+    if waiting:
+        cycle.run_parcels(waiting[-1], partial(merge_workbooks, warehouse))
+    else:
+        merge_workbooks(warehouse)
+        cycle.write_report().commit()

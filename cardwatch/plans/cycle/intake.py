@@ -1,185 +1,198 @@
-"""Staging delivered feed files, zipped or loose, as the feeds of the daily cycle.
+"""Staging delivered feed files, zipped or loose, for the daily cycle.
 
-Staging parses the new files and decides in one commit which of them are consumed. A file is refused if any part of
-it is faulty. A sound loose one is passed over, as `repeated_path`, if an earlier delivery of its path was consumed.
-
-The files of a date together form one feed, so a run closes the dates that it takes. A transaction file that comes
-after that joins the next new date. A workbook that does, or that is older than the newest snapshot, is refused as
-`date_closed`.
+Staging parses the new files and decides in one commit which of them are consumed, and with which run. A file is refused
+if any part of it is faulty, or if it is dated after its arrival. A sound one is passed over, as `repeated_path`, if an
+earlier delivery of its path was consumed. No file is ever too late: a workbook joins its own date's snapshot, and a
+transaction file gets the next run.
 """
 
-from collections.abc import Callable, Collection
-from datetime import date
+from collections.abc import Callable
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cardwatch.functions.clock import date_array, date_in, latest_of
-from cardwatch.operators.grouping import one_row_per_key, summarize, union_all
+from cardwatch.functions.clock import date_in, load_time, time_literal
+from cardwatch.functions.expressions import window
+from cardwatch.operators.grouping import summarize, union_all
+from cardwatch.plans.history.dimensions import StoredHistory
 from cardwatch.plans.history.facts import VERSIONS
-from cardwatch.plans.ingestion.archives import MEMBERS, unpack_new_archives
-from cardwatch.schemas import DATE, STAGED_BLACKLIST_ENTRY, STAGED_TERMINAL, STAGED_TRANSACTION, TEXT, record
+from cardwatch.plans.history.runs import Parcels, Timetable, midnight, run_marks, runs_in, runs_of
+from cardwatch.plans.ingestion.archives import MEMBER_CHUNKS, members_of, unpack_new_archives
+from cardwatch.plans.ingestion.inbox import ARRIVAL_DATE
+from cardwatch.schemas import (
+    BOOLEAN,
+    DATE,
+    STAGED_BLACKLIST_ENTRY,
+    STAGED_TERMINAL,
+    STAGED_TRANSACTION,
+    TEXT,
+    TIME,
+    record,
+)
 from cardwatch.session import in_parallel
-from cardwatch.sources.delimited import parse_transaction_files, scan_transaction_files
+from cardwatch.sources import delimited
 from cardwatch.sources.feed_names import BLACKLIST, TERMINALS, TRANSACTIONS, with_feed_and_date
-from cardwatch.sources.feeds import Feed, distinct_dates
+from cardwatch.sources.feeds import Feed
+from cardwatch.sources.folders import list_files
 from cardwatch.sources.workbooks import read_blacklists, read_terminal_lists
-from cardwatch.storage.scratch import materialize
+from cardwatch.storage.scratch import materialize_measuring
 from cardwatch.storage.warehouse import Load, Table, Warehouse
 
-# A delivery is known by its path and its origin: the archive it came in, its number in the inbox table, or for a file
-# in a folder the time it was written.
-_FILE = record(origin=TEXT, file_path=TEXT)
+# A delivered file is known by its archive, which is empty text for a loose one, its path, and its origin: that of its
+# archive, its number in the inbox table, or for a file in a folder the time it was written.
+FILE = record(archive_name=TEXT, file_path=TEXT, origin=TEXT)
+_VERDICT = record(FILE, feed=TEXT, file_date=DATE, arrived_at=TIME)
 
-# Only a late transaction file has `waits_after`: the newest date that was closed when it came.
-CONSUMED_FILES = Table(
-    "consumed_feed_files", record(_FILE, feed=TEXT, file_date=DATE, waits_after=DATE), once_per_date=False
-)
-REFUSED_FILES = Table("refused_feed_files", record(_FILE, feed=TEXT, file_date=DATE, reason=TEXT))
-REPEATED_FILES = Table("repeated_feed_files", REFUSED_FILES.schema, once_per_date=False)
-LATE_TRANSACTIONS = Table("late_transactions", record(STAGED_TRANSACTION, _FILE, waits_after=DATE))
+CONSUMED_FILES = Table("consumed_feed_files", record(_VERDICT, create_dttm=TIME), once_per_date=False)
+REPEATED_FILES = Table("repeated_feed_files", record(_VERDICT, repeated=BOOLEAN), once_per_date=False)
+REFUSED_FILES = Table("refused_feed_files", record(_VERDICT, repeated=BOOLEAN, reason=TEXT))
 # Everything that was parsed, refused files included, so that the sender can be shown each fault.
 PARSED = {
-    BLACKLIST: Table("parsed_blacklists", record(STAGED_BLACKLIST_ENTRY, _FILE, reason=TEXT)),
-    TERMINALS: Table("parsed_terminal_lists", record(STAGED_TERMINAL, _FILE, reason=TEXT)),
-    TRANSACTIONS: Table("parsed_transactions", record(STAGED_TRANSACTION, _FILE, reason=TEXT, raw_line=TEXT)),
+    feed: Table(name, record(schema, FILE, reason=TEXT), once_per_date=False)
+    for feed, name, schema in (
+        (BLACKLIST, "parsed_blacklists", STAGED_BLACKLIST_ENTRY),
+        (TERMINALS, "parsed_terminal_lists", STAGED_TERMINAL),
+        (TRANSACTIONS, "parsed_transactions", record(STAGED_TRANSACTION, raw_line=TEXT)),
+    )
 }
-_REPEATED = "repeated_path"
-_PARSERS = {BLACKLIST: read_blacklists, TERMINALS: read_terminal_lists, TRANSACTIONS: parse_transaction_files}
+FUTURE_DATED = "future_dated"
+_PARSERS = {BLACKLIST: read_blacklists, TERMINALS: read_terminal_lists, TRANSACTIONS: delimited.parse_transaction_files}
 
 
 def stage_archives(warehouse: Warehouse, archives: DataFrame) -> None:
-    """Unpack the new archives and stage the feed files in them, in whichever folder they lie."""
+    """Unpack the new deliveries of archives and stage the feed files in them, in whichever folder they lie."""
     with warehouse.load() as load:
         unpack_new_archives(warehouse, load, archives)
-        members = load.written(MEMBERS).selectExpr("archive_name AS origin", "member_path AS file_path", "member_bytes")
-        files = _feed_files(warehouse, members)
+        chunks = _feed_files(load.written(MEMBER_CHUNKS).withColumnRenamed("member_path", "file_path"))
 
         def parse(feed: str) -> DataFrame:
-            return _PARSERS[feed](_open_files(files, feed, "member_bytes"), "member_bytes")
+            if feed == TRANSACTIONS:
+                return delimited.parse_transaction_chunks(_to_parse(chunks, feed, "chunk", "header", "first_line_no"))
+            return _PARSERS[feed](_to_parse(chunks, feed, "chunk", "chunks_left"), "chunk")
 
-        _record(load, _parse_and_judge(load, files.drop("member_bytes"), parse))
+        _record(warehouse, load, _parse_and_judge(load, members_of(chunks), parse), night=None)
 
 
-def stage_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Stage the new rows of an inbox table."""
-    arrival = "struct(arrived_at, delivery_id) AS arrival"
-    _stage_loose(
-        warehouse, deliveries.selectExpr("string(delivery_id) AS origin", "file_path", arrival, "file_bytes AS content")
-    )
+def stage_deliveries(warehouse: Warehouse, deliveries: DataFrame, night: date | None = None) -> None:
+    """Stage the new rows of an inbox table, for the run of one `night`, or else each date for its own run."""
+    files = deliveries.selectExpr("file_path", "string(delivery_id) AS origin", "arrived_at", "file_bytes AS content")
+    _stage_loose(warehouse, files, night)
 
 
 def stage_folder(warehouse: Warehouse, folder: str) -> None:
     """Stage the new files of a folder, leaving them there. Transaction files are read in splits, at any size."""
-    spark, origin = warehouse.spark, "string(unix_millis(_metadata.file_modification_time)) AS origin"
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    _stage_loose(
-        warehouse,
-        listed.selectExpr(origin, "_metadata.file_path", "modificationTime AS arrival", "content"),
-        scan_text=lambda dates: scan_transaction_files(spark, folder, dates, origin),
-    )
-
-
-def staged_feed(warehouse: Warehouse, feed: str, loaded: Collection[date]) -> Feed:
-    """Return the rows of a feed's consumed files for the dates that are not `loaded` yet."""
-    dates = tuple(sorted(set(warehouse.dates(PARSED[feed])).difference(loaded)))
-    rows = warehouse.read(PARSED[feed], dates).where("reason IS NULL")
-    if feed != TRANSACTIONS:
-        # A faulty workbook has no good rows. One without any rows still delivers its date, as an empty snapshot.
-        return Feed(rows.join(warehouse.read(REPEATED_FILES, dates), _FILE.names, "left_anti"), dates)
-    rows = rows.join(warehouse.read(CONSUMED_FILES, dates).where("waits_after IS NULL"), _FILE.names, "left_semi")
-    if warehouse.loads(LATE_TRANSACTIONS):
-        next_date = F.expr(f"array_min(filter({date_array(dates)}, day -> day > waits_after))")
-        late = waiting_transactions(warehouse, loaded).withColumn("file_date", next_date)
-        rows = union_all([rows, late.where("file_date IS NOT NULL")])
-    return Feed(rows, dates)
-
-
-def waiting_transactions(warehouse: Warehouse, loaded: Collection[date]) -> DataFrame:
-    """Return the rows of late files that none of the `loaded` dates has taken along."""
-    newest = latest_of(set(warehouse.dates(PARSED[TRANSACTIONS])).intersection(loaded))
-    return warehouse.read(LATE_TRANSACTIONS).where(f"{newest} IS NULL OR waits_after >= {newest}")
+    scan_text = partial(delimited.scan_transaction_files, warehouse.spark, folder)
+    _stage_loose(warehouse, list_files(warehouse.spark, folder), night=None, scan_text=scan_text)
+
+
+def merge_staged(history: StoredHistory, feed: str) -> None:
+    """Bring a history up to date with a feed's consumed workbooks, from the earliest date that has news."""
+    warehouse, parsed = history.warehouse, PARSED[feed]
+    merged = warehouse.marks(history.table)
+    news = [entry for entry in warehouse.loads(parsed) if entry.dates and entry.load_id not in merged]
+    if not news:
+        return
+    earliest = min(entry.dates[0] for entry in news)
+    dates = tuple(day for day in warehouse.dates(parsed) if day >= earliest)
+    # A faulty workbook has no good rows. One without any rows still delivers its date, as an empty snapshot.
+    rows = warehouse.read(parsed, dates).where("reason IS NULL")
+    rows = rows.join(warehouse.read(REPEATED_FILES, dates), FILE.names, "left_anti")
+    history.restate(Feed(rows, dates), marks=[entry.load_id for entry in news])
+
+
+def staged_parcels(warehouse: Warehouse) -> list[Parcels]:
+    """Return the rows of the consumed transaction files of each staging that the fact table lacks, oldest first."""
+    parsed, loaded = PARSED[TRANSACTIONS], warehouse.marks(VERSIONS)
+    parcels = []
+    for entry in warehouse.loads(parsed):
+        if entry.dates and entry.load_id not in loaded:
+            consumed = warehouse.read_loads(CONSUMED_FILES, [entry]).selectExpr(*FILE.names, "create_dttm")
+            rows = warehouse.read_loads(parsed, [entry]).join(consumed, FILE.names)
+            parcels.append(Parcels(rows, entry.dates, tuple(runs_in(entry.marks)), batch=entry.load_id))
+    return parcels
 
 
 def file_verdicts(warehouse: Warehouse) -> DataFrame:
     """Return every staged file with its `verdict`: consumed, or the reason why not."""
     files = union_all(map(warehouse.read, (CONSUMED_FILES, REPEATED_FILES, REFUSED_FILES)))
-    return files.selectExpr(*_FILE.names, "feed", "file_date", "coalesce(reason, 'consumed') AS verdict")
+    return files.selectExpr("*", "coalesce(reason, IF(repeated, 'repeated_path', 'consumed')) AS verdict")
 
 
 def _stage_loose(
-    warehouse: Warehouse, deliveries: DataFrame, scan_text: Callable[[list[date]], DataFrame] | None = None
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    night: date | None,
+    scan_text: Callable[[list[date]], DataFrame] | None = None,
 ) -> None:
-    """Stage deliveries that have an `arrival` and a `content`. `scan_text` reads transaction files in its place."""
-    files = _feed_files(warehouse, deliveries)
-    new = materialize(files.drop("content").join(file_verdicts(warehouse), _FILE.names, "left_anti"))
+    """Stage deliveries that have a `content`. `scan_text` reads transaction files in its place."""
+    files = _feed_files(deliveries.selectExpr("*", "'' AS archive_name"))
+    unseen = files.drop("content").join(file_verdicts(warehouse), FILE.names, "left_anti")
+    new, news = materialize_measuring(unseen, "collect_set(struct(feed, file_date))")
+    if not news:
+        return
 
     def parse(feed: str) -> DataFrame:
-        wanted = _open_files(new, feed)
+        wanted = _to_parse(new, feed)
         # The dates with news keep the bytes of all other dates out of the join.
-        dates = distinct_dates(wanted)
+        dates = sorted(day for kind, day in news if kind == feed)
         if scan_text and feed == TRANSACTIONS:
-            return scan_text(dates).join(wanted, _FILE.names, "left_semi")
-        dated = _open_files(files, feed, "content").where(date_in("file_date", dates))
-        return _PARSERS[feed](dated.join(wanted, _FILE.names, "left_semi"), "content")
+            return scan_text(dates).selectExpr("*", "'' AS archive_name").join(wanted, FILE.names, "left_semi")
+        dated = _to_parse(files, feed, "content").where(date_in("file_date", dates))
+        return _PARSERS[feed](dated.join(wanted, FILE.names, "left_semi"), "content")
 
     with warehouse.load() as load:
-        verdicts = materialize(_parse_and_judge(load, new, parse))
-        _record(load, _once_per_path(verdicts, warehouse.read(CONSUMED_FILES)))
+        _record(warehouse, load, _parse_and_judge(load, new, parse), night)
 
 
-def _feed_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Keep the feed files. Of the late ones, a workbook gets a `reason` and a transaction file `waits_after`."""
-    outdated = " OR ".join(
-        f"(feed = '{feed}' AND file_date <= {latest_of(warehouse.dates(PARSED[feed]))})"
-        for feed in (BLACKLIST, TERMINALS)
-    )
-    closed = {*warehouse.dates(PARSED[TRANSACTIONS]), *warehouse.dates(VERSIONS)}
-    late = f"feed = '{TRANSACTIONS}' AND {date_in('file_date', sorted(closed))}"
+def _feed_files(files: DataFrame) -> DataFrame:
+    """Keep the feed files, and give a `reason` to those that need not be opened."""
     named = with_feed_and_date(files, "file_path").where("feed IS NOT NULL")
-    return named.selectExpr(
-        "*", f"IF({outdated}, 'date_closed', NULL) AS reason", f"IF({late}, {latest_of(closed)}, NULL) AS waits_after"
-    )
+    return named.selectExpr("*", f"IF(file_date > {ARRIVAL_DATE}, '{FUTURE_DATED}', NULL) AS reason")
 
 
-def _open_files(files: DataFrame, feed: str, *columns: str) -> DataFrame:
-    return files.where(f"feed = '{feed}' AND reason IS NULL").selectExpr(*_FILE.names, "file_date", *columns)
+def _to_parse(files: DataFrame, feed: str, *columns: str) -> DataFrame:
+    return files.where(f"feed = '{feed}' AND reason IS NULL").selectExpr(*FILE.names, "file_date", *columns)
 
 
 def _parse_and_judge(load: Load, files: DataFrame, parse: Callable[[str], DataFrame]) -> DataFrame:
-    """Store what each feed's files hold, and return the files with the least `reason` found in each, if any."""
+    """Store what each feed's files hold, and return the files with a `reason`: unreadable, or the least one found."""
 
     def faulty_rows(feed: str) -> DataFrame:
         load.append(PARSED[feed], parse(feed))
-        return load.written(PARSED[feed]).where("reason IS NOT NULL").selectExpr(*_FILE.names, "reason")
+        return load.written(PARSED[feed]).where("reason IS NOT NULL").selectExpr(*FILE.names, "reason")
 
     faults = in_parallel(files.sparkSession, *(partial(faulty_rows, feed) for feed in PARSED))
-    details = (f"min({name}) AS {name}" for name in files.columns if name not in _FILE.names)
-    return summarize(union_all([files, *faults]), _FILE.names, *details)
+    details = (f"min({name}) AS {name}" for name in _VERDICT.names if name not in FILE.names)
+    reason = f"coalesce(min(IF(reason = '{delimited.UNREADABLE_FILE}', reason, NULL)), min(reason)) AS reason"
+    return summarize(union_all([files, *faults]), FILE.names, *details, reason)
 
 
-def _once_per_path(verdicts: DataFrame, consumed_before: DataFrame) -> DataFrame:
-    """Mark all but the first sound delivery of each path. Those of earlier runs have no arrival, and so lead."""
-    sound = union_all([verdicts.where("reason IS NULL"), consumed_before])
-    firsts = one_row_per_key(sound, "file_path", "min(struct(arrival, origin)).origin AS first_origin")
-    reason = f"coalesce(reason, IF(origin = first_origin, NULL, '{_REPEATED}'))"
-    return verdicts.join(firsts, "file_path", "left").withColumn("reason", F.expr(reason))
+def _mark_repeats(verdicts: DataFrame, consumed_before: DataFrame) -> DataFrame:
+    """Mark as `repeated` every delivery that follows a sound one of its path. Those of earlier stagings lead."""
+    both = union_all([verdicts.selectExpr("*", "true AS is_new"), consumed_before.select("archive_name", "file_path")])
+    by_arrival = window(["archive_name", "file_path"], ["is_new", "arrived_at", "try_cast(origin AS LONG)", "origin"])
+    repeated = f"count_if(reason IS NULL) OVER ({by_arrival}) > int(reason IS NULL) AS repeated"
+    return both.selectExpr("*", repeated).where("is_new")
 
 
-def _record(load: Load, verdicts: DataFrame) -> None:
-    """Store the verdicts, close the dates of the files that came on time, and put the rows of late ones aside."""
+def _record(warehouse: Warehouse, load: Load, verdicts: DataFrame, night: date | None) -> None:
+    """Store the verdicts, and note in the log which dates have news and which runs the transactions will have."""
+    timetable = Timetable({*runs_of(warehouse, VERSIONS), *runs_of(warehouse, PARSED[TRANSACTIONS])})
+    run = timetable.free_time(time_literal(midnight(night)) if night else load_time())
+    judged = _mark_repeats(verdicts, warehouse.read(CONSUMED_FILES)).selectExpr(
+        "*", f"IF(feed = '{TRANSACTIONS}', {run}, NULL) AS create_dttm"
+    )
+    kind = "IF(reason IS NULL, struct(feed, file_date, repeated, string(create_dttm) AS run), NULL)"
     seen = Observation()
-    observed = verdicts.observe(seen, F.expr("collect_set(struct(feed, file_date, waits_after, reason)) AS kinds"))
-    load.append_split(
-        observed, {CONSUMED_FILES: "reason IS NULL", REPEATED_FILES: f"reason = '{_REPEATED}'", REFUSED_FILES: "true"}
+    load.route(
+        judged.observe(seen, F.expr(f"collect_set({kind}) AS kinds")),
+        {REFUSED_FILES: "reason IS NOT NULL", REPEATED_FILES: "repeated", CONSUMED_FILES: "true"},
     )
     kinds = seen.get["kinds"]
-    consumed = [kind for kind in kinds if not kind.reason]
-    load.cover(CONSUMED_FILES, {kind.file_date for kind in consumed})
-    load.cover(REPEATED_FILES, {kind.file_date for kind in kinds if kind.reason == _REPEATED})
+    load.cover(REPEATED_FILES, {kind.file_date for kind in kinds if kind.repeated})
     for feed, table in PARSED.items():
-        load.cover(table, {kind.file_date for kind in consumed if kind.feed == feed and not kind.waits_after})
-    if any(kind.waits_after for kind in consumed):
-        late = load.written(CONSUMED_FILES).where("waits_after IS NOT NULL").selectExpr(*_FILE.names, "waits_after")
-        load.append(LATE_TRANSACTIONS, load.written(PARSED[TRANSACTIONS]).join(late, _FILE.names))
+        consumed = [kind for kind in kinds if kind.feed == feed and not kind.repeated]
+        runs = {datetime.fromisoformat(kind.run) for kind in consumed if kind.run}
+        load.cover(table, {kind.file_date for kind in consumed}, run_marks(runs))

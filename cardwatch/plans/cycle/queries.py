@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators.grouping import union_all
+from cardwatch.plans.cycle import from_files
 from cardwatch.plans.cycle.daily import DailyCycle
-from cardwatch.plans.cycle.from_files import run_archives, run_deliveries
 from cardwatch.plans.cycle.intake import file_verdicts, stage_archives, stage_deliveries
+from cardwatch.plans.cycle.ledgers import transaction_file_ledger
+from cardwatch.plans.history.dimensions import StoredHistory
 from cardwatch.plans.ingestion.archives import DAMAGED_ARCHIVES
 from cardwatch.sources.tables import Inputs
 from cardwatch.storage.warehouse import Warehouse
 
+_VERDICT = ("feed", "file_date", "verdict")
+
 
 def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the warehouse up on the past dates, run the newest as the nightly job would, and return the report."""
@@ -59,26 +63,59 @@ def score_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_to_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack and parse the delivered archives, keep history, score each day and return the report."""
     inputs = Inputs(spark, data_dir)
-    return run_archives(Warehouse.temporary(spark), inputs.read("feed_archives"), inputs.masters()).report()
+    return from_files.run_archives(Warehouse.temporary(spark), inputs.read("feed_archives"), inputs.masters()).report()
 
 
 def archive_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each branch which of its archived feed files were consumed, and why any file or archive was refused."""
     warehouse = Warehouse.temporary(spark)
     stage_archives(warehouse, Inputs(spark, data_dir).read("feed_archives"))
-    damaged = warehouse.read(DAMAGED_ARCHIVES).selectExpr("archive_name AS origin", "reason AS verdict")
-    verdicts = union_all([file_verdicts(warehouse), damaged])
-    return verdicts.withColumnsRenamed({"origin": "archive_name", "file_path": "member_path"})
+    files = file_verdicts(warehouse).selectExpr("archive_name", "file_path AS member_path", *_VERDICT)
+    return union_all([files, warehouse.read(DAMAGED_ARCHIVES).selectExpr("archive_name", "reason AS verdict")])
 
 
 def inbox_to_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cycle from the inbox's loose files, taking each path's first sound delivery, and return the report."""
     inputs = Inputs(spark, data_dir)
-    return run_deliveries(Warehouse.temporary(spark), inputs.inbox(), inputs.masters()).report()
+    return from_files.run_deliveries(Warehouse.temporary(spark), inputs.inbox(), inputs.masters()).report()
 
 
 def inbox_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each office which deliveries of its feed files the cycle consumes, and why it refuses the others."""
     warehouse = Warehouse.temporary(spark)
     stage_deliveries(warehouse, Inputs(spark, data_dir).inbox())
-    return file_verdicts(warehouse).selectExpr("bigint(origin) AS delivery_id", "* EXCEPT (origin)")
+    return file_verdicts(warehouse).selectExpr("bigint(origin) AS delivery_id", "file_path", *_VERDICT)
+
+
+def nightly_inbox_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the warehouse night after night on the files that have arrived so far, and return the report."""
+    return _run_all_nights(Inputs(spark, data_dir)).report()
+
+
+def late_transaction_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the inbox night by night, and show when each transaction file, late ones included, was scored."""
+    ledger = transaction_file_ledger(_run_all_nights(Inputs(spark, data_dir)))
+    return ledger.selectExpr("bigint(origin) AS delivery_id", "* EXCEPT (origin)")
+
+
+def late_workbook_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the inbox's workbooks night by night, late ones into their own dates, and return both histories."""
+    warehouse, workbooks = Warehouse.temporary(spark), Inputs(spark, data_dir).inbox().where("file_path LIKE '%.xlsx'")
+    for night in from_files.nights_of(workbooks):
+        from_files.stage_night(warehouse, workbooks, night)
+        from_files.merge_workbooks(warehouse)
+    histories = union_all(
+        StoredHistory(warehouse, kind).history().selectExpr("*", f"'{feed}' AS feed", f"{kind.keys[0]} AS key")
+        for feed, kind in from_files.DIMENSIONS.items()
+    )
+    tracked = (name for dimension in from_files.DIMENSIONS.values() for name in dimension.tracked)
+    return histories.selectExpr(
+        "feed", "key AS key_value", *tracked, "deleted_flg", "start_dttm", "string(end_dttm) AS end_dttm"
+    )
+
+
+def _run_all_nights(inputs: Inputs) -> DailyCycle:
+    cycle, deliveries = DailyCycle(Warehouse.temporary(inputs.spark), inputs.masters()), inputs.inbox()
+    for night in from_files.nights_of(deliveries):
+        from_files.run_night(cycle, deliveries, night)
+    return cycle

@@ -9,7 +9,8 @@ from cardwatch.operators.grouping import summarize
 from cardwatch.plans.cycle.daily import REPORT, REPORTED_DATE
 from cardwatch.plans.cycle.intake import REFUSED_FILES
 from cardwatch.plans.history.dimensions import BLACKLIST, TERMINALS, StoredHistory
-from cardwatch.plans.history.facts import LOAD_COUNTS, VERSIONS
+from cardwatch.plans.history.facts import CLOSINGS, LOAD_COUNTS, VERSIONS
+from cardwatch.plans.history.runs import run_marks, runs_of
 from cardwatch.session import in_parallel
 from cardwatch.storage.warehouse import Warehouse
 
@@ -23,11 +24,16 @@ def progress_by_date(warehouse: Warehouse) -> DataFrame:
         "scored": REPORT,
     }
     done = {name: warehouse.dates(table) for name, table in steps.items()}
+    unscored = set(run_marks(runs_of(warehouse, VERSIONS))).difference(warehouse.marks(REPORT))
+    waiting = {day for entry in warehouse.loads(VERSIONS) if unscored.intersection(entry.marks) for day in entry.dates}
+    done["scored"] = [day for day in done["scored"] if day not in waiting]
     dates = warehouse.spark.sql(f"SELECT explode({date_array(sorted(set().union(*done.values())))}) AS file_date")
+    counts = (f"sum({name}) AS {name}" for name in ("rows_received", "rows_loaded"))
+    loads = summarize(warehouse.read(LOAD_COUNTS), ["file_date"], *counts)
     alerts = summarize(warehouse.read(REPORT), [f"{REPORTED_DATE} AS file_date"], "count(*) AS alert_count")
     return (
         dates.selectExpr("file_date", *(f"{date_in('file_date', days)} AS {name}" for name, days in done.items()))
-        .join(warehouse.read(LOAD_COUNTS), "file_date", "left")
+        .join(loads, "file_date", "left")
         .join(alerts, "file_date", "left")
         .fillna(0)
     )
@@ -36,5 +42,5 @@ def progress_by_date(warehouse: Warehouse) -> DataFrame:
 def compact_small_tables(warehouse: Warehouse) -> None:
     """Compact the tables that gain a few small files every night and are always read whole."""
     histories = (StoredHistory(warehouse, dimension).table for dimension in (BLACKLIST, TERMINALS))
-    tables = (*histories, LOAD_COUNTS, REFUSED_FILES)
+    tables = (*histories, CLOSINGS, LOAD_COUNTS, REFUSED_FILES)
     in_parallel(warehouse.spark, *(partial(warehouse.compact, table) for table in tables))

@@ -29,7 +29,8 @@ def join_masters(masters: Masters, keep_orphans: bool = False) -> DataFrame:
     """Join each card to its accounts and their clients, if any. Repeated master rows multiply.
 
     With `keep_orphans`, accounts without a card and clients without an account stay too. That is a full outer join,
-    written as inner and anti joins because Spark can split those, but not a full one, whichever side is skewed.
+    written as inner and anti joins because Spark can split those, but not a full one, whichever side is skewed. Each
+    dangling reference gets a blank parent to join with, so no step is built twice.
     """
     accounts = masters.accounts.selectExpr("account AS account_id", "valid_to AS account_valid_to", "client")
     clients = masters.clients.drop("create_dt", "update_dt")
@@ -40,9 +41,12 @@ def join_masters(masters: Masters, keep_orphans: bool = False) -> DataFrame:
     ):
         linked = F.expr(f"{link} = {key}")
         if keep_orphans:
-            without_parent = joined.join(one_row_per_key(parents, key), linked, "left_anti")
-            without_child = parents.join(one_row_per_key(children, link), linked, "left_anti")
-            joined = union_all([joined.join(parents, linked), without_parent, without_child])
+            references = one_row_per_key(children.where(f"{link} IS NOT NULL"), link)
+            dangling = references.join(parents.select(key).distinct(), linked, "left_anti").toDF(key)
+            no_reference = parents.sparkSession.sql(f"SELECT string(NULL) AS {key}")
+            padded = union_all([parents.where(f"{key} IS NOT NULL"), dangling, no_reference])
+            without_child = parents.join(references, linked, "left_anti")
+            joined = union_all([joined.join(padded, F.expr(f"{link} <=> {key}")), without_child])
         else:
             joined = joined.join(parents, linked, "left")
     return joined.selectExpr(*_COLUMNS)

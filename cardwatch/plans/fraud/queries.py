@@ -19,9 +19,9 @@ def _document_alerts(inputs: Inputs, rule: rules.DocumentRule, blacklist: DataFr
 
 def _amount_alerts(inputs: Inputs, rule: rules.AmountProbing) -> DataFrame:
     transactions = inputs.transactions()
-    traffic = Traffic.of(transactions)
+    traffic = Traffic.of_cards(transactions)
     hits = scoring.daily_hits(transactions, None, traffic, [rule])
-    return scoring.sequence_alerts(hits, join_masters(inputs.masters()), traffic)
+    return scoring.sequence_alerts(hits, join_masters(inputs.masters()), traffic, [rule])
 
 
 def card_holders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def fraud_city_change(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     transactions, terminals, traffic = staged.sequence_inputs(inputs)
     hits = scoring.daily_hits(transactions, terminals, traffic, [rules.CITY_CHANGE])
-    return scoring.sequence_alerts(hits, join_masters(inputs.masters()), traffic)
+    return scoring.sequence_alerts(hits, join_masters(inputs.masters()), traffic, [rules.CITY_CHANGE])
 
 
 def fraud_amount_probing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def fraud_amount_falling(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the measures behind the amount rule for every outgoing transaction, to tune it or explain an alert."""
     transactions, rule = Inputs(spark, data_dir).transactions(), rules.AMOUNT_PROBING
-    measured = scoring.sequence_measures(transactions, Traffic.of(transactions).timeline("file_date"), rule)
+    measured = scoring.sequence_measures(transactions, Traffic.of_cards(transactions).timeline("file_date"), rule)
     return measured.selectExpr(
         "file_date",
         "card_num",

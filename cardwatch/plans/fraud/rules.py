@@ -16,6 +16,10 @@ EXPIRED_ACCOUNT_EVENT = "не действующий договор"
 CITY_CHANGE_EVENT = "в разных городах в течение одного часа"
 AMOUNT_PROBING_EVENT = "4 убывающие транзакции с одной успешной в течение 20 минут"
 
+# Whom a hit is reported for if its card has several holder rows: each, the greatest by passport, name and phone, or
+# nobody, which leaves the hit out of the report.
+SeveralHolders = Literal["each", "greatest", "nobody"]
+
 
 @dataclass(frozen=True)
 class DocumentRule:
@@ -43,6 +47,7 @@ class CityChange:
     limit: timedelta = timedelta(hours=1)
     name: str = "city_change"
     event_type: str = CITY_CHANGE_EVENT
+    several_holders: SeveralHolders = "greatest"
     outgoing_only: ClassVar[bool] = False
 
     @property
@@ -80,6 +85,7 @@ class AmountProbing:
     span: timedelta = timedelta(minutes=20)
     name: str = "amount_probing"
     event_type: str = AMOUNT_PROBING_EVENT
+    several_holders: SeveralHolders = "nobody"
     attempts: ClassVar[int] = 4
     outgoing_only: ClassVar[bool] = True
 
@@ -129,7 +135,7 @@ SequenceRule = CityChange | AmountProbing
 
 CITY_CHANGE = CityChange()
 AMOUNT_PROBING = AmountProbing()
-AMOUNT_FALLING = AmountProbing("falling", comparisons=3, name="amount_falling")
+AMOUNT_FALLING = AmountProbing("falling", comparisons=3, name="amount_falling", several_holders="each")
 
 
 @dataclass(frozen=True)

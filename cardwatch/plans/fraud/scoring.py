@@ -9,8 +9,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from cardwatch.functions.clock import OPEN_END, ORIGIN, load_time
-from cardwatch.functions.expressions import text_literal, window
-from cardwatch.operators.grouping import summarize, union_all
+from cardwatch.functions.expressions import text_array, text_literal, window
+from cardwatch.operators.grouping import greatest_per_key, summarize, union_all
 from cardwatch.operators.history import valid_at
 from cardwatch.operators.timelines import LookBack, Timeline, look_back
 from cardwatch.plans.fraud.holders import PERSON
@@ -138,10 +138,22 @@ def daily_hits(
     return sequence_hits(transactions, traffic.timeline("file_date"), rules)
 
 
-def sequence_alerts(hits: DataFrame, holders: DataFrame, traffic: Traffic) -> DataFrame:
-    """Name the holders of each hit's card. A hit on an unknown card stays, without a person."""
-    named = traffic.join_by_card(hits, holders.selectExpr("card_num", *PERSON))
-    return named.selectExpr(
+def sequence_alerts(hits: DataFrame, holders: DataFrame, traffic: Traffic, rules: Sequence[SequenceRule]) -> DataFrame:
+    """Name the holder of each hit's card, or of several those that its rule asks for. An unknown card has no person."""
+
+    def reports_for(choice: str) -> str:
+        names = [rule.name for rule in rules if rule.several_holders == choice]
+        return f"array_contains({text_array(names)}, rule_name)" if names else "false"
+
+    people = holders.selectExpr("card_num", *PERSON)
+    forms = {
+        True: people.selectExpr("*", "1L AS holder_count"),
+        False: greatest_per_key(people, ["card_num"], people.columns[1:], "count(*) AS holder_count"),
+    }
+    in_use = sorted({rule.several_holders == "each" for rule in rules})
+    candidates = union_all(forms[one_each].selectExpr("*", f"{one_each} AS one_each") for one_each in in_use)
+    named = traffic.join_by_card(hits, candidates, condition=f"one_each = {reports_for('each')}")
+    return named.where(f"({reports_for('nobody')} AND holder_count > 1) IS NOT TRUE").selectExpr(
         "transaction_date AS event_dt",
         "passport",
         "fio",
@@ -167,7 +179,7 @@ def fraud_report(
         alerts.append(document_alerts(transactions, holders, rules.documents, blacklist_history))
     if rules.sequences:
         hits = daily_hits(transactions, terminals_history, traffic, rules.sequences)
-        alerts.append(sequence_alerts(hits, holders, traffic).selectExpr(*ALERT.names))
+        alerts.append(sequence_alerts(hits, holders, traffic, rules.sequences).selectExpr(*ALERT.names))
     return union_all(alerts)
 
 

@@ -1,4 +1,4 @@
--- uses: sequence_hits, card_holders
+-- uses: sequence_hits, reported_holders
 SELECT rule_name, transaction_date AS event_dt, passport_num AS passport, full_name AS fio, phone,
     if(
         rule_name = 'city_change',
@@ -7,4 +7,5 @@ SELECT rule_name, transaction_date AS event_dt, passport_num AS passport, full_n
     ) AS event_type,
     (file_date + 1)::TIMESTAMP AS report_dt, transaction_id, card_num
 FROM sequence_hits
-LEFT JOIN card_holders USING (card_num)
+LEFT JOIN reported_holders USING (card_num, rule_name)
+WHERE withheld IS NOT TRUE

@@ -1,5 +1,6 @@
 """The bank's snapshot dimensions and their stored histories."""
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -55,7 +56,7 @@ class StoredHistory:
             f"{dimension.name}_quarantine", record(dimension.schema, file_date=DATE, reason=TEXT, row_count=LONG)
         )
 
-    def merge(self, feed: Feed) -> None:
+    def merge(self, feed: Feed, marks: Collection[str] = ()) -> None:
         """Merge the snapshots that are not in the history yet, in date order, all or nothing."""
         merged = self.warehouse.dates(self.table)
         new = feed.without(merged)
@@ -64,28 +65,34 @@ class StoredHistory:
         if merged and new.dates[0] < merged[-1]:
             raise ValueError(f"{self.table.name} is already at {merged[-1]}; use repair() to add {new.dates[0]}")
         live = latest_state(self.changes(), self.dimension) if merged else None
-        with self.warehouse.load(new.dates) as load:
+        with self.warehouse.load(new.dates, marks) as load:
             load.write_all({self.table: self._changes_in(new, live), self.quarantine: self._unused_rows(new)})
 
     def repair(self, feed: Feed) -> None:
-        """Merge snapshots that turned up after later ones, as if they had come on time.
+        """Merge snapshots that turned up after later ones, as if they had come on time. The feed must hold both."""
+        if late := feed.without(self.warehouse.dates(self.table)).dates:
+            self.restate(feed.on(day for day in feed.dates if day >= late[0]))
 
-        A history forgets the listings that changed nothing, and a late snapshot can make those matter. So the feed
-        must hold the later snapshots too. They are compared again, while earlier changes are kept as they are.
+    def restate(self, feed: Feed, marks: Collection[str] = ()) -> None:
+        """Derive the history anew from the feed's first date on, and keep earlier changes as they are.
+
+        A history forgets the listings that changed nothing, and a late or completed snapshot can make those matter. So
+        the feed must hold all later snapshots too. If the history has none of its dates yet, this is a plain merge.
         """
         merged = self.warehouse.dates(self.table)
-        late = feed.without(merged)
-        if not late.dates:
+        kept_dates = [day for day in merged if day < feed.dates[0]]
+        if kept_dates == merged:
+            self.merge(feed, marks)
             return
-        replayed = feed.on(day for day in feed.dates if day >= late.dates[0])
-        kept_dates = [day for day in merged if day < late.dates[0]]
-        if lacking := sorted(set(merged).difference(kept_dates, replayed.dates)):
+        if lacking := sorted(set(merged).difference(kept_dates, feed.dates)):
             raise ValueError(f"repairing {self.table.name} needs the snapshots of {', '.join(map(str, lacking))}")
-        kept = self.warehouse.read(self.table, kept_dates)
-        repaired = union_all([kept, self._changes_in(replayed, latest_state(kept, self.dimension))])
-        with self.warehouse.load(late.dates) as load:
-            load.write_all(append={self.quarantine: self._unused_rows(late)}, replace={self.table: repaired})
-            load.cover(self.table, [*merged, *late.dates])
+        kept, unused = (self.warehouse.read(table, kept_dates) for table in (self.table, self.quarantine))
+        restated = {
+            self.table: union_all([kept, self._changes_in(feed, latest_state(kept, self.dimension))]),
+            self.quarantine: union_all([unused, self._unused_rows(feed)]),
+        }
+        with self.warehouse.load([*kept_dates, *feed.dates], marks) as load:
+            load.write_all(replace=restated)
 
     def changes(self) -> DataFrame:
         return self.warehouse.read(self.table)

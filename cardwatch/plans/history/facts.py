@@ -1,81 +1,127 @@
 """Stored transactions: the fact table with every version, and a table of the latest versions only."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from cardwatch.functions.clock import OPEN_END, date_in, load_time
+from cardwatch.functions.clock import OPEN_END, time_in
 from cardwatch.functions.expressions import digest
-from cardwatch.operators.grouping import summarize
-from cardwatch.operators.skew import HotKeys, find_hot_keys
-from cardwatch.operators.versions import number_copies, with_superseding_date
+from cardwatch.operators.grouping import regroup, summarize, union_all
+from cardwatch.operators.skew import find_hot_keys
+from cardwatch.operators.versions import number_copies, supersessions
+from cardwatch.plans.history.runs import Parcels, Timetable, run_marks, runs_of
 from cardwatch.plans.transactions import DATED, PAYLOAD, current_rows, unidentified_rows
-from cardwatch.schemas import DATE, LONG, STAGED_TRANSACTION, TEXT, conform, record
-from cardwatch.sources.feeds import Feed
+from cardwatch.schemas import DATE, LONG, STAGED_TRANSACTION, TEXT, TIME, conform, record
+from cardwatch.session import in_parallel
+from cardwatch.sources.feeds import Feed, distinct_dates
+from cardwatch.storage.scratch import materialize
 from cardwatch.storage.warehouse import Table, Warehouse
 
-VERSIONS = Table("transactions", record(STAGED_TRANSACTION, copy_no=LONG))
-VERSIONS_QUARANTINE = Table("transactions_quarantine", record(STAGED_TRANSACTION, reason=TEXT))
-LOAD_COUNTS = Table("transaction_loads", record(file_date=DATE, rows_received=LONG, rows_loaded=LONG))
+_RECEIVED = record(STAGED_TRANSACTION, create_dttm=TIME, origin=TEXT)
+_CHECKSUM = f"sum(hash({', '.join(PAYLOAD)})) AS checksum"
+_fact_table = partial(Table, once_per_date=False)
 
-LATEST = Table("current_transactions", record(STAGED_TRANSACTION, first_file_date=DATE, delivery_count=LONG))
-LATEST_QUARANTINE = Table("current_transactions_quarantine", record(STAGED_TRANSACTION, reason=TEXT))
+VERSIONS = _fact_table("transactions", record(_RECEIVED, copy_no=LONG), partitioned_by="file_date")
+VERSIONS_QUARANTINE = _fact_table("transactions_quarantine", record(_RECEIVED, reason=TEXT))
+CLOSINGS = _fact_table(
+    "transaction_closings", record(transaction_id=TEXT, create_dttm=TIME, superseded_at=TIME, row_count=LONG)
+)
+LOAD_COUNTS = _fact_table(
+    "transaction_loads", record(file_date=DATE, create_dttm=TIME, rows_received=LONG, rows_loaded=LONG, checksum=LONG)
+)
 
+LATEST = _fact_table("current_transactions", record(STAGED_TRANSACTION, first_file_date=DATE, delivery_count=LONG))
+LATEST_QUARANTINE = _fact_table("current_transactions_quarantine", record(STAGED_TRANSACTION, reason=TEXT))
 
-def append_versions(warehouse: Warehouse, feed: Feed, hot_ids: HotKeys | None = None) -> None:
-    """Load the days that the fact table does not hold yet. Every row with a time becomes a version.
 
-    A load reads no earlier day. Earlier versions of re-sent ids are closed by the same commit all the same, because
-    `read_versions` derives the end of a version from the days that follow it. A caller that knows the `hot_ids`
-    saves the scan that looks for them.
+def append_versions(warehouse: Warehouse, feed: Feed, batch: str | None = None) -> None:
+    """Load what `outstanding_parcels` finds in a feed."""
+    append_parcels(warehouse, outstanding_parcels(warehouse, feed, batch))
+
+
+def outstanding_parcels(warehouse: Warehouse, feed: Feed, batch: str | None = None) -> Parcels:
+    """Give load times to the rows of a feed that the fact table lacks.
+
+    All rows of a named `batch` are new, unless that batch has been loaded. A feed without a name may hold its dates'
+    old rows too, as a staging table does. If those of a known date no longer add up, the surplus is a further parcel.
+    """
+    known = feed.on(() if batch else warehouse.dates(VERSIONS))
+    if known.dates:
+        new, surplus = feed.without(known.dates), _surplus(warehouse, known)
+        feed = Feed(union_all([new.rows, surplus.rows]), tuple(sorted(new.dates + surplus.dates)))
+    return Timetable(runs_of(warehouse, VERSIONS)).parcels(feed, batch)
+
+
+def _surplus(warehouse: Warehouse, feed: Feed) -> Feed:
+    offered = summarize(conform(feed.rows, STAGED_TRANSACTION), ["file_date"], "count(*)", _CHECKSUM)
+    loaded = summarize(warehouse.read(LOAD_COUNTS, feed.dates), ["file_date"], "sum(rows_received)", "sum(checksum)")
+    changed = feed.on(distinct_dates(offered.subtract(loaded)))
+    if not changed.dates:
+        return changed
+    stored = union_all(warehouse.read(table, changed.dates) for table in (VERSIONS, VERSIONS_QUARANTINE))
+    surplus = conform(changed.rows, STAGED_TRANSACTION).exceptAll(conform(stored, STAGED_TRANSACTION))
+    return Feed.of(materialize(surplus))
+
+
+def append_parcels(warehouse: Warehouse, parcels: Parcels) -> None:
+    """Make every row with a time a version, and close the earlier versions of its id, in one commit.
+
+    A retry is known by its batch, or without one by its load time, and adds nothing.
     """
-    new = feed.without(warehouse.dates(VERSIONS))
-    if not new.dates:
+    if not parcels.batch:
+        parcels = parcels.at(set(parcels.runs).difference(runs_of(warehouse, VERSIONS)))
+    if not parcels.runs or parcels.batch in warehouse.marks(VERSIONS):
         return
-    rows = conform(new.rows, STAGED_TRANSACTION)
-    if hot_ids is None:
-        [hot_ids] = find_hot_keys(rows, "transaction_id, transaction_date")
-    counts = summarize(rows, ["file_date"], "count(*) AS rows_received", f"count_if({DATED}) AS rows_loaded")
-    with warehouse.load(new.dates) as load:
-        load.write_all(
-            {
-                VERSIONS: number_copies(rows.where(DATED), crowded=bool(hot_ids)),
-                VERSIONS_QUARANTINE: rows.where(f"NOT {DATED}").selectExpr("*", "'missing_time' AS reason"),
-                LOAD_COUNTS: counts,
-            }
-        )
-
-
-def read_versions(warehouse: Warehouse, scored_dates: Collection[date] = (), since: date = date.min) -> DataFrame:
-    """Return every version with its id, its period and whether its day is among `scored_dates`.
-
-    A version ends one second before the load of the next day that brings its transaction id again. Only later
-    days can end it, so for the versions `since` a date no earlier day is read.
+    rows = conform(parcels.rows, _RECEIVED)
+    dated = rows.where(DATED)
+    totals = ("count(*) AS rows_received", f"count_if({DATED}) AS rows_loaded", _CHECKSUM)
+    bookkeeping = {
+        CLOSINGS: supersessions(dated, warehouse.read(VERSIONS), "transaction_id", "create_dttm"),
+        VERSIONS_QUARANTINE: rows.where(f"NOT {DATED}").selectExpr("*", "'missing_time' AS reason"),
+        LOAD_COUNTS: summarize(rows, ["file_date", "create_dttm"], *totals),
+    }
+
+    def write_versions() -> None:
+        [much_copied] = find_hot_keys(dated, "transaction_id, transaction_date")
+        load.append(VERSIONS, number_copies(dated, crowded=bool(much_copied)))
+
+    with warehouse.load(parcels.dates, run_marks(parcels.runs, parcels.batch)) as load:
+        in_parallel(warehouse.spark, write_versions, partial(load.write_all, bookkeeping))
+
+
+def read_versions(warehouse: Warehouse, scored_runs: Collection[datetime] = (), since: date = date.min) -> DataFrame:
+    """Return the versions `since` a file date, each with its id, its period and whether its run has been scored.
+
+    A version ends one second before the next load that brings its transaction id again. Reading is one scan, and one
+    join with the closings that the loads have stored.
     """
     stored = warehouse.read(VERSIONS, [day for day in warehouse.dates(VERSIONS) if day >= since])
-    [hot_ids] = find_hot_keys(stored, "transaction_id")
-    return with_superseding_date(stored, "transaction_id", hot_ids).selectExpr(
+    version = ["transaction_id", "create_dttm"]
+    ends = regroup(warehouse.read(CLOSINGS), version, "min(superseded_at) AS superseded_at")
+    return stored.join(ends, version, "left").selectExpr(
         f"{digest(VERSIONS.schema.names)} AS version_id",
         *PAYLOAD,
         "file_date",
-        f"{load_time()} AS create_dttm",
-        f"coalesce({load_time('superseded_on')} - INTERVAL 1 SECOND, {OPEN_END}) AS update_dttm",
-        f"{date_in('file_date', scored_dates)} AS fraud_processed",
+        "origin",
+        "create_dttm",
+        f"coalesce(superseded_at - INTERVAL 1 SECOND, {OPEN_END}) AS update_dttm",
+        f"{time_in('create_dttm', scored_runs)} AS fraud_processed",
     )
 
 
-def upsert_latest(warehouse: Warehouse, feed: Feed) -> None:
-    """Upsert the days that the table of latest versions has not taken yet, in any order.
+def upsert_latest(warehouse: Warehouse, feed: Feed, batch: str | None = None) -> None:
+    """Upsert the days that the table of latest versions has not taken yet, in any order, or all rows of a new `batch`.
 
-    Only the new days' winners are written. `read_latest` lets them override older rows, so an upsert costs what the
+    Only the new rows' winners are written. `read_latest` lets them override older rows, so an upsert costs what the
     day costs and not what the table costs.
     """
-    new = feed.without(warehouse.dates(LATEST))
-    if not new.dates:
+    new = feed if batch else feed.without(warehouse.dates(LATEST))
+    if not new.dates or batch in warehouse.marks(LATEST):
         return
     winners = current_rows(new.rows, "min(file_date) AS first_file_date", "count(*) AS delivery_count")
-    with warehouse.load(new.dates) as load:
+    with warehouse.load(new.dates, [batch] if batch else []) as load:
         load.write_all({LATEST: winners, LATEST_QUARANTINE: unidentified_rows(new.rows)})
 
 

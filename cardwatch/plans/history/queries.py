@@ -26,9 +26,15 @@ from cardwatch.storage.warehouse import Warehouse
 _END_AS_TEXT = "string(end_dttm) AS end_dttm"
 
 
+def _past_then_newest(feed: Feed) -> list[Feed]:
+    """Cut a feed as a new warehouse meets it: all past dates in one pass, then the newest against what is stored."""
+    return [feed.on(feed.dates[:-1]), feed.on(feed.dates[-1:])]
+
+
 def _merged(feed: Feed, dimension: Dimension) -> StoredHistory:
     stored = StoredHistory(Warehouse.temporary(feed.rows.sparkSession), dimension)
-    stored.merge(feed)
+    for part in _past_then_newest(feed):
+        stored.merge(part)
     return stored
 
 
@@ -104,7 +110,8 @@ def terminal_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transaction files into the fact table, where a re-sent id closes its earlier versions."""
     warehouse = Warehouse.temporary(spark)
-    facts.append_versions(warehouse, Feed.of(Inputs(spark, data_dir).transactions()))
+    for part in _past_then_newest(Feed.of(Inputs(spark, data_dir).transactions())):
+        facts.append_versions(warehouse, part)
     versions = facts.read_versions(warehouse)
     return versions.selectExpr(*PAYLOAD, "create_dttm", "string(update_dttm) AS update_dttm", "fraud_processed")
 
@@ -112,7 +119,8 @@ def transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the transaction files into a table that holds each id's latest version."""
     warehouse = Warehouse.temporary(spark)
-    facts.upsert_latest(warehouse, Feed.of(Inputs(spark, data_dir).transactions()))
+    for part in _past_then_newest(Feed.of(Inputs(spark, data_dir).transactions())):
+        facts.upsert_latest(warehouse, part)
     return facts.read_latest(warehouse)
 
 

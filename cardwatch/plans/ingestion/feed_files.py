@@ -41,7 +41,7 @@ class FeedReader:
     def parse_into(self, load: Load, deliveries: DataFrame) -> None:
         """Add the good rows of every file to a load, whatever else the file holds."""
         parsed = self.parse(self.files(deliveries), "file_bytes")
-        load.append_split(parsed, {self.rows: "reason IS NULL", self.quarantine: "true"})
+        load.route(parsed, {self.rows: "reason IS NULL", self.quarantine: "true"})
 
     def ingest(self, warehouse: Warehouse, deliveries: DataFrame) -> None:
         """Store the deliveries that have left neither rows nor faults in the warehouse so far."""

@@ -22,7 +22,8 @@ def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     with warehouse.load() as load:
         archives.unpack_new_archives(warehouse, load, Inputs(spark, data_dir).read("feed_archives"))
-    return warehouse.read(archives.MEMBERS).selectExpr("archive_name", "member_path", "size_bytes", "sha256")
+    members = archives.members_of(warehouse.read(archives.MEMBER_CHUNKS))
+    return members.selectExpr("archive_name", "member_path", "size_bytes", "sha256")
 
 
 def read_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:

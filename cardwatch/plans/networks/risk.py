@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cardwatch.operators.graphs import bipartite_rank
-from cardwatch.plans.transactions import Traffic, confirmed_fraud
+from cardwatch.plans.transactions import confirmed_fraud
 from cardwatch.session import in_parallel
 from cardwatch.storage.scratch import materialize
 
@@ -18,10 +18,12 @@ def propagate_risk(
 ) -> DataFrame:
     """Share a total risk of 1 among the cards with confirmed fraud, and let it flow along card-terminal visits."""
     visits = transactions.select("card_num", "terminal").dropna().distinct()
-    edges, traffic = in_parallel(
-        transactions.sparkSession, partial(materialize, visits.toDF("a", "b")), partial(Traffic.of, transactions)
+    edges, frauds = in_parallel(
+        transactions.sparkSession,
+        partial(materialize, visits.toDF("a", "b")),
+        partial(confirmed_fraud, transactions, reviews),
     )
-    defrauded = confirmed_fraud(transactions, reviews, traffic).selectExpr("card_num AS node").distinct()
+    defrauded = frauds.selectExpr("card_num AS node").distinct()
     return bipartite_rank(edges, defrauded, damping, steps).selectExpr(
         "IF(side = 'a', 'card', 'terminal') AS kind", "node AS node_id", "degree", "score AS risk"
     )

@@ -30,7 +30,7 @@ def store_card_sketches(warehouse: Warehouse, feed: Feed, terminal_snapshots: Da
     if not new.dates:
         return
     located = with_listed_city(
-        new.rows.where(f"{DATED} AND card_num IS NOT NULL"), terminal_snapshots, Traffic.of(new.rows)
+        new.rows.where(f"{DATED} AND card_num IS NOT NULL"), terminal_snapshots, Traffic.of_terminals(new.rows)
     )
     sketches = summarize(
         located.where("city IS NOT NULL"),

@@ -30,10 +30,8 @@ DETAILS = tuple(name for name in PAYLOAD if name != "transaction_id")
 TIE_BREAKERS = ("transaction_id", "amount", "oper_type", "oper_result", "terminal")
 
 # What `Traffic` profiles, by the name of its field.
-_PROFILED_KEYS = {
+_CARD_KEYS = {
     "cards": "card_num",
-    "terminals": "terminal",
-    "ids": "transaction_id",
     "days": EVENT_DATE,
     "card_files": "card_num, file_date",
     "card_hours": f"card_num, {period_number('transaction_date', HOUR)}",
@@ -45,11 +43,10 @@ _BURST_SHARE = 0.25
 
 @dataclass(frozen=True)
 class Traffic:
-    """The cards, terminals and ids that carry too many transactions for one task, such as a pooled company card."""
+    """The cards and terminals that carry too many transactions for one task, such as a pooled company card."""
 
     cards: HotKeys = field(default_factory=HotKeys)
     terminals: HotKeys = field(default_factory=HotKeys)
-    ids: HotKeys = field(default_factory=HotKeys)
     days: HotKeys = field(default_factory=HotKeys)
     card_files: HotKeys = field(default_factory=HotKeys)
     card_hours: HotKeys = field(default_factory=HotKeys)
@@ -57,7 +54,22 @@ class Traffic:
 
     @classmethod
     def of(cls, transactions: DataFrame) -> Self:
-        return cls(**dict(zip(_PROFILED_KEYS, find_hot_keys(transactions.where(DATED), *_PROFILED_KEYS.values()))))
+        """Profile cards and terminals in one scan of four columns."""
+        return cls._profile(transactions, _CARD_KEYS | {"terminals": "terminal"})
+
+    @classmethod
+    def of_cards(cls, transactions: DataFrame) -> Self:
+        """Profile only what timelines and joins by card need."""
+        return cls._profile(transactions, _CARD_KEYS)
+
+    @classmethod
+    def of_terminals(cls, transactions: DataFrame) -> Self:
+        """Profile only what joins by terminal need."""
+        return cls._profile(transactions, {"terminals": "terminal"})
+
+    @classmethod
+    def _profile(cls, transactions: DataFrame, keys: dict[str, str]) -> Self:
+        return cls(**dict(zip(keys, find_hot_keys(transactions.where(DATED), *keys.values()))))
 
     def timeline(self, *scope: str, ties: tuple[str, ...] = TIE_BREAKERS) -> Timeline:
         """Each card's transactions in order, kept apart by the columns in `scope`."""
@@ -97,10 +109,11 @@ def verdicts(reviews: DataFrame) -> DataFrame:
     return latest.selectExpr("transaction_id", "is_fraud")
 
 
-def confirmed_fraud(transactions: DataFrame, reviews: DataFrame, traffic: Traffic) -> DataFrame:
+def confirmed_fraud(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
     """Return the rows, of any version, whose id has the verdict that it is fraud."""
     frauds = verdicts(reviews).where("is_fraud")
-    return lookup(transactions, frauds, "transaction_id", traffic.ids, spread_by="card_num", how="left_semi")
+    [hot_ids] = find_hot_keys(transactions, "transaction_id")
+    return lookup(transactions, frauds, "transaction_id", hot_ids, spread_by="card_num", how="left_semi")
 
 
 def with_listed_city(transactions: DataFrame, terminal_snapshots: DataFrame, traffic: Traffic) -> DataFrame:

@@ -15,6 +15,7 @@ from cardwatch.operators.grouping import summarize, union_all
 from cardwatch.schemas import TRANSACTION
 from cardwatch.session import task_count
 from cardwatch.sources.feed_names import TRANSACTIONS, file_name, with_feed_and_date
+from cardwatch.sources.folders import ORIGIN, empty_files
 from cardwatch.storage.scratch import materialize
 
 UNREADABLE_FILE = "unreadable_file"
@@ -36,45 +37,75 @@ def parse_transaction_files(files: DataFrame, content: str) -> DataFrame:
     with line number 0. Lines are dealt out in chunks, so a large file is parsed by many tasks.
     """
     carried = [name for name in files.columns if name != content]
-    text = f"try_validate_utf8(CAST({content} AS STRING))"
-    split = files.selectExpr(*carried, rf"split({text}, '\n') AS _lines")
-    bound = _with_layout(split, "_lines[0]")
+    texts = files.selectExpr(*carried, f"try_validate_utf8(CAST({content} AS STRING)) AS _text")
+    some_lines = rf"r'(?:[^\n]*+\n|[^\n]++){{1,{LINES_PER_CHUNK}}}+'"
+    chunks = texts.selectExpr("*", r"substring_index(_text, '\n', 1) AS header").selectExpr(
+        *carried, "header", f"posexplode_outer(regexp_extract_all(_text, {some_lines}, 0)) AS (_chunk_no, chunk)"
+    )
+    first_line_no = f"coalesce(_chunk_no, 0) * {LINES_PER_CHUNK}L + 1 AS first_line_no"
+    return parse_transaction_chunks(chunks.selectExpr(*carried, "header", "chunk", first_line_no))
+
+
+def parse_transaction_chunks(chunks: DataFrame) -> DataFrame:
+    """Do the same for files that come as `chunk`s of whole lines, each with the `header` and its `first_line_no`.
 
-    # A file without a layout keeps one null chunk, and so one null line, which reports it.
-    starts = f"sequence(2, size(_lines) + 1, {LINES_PER_CHUNK})"
-    chunks = f"IF(_positions IS NULL, NULL, transform({starts}, start -> slice(_lines, start, {LINES_PER_CHUNK})))"
+    A chunk that is not UTF-8 gives a row with line number 0 too, which refuses its file.
+    """
+    carried = [name for name in chunks.columns if name not in ("chunk", "header", "first_line_no")]
+    spread = chunks.repartition(task_count(chunks.sparkSession), *carried, "first_line_no")
+    header = "IF(is_valid_utf8(string(chunk)), try_validate_utf8(string(header)), NULL) AS _header"
+    bound = _with_layout(spread.selectExpr("*", header), "_header")
+
+    # A chunk without a layout keeps one null line, which reports it.
+    reports = "first_line_no = 1 OR NOT is_valid_utf8(string(chunk))"
+    lines = rf"CASE WHEN _positions IS NOT NULL THEN split(string(chunk), '\n') WHEN {reports} THEN array(NULL) END"
     layout = [*carried, "_positions", "_width"]
-    lines = (
-        bound.selectExpr(*layout, f"posexplode_outer({chunks}) AS (_chunk_no, _chunk)")
-        .repartition(task_count(files.sparkSession), *carried, "_chunk_no")
-        .selectExpr(*layout, "_chunk_no", "posexplode_outer(_chunk) AS (_offset, _line)")
-        .selectExpr(*layout, f"coalesce(_chunk_no * {LINES_PER_CHUNK}L + _offset + 2, 0) AS line_no", "_line")
+    numbered = bound.selectExpr(*layout, "first_line_no", f"posexplode({lines}) AS (_offset, _line)").selectExpr(
+        *layout, "IF(_positions IS NULL, 0, first_line_no + _offset) AS line_no", "_line"
     )
-    return _parse_lines(lines, [*carried, "line_no"])
+    return _parse_lines(numbered.where("line_no != 1"), [*carried, "line_no"])
 
 
-def scan_transaction_files(spark: SparkSession, folder: str, dates: Collection[date], *per_file: str) -> DataFrame:
+def scan_transaction_files(spark: SparkSession, folder: str, dates: Collection[date]) -> DataFrame:
     """Parse the transaction files of some dates in and below a folder, in splits, so that no task reads a whole file.
 
-    Rows have a `file_path`, a `file_date` and the columns `per_file`, which are SQL over Spark's `_metadata`. Otherwise
-    they are those of `parse_transaction_files`. But a split cannot know its line numbers, so there are none, and any
-    line that repeats the header is skipped along with it.
+    Rows have a `file_path`, an `origin` and a `file_date`. Otherwise they are those of `parse_transaction_files`, but
+    without line numbers, which a split cannot know.
     """
+    is_wanted = F.substring_index("file_path", "/", -1).isin([file_name(TRANSACTIONS, day) for day in dates])
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    wanted = text.where(F.col("_metadata.file_name").isin([file_name(TRANSACTIONS, day) for day in dates]))
-    lines = wanted.selectExpr("_metadata.file_path", "value AS _line")
-
-    # A first pass finds each file's header and checks its encoding. Of later splits it keeps only invalid lines.
-    starts = wanted.where("_metadata.file_block_start = 0 OR NOT is_valid_utf8(value)").selectExpr(
-        "_metadata.file_path", *per_file, "value", "monotonically_increasing_id() AS _read_order"
+    lines = text.selectExpr("_metadata.file_path", ORIGIN, "value AS _line", "_metadata.file_block_start AS _start")
+    lines = lines.where(is_wanted)
+    headers = union_all([_headers(lines), empty_files(spark, folder).where(is_wanted)])
+    files = materialize(_with_layout(with_feed_and_date(headers, "file_path"), "_header"))
+
+    # No split knows which line is the first. So all that equal the header go, and all but one of them are put back.
+    readable = files.where("_positions IS NOT NULL")
+    bound = lines.join(readable, ["file_path", "origin"]).where("_line != _header")
+    repeats = readable.selectExpr("*", "explode(array_repeat(_header, int(_header_copies) - 1)) AS _line")
+    every_line = union_all([bound, repeats, files.where("_positions IS NULL")])
+    return _parse_lines(every_line, ["file_path", "origin", "file_date"])
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Find each file's `_header`, which is null if any line is not UTF-8, and count its `_header_copies`."""
+    like_header = f"""contains(replace(_line, '"'), '{TRANSACTION.names[0]}')"""
+    telling = lines.where(f"_start = 0 OR NOT is_valid_utf8(_line) OR {like_header}").selectExpr(
+        "*", "IF(_start = 0, monotonically_increasing_id(), NULL) AS _read_order"
+    )
+    candidates = summarize(
+        telling,
+        ["file_path", "origin", f"IF({like_header}, _line, NULL) AS _line"],
+        "count(*) AS copies",
+        "min(_read_order) AS _read_order",
+        "bool_and(is_valid_utf8(_line)) AS valid",
+    )
+    return summarize(
+        candidates,
+        ["file_path", "origin"],
+        "IF(bool_and(valid), min_by(_line, _read_order), NULL) AS _header",
+        "min_by(copies, _read_order) AS _header_copies",
     )
-    header = "IF(bool_and(is_valid_utf8(value)), min_by(value, _read_order), NULL) AS _header"
-    headers = with_feed_and_date(summarize(starts, starts.columns[:-2], header), "file_path")
-    files = materialize(_with_layout(headers, "_header"))
-    carried = [*starts.columns[:-2], "file_date"]
-
-    bound = lines.join(files.where("_positions IS NOT NULL"), "file_path").where("_line != _header")
-    return _parse_lines(union_all([bound, files.where("_positions IS NULL")]), carried)
 
 
 def file_faults(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:

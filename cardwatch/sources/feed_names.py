@@ -19,6 +19,11 @@ def file_name(feed: str, day: date) -> str:
     return f"{feed}_{day.day:02}{day.month:02}{day.year:04}{EXTENSIONS[feed]}"
 
 
+def name_pattern(feed: str) -> re.Pattern:
+    """Match the end of a path that is shaped like a file of the feed."""
+    return re.compile(rf"(^|/){feed}_[0-9]{{8}}{re.escape(EXTENSIONS[feed])}\Z")
+
+
 def with_feed_and_date(files: DataFrame, path: str) -> DataFrame:
     """Add `feed` and `file_date` from the part of the column `path` after the last slash.
 

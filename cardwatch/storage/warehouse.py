@@ -26,7 +26,7 @@ from cardwatch.storage.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-_LOG_SCHEMA = "sequence LONG, table STRING, load_id STRING, replaces BOOLEAN, dates ARRAY<DATE>"
+_LOG_SCHEMA = "sequence LONG, table STRING, load_id STRING, replaces BOOLEAN, dates ARRAY<DATE>, marks ARRAY<STRING>"
 
 
 @dataclass(frozen=True)
@@ -35,21 +35,24 @@ class Table:
 
     Attributes:
         once_per_date: Whether one load brings all rows of a business date, so that a second would double them.
+        partitioned_by: A column that gets a folder per value within each load, so that readers skip the other values.
     """
 
     name: str
     schema: StructType
     once_per_date: bool = True
+    partitioned_by: str | None = None
 
 
 @dataclass(frozen=True)
 class LogEntry:
-    """One table's part in a load, and the business dates that the load covers."""
+    """One table's part in a load, the business dates that it covers, and `marks` that name the work it has done."""
 
     table: str
     load_id: str
     replaces: bool
     dates: tuple[date, ...]
+    marks: tuple[str, ...]
 
 
 class Warehouse:
@@ -68,18 +71,35 @@ class Warehouse:
         """Open an empty warehouse in scratch space."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def load(self, dates: Collection[date] = ()) -> "Load":
-        """Begin a load that covers the given business dates. As a context manager it commits on success."""
-        return Load(self, tuple(sorted(dates)))
+    def load(self, dates: Collection[date] = (), marks: Collection[str] = ()) -> "Load":
+        """Begin a load that covers the given business dates. As a context manager it commits on success.
+
+        A table takes each of the `marks` only once, so a job can tell a retry from new work by them.
+        """
+        return Load(self, tuple(sorted(dates)), tuple(marks))
 
     def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
         """Return a table's committed rows, or only those whose `file_date` is among `dates`."""
         loads = self.loads(table)
         if dates is None:
-            return self._read_loads(table, [entry.load_id for entry in loads])
+            return self.read_loads(table, loads)
         wanted = set(dates)
-        load_ids = [entry.load_id for entry in loads if wanted.intersection(entry.dates)]
-        return self._read_loads(table, load_ids).where(date_in("file_date", sorted(wanted)))
+        covering = [entry for entry in loads if wanted.intersection(entry.dates)]
+        return self.read_loads(table, covering).where(date_in("file_date", sorted(wanted)))
+
+    def read_loads(self, table: Table, loads: Collection[LogEntry]) -> DataFrame:
+        """Return the rows that some loads wrote to a table."""
+        if not loads:
+            return no_rows(self.spark, table.schema)
+        folders = [self.folder(table, entry.load_id) for entry in loads]
+        if not table.partitioned_by:
+            return self.spark.read.schema(table.schema).parquet(*folders)
+        reader = self.spark.read.schema(record(table.schema, load_id=TEXT))
+        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders).selectExpr(*table.schema.names)
+
+    def marks(self, table: Table) -> set[str]:
+        """Return all marks that a table has ever taken, also with loads that have since been replaced."""
+        return {mark for entry in self._log() if entry.table == table.name for mark in entry.marks}
 
     def dates(self, table: Table) -> list[date]:
         """Return the business dates that a table has taken in, ascending, even those that brought no rows."""
@@ -106,11 +126,6 @@ class Warehouse:
         used = {self.folder(table, entry.load_id) for entry in self.loads(table)}
         return [path for name in base.names() if (path := f"{base.path}/{name}") not in used]
 
-    def _read_loads(self, table: Table, load_ids: list[str]) -> DataFrame:
-        if not load_ids:
-            return no_rows(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*(self.folder(table, load_id) for load_id in load_ids))
-
     def _next_log_name(self) -> str:
         return f"{self._commits:09d}.json"
 
@@ -120,7 +135,10 @@ class Warehouse:
             if self._log_folder.contains(self._next_log_name()):
                 stored = self.spark.read.schema(_LOG_SCHEMA).json(self._log_folder.path, mode="FAILFAST")
                 lines = sorted(stored.collect(), key=lambda line: line.sequence)
-                self._entries = [LogEntry(line.table, line.load_id, line.replaces, tuple(line.dates)) for line in lines]
+                self._entries = [
+                    LogEntry(line.table, line.load_id, line.replaces, tuple(line.dates), tuple(line.marks or ()))
+                    for line in lines
+                ]
                 self._commits = lines[-1].sequence + 1
             return self._entries
 
@@ -129,8 +147,10 @@ class Warehouse:
         with self._lock:
             known = self._log()
             for table, entry in written.items():
-                taken = set(self.dates(table)).intersection(entry.dates)
-                if taken and table.once_per_date and not entry.replaces:
+                taken = self.marks(table).intersection(entry.marks)
+                if table.once_per_date and not entry.replaces:
+                    taken.update(map(str, set(self.dates(table)).intersection(entry.dates)))
+                if taken:
                     raise RuntimeError(f"another run has loaded {min(taken)} into {entry.table} in the meantime")
             lines = (json.dumps({"sequence": self._commits} | asdict(entry), default=str) for entry in entries)
             self._log_folder.publish_text("\n".join(lines), self._next_log_name())
@@ -143,9 +163,10 @@ class Warehouse:
 class Load:
     """Writes to one or more tables that become visible together. Each table is written at most once."""
 
-    def __init__(self, warehouse: Warehouse, dates: tuple[date, ...]):
+    def __init__(self, warehouse: Warehouse, dates: tuple[date, ...], marks: tuple[str, ...]):
         self.id = uuid4().hex
         self.dates = dates
+        self.marks = marks
         self._warehouse = warehouse
         self._entries: dict[Table, LogEntry] = {}
 
@@ -163,8 +184,8 @@ class Load:
         replacements = [partial(self.replace, table, rows) for table, rows in (replace or {}).items()]
         in_parallel(self._warehouse.spark, *appends, *replacements)
 
-    def append_split(self, rows: DataFrame, conditions: Mapping[Table, str]) -> None:
-        """Append each row to the first table whose condition it meets, computing the rows only once.
+    def route(self, rows: DataFrame, conditions: Mapping[Table, str], replaces: bool = False) -> None:
+        """Write each row to the first table whose condition it meets, computing the rows only once.
 
         This is how good and bad rows part after an expensive parse. Columns of one name must agree in type.
         """
@@ -181,15 +202,20 @@ class Load:
                 folder.move_from(f"{parts.path}/{part}")
             else:
                 folder.create()
-            self._entries[table] = LogEntry(table.name, self.id, False, self.dates)
+            self._enter(table, replaces)
 
-    def cover(self, table: Table, dates: Collection[date]) -> None:
-        """State the dates of one written table, where they could not be known when the load began."""
-        self._entries[table] = replace(self._entries[table], dates=tuple(sorted(dates)))
+    def append_nothing(self, table: Table) -> None:
+        """Give a table this load's dates and marks, without the cost of a Spark job."""
+        Folder(self._warehouse.spark, self._warehouse.folder(table, self.id)).create()
+        self._enter(table, replaces=False)
+
+    def cover(self, table: Table, dates: Collection[date], marks: Collection[str] = ()) -> None:
+        """State the dates and further marks of one written table, where they could not be known when the load began."""
+        self._entries[table] = replace(self._entries[table], dates=tuple(sorted(dates)), marks=(*self.marks, *marks))
 
     def written(self, table: Table) -> DataFrame:
         """Read back what this load wrote to a table, to build on it without computing it again."""
-        return self._warehouse._read_loads(table, [self.id])
+        return self._warehouse.read_loads(table, [self._entries[table]])
 
     def commit(self) -> None:
         if self._entries:
@@ -197,8 +223,11 @@ class Load:
             self._entries = {}
 
     def _write(self, table: Table, rows: DataFrame, replaces: bool) -> None:
-        _writer(rows, table.schema).parquet(self._warehouse.folder(table, self.id))
-        self._entries[table] = LogEntry(table.name, self.id, replaces, self.dates)
+        _writer(rows, table.schema).parquet(self._warehouse.folder(table, self.id), partitionBy=table.partitioned_by)
+        self._enter(table, replaces)
+
+    def _enter(self, table: Table, replaces: bool) -> None:
+        self._entries[table] = LogEntry(table.name, self.id, replaces, self.dates, self.marks)
 
     def __enter__(self) -> Self:
         return self

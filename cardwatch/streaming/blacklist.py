@@ -70,7 +70,7 @@ class BlacklistScreening(DatedStreamJob):
         spark, transactions = self.warehouse.spark, pick_feed(feed.rows, feed_names.TRANSACTIONS).where(DATED)
         with passing_scratch_folder(spark) as folder, self.warehouse.load(feed.dates) as load:
             listed_cards, traffic = in_parallel(
-                spark, lambda: materialize(self._listed_cards(feed), folder), partial(Traffic.of, transactions)
+                spark, lambda: materialize(self._listed_cards(feed), folder), partial(Traffic.of_cards, transactions)
             )
             own_list = f"{latest_on_or_before(self.warehouse.dates(self.lists), 'file_date')} = list_date"
             load.append(self.output, traffic.join_by_card(transactions, listed_cards, condition=own_list, how="inner"))

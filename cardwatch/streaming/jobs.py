@@ -9,21 +9,20 @@ which a pooled card would overwhelm, and a watermark would hold back the last re
 A micro-batch is not cached between its uses, because scanning its Parquet files again is faster.
 """
 
-import logging
 from abc import ABC, abstractmethod
+from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cardwatch.functions.clock import date_in
 from cardwatch.plans.transactions import EVENT_DATE
 from cardwatch.schemas import STAGED_TRANSACTION, TEXT, record
 from cardwatch.sources.feeds import Feed
 from cardwatch.storage.warehouse import Table, Warehouse
 
-logger = logging.getLogger(__name__)
-
 SET_ASIDE_ROW = record(STAGED_TRANSACTION, reason=TEXT)
 
 
@@ -50,8 +49,24 @@ class StreamJob(ABC):
         self.warehouse = warehouse
 
     @abstractmethod
-    def step(self, rows: DataFrame) -> None:
-        """Take one micro-batch. Taking it again must change nothing."""
+    def step(self, rows: DataFrame, batch: str) -> None:
+        """Take one micro-batch. Taking it again, under the same name `batch`, must change nothing."""
+
+    @property
+    def overdue(self) -> Table:
+        """The rows that came too late for the job to use, with a `reason`."""
+        return Table(f"{self.output.name}_overdue", record(self.schema, reason=TEXT))
+
+    def set_overdue_aside(self, rows: DataFrame | None, batch: str) -> None:
+        """Record a batch's overdue rows, if any, before its other work. A retry would take its own rows for overdue."""
+        if batch in self.warehouse.marks(self.overdue):
+            return
+        with self.warehouse.load(marks=[batch]) as load:
+            if rows is None:
+                load.append_nothing(self.overdue)
+            else:
+                reason = "IF(file_date IS NULL, 'missing_file_date', 'date_passed') AS reason"
+                load.append(self.overdue, rows.selectExpr("*", reason))
 
     def result(self) -> DataFrame:
         """Return the results for everything consumed so far."""
@@ -59,7 +74,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume from the job's checkpoint, with the arguments of `DataStreamWriter.trigger`."""
-        writer = stream.writeStream.foreachBatch(lambda rows, _: self.step(rows))
+        writer = stream.writeStream.foreachBatch(lambda rows, number: self.step(rows, f"stream batch {number}"))
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.warehouse.root}/_streams/{self.output.name}")
@@ -70,20 +85,20 @@ class StreamJob(ABC):
 
 
 class DatedStreamJob(StreamJob):
-    """A job whose stream brings whole `file_date`s in ascending order, one or several per step."""
+    """A job that needs whole `file_date`s in ascending order, one or several per step.
+
+    Its results for a date are final. Rows that come for a date that it has passed go to the table `overdue`.
+    """
 
     @abstractmethod
     def advance(self, feed: Feed) -> None:
         """Take dates that follow all earlier ones, and commit them to `output`."""
 
-    def step(self, rows: DataFrame) -> None:
-        done = self.warehouse.dates(self.output)
-        arrived = Feed.of(rows)
-        new = arrived.without(done)
-        for day in sorted(set(arrived.dates).intersection(done)):
-            logger.warning("%s: skipping %s, which it has taken before", self.output.name, day)
-        if not new.dates:
-            return
-        if done and new.dates[0] < done[-1]:
-            raise ValueError(f"{self.output.name} is already at {done[-1]} and cannot go back to {new.dates[0]}")
-        self.advance(new)
+    def step(self, rows: DataFrame, batch: str) -> None:
+        [arrived] = rows.selectExpr("collect_set(struct(file_date)).file_date").first()
+        reached = max(self.warehouse.dates(self.output), default=date.min)
+        new = tuple(sorted(day for day in arrived if day and day > reached))
+        is_new = date_in("file_date", new)
+        self.set_overdue_aside(rows.where(f"({is_new}) IS NOT TRUE") if len(new) < len(arrived) else None, batch)
+        if new:
+            self.advance(Feed(rows.where(is_new), new))

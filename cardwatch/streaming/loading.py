@@ -1,25 +1,31 @@
 """Stream jobs that load the warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cardwatch.functions.clock import date_in
+from cardwatch.functions.clock import date_in, date_literal
+from cardwatch.functions.expressions import digest
 from cardwatch.operators.grouping import summarize
 from cardwatch.plans.cycle.daily import REPORT, DailyCycle
 from cardwatch.plans.ingestion.feed_files import TRANSACTION_FILES
 from cardwatch.plans.ingestion.inbox import first_deliveries
 from cardwatch.plans.transactions import EVENT_DATE, IDENTIFIED, PAYLOAD, unidentified_rows
-from cardwatch.schemas import DATE, DELIVERY, LONG, STAGED_TRANSACTION, TEXT, record
+from cardwatch.schemas import BYTES, DATE, DELIVERY, LONG, STAGED_TRANSACTION, TEXT, record
 from cardwatch.sources.feed_names import BLACKLIST, TERMINALS, TRANSACTIONS
-from cardwatch.sources.feeds import Feed, Feeds, distinct_dates
-from cardwatch.storage.scratch import materialize, passing_scratch_folder
+from cardwatch.sources.feeds import Feeds, distinct_dates
+from cardwatch.storage.scratch import materialize, materialize_measuring, passing_scratch_folder
 from cardwatch.storage.warehouse import Table
-from cardwatch.streaming.jobs import DatedStreamJob, StreamJob
+from cardwatch.streaming.jobs import StreamJob
 from cardwatch.streaming.landing import MIXED_FEED, pick_feed
 
 
 class DailyCycleStream(StreamJob):
-    """Runs the daily cycle for every date that arrives. Each date is scored on its own, however they are grouped."""
+    """Runs the daily cycle for every date that arrives. Each date is scored on its own, however they are grouped.
+
+    Further transactions for an earlier date get a run of their own. Snapshot rows for a date that their history has
+    passed go to the table `overdue`.
+    """
 
     schema = MIXED_FEED
     output = REPORT
@@ -28,12 +34,21 @@ class DailyCycleStream(StreamJob):
         super().__init__(cycle.warehouse)
         self.cycle = cycle
 
-    def step(self, rows: DataFrame) -> None:
+    def step(self, rows: DataFrame, batch: str) -> None:
+        histories = {BLACKLIST: self.cycle.blacklist, TERMINALS: self.cycle.terminals}
+        passed = [
+            f"(feed = '{feed}' AND file_date <= {date_literal(reached)})"
+            for feed, history in histories.items()
+            for reached in self.warehouse.dates(history.table)[-1:]
+        ]
+        is_overdue = " OR ".join(["file_date IS NULL", *passed])
         # Every use of a micro-batch reads all of it, so the small feeds, which are used often, are set apart first.
         with passing_scratch_folder(self.warehouse.spark) as folder:
-            lists = materialize(rows.where(f"feed != '{TRANSACTIONS}'"), folder)
-            feeds = Feeds.of(pick_feed(lists, BLACKLIST), pick_feed(lists, TERMINALS), pick_feed(rows, TRANSACTIONS))
-            self.cycle.catch_up(feeds)
+            others = rows.where(f"feed != '{TRANSACTIONS}' OR file_date IS NULL")
+            others, any_overdue = materialize_measuring(others, f"bool_or({is_overdue})", folder)
+            self.set_overdue_aside(others.where(is_overdue) if any_overdue else None, batch)
+            lists = (pick_feed(others.where(f"NOT ({is_overdue})"), feed) for feed in histories)
+            self.cycle.catch_up(Feeds.of(*lists, pick_feed(rows, TRANSACTIONS).where("file_date IS NOT NULL")), batch)
 
 
 class FileIngest(StreamJob):
@@ -43,36 +58,51 @@ class FileIngest(StreamJob):
     output = TRANSACTION_FILES.rows
     consumed = Table("consumed_inbox_paths", record(file_path=TEXT, delivery_id=LONG))
 
-    def step(self, rows: DataFrame) -> None:
+    def step(self, rows: DataFrame, batch: str) -> None:
         firsts = first_deliveries(rows).join(self.warehouse.read(self.consumed), "file_path", "left_anti")
         with self.warehouse.load() as load:
             load.append(self.consumed, firsts)
             TRANSACTION_FILES.parse_into(load, rows.join(load.written(self.consumed), "delivery_id", "left_semi"))
 
 
-class TransactionDedup(DatedStreamJob):
-    """Passes on each distinct transaction row once, so that only new and corrected rows are scored."""
+class TransactionDedup(StreamJob):
+    """Passes on each distinct transaction row once, so that only new and corrected rows are scored.
+
+    Dates may come in any order and in any number of parcels, and a repeat is caught after any delay.
+    """
 
     schema = STAGED_TRANSACTION
-    output = Table("distinct_transactions", record(STAGED_TRANSACTION, event_date=DATE))
-    quarantine = Table("distinct_transactions_quarantine", record(STAGED_TRANSACTION, reason=TEXT))
-
-    def advance(self, feed: Feed) -> None:
-        identified = feed.rows.where(IDENTIFIED)
-        new = summarize(identified, PAYLOAD, "min(file_date) AS file_date")
-        if self.warehouse.loads(self.output):
-            # A repeat may come after any delay, but it has the same event date, by which old files are skipped.
-            same_days = date_in("event_date", distinct_dates(identified, EVENT_DATE))
-            passed = self.warehouse.read(self.output).where(same_days)
-            same_row = " AND ".join(f"new.{name} <=> passed.{name}" for name in PAYLOAD)
-            new = new.alias("new").join(passed.alias("passed"), F.expr(same_row), "left_anti")
-        with self.warehouse.load(feed.dates) as load:
-            load.write_all(
-                {
-                    self.output: new.selectExpr("*", f"{EVENT_DATE} AS event_date"),
-                    self.quarantine: unidentified_rows(feed.rows),
-                }
-            )
+    output = Table(
+        "distinct_transactions",
+        record(STAGED_TRANSACTION, digest=BYTES, event_date=DATE),
+        once_per_date=False,
+        partitioned_by="event_date",
+    )
+    quarantine = Table("distinct_transactions_quarantine", record(STAGED_TRANSACTION, reason=TEXT), once_per_date=False)
+
+    def step(self, rows: DataFrame, batch: str) -> None:
+        if batch in self.warehouse.marks(self.output):
+            return
+        identity = (f"unhex({digest(PAYLOAD)}) AS digest", f"{EVENT_DATE} AS event_date")
+        identified = rows.where(IDENTIFIED)
+        new = summarize(identified, PAYLOAD, "min(file_date) AS file_date").selectExpr("*", *identity)
+        with passing_scratch_folder(rows.sparkSession) as folder:
+            if self.warehouse.loads(self.output):
+                new = new.join(self._passed_before(identified.selectExpr(*identity), folder), "digest", "left_anti")
+            with self.warehouse.load(distinct_dates(rows), [batch]) as load:
+                load.write_all({self.output: new, self.quarantine: unidentified_rows(rows)})
 
     def result(self) -> DataFrame:
-        return super().result().drop("event_date")
+        return super().result().drop("digest", "event_date")
+
+    def _passed_before(self, arrived: DataFrame, folder: str) -> DataFrame:
+        """Return few stored digests, among which are all that have come again. Only their event dates are read.
+
+        Past dates hold many stored rows but few arriving ones, which are stored first so that Spark knows their size
+        and can filter the scan by them. Dates still to come hold only the few rows that were dated ahead.
+        """
+        is_past = f"event_date <= {date_literal(max(self.warehouse.dates(self.output), default=date.min))}"
+        stored = self.warehouse.read(self.output).where(date_in("event_date", distinct_dates(arrived, "event_date")))
+        late = materialize(arrived.where(is_past).select("digest"), folder)
+        repeated = stored.where(is_past).join(late, "digest", "left_semi")
+        return repeated.unionByName(stored.where(f"NOT {is_past}")).select("digest")

@@ -2,17 +2,20 @@
 
 import hashlib
 import io
+from collections import defaultdict
 from zipfile import ZIP_BZIP2, ZIP_STORED, BadZipFile, ZipFile
 
 import pytest
 
 from cardwatch.plans.cycle.from_files import run_archives
 from cardwatch.plans.cycle.intake import REFUSED_FILES
+from cardwatch.plans.cycle.ledgers import archive_member_ledger
 from cardwatch.plans.cycle.queries import archive_file_verdicts, archive_to_fraud_report
-from cardwatch.plans.ingestion.archives import DAMAGED_ARCHIVES, MEMBERS, unpack_new_archives
+from cardwatch.plans.ingestion.archives import DAMAGED_ARCHIVES, MEMBER_CHUNKS, unpack_new_archives
 from cardwatch.plans.ingestion.queries import unpack_archives
-from cardwatch.schemas import ARCHIVE, TERMINAL, few_rows
-from cardwatch.sources.archives import expand_archives, read_archive_folder
+from cardwatch.schemas import ARCHIVE, TERMINAL, TRANSACTION, few_rows
+from cardwatch.sources.archives import CHUNK_BYTES, expand_archives, read_archive_folder
+from cardwatch.sources.delimited import parse_transaction_chunks
 from cardwatch.sources.tables import Inputs
 from tests.support.feed_files import named_date, parse_slowly, transaction_file, workbook, zip_of
 from tests.support.frames import assert_matches_sql, at, bag, day, read_table, transaction, tuples, write_tables
@@ -30,10 +33,9 @@ def sample_members(sample_dir: str) -> list[tuple[str, str, bytes]]:
     return members
 
 
-@pytest.fixture(params=["held in memory", "expanded member by member"])
+@pytest.fixture(params=[2, CHUNK_BYTES], ids=["tiny chunks", "usual chunks"])
 def either_size(request, monkeypatch) -> None:
-    if request.param != "held in memory":
-        monkeypatch.setattr("cardwatch.sources.archives.MAX_HELD_BYTES", 0)
+    monkeypatch.setattr("cardwatch.sources.archives.CHUNK_BYTES", request.param)
 
 
 def test_members_keep_their_names_and_bytes(spark, either_size):
@@ -44,8 +46,27 @@ def test_members_keep_their_names_and_bytes(spark, either_size):
         ("stored", zip_of(members, ZIP_STORED)),
         ("bzip2", zip_of(members, ZIP_BZIP2)),
     ]
-    expanded = expand_archives(few_rows(spark, ARCHIVE, archives))
-    assert bag(expanded) == bag((name, *member, None) for name, _ in archives for member in members[2:])
+    joined = defaultdict(bytes)
+    for row in expand_archives(few_rows(spark, ARCHIVE, archives)).orderBy("chunks_left", ascending=False).collect():
+        joined[row.archive_name, row.member_path, row.size_bytes, row.sha256] += row.chunk
+    assert joined == {
+        (name, path, len(data), hashlib.sha256(data).hexdigest()): data
+        for name, _ in archives
+        for path, data in members[2:]
+    }
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 50, 149])
+def test_chunks_of_a_transaction_file_parse_like_the_whole(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr("cardwatch.sources.archives.CHUNK_BYTES", chunk_bytes)
+    rows = [transaction("Ёж" * number, at(1, number)) for number in range(1, 30)]
+    content = transaction_file(rows).replace(b"\r", b"").replace(b"\n", b"\r\n") + b"\r\n\r\nbad"
+    chunks = expand_archives(few_rows(spark, ARCHIVE, [("a", zip_of([("transactions_01032021.txt", content)]))]))
+    assert chunks.count() > 10
+    lines = parse_transaction_chunks(chunks.select("member_path", "chunk", "header", "first_line_no"))
+    good, bad = parse_slowly(content)
+    assert bag(lines.where("reason IS NULL").select("line_no", *TRANSACTION.names)) == bag(good)
+    assert bag(lines.where("reason IS NOT NULL").select("line_no", "reason", "raw_line")) == bag(bad)
 
 
 def test_one_bad_member_refuses_its_whole_archive_and_no_other(spark, either_size):
@@ -58,7 +79,7 @@ def test_one_bad_member_refuses_its_whole_archive_and_no_other(spark, either_siz
         "bare": zip_of([]),
     }
     expanded = expand_archives(few_rows(spark, ARCHIVE, archives.items()))
-    assert sorted(tuples(expanded.select("archive_name", "member_path", "reason"))) == [
+    assert sorted(tuples(expanded.select("archive_name", "member_path", "reason").distinct())) == [
         ("bare", None, "empty_archive"),
         ("checksum", None, "damaged_archive"),
         ("cut", None, "damaged_archive"),
@@ -112,7 +133,7 @@ def test_an_archive_in_a_folder_is_unpacked_once_it_is_mended(spark, warehouse,
         with warehouse.load() as load:
             unpack_new_archives(warehouse, load, read_archive_folder(spark, str(folder)))
         assert warehouse.read(DAMAGED_ARCHIVES).count() == 1
-        return sorted(tuples(warehouse.read(MEMBERS).select("member_path")))
+        return sorted(tuples(warehouse.read(MEMBER_CHUNKS).select("member_path")))
 
     folder = tmp_path / "zips"
     folder.mkdir()
@@ -123,7 +144,25 @@ def test_an_archive_in_a_folder_is_unpacked_once_it_is_mended(spark, warehouse,
     assert unpack() == unpack() == [("a",), ("b",)]
 
 
-def test_archives_delivered_over_several_runs(spark, warehouse, tmp_path):
+def test_a_reused_archive_name_brings_new_and_mended_files(spark, warehouse, tmp_path):
+    def deliver(*members: tuple[str, bytes]) -> list[tuple]:
+        cycle = run_archives(warehouse, few_rows(spark, ARCHIVE, [("data.zip", zip_of(members))]), masters)
+        return sorted(tuples(cycle.transactions().where("fraud_processed").select("transaction_id")))
+
+    masters = Inputs(spark, write_tables(tmp_path / "masters")).masters()
+    a, b, c = (transaction_file([transaction(name, at(1))]) for name in "abc")
+    first, mended, second = "transactions_01032021.txt", "x/transactions_01032021.txt", "transactions_02032021.txt"
+    assert deliver((first, a), (mended, b + b"bad"), ("notes", b"")) == [("a",)]
+    assert deliver((first, b"spoilt since"), (mended, b), (second, c)) == [("a",), ("b",), ("c",)]
+    assert bag(archive_member_ledger(warehouse).select("member_path", "status", "rows_loaded")) == bag(
+        [(path, "loaded", 1) for path in (first, mended, second)]
+        + [(mended, "refused", 0), ("notes", "ignored", 0), (first, "repeat", 0)]
+    )
+
+
+def test_archives_delivered_over_several_runs(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardwatch.sources.archives.CHUNK_BYTES", 100)
+
     def trip(number: int) -> bytes:
         return transaction_file(
             [transaction("1", at(number), terminal="A"), transaction("2", at(number, 60), terminal="B")]
@@ -148,16 +187,14 @@ def test_archives_delivered_over_several_runs(spark, warehouse, tmp_path):
     masters = Inputs(spark, write_tables(tmp_path / "masters")).masters()
     for delivered in (first, first + second, first + second):
         cycle = run_archives(warehouse, few_rows(spark, ARCHIVE, delivered), masters)
-        assert sorted(tuples(cycle.report().select("event_dt"))) == [(at(0, 60),), (at(1, 60),)]
-
-    assert (
-        sorted(tuples(cycle.terminals.changes().select("file_date", "change_type")))
-        == [(day(0), "I")] * 2 + [(day(2), "D")] * 2
-    )
-    assert bag(cycle.transactions().select("file_date")) == {(day(0),): 2, (day(1),): 2, (day(2),): 4}
-    assert tuples(warehouse.read(DAMAGED_ARCHIVES)) == [("torn", "damaged_archive")]
-    assert sorted(tuples(warehouse.read(REFUSED_FILES).select("origin", "reason"))) == [
-        ("late", "date_closed"),
+        late = [(at(1, 60), at(2, 1))] if delivered != first else []
+        alerts = cycle.report().select("event_dt", "report_dt")
+        assert sorted(tuples(alerts)) == [(at(0, 60), at(1)), (at(1, 60), at(2)), *late]
+
+    assert bag(cycle.terminals.changes().select("file_date", "change_type")) == {(day(0), "I"): 3, (day(2), "D"): 3}
+    assert bag(cycle.transactions().select("file_date")) == {(day(0),): 2, (day(1),): 4, (day(2),): 2}
+    assert tuples(warehouse.read(DAMAGED_ARCHIVES).drop("origin")) == [("torn", "damaged_archive")]
+    assert sorted(tuples(warehouse.read(REFUSED_FILES).select("archive_name", "reason"))) == [
         ("next", "damaged_workbook"),
         ("south", "bad_amount"),
     ]

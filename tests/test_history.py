@@ -120,21 +120,40 @@ def test_a_dimension_must_name_its_own_columns():
         replace(SHOPS, keys=("town",))
 
 
-def test_versions_loaded_day_by_day(spark, warehouse):
+@pytest.mark.parametrize("order", [(1, 2, 2, 3), (3, 1, 2)])
+def test_versions_loaded_day_by_day(spark, warehouse, order):
     again = transaction("1", at(1))
     rows = [again, again, (*again[:7], day(3)), transaction("1", None, filed=day(2)), transaction("01", at(2))]
     rows += [transaction(None, at(1)), transaction(None, at(2))]
     feed = Feed.of(few_rows(spark, STAGED_TRANSACTION, rows))
-    for number in (1, 2, 2, 3):
+    for number in order:
         facts.append_versions(warehouse, feed.on([day(number)]))
-    versions = facts.read_versions(warehouse, scored_dates=[day(1)])
+    versions = facts.read_versions(warehouse, scored_runs=[at(2)])
     assert bag(versions.select("transaction_id", "create_dttm", "update_dttm", "fraud_processed")) == bag(
         [("1", at(2), at(4, -1), True)] * 2
         + [("1", at(4), OPEN, False), ("01", at(3), OPEN, False), (None, at(2), OPEN, True), (None, at(3), OPEN, False)]
     )
     assert versions.select("version_id").distinct().count() == 6
     assert tuples(warehouse.read(facts.VERSIONS_QUARANTINE).select("file_date", "reason")) == [(day(2), "missing_time")]
-    assert sorted(tuples(warehouse.read(facts.LOAD_COUNTS))) == [(day(1), 3, 3), (day(2), 3, 2), (day(3), 1, 1)]
+    counts = warehouse.read(facts.LOAD_COUNTS).select("file_date", "rows_received", "rows_loaded")
+    assert sorted(tuples(counts)) == [(day(1), 3, 3), (day(2), 3, 2), (day(3), 1, 1)]
+
+
+def test_further_rows_for_a_loaded_date_are_a_parcel_of_their_own(spark, warehouse):
+    def offer(*amounts: int, batch: str | None = None) -> None:
+        rows = few_rows(spark, STAGED_TRANSACTION, [transaction("1", at(1), amount) for amount in amounts])
+        facts.append_versions(warehouse, Feed.of(rows), batch)
+
+    for amounts in ([1], [2], [2], [1, 2], [1, 2, 2]):
+        offer(*amounts)
+    for _ in range(2):
+        offer(1, batch="named")
+    assert sorted(tuples(facts.read_versions(warehouse).select("create_dttm", "update_dttm", "amount"))) == [
+        (at(2), at(2), 1),
+        (at(2, 1), at(2, 1), 2),
+        (at(2, 2), at(2, 2), 2),
+        (at(2, 3), OPEN, 1),
+    ]
 
 
 @pytest.mark.parametrize("crowded", [False, True])

@@ -9,7 +9,9 @@ from cardwatch.operators.history import unused_snapshot_rows
 from cardwatch.plans.fraud import queries, staged
 from cardwatch.plans.fraud.holders import join_masters
 from cardwatch.plans.fraud.scoring import fraud_report, with_blacklist_periods
+from cardwatch.plans.history import facts
 from cardwatch.plans.history.dimensions import BLACKLIST
+from cardwatch.sources.feeds import Feed
 from cardwatch.sources.tables import Inputs
 from cardwatch.storage.scratch import materialize
 from tests.support.frames import settings
@@ -53,6 +55,27 @@ def test_a_history_of_any_length_takes_two_shuffles(spark, messy_dir, plan_of):
     assert plan_of(staged.terminals_history(Inputs(spark, messy_dir))).count("Exchange") == 2
 
 
+def test_reading_versions_starts_no_job_and_one_date_of_a_catch_up_opens_only_its_files(
+    spark, warehouse, messy_dir, plan_of
+):
+    feed = Feed.of(Inputs(spark, messy_dir).transactions())
+    facts.append_versions(warehouse, feed)
+    spark.sparkContext.setJobGroup("reading versions", "")
+    try:
+        plan = plan_of(facts.read_versions(warehouse, since=feed.dates[-1]))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("reading versions")
+    assert (plan.count("FileScan"), plan.count("Join")) == (2, 1)
+    assert re.search(rf"PartitionFilters: \[[^]]*file_date#\d+ = {feed.dates[-1]}", plan)
+
+
+def test_the_holder_view_joins_cards_to_accounts_once(spark, messy_dir, plan_of):
+    plan = plan_of(queries.card_holders(spark, messy_dir))
+    assert sum("card_num" in scan for scan in scans_of("cards", plan)) == 1
+    assert "Outer" not in plan
+
+
 def test_spark_can_split_the_join_of_a_passport_that_most_cards_share(spark, messy_dir, plan_of):
     inputs = Inputs(spark, messy_dir)
     crowd = spark.range(50_000, numPartitions=8).selectExpr("string(id) AS card_num", "'chain0' AS passport_num")

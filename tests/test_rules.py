@@ -94,6 +94,25 @@ def test_city_rule(spark, tmp_path):
     assert tuples(across.select("card_num")) == [("two files",)]
 
 
+def test_a_card_with_several_holders(spark, tmp_path):
+    amounts = [1, 2, 3, 4, 5, 4, 3, 2, 1]
+    rows = [
+        transaction(str(n), at(1, n), amount, result="SUCCESS" if n in (4, 8) else "REJECT", terminal="AB"[n == 8])
+        for n, amount in enumerate(amounts)
+    ]
+    people = masters(holder("first"), holder("second"))
+    people["cards"] = [("card", account, None, None) for account in ("first", "second", "unknown")]
+    terminals = [(name, "POS", f"city {name}", None, day(1)) for name in "AB"]
+    data_dir = write_tables(tmp_path, card_transactions=rows, terminal_snapshots=terminals, **people)
+    for query, passports in (
+        (queries.fraud_city_change, ["second"]),
+        (queries.fraud_amount_probing, []),
+        (queries.fraud_amount_falling, ["first", "second", None]),
+    ):
+        assert bag(query(spark, data_dir).select("passport")) == bag(zip(passports))
+    assert queries.fraud_amount_probing(spark, write_tables(tmp_path / "unheld", card_transactions=rows)).count() == 1
+
+
 def test_the_last_valid_day_is_no_offence_and_a_person_is_reported_once_per_run(spark, tmp_path):
     times = [at(1, 86_399), at(2, 5), at(2), at(3, 7)]
     rows = [transaction("1", time, card=card) for time in times for card in ("passport", "account", "timeless")]

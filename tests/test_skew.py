@@ -1,5 +1,7 @@
 """Hot keys are found, and their rows really end up in many tasks."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from cardwatch.operators.ranking import with_position
 from cardwatch.operators.skew import HotKeys, find_hot_keys, lookup
 from cardwatch.operators.timelines import with_next_match
 from cardwatch.plans.activity.cards import with_velocity
+from cardwatch.plans.casework.investigation import surrounding_activity
 from cardwatch.plans.fraud.rules import AMOUNT_PROBING
 from cardwatch.plans.fraud.scoring import sequence_measures
 from cardwatch.plans.transactions import Traffic
@@ -103,6 +106,24 @@ def test_lookups_are_spread(spark):
     assert largest_task_share(Traffic.of(rows).join_by_card(rows, cards), "uses") < 1 / 6
 
 
+def test_thousands_of_hot_keys_cost_a_few_set_probes(spark):
+    facts = spark.range(20_000).selectExpr("id", "id % 6000 AS key")
+    hashes = tuples(spark.range(5000).selectExpr("xxhash64(id)"))
+    hot = HotKeys({key_hash: 10 + n / 10 for n, (key_hash,) in enumerate(hashes)}, total_rows=20_000)
+    assert hot.shard_count("key", tasks=16).count("WHEN") == 3
+    dimension = spark.range(5500).selectExpr("id AS key", "-id AS value")
+    found = lookup(facts, dimension, "key", hot, spread_by="id")
+    assert bag(found) == bag((n, n % 6000, -(n % 6000) if n % 6000 < 5500 else None) for n in range(20_000))
+
+
+def test_the_evidence_of_a_pooled_card_with_many_alerts_is_spread(spark):
+    rows = transactions(spark, "id / 1000")
+    hits = rows.where("card_num = 'pooled' AND double(transaction_id) < 0.09")
+    evidence = surrounding_activity(hits, rows, Traffic.of_cards(rows), timedelta(minutes=30))
+    assert evidence.count() == 30 * ROWS / 3
+    assert largest_task_share(evidence, "event_dt") < 10 / 6
+
+
 def test_positions_run_on_across_partitions(spark):
     ranked = with_position(spark.range(1000), [F.desc("id")], "place", weight="id % 3")
     assert bag(ranked) == bag((n, 1 + sum(later % 3 for later in range(n + 1, 1000))) for n in range(1000))

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from cardwatch import cli
 from cardwatch.plans.cycle.daily import DailyCycle
-from cardwatch.schemas import STAGED_TRANSACTION, few_rows
+from cardwatch.schemas import STAGED_TERMINAL, STAGED_TRANSACTION, few_rows
 from cardwatch.sources.feed_names import BLACKLIST, TERMINALS, TRANSACTIONS
 from cardwatch.sources.tables import Inputs
 from cardwatch.storage.warehouse import Load, Warehouse
@@ -14,7 +14,7 @@ from cardwatch.streaming.activity import CardSessions
 from cardwatch.streaming.alerts import AmountProbingAlerts
 from cardwatch.streaming.landing import MIXED_FEED, Landing, mix_feeds
 from cardwatch.streaming.loading import DailyCycleStream, TransactionDedup
-from tests.support.frames import assert_matches_sql, at, day, transaction, tuples
+from tests.support.frames import assert_matches_sql, at, bag, day, transaction, tuples, write_tables
 
 
 @pytest.mark.parametrize(
@@ -72,7 +72,7 @@ def test_the_cycle_resumes_a_step_that_loaded_its_dates_but_did_not_score_them(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage went away"):
         patch.setattr(DailyCycle, "write_report", fail)
         restarted().drain(landing.stream())
-    assert restarted().result().isEmpty() and restarted().cycle.unscored_dates()
+    assert restarted().result().isEmpty() and restarted().cycle.unscored_runs()
 
     restarted().drain(landing.stream())
     assert_matches_sql(restarted().cycle.row_counts(), messy_dir, "stored_row_counts")
@@ -109,8 +109,8 @@ def test_probing_reaches_across_midnight_and_back_to_an_old_amount(spark, wareho
         [transaction(str(n), at(10, -1200 + n), 20 + n, result="REJECT") for n in range(3)],
         [transaction("hit", at(10), 2, kind="WITHDRAW")],
     ]
-    for rows in steps:
-        job.step(few_rows(spark, STAGED_TRANSACTION, rows))
+    for number, rows in enumerate(steps):
+        job.step(few_rows(spark, STAGED_TRANSACTION, rows), str(number))
     assert tuples(job.result().select("transaction_id", "first_dt")) == [("hit", at(10, -1200))]
     assert warehouse.read(job.context).count() == 3
 
@@ -119,16 +119,53 @@ def test_rows_out_of_sequence_are_set_aside_with_a_reason(spark, warehouse):
     times = {"late": at(1, 86_399), "dated_ahead": at(3), "missing_time": None, "fine": at(2)}
     rows = [transaction(name, time, filed=day(2)) for name, time in times.items()]
     job = AmountProbingAlerts(warehouse)
-    job.step(few_rows(spark, STAGED_TRANSACTION, [*rows, transaction("missing_card_num", at(2), card=None)]))
+    job.step(few_rows(spark, STAGED_TRANSACTION, [*rows, transaction("missing_card_num", at(2), card=None)]), "only")
     reasons = dict(tuples(warehouse.read(job.set_aside).select("transaction_id", "reason")))
     assert reasons == {name: name for name in ("late", "dated_ahead", "missing_time", "missing_card_num")}
 
 
-def test_dates_may_not_go_backwards(spark, warehouse):
+def test_rows_for_a_passed_date_are_set_aside_and_the_stream_goes_on(spark, warehouse):
+    job = CardSessions(warehouse)
+    batches = {
+        "first": [transaction("1", at(2))],
+        "second": [transaction("earlier", at(1)), transaction("further", at(2)), transaction("2", at(3))],
+        "third": [(*transaction("undated", at(3))[:7], None)],
+    }
+    for batch in ("first", "first", "second", "second", "third"):
+        job.step(few_rows(spark, STAGED_TRANSACTION, batches[batch]), batch)
+    assert sorted(tuples(job.result().select("started_at", "operation_count"))) == [(at(2), 1), (at(3), 1)]
+    assert sorted(tuples(warehouse.read(job.overdue).select("transaction_id", "reason"))) == [
+        ("earlier", "date_passed"),
+        ("further", "date_passed"),
+        ("undated", "missing_file_date"),
+    ]
+
+
+def test_dedup_takes_parcels_in_any_order_and_catches_a_month_late_repeat(spark, warehouse):
     job = TransactionDedup(warehouse)
-    job.step(few_rows(spark, STAGED_TRANSACTION, [transaction("1", at(2))]))
-    with pytest.raises(ValueError, match="cannot go back"):
-        job.step(few_rows(spark, STAGED_TRANSACTION, [transaction("2", at(1))]))
+    batches = [
+        [transaction("1", at(2)), transaction("ahead", at(40), filed=day(2)), transaction(None, at(2))],
+        [transaction("further", at(2)), transaction("earlier", at(1)), transaction("1", at(2))],
+        [transaction("1", at(2), amount, filed=day(40)) for amount in (100, None)] + [transaction("ahead", at(40))],
+    ]
+    for number in (0, 0, 1, 2):
+        job.step(few_rows(spark, STAGED_TRANSACTION, batches[number]), str(number))
+    assert bag(job.result()) == bag([*batches[0][:2], *batches[1][:2], batches[2][1]])
+    assert warehouse.read(job.quarantine).count() == 1
+
+
+def test_the_cycle_scores_a_further_parcel_and_sets_a_passed_list_aside(spark, warehouse, tmp_path):
+    def parcel(*cities: str):
+        terminals = few_rows(spark, STAGED_TERMINAL, [(city, "POS", city, None, day(1)) for city in cities])
+        trip = [transaction(city, at(1, second), terminal=city) for second, city in enumerate(["Ayr", "Bath"])]
+        return mix_feeds(spark, {TERMINALS: terminals, TRANSACTIONS: few_rows(spark, STAGED_TRANSACTION, trip)})
+
+    job = DailyCycleStream(DailyCycle(warehouse, Inputs(spark, write_tables(tmp_path / "masters")).masters()))
+    job.step(parcel("Ayr", "Bath"), "first")
+    for _ in range(2):
+        job.step(parcel("Cork"), "second")
+    assert sorted(tuples(job.result().select("report_dt"))) == [(at(2),), (at(2, 1),)]
+    assert tuples(warehouse.read(job.overdue).select("terminal_id", "reason")) == [("Cork", "date_passed")]
 
 
 def test_command_line_resumes_a_stream_where_it_stopped(spark, messy_dir, tmp_path):

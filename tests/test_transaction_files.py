@@ -134,19 +134,23 @@ def test_a_refused_file_stays_unconsumed_until_it_is_mended(spark, warehouse):
     assert offer(GOOD, f"{GOOD}\n{GOOD}") == [(0, "loaded", 1), (1, "loaded", 2)]
 
 
-def test_files_on_storage_are_read_in_splits(spark, tmp_path):
-    expected_good, expected_bad = [], []
-    for number, content in enumerate(filter(None, awkward_files())):
+def test_a_folder_read_in_splits_agrees_with_the_table(spark, tmp_path):
+    repeated_headers = "\n".join([HEADER, HEADER, *[GOOD] * 200, HEADER, GOOD, HEADER + "\r"]).encode()
+    contents = [*(content or b"" for content in awkward_files()), b"", b"\n" + repeated_headers, repeated_headers]
+    expected_good, expected_bad, files = [], [], []
+    for number, content in enumerate(contents):
         (tmp_path / str(number)).mkdir()
         for name in ("transactions_01032021.txt", "transactions_02032021.txt", "notes.txt"):
             (tmp_path / str(number) / name).write_bytes(content)
+        files.append((number, f"{number}/transactions_01032021.txt", at(2), content))
         good, bad = parse_slowly(content)
         expected_good += [(str(number), day(1), *line[1:]) for line in good]
         expected_bad += [(str(number), *line[1:]) for line in bad]
+    table = feed_files.TRANSACTION_FILES.files(few_rows(spark, DELIVERY, files))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}):
-        parsed = delimited.scan_transaction_files(spark, str(tmp_path), [day(1)])
-        lines = parsed.selectExpr("*", "split_part(file_path, '/', -2) AS folder")
-        assert bag(lines.where("reason IS NULL").select("folder", "file_date", *TRANSACTION.names)) == bag(
-            expected_good
-        )
-        assert bag(lines.where("reason IS NOT NULL").select("folder", "reason", "raw_line")) == bag(expected_bad)
+        from_folder = delimited.scan_transaction_files(spark, str(tmp_path), [day(1)])
+        for parsed in (from_folder, delimited.parse_transaction_files(table, "file_bytes")):
+            lines = parsed.selectExpr("*", "split_part(file_path, '/', -2) AS folder")
+            good = lines.where("reason IS NULL").select("folder", "file_date", *TRANSACTION.names)
+            assert bag(good) == bag(expected_good)
+            assert bag(lines.where("reason IS NOT NULL").select("folder", "reason", "raw_line")) == bag(expected_bad)
