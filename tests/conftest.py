@@ -1,13 +1,15 @@
 import os
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from cardwatch.catalogue import all_queries
 from cardwatch.operators import skew
 from cardwatch.session import local_session
 from cardwatch.storage.warehouse import Warehouse
-from tests.support.frames import settings, write_tables
+from tests.support.frames import bag, settings, write_tables
 from tests.support.messy_bank import messy_tables
 
 
@@ -38,3 +40,9 @@ def many_hot_keys(spark) -> Iterator[None]:
     """Call every key with a few dozen rows hot, so that small tables take the paths meant for skew."""
     with settings(spark, {skew.SAMPLE_FRACTION_SETTING: "1", skew.MIN_ROWS_SETTING: "40"}):
         yield
+
+
+@pytest.fixture
+def result_of(spark, tmp_path) -> Callable[..., Counter]:
+    """Run a query by name over the given rows of its tables."""
+    return lambda name, **tables: bag(all_queries()[name](spark, write_tables(tmp_path / name, **tables)))

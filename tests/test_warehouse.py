@@ -81,7 +81,7 @@ def test_compacting_keeps_rows_and_dates(spark, warehouse):
 def test_a_split_sends_each_row_to_the_first_table_it_fits(spark, warehouse):
     with warehouse.load() as load:
         rows = few_rows(spark, ROW, [(n, day(1)) for n in range(4)])
-        load.append_split(rows, {FIRST: "value < 1", SECOND: "value > 9", THIRD: "true"})
+        load.route(rows, {FIRST: "value < 1", SECOND: "value > 9", THIRD: "true"})
     assert [values(warehouse.read(table)) for table in (FIRST, SECOND, THIRD)] == [[0], [], [1, 2, 3]]
 
 
