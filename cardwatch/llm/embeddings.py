@@ -4,10 +4,14 @@ Close vectors see the same reference points, the pivots, as nearest. A vector is
 order, and is listed under the first few. Two vectors on one list that share enough pivots are candidates, and their
 cosine is then computed in double precision. See Amato and Savino, "Approximate Similarity Search in Metric Spaces using
 Inverted Files" (2008), and Tellez et al., "Succinct Nearest Neighbor Search" (2011).
+
+A large group of near copies would fill its lists with pairs. But it also gets a pivot, and all vectors within half the
+linking angle of a pivot, its core, link with each other by the triangle inequality. They are counted, not compared.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 from math import acos, cos, isqrt, pi
 
@@ -15,13 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType
 
 from cardwatch.llm.components import join_roots, smallest_reachable
+from cardwatch.schemas import INT, record
 from cardwatch.session import ship_with_tasks
 from cardwatch.storage.scratch import materialize
 
 STRIP_ROWS = 512
+NO_CORE = -1
+ROUNDING_MARGIN = 1e-9
 USABLE = (
     "exists(embedding, x -> x != 0) AND forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('infinity'))"
 )
@@ -59,8 +66,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, index: Pi
             "node", F.monotonically_increasing_id()
         )
     )
-    described = materialize(describe(nodes.drop("first_id"), choose_pivots(nodes, threshold, index), index))
-    found = materialize(verified_links(described, threshold, index))
+    described = materialize(describe(nodes.drop("first_id"), choose_pivots(nodes, threshold, index), threshold, index))
+    found = materialize(verified_links(described, threshold, index).union(core_links(described)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = smallest_reachable(nodes, found.where("node != root").selectExpr("node AS a", "root AS b"))
     results = nodes.join(degrees, "node", "left").join(components, "node", "left")
@@ -89,53 +96,87 @@ def choose_pivots(nodes: DataFrame, threshold: float, index: PivotIndex) -> dict
     too_close = cos(min(1.5 * acos(threshold), pi))
     pivots = {}
     for length, _, matrix in _by_length(sample["embedding"].combine_chunks()):
-        unit = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+        unit = _unit(matrix).astype(np.float32)
         crowded = [np.tril(unit[rows] @ unit.T > too_close, rows[0] - 1).any(axis=1) for rows in _strips(len(unit))]
         pivots[length] = unit[~np.concatenate(crowded)]
     return pivots
 
 
-def describe(nodes: DataFrame, pivots: dict[int, np.ndarray], index: PivotIndex) -> DataFrame:
-    """Add `nearest`, the numbers of a vector's nearest pivots in order. Negative ones fill in for missing pivots."""
+def describe(nodes: DataFrame, pivots: dict[int, np.ndarray], threshold: float, index: PivotIndex) -> DataFrame:
+    """Add the numbers of a vector's `nearest` pivots in order, and of the pivot in whose `core` it lies, if any.
+
+    Where there are too few pivots, negative numbers fill in, which all vectors share.
+    """
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
+    core_cosine = cos(acos(threshold) / 2) + ROUNDING_MARGIN
+
+    def locate(batch: pa.RecordBatch) -> pa.RecordBatch:
+        nearest = np.tile(~np.arange(index.described_by, dtype=np.int32), (batch.num_rows, 1))
+        core = np.full(batch.num_rows, NO_CORE, np.int32)
+        for length, rows, matrix in _by_length(batch["embedding"]):
+            for strip in _strips(len(rows) if length in shared.value else 0):
+                found = _nearest(matrix[strip], shared.value[length], index.described_by)
+                cosines = np.einsum("ij,ij->i", _unit(matrix[strip]), _unit(shared.value[length][found[:, 0]]))
+                nearest[rows[strip], : found.shape[1]] = found
+                core[rows[strip]] = np.where(cosines >= core_cosine, found[:, 0], NO_CORE)
+        offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * index.described_by
+        batch = batch.append_column("nearest", pa.ListArray.from_arrays(offsets, nearest.ravel()))
+        return batch.append_column("core", pa.array(core))
+
+    return nodes.mapInArrow(partial(map, locate), record(nodes.schema, nearest=ArrayType(INT), core=INT))
 
-    def add_nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nearest = np.tile(~np.arange(index.described_by, dtype=np.int32), (batch.num_rows, 1))
-            for length, rows, matrix in _by_length(batch["embedding"]):
-                for strip in _strips(len(rows) if length in shared.value else 0):
-                    found = _nearest(matrix[strip], shared.value[length], index.described_by)
-                    nearest[rows[strip], : found.shape[1]] = found
-            offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * index.described_by
-            yield batch.append_column("nearest", pa.ListArray.from_arrays(offsets, nearest.ravel()))
 
-    return nodes.mapInArrow(add_nearest, StructType(list(nodes.schema)).add("nearest", ArrayType(IntegerType())))
+def core_links(described: DataFrame) -> DataFrame:
+    """Return each `node` that shares its core, with the weight of its `links` there and the core's `root`."""
+    members = described.where(f"core != {NO_CORE}").selectExpr("node", "copies", "size(embedding) AS length", "core")
+    cores = members.groupBy("length", "core").agg(F.sum("copies").alias("weight"), F.min("node").alias("root"))
+    # There is at most one core per pivot.
+    linked = members.join(F.broadcast(cores), ["length", "core"]).where("weight > copies")
+    return linked.selectExpr("node", "weight - copies AS links", "root")
 
 
 def verified_links(described: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """Return, for each tile and each `node` linked in it, the weight of its `links` and the `root` of its tree there.
 
-    A pair is looked at only on the list of the least pivot that lists both, so no link is counted twice.
+    A pair is looked at only on the list of the least pivot that lists both, and not at all within a core. So no link
+    is counted twice.
     """
+
+    def verify(key: tuple, tile: pa.Table) -> pa.Table:
+        return _verify_tile(tile.sort_by("core"), *(value.as_py() for value in key[1:]), threshold, index)
+
+    tiles = tiled_lists(described, index).groupBy("length", "pivot", "low", "high")
+    return tiles.applyInArrow(verify, "node long, links long, root long")
+
+
+def tiled_lists(described: DataFrame, index: PivotIndex) -> DataFrame:
+    """List each vector under its first pivots, in one `part` of each list, and in the tiles (`low`, `high`) of that.
+
+    A long list is cut into parts, and a tile holds two of them. The list's largest core gets parts of its own, which
+    need no tiles with each other.
+    """
+    lists = ["length", "pivot"]
     postings = described.selectExpr(
         "*", "size(embedding) AS length", f"explode(slice(nearest, 1, {index.listed_under})) AS pivot"
     )
-    parts = postings.groupBy("length", "pivot").agg(F.expr(f"int(ceil(count(*) / {index.tile_rows})) AS parts"))
-    tiles = (
-        postings.join(materialize(parts.where("parts > 1")), ["length", "pivot"], "left")
-        .fillna({"parts": 1})
-        .selectExpr("*", "pmod(hash(node), parts) AS part", "explode(sequence(0, parts - 1)) AS other")
-        .selectExpr("* EXCEPT (parts, other)", "least(part, other) AS low", "greatest(part, other) AS high")
+    largest = f"max(struct(IF(core = {NO_CORE}, 0, count) AS size, core)) AS largest"
+    sizes = postings.groupBy(*lists, "core").count().groupBy(lists).agg(F.sum("count").alias("size"), F.expr(largest))
+    layouts = sizes.where(F.col("size") > index.tile_rows).selectExpr(
+        *lists,
+        f"nullif(largest.core, {NO_CORE}) AS main_core",
+        f"int(ceil(largest.size / {index.tile_rows})) AS core_parts",
+        f"greatest(int(ceil((size - largest.size) / {index.tile_rows})), 1) AS parts",
+    )
+    part = "IF(core = main_core, parts + pmod(hash(node), core_parts), pmod(hash(node), parts)) AS part"
+    partners = "explode(sequence(0, IF(core = main_core, parts, parts + core_parts) - 1)) AS partner"
+    laid_out = postings.join(materialize(layouts), lists, "left").fillna({"parts": 1, "core_parts": 0})
+    return laid_out.selectExpr(*postings.columns, part, partners).selectExpr(
+        "* EXCEPT (partner)", "least(part, partner) AS low", "greatest(part, partner) AS high"
     )
-
-    def verify(key: tuple, tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, *(value.as_py() for value in key[1:]), threshold, index)
-
-    return tiles.groupBy("length", "pivot", "low", "high").applyInArrow(verify, "node long, links long, root long")
 
 
 def _verify_tile(tile: pa.Table, pivot: int, low: int, high: int, threshold: float, index: PivotIndex) -> pa.Table:
-    nodes, copies, part = (tile[name].to_numpy() for name in ("node", "copies", "part"))
+    nodes, copies, core, part = (tile[name].to_numpy() for name in ("node", "copies", "core", "part"))
     nearest = tile["nearest"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
     listed = nearest[:, : index.listed_under]
     ((_, _, matrix),) = _by_length(tile["embedding"].combine_chunks())
@@ -144,13 +185,12 @@ def _verify_tile(tile: pa.Table, pivot: int, low: int, high: int, threshold: flo
     left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
     for left_strip, right_strip in product(_strips(len(left)), _strips(len(right))):
         rows, columns = left[left_strip], right[right_strip]
-        if low == high and rows[0] > columns[0]:
-            continue
-        candidates = _shared_counts(listed[rows], listed[columns], below=pivot) == 0
+        candidates = (core[rows, None] != core[columns]) | (core[columns] == NO_CORE)
         if low == high:
             candidates &= rows[:, None] < columns
         if not candidates.any():
             continue
+        candidates &= _shared_counts(listed[rows], listed[columns], below=pivot) == 0
         candidates &= _shared_counts(nearest[rows], nearest[columns]) >= index.min_shared
         at_row, at_column = np.nonzero(candidates)
         a, b = rows[at_row], columns[at_column]
@@ -193,6 +233,10 @@ def _by_length(embeddings: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.n
         yield length, rows, np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _unit(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix.astype(np.float64), axis=1, keepdims=True)
+
+
 def _strips(count: int) -> list[np.ndarray]:
     return [np.arange(start, min(start + STRIP_ROWS, count)) for start in range(0, count, STRIP_ROWS)]
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from cardwatch.llm import queries
-from cardwatch.llm.embeddings import PivotIndex, near_duplicate_vectors
+from cardwatch.llm.embeddings import PivotIndex, choose_pivots, describe, near_duplicate_vectors, tiled_lists
 from tests.llm.corpus import by_id, frame, least_reachable, with_clashing_columns
 
 
@@ -35,11 +35,11 @@ def test_recall_just_above_the_threshold_and_nothing_just_below(spark):
     assert found.sum() / linked.sum() >= 0.98
 
 
-@pytest.mark.parametrize("tile_rows", [150, 8192])
-def test_a_third_of_all_vectors_in_one_group_of_near_and_exact_copies(spark, tile_rows):
+@pytest.mark.parametrize("tile_rows, tightness", [(150, 0.995), (150, 0.975), (8192, 0.975)])
+def test_a_third_of_all_vectors_in_one_group_of_near_and_exact_copies(spark, tile_rows, tightness):
     random = np.random.default_rng(2)
     others = unit(random.normal(size=(1400, 32)))
-    near = at_cosine(random, np.repeat(others[:1], 600, axis=0), 0.995)
+    near = at_cosine(random, np.repeat(others[:1], 600, axis=0), tightness)
     chain = [others[1:2]]
     for _ in range(20):
         chain.append(at_cosine(random, chain[-1], 0.93))
@@ -50,6 +50,16 @@ def test_a_third_of_all_vectors_in_one_group_of_near_and_exact_copies(spark, til
     assert list(map(tuple, rows)) == expected
 
 
+def test_the_tiles_of_a_tight_group_grow_only_with_its_size(spark):
+    random, index = np.random.default_rng(3), PivotIndex(tile_rows=100)
+    others = unit(random.normal(size=(1000, 32)))
+    matrix = np.concatenate([others, at_cosine(random, np.repeat(others[:1], 2000, axis=0), 0.995)])
+    nodes = frame(spark, "node long, embedding array<float>", enumerate(matrix.tolist()))
+    tiles = tiled_lists(describe(nodes, choose_pivots(nodes, 0.9, index), 0.9, index), index)
+    sizes = [tile["count"] for tile in tiles.groupBy("pivot", "low", "high").count().collect()]
+    assert sum(sizes) < 2 * index.listed_under * len(matrix) and max(sizes) < 2.5 * index.tile_rows
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     usable = [[3.0, 4.0], [3e200, 4e200], [3e-200, 4.1e-200], [-3.0, -4.0], [3.0, 4.0, 0.0], [3.0, 4.0, -0.0]]
