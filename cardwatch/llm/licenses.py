@@ -19,9 +19,12 @@ from cardwatch.llm.license_signatures import SHORTHANDS, TIERS
 from cardwatch.llm.workers import cell_function, per_worker
 from cardwatch.session import ship_with_tasks
 
-DETECTION = "struct<start: long, end: long, word: long, label: string, tier: string, score: double, suppressed: boolean>"
+DETECTION = (
+    "struct<start: long, end: long, word: long, label: string, tier: string, score: double, suppressed: boolean>"
+)
 KEYWORDS_PER_RULE = 2
 
+_UNCLAIMED = 255
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _TO_WORDS = bytes.maketrans(ascii_uppercase.encode() + _SEPARATORS, ascii_lowercase.encode() + b" " * len(_SEPARATORS))
 _TO_MARKS = bytes(code if code == ord(" ") else ord("x") for code in range(256))
@@ -38,6 +41,14 @@ class Signature(NamedTuple):
     keywords: tuple[str, ...]
 
 
+class Match(NamedTuple):
+    """Where a rule matches, in code points."""
+
+    start: int
+    end: int
+    signature: Signature
+
+
 def compile_signatures(tiers: Sequence[tuple[str, float, str]] = TIERS) -> list[Signature]:
     """Compile tiers of rules, written as in `license_signatures`."""
     signatures = []
@@ -48,7 +59,8 @@ def compile_signatures(tiers: Sequence[tuple[str, float, str]] = TIERS) -> list[
                 wording = wording.replace(shorthand, meaning)
             gaps = wording.replace(" ~", "~").replace(" ", " ++").replace("~", "( ++[^ ]++){0,12}?")
             pattern = re.compile(f" {gaps}(?= )".replace("(", "(?:").replace("(?:?", "(?"))
-            signatures.append(Signature(None if label == "-" else label, tier, rank, score, pattern, _keywords(wording)))
+            granted = None if label == "-" else label
+            signatures.append(Signature(granted, tier, rank, score, pattern, _keywords(wording)))
     return signatures
 
 
@@ -80,30 +92,31 @@ class Scanner:
         spaced = b" " + text.translate(_TO_WORDS) + b" "
         words = spaced.decode()
         detections, word, counted_to = [], 0, 0
-        for start, end, signature, suppressed in _settle(list(self._matches(words))):
+        for (start, end, signature), suppressed in _settle(list(self._matches(words))):
             word += _count_words(words[counted_to : start + 1].encode())
             counted_to = start
             detections.append((start, end, word, signature.label, signature.tier, signature.score, suppressed))
         return _count_words(spaced), detections
 
-    def _matches(self, words: str) -> Iterator[tuple[int, int, Signature]]:
+    def _matches(self, words: str) -> Iterator[Match]:
         for keyword in sorted({keyword for _, keyword in self._keywords.iter(words)}):
             for signature in self._by_keyword[keyword]:
                 if all(f" {other} " in words for other in signature.keywords[1:]):
-                    yield from ((found.start(), found.end() - 1, signature) for found in signature.pattern.finditer(words))
+                    for found in signature.pattern.finditer(words):
+                        yield Match(found.start(), found.end() - 1, signature)
 
 
-def _settle(matches: list[tuple[int, int, Signature]]) -> list[tuple[int, int, Signature, bool]]:
-    """Mark the matches that lie within an accepted one, or overlap one of a higher tier. Longer ones are tried first."""
-    claimed: dict[int, int] = {}
+def _settle(matches: list[Match]) -> list[tuple[Match, bool]]:
+    """Mark the matches that lie within accepted ones, or overlap one of a higher tier. The longest are tried first."""
+    rank_at = bytearray([_UNCLAIMED]) * max((match.end for match in matches), default=0)
     settled = []
-    for start, end, signature in sorted(matches, key=lambda match: (match[2].rank, match[0] - match[1], match[0])):
-        ranks = [claimed[position] for position in range(start, end) if position in claimed]
-        suppressed = len(ranks) == end - start or min(ranks, default=signature.rank) < signature.rank
+    for match in sorted(matches, key=lambda match: (match.signature.rank, match.start - match.end, match.start)):
+        claims = rank_at[match.start : match.end]
+        suppressed = _UNCLAIMED not in claims or min(claims) < match.signature.rank
         if not suppressed:
-            claimed.update(dict.fromkeys(range(start, end), signature.rank))
-        settled.append((start, end, signature, suppressed))
-    return sorted(settled, key=lambda match: match[0])
+            rank_at[match.start : match.end] = [match.signature.rank] * len(claims)
+        settled.append((match, suppressed))
+    return sorted(settled, key=lambda pair: pair[0].start)
 
 
 def _count_words(spaced: bytes) -> int:

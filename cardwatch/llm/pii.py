@@ -54,19 +54,17 @@ def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
     also made by a smaller value. So the outcome depends on the key and the set of values, and on nothing else.
     """
     proposal = cell_function(lambda kind, value, style, attempt: propose(key, kind, value, style, attempt), "string")
-    waiting, left = materialize_counting(mentions.groupBy("kind", "value").agg(F.min("style").alias("style")))
+    waiting = materialize(mentions.groupBy("kind", "value").agg(F.min("style").alias("style")))
     reserved, granted = [waiting.selectExpr("kind", "value AS surrogate")], []
     for attempt in count():
         claims = waiting.select("kind", proposal("kind", "value", "style", F.lit(attempt)).alias("surrogate"), "value")
         rivals = claims.unionByName(union_all(reserved), allowMissingColumns=True).groupBy("kind", "surrogate")
         rivals = rivals.agg(F.min("value").alias("value"), F.expr("bool_or(value IS NULL) AS is_reserved"))
-        winners, won = materialize_counting(rivals.where("NOT is_reserved").drop("is_reserved"))
-        granted.append(winners)
-        left -= won
+        granted.append(materialize(rivals.where("NOT is_reserved").drop("is_reserved")))
+        reserved.append(granted[-1].drop("value"))
+        waiting, left = materialize_counting(waiting.join(granted[-1], ["kind", "value"], "left_anti"))
         if not left:
             return union_all(granted)
-        reserved.append(winners.drop("value"))
-        waiting = materialize(waiting.join(winners, ["kind", "value"], "left_anti"))
 
 
 def _rewrite(text: str, edits: list[dict]) -> tuple[str, list[tuple]]:
