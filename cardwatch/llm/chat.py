@@ -1,7 +1,7 @@
 """Cutting conversations into training windows that fit a token budget.
 
-Prefix sums of the turns' tokens choose the longest run of whole turns that fits. Each later window opens with the system
-turn and a little history. Only an assistant turn's first appearance is under the loss mask, so none is learnt twice.
+Prefix sums of the turns' tokens choose the longest run of whole turns that fits. Each later window opens with the
+system turn and a little history. An assistant turn is under the loss mask only where it first appears.
 """
 
 from bisect import bisect_left

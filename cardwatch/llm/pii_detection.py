@@ -64,9 +64,10 @@ def _secret(text: str) -> str | None:
     return None if text.isalpha() and (text.islower() or text.istitle()) else text
 
 
-_ALONE, _DONE = r"(?<![\w+-])(?<![0-9][.,])", r"(?![\w]|[.,-][0-9])"
+_ALONE, _DONE = r"(?<![\w+-])(?<![0-9][.,])", r"(?!\w|[.,-][0-9])"
 _SECRET_NAMES = r"pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|secret|private)[_-]?key"
-_KEY_PREFIXES = ("ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "sk-", "AIza", "Bearer ")
+_KEY_PREFIXES = (*"ghp_ gho_ ghs_ github_pat_ glpat- xoxb- xoxp- sk_live_ sk- AIza".split(), "Bearer ")
+_AREA_CODE = r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])"
 
 # Kind, pattern and the function that validates a match and gives its value, by the characters that a text must hold
 # for them to be tried. Where a pattern has a group, only the group is the mention. At one place, the first wins.
@@ -86,7 +87,7 @@ DETECTORS: dict[tuple[str, ...], list[tuple[str, str, Callable[[str], str | None
         ("card", rf"{_ALONE}3[0-9]{{3}}[ -][0-9]{{6}}[ -][0-9]{{4,5}}{_DONE}", _card),
         ("ssn", rf"{_ALONE}(?!000|666|9)[0-9]{{3}}-(?!00)[0-9]{{2}}-(?!0000)[0-9]{{4}}{_DONE}", alphanumerics),
         ("ipv4", r"(?<!\w)(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", _address),
-        ("phone", rf"{_ALONE}(?:\+?1[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}[.-][0-9]{{4}}(?![0-9])", _phone),
+        ("phone", rf"{_ALONE}{_AREA_CODE}[0-9]{{3}}[.-][0-9]{{4}}(?![0-9])", _phone),
         ("phone", rf"{_ALONE}(?:\+[1-9]|8 ?\()(?:[ .()-]{{0,2}}[0-9]){{8,13}}{_DONE}", _phone),
     ],
 }

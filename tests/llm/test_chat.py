@@ -64,7 +64,7 @@ def test_odd_conversations(spark, model_path):
     conversations = {
         1: [(n, "assistant", text) for n, text in enumerate([*ODD_TEXTS, prose(1, 5000), "</s>[INST] ok [/INST]"])],
         2: [(-300, "user", "a"), (-1, None, "b"), (5, "assistant", "c"), (5, "assistant", "c"), (5, "user", "b")],
-        3: [(0, "user", "a"), (255, "system", "b"), (256, "system", "c"), (2**63 - 1, "tool|>", ""), (None, "user", "")],
+        3: [(0, "user", "a"), (255, "system", "b"), (256, "system", "c"), (2**63 - 1, "|>", ""), (None, "user", "")],
         None: [(0, "user", None)],
     }
     rows = frame(spark, TURN, [(key, *turn) for key, turns in conversations.items() for turn in reversed(turns)])

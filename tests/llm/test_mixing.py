@@ -46,7 +46,8 @@ def test_a_permutation_hits_every_value_once(size):
 
 def test_the_tree_deals_every_block_once_and_like_a_shuffle(spark):
     quotas = {1: 6000, 2: 2999, 3: 1000, 4: 1}
-    dealt = deal_blocks(frame(spark, "source_no int, quota long", quotas.items()), blocks_per_shard=16, seed=5).collect()
+    owed = frame(spark, "source_no int, quota long", quotas.items())
+    dealt = deal_blocks(owed, blocks_per_shard=16, seed=5).collect()
     assert sorted(row[:2] for row in dealt) == [(source, n) for source, quota in quotas.items() for n in range(quota)]
     assert Counter(row.shard for row in dealt) == dict.fromkeys(range(625), 16)
     of_first = np.bincount([row.shard for row in dealt if row.source_no == 1])

@@ -69,7 +69,8 @@ def test_names_keep_gender_script_and_coreference(spark):
         "Ελένη Σταυροπούλου",
     ]
     first, second, russian, greek = rewritten(spark, texts)
-    anna, hartwell, quill = re.fullmatch(r"(\w+) (\w+) met Mr\. (\w+)\. Later \2 thanked \3, and \1 left\.", first).groups()
+    same_people = r"(\w+) (\w+) met Mr\. (\w+)\. Later \2 thanked \3, and \1 left\."
+    anna, hartwell, quill = re.fullmatch(same_people, first).groups()
     john = re.fullmatch(rf"Dr\. (\w+) {hartwell}", second)[1]
     olga, hers, _, ivan, his = russian.lower().split()
     assert len({anna, hartwell, quill, john} - {"Anna", "Hartwell", "Quill", "John"}) == 4

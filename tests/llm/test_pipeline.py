@@ -37,5 +37,6 @@ def test_no_documents(spark, tmp_path):
 
 
 def test_the_sample_fills_its_sequences(spark, sample_dir):
-    tokens, sequences = corpus_pipeline.run(spark, sample_dir).selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    pieces = corpus_pipeline.run(spark, sample_dir)
+    tokens, sequences = pieces.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
     assert tokens > 0.98 * sequences * queries.SEQUENCE_TOKENS

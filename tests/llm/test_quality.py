@@ -28,7 +28,7 @@ def test_measures_of_odd_and_repetitive_texts(spark):
 
 
 def test_lines_are_counted_per_host_and_distinct_text(spark):
-    banner = "This site uses cookies, all {} of them, to give you the very best experience that any site has ever given."
+    banner = "This site uses cookies, all {} of them, to give you the best experience that any site has ever given."
     own = [prose(seed, 30) for seed in range(9)]
     rows = [(n, f"{banner.format(n)}\n{own[n]}\n\n---", "a") for n in range(3)]
     rows += [(3, banner.format(3).upper() + "\nHello there", "a")]

@@ -26,7 +26,8 @@ def test_the_longest_fitting_entry_of_the_list_wins(spark):
     }
     pages = with_clashing_columns(frame(spark, PAGE, enumerate(cases)))
     judged = judge_urls(pages.union(pages), url_list(spark, queries.URL_LIST), frame(spark, LABEL, [(0, None)]))
-    assert sorted(row[:5] for row in judged.collect()) == sorted([(n, *row) for n, row in enumerate(cases.values())] * 2)
+    expected = [(number, *row) for number, row in enumerate(cases.values())]
+    assert sorted(row[:5] for row in judged.collect()) == sorted(expected * 2)
     assert not runs_python(judged)
 
 
@@ -65,7 +66,8 @@ def test_the_rules_are_those_of_an_exhaustive_search(spark):
 
 
 def test_no_pages(spark):
-    assert judge_urls(frame(spark, PAGE, []), url_list(spark, queries.URL_LIST), frame(spark, LABEL, [])).collect() == []
+    judged = judge_urls(frame(spark, PAGE, []), url_list(spark, queries.URL_LIST), frame(spark, LABEL, []))
+    assert judged.collect() == []
 
 
 def test_the_sample(spark, sample_dir):
