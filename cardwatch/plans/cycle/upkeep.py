@@ -40,7 +40,8 @@ def progress_by_date(warehouse: Warehouse) -> DataFrame:
 
 
 def compact_small_tables(warehouse: Warehouse) -> None:
-    """Compact the tables that gain a few small files every night and are always read whole."""
+    """Compact the load log, and the tables that gain a few small files every night and are always read whole."""
     histories = (StoredHistory(warehouse, dimension).table for dimension in (BLACKLIST, TERMINALS))
     tables = (*histories, CLOSINGS, LOAD_COUNTS, REFUSED_FILES)
     in_parallel(warehouse.spark, *(partial(warehouse.compact, table) for table in tables))
+    warehouse.summarize_log()

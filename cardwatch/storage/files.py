@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible file system."""
 
+import fnmatch
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -16,11 +17,12 @@ class Folder:
         self._root = self._to_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """List the entries. A missing folder has none."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """List the entries that fit a glob. A missing folder has none."""
         if not self._fs.exists(self._root):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
+        return sorted(fnmatch.filter(names, pattern))
 
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self._root, name))

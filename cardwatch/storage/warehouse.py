@@ -26,7 +26,9 @@ from cardwatch.storage.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-_LOG_SCHEMA = "sequence LONG, table STRING, load_id STRING, replaces BOOLEAN, dates ARRAY<DATE>, marks ARRAY<STRING>"
+_LOG_SCHEMA = (
+    "sequence LONG, place INT, table STRING, load_id STRING, replaces BOOLEAN, dates ARRAY<DATE>, marks ARRAY<STRING>"
+)
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log_folder = Folder(spark, f"{self.root}/load_log")
+        self._summaries = Folder(spark, f"{self.root}/load_log_summaries")
         self._lock = RLock()
         self._commits = 0
         self._entries: list[LogEntry] = []
@@ -126,17 +129,24 @@ class Warehouse:
         used = {self.folder(table, entry.load_id) for entry in self.loads(table)}
         return [path for name in base.names() if (path := f"{base.path}/{name}") not in used]
 
-    def _next_log_name(self) -> str:
-        return f"{self._commits:09d}.json"
+    def summarize_log(self) -> None:
+        """Copy the whole log into one file, so that a new reader opens that and only the commits after it."""
+        with self._lock:
+            entries = self._log()
+            if entries and not self._summaries.contains(name := _log_name(self._commits - 1)):
+                self._summaries.publish_text(_log_text(entries, self._commits - 1), name)
 
     def _log(self) -> list[LogEntry]:
-        """Return the log, reading it only if storage holds a commit that this object has not seen."""
+        """Return the log, reading only the commits that this object has not seen."""
         with self._lock:
-            if self._log_folder.contains(self._next_log_name()):
-                stored = self.spark.read.schema(_LOG_SCHEMA).json(self._log_folder.path, mode="FAILFAST")
-                lines = sorted(stored.collect(), key=lambda line: line.sequence)
-                self._entries = [
-                    LogEntry(line.table, line.load_id, line.replaces, tuple(line.dates), tuple(line.marks or ()))
+            if self._log_folder.contains(_log_name(self._commits)):
+                summary = [] if self._commits else self._summaries.names("*.json")[-1:]
+                seen = max([*summary, _log_name(self._commits - 1)])
+                files = [f"{self._summaries.path}/{name}" for name in summary]
+                files += [f"{self._log_folder.path}/{name}" for name in self._log_folder.names("*.json") if name > seen]
+                lines = sorted(self.spark.read.schema(_LOG_SCHEMA).json(files, mode="FAILFAST").collect())
+                self._entries = self._entries + [
+                    LogEntry(line.table, line.load_id, line.replaces, tuple(line.dates), tuple(line.marks))
                     for line in lines
                 ]
                 self._commits = lines[-1].sequence + 1
@@ -152,8 +162,7 @@ class Warehouse:
                     taken.update(map(str, set(self.dates(table)).intersection(entry.dates)))
                 if taken:
                     raise RuntimeError(f"another run has loaded {min(taken)} into {entry.table} in the meantime")
-            lines = (json.dumps({"sequence": self._commits} | asdict(entry), default=str) for entry in entries)
-            self._log_folder.publish_text("\n".join(lines), self._next_log_name())
+            self._log_folder.publish_text(_log_text(entries, self._commits), _log_name(self._commits))
             self._entries = known + entries
             self._commits += 1
         for entry in entries:
@@ -237,6 +246,15 @@ class Load:
             self.commit()
 
 
+def _log_name(sequence: int) -> str:
+    return f"{sequence:09d}.json"
+
+
+def _log_text(entries: list[LogEntry], sequence: int) -> str:
+    lines = ({"sequence": sequence, "place": place} | asdict(entry) for place, entry in enumerate(entries))
+    return "\n".join(json.dumps(line, default=str) for line in lines)
+
+
 def _writer(rows: DataFrame, schema: StructType) -> DataFrameWriter:
     writer = conform(rows, schema).write
     if any(field.dataType == BYTES for field in schema):

@@ -78,6 +78,27 @@ def test_compacting_keeps_rows_and_dates(spark, warehouse):
     assert values(reopened.read(FIRST)) == [1, 2, 3, 4] and values(reopened.read(FIRST, [day(2)])) == [2]
 
 
+def test_a_mark_is_taken_once_and_outlives_a_replacement(warehouse):
+    def put_marked() -> None:
+        with warehouse.load(marks=["batch 1"]) as load:
+            load.append_nothing(FIRST)
+
+    put_marked()
+    put(warehouse, 1, replace=True)
+    with pytest.raises(RuntimeError, match="another run has loaded batch 1"):
+        put_marked()
+
+
+def test_a_reader_starts_from_the_summary_of_the_log(spark, warehouse):
+    for number in (1, 2, 3):
+        put(warehouse, number, replace=number == 2)
+    warehouse.summarize_log()
+    put(warehouse, 4)
+    # The damage is made up for the test, to show that the file is not opened.
+    Path(warehouse.root, "load_log", "000000001.json").write_text("damaged")
+    assert values(Warehouse(spark, warehouse.root).read(FIRST)) == [2, 3, 4]
+
+
 def test_a_split_sends_each_row_to_the_first_table_it_fits(spark, warehouse):
     with warehouse.load() as load:
         rows = few_rows(spark, ROW, [(n, day(1)) for n in range(4)])
