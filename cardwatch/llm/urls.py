@@ -7,6 +7,7 @@ Mining", 1998). No Python runs on the executors.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,14 +26,14 @@ class Mining:
     """What makes a rule.
 
     It holds for at least `min_support` of the labelled URLs and at least `min_examples` of them, and is right on
-    `min_confidence` of those it fits. FP-growth lists every subset of a frequent set, so a URL is mined with its
-    `max_tokens` most telling tokens. That bounds the rules at 2^max_tokens / min_support. Matching uses all tokens.
+    `min_confidence` of those it fits. FP-growth lists every subset of a frequent set, so it is fitted on each URL's
+    `max_tokens` most telling tokens. Its rules are then measured, and later matched, on all tokens.
     """
 
     min_support: float = 0.002
     min_examples: int = 10
     min_confidence: float = 0.9
-    max_tokens: int = 8
+    max_tokens: int = 12
 
 
 def parse_urls(pages: DataFrame) -> DataFrame:
@@ -79,38 +80,46 @@ def listed_verdicts(urls: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """Learn rules (`tokens`, `verdict`, `confidence`, `support`, `anchor`) from all rows of `tokens` and `verdict`.
+    """Learn rules (`tokens`, `verdict`, `anchor`, `confidence`, `support`) from all rows of `tokens` and `verdict`.
 
     Rows with another verdict than allow or block are ignored. The `anchor` is the rarest of a rule's tokens.
     """
-    labelled = examples.where(F.col("verdict").isin(ALLOW, BLOCK)).select("tokens", "verdict")
+    labelled = examples.where(F.col("verdict").isin(ALLOW, BLOCK)).selectExpr("tokens", "verdict AS label")
     labelled, total = materialize_counting(labelled.withColumn("id", F.monotonically_increasing_id()))
-    needed = max(mining.min_examples, mining.min_support * total)
-    uses = labelled.select("id", "verdict", F.explode("tokens").alias("token"))
-    counts = uses.groupBy("token").agg(F.count("*").alias("urls"), F.expr(f"count_if(verdict = '{BLOCK}') AS blocked"))
-    usual = labelled.selectExpr(f"avg(int(verdict = '{BLOCK}'))").scalar()
-    frequent = materialize(
-        counts.where(F.col("urls") >= needed).withColumn("dullness", -F.abs(F.col("blocked") / F.col("urls") - usual))
-    )
-    telling = uses.join(frequent, "token").groupBy("id", "verdict")
-    telling = telling.agg(F.expr("array_sort(collect_list(struct(dullness, token))).token AS tokens"))
-    baskets, mined = materialize_counting(
-        telling.selectExpr(f"array_append(slice(tokens, 1, {mining.max_tokens}), verdict) AS items")
-    )
+    needed = max(mining.min_examples, ceil(mining.min_support * total))
+    frequent = materialize(_token_statistics(labelled).where(F.col("urls") >= needed))
+
+    proposed = _grow_rules(labelled, frequent, needed, mining).select("*", F.explode("tokens").alias("token"))
+    anchored = proposed.join(frequent, "token").groupBy("tokens", "verdict")
+    anchored = materialize(anchored.agg(F.expr("min(struct(urls, token)).token AS anchor")))
+    measures = (F.expr("avg(int(label = verdict)) AS confidence"), F.expr("count_if(label = verdict) AS support"))
+    measured = _fitting(labelled, anchored).groupBy(anchored.columns).agg(*measures)
+    sound = measured.where((F.col("confidence") >= mining.min_confidence) & (F.col("support") >= needed))
+    return materialize(sound)
+
+
+def _token_statistics(labelled: DataFrame) -> DataFrame:
+    """Count each token's `urls`. Its `dullness` is highest where they are blocked just as often as all others."""
+    blocked = F.expr(f"avg(int(label = '{BLOCK}'))")
+    usual = labelled.select(blocked).first()[0]
+    uses = labelled.select("label", F.explode("tokens").alias("token"))
+    return uses.groupBy("token").agg(F.count("*").alias("urls"), (-F.abs(blocked - F.lit(usual))).alias("dullness"))
+
+
+def _grow_rules(labelled: DataFrame, frequent: DataFrame, needed: int, mining: Mining) -> DataFrame:
+    """Run FP-growth over baskets of tokens and a label, and keep the simplest rules that lead to a label."""
+    uses = labelled.select("id", "label", F.explode("tokens").alias("token")).join(frequent, "token")
+    ranked = uses.groupBy("id", "label").agg(F.expr("array_sort(collect_list(struct(dullness, token))) AS ranked"))
+    items = f"array_append(slice(ranked.token, 1, {mining.max_tokens}), label) AS items"
+    baskets, count = materialize_counting(ranked.selectExpr(items))
     growth = FPGrowth(
-        minSupport=min(1.0, (needed - 1e-6) / max(mined, 1)),
+        minSupport=min(1.0, (needed - 0.5) / max(count, 1)),
         minConfidence=mining.min_confidence,
-        numPartitions=task_count(examples.sparkSession),
+        numPartitions=task_count(labelled.sparkSession),
     )
-    rules = growth.fit(baskets).associationRules.selectExpr(
-        "array_sort(antecedent) AS tokens",
-        "consequent[0] AS verdict",
-        "confidence",
-        f"bigint(round(support * {mined})) AS support",
-    )
-    rules = _simplest(materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK))))
-    rarity = rules.select("*", F.explode("tokens").alias("token")).join(frequent, "token")
-    return materialize(rarity.groupBy(rules.columns).agg(F.expr("min(struct(urls, token)).token AS anchor")))
+    rules = growth.fit(baskets).associationRules
+    rules = rules.selectExpr("array_sort(antecedent) AS tokens", "consequent[0] AS verdict", "confidence")
+    return _simplest(materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK))))
 
 
 def _simplest(rules: DataFrame) -> DataFrame:
@@ -121,16 +130,16 @@ def _simplest(rules: DataFrame) -> DataFrame:
     return rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
 
 
-def learnt_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Return the `page_id` of each parsed URL that a rule fits, with the best such rule.
+def _fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pair URLs with the rules that fit. The rules are an inverted index: a URL meets those whose anchor it holds."""
+    probes = urls.withColumnRenamed("tokens", "held").withColumn("anchor", F.explode("held"))
+    return probes.join(rules, "anchor").where("size(array_except(tokens, held)) = 0")
 
-    The rules form an inverted index by their anchors, so a URL meets only those whose rarest token it holds. The most
-    confident wins, then the best supported, then `block`.
-    """
-    probes = urls.selectExpr("page_id", "tokens AS held", "explode(tokens) AS anchor")
-    fits = probes.join(rules, "anchor").where("size(array_except(tokens, held)) = 0")
-    best = fits.groupBy("page_id").agg(F.expr("max(struct(confidence, support, verdict, tokens)) AS best"))
-    return best.select("page_id", "best.*")
+
+def learnt_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Return the `page_id` of each parsed URL that rules fit, with the most confident, then the best supported."""
+    best = _fitting(urls, rules).groupBy("page_id")
+    return best.agg(F.expr("max(struct(confidence, support, verdict, tokens)) AS best")).select("page_id", "best.*")
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, labels: DataFrame, mining: Mining = Mining()) -> DataFrame:

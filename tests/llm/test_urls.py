@@ -62,7 +62,7 @@ def test_the_rules_are_those_of_an_exhaustive_search(spark):
     }
     rows = frame(spark, "tokens array<string>, verdict string", [(list(tokens), label) for tokens, label in examples])
     rules = mine_rules(rows, Mining(min_confidence=0.8)).collect()
-    assert {(tuple(rule.tokens), *rule[1:4]) for rule in rules} == expected != set()
+    assert {(tuple(rule.tokens), rule.verdict, rule.confidence, rule.support) for rule in rules} == expected != set()
 
 
 def test_no_pages(spark):
