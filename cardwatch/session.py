@@ -26,6 +26,7 @@ SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.ui.explainMode": "simple",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
 }

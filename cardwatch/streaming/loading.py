@@ -90,7 +90,8 @@ class TransactionDedup(StreamJob):
             if self.warehouse.loads(self.output):
                 new = new.join(self._passed_before(identified.selectExpr(*identity), folder), "digest", "left_anti")
             with self.warehouse.load(distinct_dates(rows), [batch]) as load:
-                load.write_all({self.output: new, self.quarantine: unidentified_rows(rows)})
+                by_date = new.hint("rebalance", "event_date")
+                load.write_all({self.output: by_date, self.quarantine: unidentified_rows(rows)})
 
     def result(self) -> DataFrame:
         return super().result().drop("digest", "event_date")
