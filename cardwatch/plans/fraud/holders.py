@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.grouping import one_row_per_key, union_all
+from cardwatch.operators.grouping import one_row_per_key, summarize, union_all
 from cardwatch.sources.feeds import Masters
 
 HOLDERS_VIEW = "v_clients_accounts_cards"
@@ -28,9 +28,8 @@ _COLUMNS = (
 def join_masters(masters: Masters, keep_orphans: bool = False) -> DataFrame:
     """Join each card to its accounts and their clients, if any. Repeated master rows multiply.
 
-    With `keep_orphans`, accounts without a card and clients without an account stay too. That is a full outer join,
-    written as inner and anti joins because Spark can split those, but not a full one, whichever side is skewed. Each
-    dangling reference gets a blank parent to join with, so no step is built twice.
+    With `keep_orphans`, accounts without a card and clients without an account stay too. Spark can split a key that is
+    skewed on either side only in an inner join. So each dangling reference gets a blank parent to join with.
     """
     accounts = masters.accounts.selectExpr("account AS account_id", "valid_to AS account_valid_to", "client")
     clients = masters.clients.drop("create_dt", "update_dt")
@@ -39,16 +38,15 @@ def join_masters(masters: Masters, keep_orphans: bool = False) -> DataFrame:
         (masters.cards, "account", accounts, "account_id"),
         (accounts, "client", clients, "client_id"),
     ):
-        linked = F.expr(f"{link} = {key}")
+        # A null reference may also come from the step before, so one is always among them.
+        references = children.selectExpr(f"{link} AS {key}").union(parents.sparkSession.sql("SELECT NULL"))
+        keyed = parents.where(f"{key} IS NOT NULL")
+        mentions = union_all([references, keyed.selectExpr(key, "true AS is_parent")])
+        dangling = summarize(mentions, [key], "count(is_parent) AS parents").where("parents = 0").drop("parents")
+        joined = joined.join(union_all([keyed, dangling]), F.expr(f"{link} <=> {key}"))
         if keep_orphans:
-            references = one_row_per_key(children.where(f"{link} IS NOT NULL"), link)
-            dangling = references.join(parents.select(key).distinct(), linked, "left_anti").toDF(key)
-            no_reference = parents.sparkSession.sql(f"SELECT string(NULL) AS {key}")
-            padded = union_all([parents.where(f"{key} IS NOT NULL"), dangling, no_reference])
-            without_child = parents.join(references, linked, "left_anti")
-            joined = union_all([joined.join(padded, F.expr(f"{link} <=> {key}")), without_child])
-        else:
-            joined = joined.join(parents, linked, "left")
+            without_child = parents.join(one_row_per_key(children, link), F.expr(f"{link} = {key}"), "left_anti")
+            joined = union_all([joined, without_child])
     return joined.selectExpr(*_COLUMNS)
 
 

@@ -86,6 +86,15 @@ def test_spark_can_split_the_join_of_a_passport_that_most_cards_share(spark, mes
         assert re.search(r"SortMergeJoin\(skew=true\) \[passport_num", plan_of(joined))
 
 
+def test_spark_can_split_the_join_of_an_account_that_fills_its_master(spark, messy_dir, plan_of):
+    masters = Inputs(spark, messy_dir).masters()
+    crowd = spark.range(50_000, numPartitions=8).selectExpr("'same' AS account", "string(id) AS client")
+    with settings(spark, EAGER_TO_SPLIT):
+        joined = join_masters(masters._replace(accounts=masters.accounts.unionByName(crowd, allowMissingColumns=True)))
+        joined.toArrow()
+        assert re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(account", plan_of(joined))
+
+
 def test_spark_can_split_the_quarantine_of_a_key_that_fills_a_snapshot(spark, plan_of):
     snapshot = spark.range(50_000, numPartitions=8).selectExpr(
         "'same' AS passport", "date_from_unix_date(int(id)) AS entry_date", "DATE '2021-03-01' AS file_date"
