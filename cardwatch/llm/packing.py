@@ -8,7 +8,6 @@ the pieces of each sequence. See Ding et al., "Fewer Truncations Improve Languag
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
 from math import ceil
 from pathlib import Path
 from struct import pack
@@ -28,7 +27,7 @@ from cardwatch.session import ship_with_tasks, task_count
 
 ID_BYTES = 4
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
-REMEMBERED_WORDS = 800_000
+REMEMBERED_BYTES = 24 << 20
 # Fewer documents in a shard leave too little choice for a tight fit; more make its sort spill.
 MIN_SHARD_DOCUMENTS, MAX_SHARD_DOCUMENTS = 4_000, 50_000
 
@@ -44,39 +43,40 @@ class Encoder:
         self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        return [_as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids) for text in texts.to_pylist()]
+        return [_as_bytes(self._ids_of(text)) for text in texts.to_pylist()]
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class WordEncoder(Encoder):
-    """Gives the same ids for a tokenizer that drops white space, but encodes each distinct word only once."""
+    """Gives the same ids for a tokenizer that drops white space, but looks up the words that it has met before.
+
+    Frequent words are met early, so it stops taking up new ones when they fill `REMEMBERED_BYTES`.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._known: dict[str, bytes] = {}
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         probe = pa.array([" It's  one\ttext,\r\nin 12 words ?\n"])
         if self.encode(probe) != super().encode(probe):
             raise ValueError("this tokenizer's ids depend on white space, so it cannot encode word by word")
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids = pa.array(self._ids_of(coded.dictionary.to_pylist()), pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
-
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            # Frequent words are met early, so the oldest entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 3 // 4))
-        known = self._known.get
-        return [known(word) or self._learn(word) for word in words]
-
-    def _learn(self, word: str) -> bytes:
+        words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
+        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
+        new = coded.dictionary[known:].to_numpy(zero_copy_only=False)
+        word_ids = pa.concat_arrays([self._word_ids, pa.array(map(self._encode_word, new), pa.binary())])
+        if coded.dictionary.nbytes + word_ids.nbytes <= REMEMBERED_BYTES:
+            self._words, self._word_ids = coded.dictionary, word_ids
+        by_text = pa.ListArray.from_arrays(words.offsets, word_ids.take(coded.indices[known:]))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _encode_word(self, word: str) -> bytes:
         """A word of small ASCII letters needs neither normalizing nor splitting, and goes straight to the model."""
         if word.isascii() and word.isalpha() and word.islower():
-            ids = [token.id for token in self._tokenizer.model.tokenize(word)]
-        else:
-            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        return self._known.setdefault(word, _as_bytes(ids))
+            return _as_bytes([token.id for token in self._tokenizer.model.tokenize(word)])
+        return _as_bytes(self._ids_of(word))
 
 
 def _as_bytes(ids: list[int]) -> bytes:

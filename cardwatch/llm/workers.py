@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 
 from cardwatch.session import ship_with_tasks
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 
 
 def per_worker(spark: SparkSession, build: Callable[..., Any], *arguments: Any) -> Callable[[], Any]:
