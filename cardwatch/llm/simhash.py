@@ -115,23 +115,29 @@ def near_duplicate_texts(
     Equal fingerprints are searched once, so a huge group of copies costs no more than one document.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    nodes = materialize(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id")))
-    linked = smallest_reachable(nodes, spanning_links(nodes, radius, bucket_rows))
-    components = nodes.join(linked, "node", "left").selectExpr(
-        "node AS fingerprint", "coalesce(component_id, first_id) AS component_id"
-    )
     # With both sides stored, Spark can split the partition of a much-copied fingerprint.
-    return prints.join(materialize(components), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = materialize(_group_fingerprints(prints, radius, bucket_rows).drop("first_id"))
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Keep the document with the least `doc_id` of each group, with all its columns.
+    """Keep the document with the least `doc_id` of each group of `near_duplicate_texts`, with all its columns.
 
     Of the rows that share an id, the one with the least text stays. The document with a null id always stays.
     """
-    duplicates = near_duplicate_texts(docs, shingle_words, radius).where("doc_id != component_id")
-    rows = first_per_id(docs.select("doc_id", "text", other_columns(docs)), "text")
-    return rows.join(duplicates.select("doc_id"), "doc_id", "left_anti").select(restored_columns(docs.columns))
+    groups = _group_fingerprints(fingerprints(docs, shingle_words), radius, BUCKET_ROWS)
+    firsts = groups.where("first_id = component_id").selectExpr("first_id AS doc_id", "true AS is_first")
+    rows = first_per_id(docs.select("doc_id", "text", other_columns(docs)), "text").join(firsts, "doc_id", "left")
+    return rows.where("is_first OR doc_id IS NULL").select(restored_columns(docs.columns))
+
+
+def _group_fingerprints(prints: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
+    """Give each distinct `fingerprint` the `first_id` that has it, and its `component_id`."""
+    nodes = materialize(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id")))
+    linked = smallest_reachable(nodes, spanning_links(nodes, radius, bucket_rows))
+    return nodes.join(linked, "node", "left").selectExpr(
+        "node AS fingerprint", "first_id", "coalesce(component_id, first_id) AS component_id"
+    )
 
 
 ship_with_tasks(__name__)
