@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from cardwatch.plans.casework import investigation, queries
+from cardwatch.plans.transactions import Traffic
 from cardwatch.schemas import ALERT, STAGED_TRANSACTION, few_rows
 from tests.support.frames import at, bag, day, transaction, tuples, write_tables
 
@@ -12,7 +13,7 @@ def test_evidence_reaches_exactly_half_an_hour_either_way(spark):
     hits = few_rows(spark, STAGED_TRANSACTION, [transaction("hit", at(1, second)) for second in alert_seconds * 2])
     rows = [transaction(str(offset), at(1, second + offset)) for second in alert_seconds for offset in offsets]
     current = few_rows(spark, STAGED_TRANSACTION, [*rows, transaction("other card", at(1), card="other")])
-    evidence = investigation.surrounding_activity(hits, current, timedelta(minutes=30))
+    evidence = investigation.surrounding_activity(hits, current, Traffic(), timedelta(minutes=30))
     expected = [(at(1, second), str(offset)) for second in alert_seconds for offset in offsets[1:-1]]
     assert bag(evidence.select("event_dt", "transaction_id")) == bag(expected)
 
