@@ -74,8 +74,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by its URL.
 
-    A page's path ends in the number of the document that it shows. Where reviewers found that document toxic or poor,
-    the page is an example to block, and where they found it neither, one to allow.
+    A page's path ends in the number of the document that it shows. Where the labels call that document toxic or poor,
+    the page is an example to block, and where they call it neither, one to allow.
     """
     pages = read_table(spark, data_dir, "pages")
     shown = F.regexp_extract("url", r"://[^?#]*/([0-9]+)(?:/|\.html)?(?:[?#]|$)", 1).try_cast("long")

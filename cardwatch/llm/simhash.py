@@ -64,7 +64,7 @@ def spanning_links(nodes: DataFrame, radius: int, bucket_rows: int = BUCKET_ROWS
     """Return links (`a`, `b`) that connect the distinct fingerprints `node` just as all pairs within `radius` would.
 
     A bucket over `bucket_rows` is not cut short. Its members agree on the mask's bits, so the remaining bits are
-    covered anew, until every bucket is small. That takes a few rounds at most, as each fixes half of what is left.
+    covered anew, until every bucket is small. That takes a few passes at most, as each fixes half of what is left.
     """
     bucket_rows = max(bucket_rows, 2**radius)
     crowded, crowded_masks, buckets = nodes.selectExpr("0L AS mask", "node"), [0], []
