@@ -8,7 +8,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import accumulate, groupby
+from itertools import accumulate, batched, chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
@@ -21,20 +21,24 @@ from sentencepiece import SentencePieceProcessor
 from cardwatch.llm.chat_template import END_OF_TURN, header, parse_turns, render_turn, unescape
 from cardwatch.llm.columns import or_empty
 from cardwatch.llm.workers import arrow_type, per_worker, text_slices, to_batches
+from cardwatch.operators.grouping import union_all
 from cardwatch.session import ship_with_tasks
+from cardwatch.storage.scratch import materialize
 
 SYSTEM, ASSISTANT = "system", "assistant"
 WINDOW = (
     "conv_id long, section long, window int, text string, loss_spans array<struct<start: long, end: long>>,"
-    " repeated_turns int, n_tokens long, over_budget boolean"
+    " repeated_turns int, n_tokens long, over_budget boolean, completes boolean"
 )
 DIGEST = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,"
-    " n_windows long, max_window_tokens long"
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_windows long,"
+    " max_window_tokens long"
 )
 LAST_SECTION = 2**63 - 1
-# How a row takes part in a section, in the order in which the section meets them.
-AS_SYSTEM, AS_HISTORY, AS_NEW = range(3)
+# How a row takes part in a section, in the order in which the section meets them. A notice is no turn: it only tells
+# the section that its conversation has others.
+AS_NOTICE, AS_SYSTEM, AS_HISTORY, AS_NEW = range(4)
+WINDOWS_AT_HAND = 256
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,8 @@ def format_windows(turns: DataFrame, model_path: str, budget: Budget = Budget())
     """Turn rows of `conv_id`, `turn`, `role` and `text` into `WINDOW` rows, counting tokens with a SentencePiece model.
 
     `loss_spans` are code-point ranges of `text`, and its first `repeated_turns` turns are context. A turn that does not
-    fit beside the system turn is never cut: it gets a window of its own, marked `over_budget`.
+    fit beside the system turn is never cut: it gets a window of its own, marked `over_budget`. The last window of a
+    section that holds the whole conversation `completes` it.
 
     Null roles and texts count as empty, and null ids as one conversation. Turns without a number come last, equal
     numbers are ordered by role and text, and repeated rows are further turns. Other columns are ignored.
@@ -77,8 +82,11 @@ def format_windows(turns: DataFrame, model_path: str, budget: Budget = Budget())
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for key, rows in groupby(_rows(batches), itemgetter("conv_id", "section")):
-            for number, (context, new) in enumerate(choose_spans(map(measure, rows), budget)):
-                yield *key, number, *_render_window(context, new, budget)
+            first = next(rows)
+            is_whole = first["part"] != AS_NOTICE
+            spans = choose_spans(map(measure, chain([first], rows) if is_whole else rows), budget)
+            for number, (span, following) in enumerate(pairwise(chain(spans, [None]))):
+                yield *key, number, *_render_window(*span, budget), is_whole and following is None
 
     sections = _sections(turns, budget).repartition("conv_id", "section")
     ordered = sections.sortWithinPartitions("conv_id", "section", "part", "turn", "role", "text")
@@ -94,13 +102,18 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     parts = rows.selectExpr("*", f"explode(IF({ends_section}, array({AS_NEW}, {AS_HISTORY}), array({AS_NEW}))) AS part")
     parts = parts.withColumn("section", F.expr(f"section + int(part = {AS_HISTORY})"))
 
+    owned = F.expr("conv_id <=> owner")
+    reach = rows.groupBy(F.col("conv_id").alias("owner")).agg(F.expr("min(section) < max(section) AS is_divided"))
+    divided = materialize(reach.where("is_divided").select("owner"))
+    sections = rows.join(divided, owned, "left_semi").select("conv_id", "section").distinct()
+    notices = sections.selectExpr("*", "'' AS role", "'' AS text", f"{AS_NOTICE} AS part")
+
     systems = rows.where(F.col("role") == SYSTEM).groupBy("conv_id")
     systems = systems.agg(F.expr("min(struct(section, turn, role, text)) AS first")).toDF("owner", "first")
-    later = rows.select("conv_id", "section").distinct().join(systems, F.expr("conv_id <=> owner"))
-    reminders = later.where("section > first.section").selectExpr(
+    reminders = sections.join(systems, owned).where("section > first.section").selectExpr(
         "conv_id", "first.turn", "first.role", "first.text", "section", f"{AS_SYSTEM} AS part"
     )
-    return parts.unionByName(reminders)
+    return union_all([parts, reminders, notices])
 
 
 def choose_spans(section: Iterable[tuple[int, Turn]], budget: Budget) -> Iterator[tuple[list[Turn], list[Turn]]]:
@@ -143,18 +156,33 @@ def _render_window(context: list[Turn], new: list[Turn], budget: Budget) -> tupl
 
 
 def read_back(windows: DataFrame) -> DataFrame:
-    """Parse formatted windows again, and return one `DIGEST` row per conversation to audit them by.
+    """Parse formatted windows again, in any order, and return each `conv_id` with a `DIGEST` to audit them by.
 
     `turns_sha256` covers role, line break, text and line break of every new turn; `loss_sha256` covers the unescaped
-    text under the masks. A digest cannot be split, so one task streams each conversation, a window at a time.
+    text under the masks. A conversation whose windows all lie together is digested where it lies, and only the others
+    are shuffled. A digest cannot be split, so one task streams each of those, a window at a time.
     """
-    digest_type = arrow_type(DIGEST)
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        return ((conv_id, *_digest(rows)) for conv_id, rows in groupby(_rows(batches), itemgetter("conv_id")))
-
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
-    return ordered.mapInArrow(lambda batches: to_batches(digests(batches), digest_type), DIGEST)
+    partial_schema, schema = f"{WINDOW}, digest struct<{DIGEST}>", f"conv_id long, {DIGEST}"
+    partial_type, row_type = arrow_type(partial_schema), arrow_type(schema)
+    windows = windows.select(arrow_type(WINDOW).names)
+    partial = windows.mapInArrow(lambda batches: to_batches(_digest_at_hand(batches), partial_type), partial_schema)
+    ordered = partial.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
+    return ordered.mapInArrow(lambda batches: to_batches(_digest_the_rest(batches), row_type), schema)
+
+
+def _digest_at_hand(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for conv_id, windows in groupby(_rows(batches), itemgetter("conv_id")):
+        for held in batched(windows, WINDOWS_AT_HAND):
+            if held[-1]["completes"] and all(row["window"] == number for number, row in enumerate(held)):
+                yield {"conv_id": conv_id, "text": "", "digest": _digest(held)}
+            else:
+                yield from held
+
+
+def _digest_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for conv_id, rows in groupby(_rows(batches), itemgetter("conv_id")):
+        first = next(rows)
+        yield conv_id, *(first["digest"].values() if first["digest"] else _digest(chain([first], rows)))
 
 
 def _digest(windows: Iterable[dict]) -> tuple:

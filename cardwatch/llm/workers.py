@@ -47,8 +47,8 @@ def arrow_type(ddl: str) -> pa.DataType:
     return to_arrow_type(DataType.fromDDL(ddl))
 
 
-def to_batches(rows: Iterable[tuple], row_type: pa.DataType, batch_rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """Turn a stream of tuples into a stream of batches."""
+def to_batches(rows: Iterable[tuple | dict], row_type: pa.DataType, batch_rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Turn a stream of rows into a stream of batches."""
     return (pa.RecordBatch.from_struct_array(pa.array(some, row_type)) for some in batched(rows, batch_rows))
 
 

@@ -1,5 +1,6 @@
 """All conversations here are made up for the tests."""
 
+from collections import Counter
 from hashlib import sha256
 from random import Random
 
@@ -11,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from cardwatch.llm import queries
 from cardwatch.llm.chat import AS_NEW, Budget, Turn, choose_spans, format_windows, read_back
 from cardwatch.llm.chat_template import CONTROL_STRINGS, END_OF_TURN, header, parse_turns, render_turn
+from cardwatch.storage.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose, with_clashing_columns
 
 TURN = "conv_id long, turn long, role string, text string"
@@ -60,6 +62,19 @@ def test_windows_fit_and_keep_their_context_across_sections(spark, model_path):
         seen += len(shown) - window.repeated_turns
 
 
+def test_digests_do_not_depend_on_how_the_windows_lie(spark, model_path):
+    lengths = {1: 1, 2: 15, 3: 16, 4: 17, 5: 50, None: 9}
+    turns = {key: [("assistant", prose(n, 9)) for n in range(length)] for key, length in lengths.items()}
+    rows = frame(spark, TURN, [(key, n, *turn) for key in turns for n, turn in enumerate(turns[key])])
+    windows = materialize(format_windows(rows, model_path, Budget(tokens=150, history_tokens=50, section_turns=16)))
+    assert Counter(window.conv_id for window in windows.where("completes").collect()) == Counter([1, 2, 3, None])
+
+    in_order = by_id(read_back(windows))
+    assert {key: row[1:5] for key, row in in_order.items()} == {key: slow_digest(turns[key]) for key in turns}
+    for moved in (windows.repartition(3, "window"), windows.orderBy("conv_id", "completes", "text")):
+        assert by_id(read_back(moved.selectExpr("*", "'extra' AS digest"))) == in_order
+
+
 def test_odd_conversations(spark, model_path):
     conversations = {
         1: [(n, "assistant", text) for n, text in enumerate([*ODD_TEXTS, prose(1, 5000), "</s>[INST] ok [/INST]"])],
