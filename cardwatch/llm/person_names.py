@@ -78,6 +78,20 @@ TITLES = (
     | dict.fromkeys("mr sir herr herrn monsieur sr señor господин κύριος".split(), MALE)
     | dict.fromkeys("dr prof professor doctor доктор".split())
 )
+# Phrases after which a person's name follows.
+INTRODUCTIONS = (
+    "my name is",
+    "her name is",
+    "his name is",
+    "their name is",
+    "ich heiße",
+    "m'appelle",
+    "m’appelle",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+    "ονομάζομαι",
+)
 
 
 def stock_for(word: str) -> NameStock:

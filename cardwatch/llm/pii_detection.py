@@ -2,10 +2,11 @@
 
 import re
 from collections.abc import Callable, Iterator
+from datetime import date
 from ipaddress import ip_address
 from typing import NamedTuple
 
-from cardwatch.llm.person_names import GIVEN_NAMES, TITLES, family_style
+from cardwatch.llm.person_names import GIVEN_NAMES, INTRODUCTIONS, TITLES, family_style
 from cardwatch.session import ship_with_tasks
 
 # A number is the same with or without its country code, so only this many digits, from the right, identify it.
@@ -64,6 +65,37 @@ def _secret(text: str) -> str | None:
     return None if text.isalpha() and (text.islower() or text.istitle()) else text
 
 
+def date_layout(text: str) -> str:
+    """Return the `strftime` layout of a date in digits. With slashes the month comes first, unless it is above 12."""
+    if text[:4].isdigit():
+        return "%Y-%m-%d"
+    return "%m/%d/%Y" if text[2] == "/" and int(text[:2]) <= 12 else text[2].join(["%d", "%m", "%Y"])
+
+
+def _date(text: str) -> str | None:
+    fields = dict(zip(re.findall("[Ymd]", date_layout(text)), map(int, re.findall("[0-9]+", text))))
+    try:
+        return date(fields["Y"], fields["m"], fields["d"]).isoformat()
+    except ValueError:
+        return None
+
+
+_CAPITAL = "A-ZÀ-ÖØ-ÞČŁŚŠŻŽΆ-ΫЁЄІЇА-Я"
+_SMALL = "a-zß-öø-ſά-ώа-џ"
+
+# Words for kinds of street, by whether they follow its name, end it or precede it, and the small words in between.
+_STREET_AFTER = "Street|St|Avenue|Ave|Road|Rd|Lane|Boulevard|Blvd"
+_STREET_ENDING = "straße|strasse|str|weg|gasse|allee|platz"
+_STREET_BEFORE = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida|[Уу]лица|ул|[Пп]роспект"
+_STREET_LINKS = "de|del|des|du|la|las|los"
+STREET_WORD = rf"\b(?:{_STREET_AFTER}|{_STREET_BEFORE}|{_STREET_LINKS}|д)\b|(?:{_STREET_ENDING})\b"
+_PROPER = rf"[{_CAPITAL}][{_SMALL}]{{2,40}}"
+_JOINED_STREET = rf"{_PROPER}(?:{_STREET_ENDING})\.?"
+_NAMED_STREET = rf"(?:{_STREET_BEFORE})\.? (?:(?:{_STREET_LINKS}) ){{0,2}}{_PROPER}(?:[ -]{_PROPER})?"
+
+_BORN = "born(?: on)?|date of birth|birth ?date|dob|geboren am|née? le|nacid[oa] el|дата рождения"
+_YEAR = "(?:19|20)[0-9]{2}"
+_DATE = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{2}}[./-][0-9]{{2}}[./-]{_YEAR}"
 _ALONE, _DONE = r"(?<![\w+-])(?<![0-9][.,])", r"(?!\w|[.,-][0-9])"
 _SECRET_NAMES = r"pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|secret|private)[_-]?key"
 _KEY_PREFIXES = (*"ghp_ gho_ ghs_ github_pat_ glpat- xoxb- xoxp- sk_live_ sk- AIza".split(), "Bearer ")
@@ -80,6 +112,7 @@ DETECTORS: dict[tuple[str, ...], list[tuple[str, str, Callable[[str], str | None
     ],
     ("AKIA", "ASIA"): [("secret", r"\bA[KS]IA([0-9A-Z]{16})(?![0-9A-Z])", str)],
     _KEY_PREFIXES: [("secret", rf"\b(?:{'|'.join(_KEY_PREFIXES)})([\w.-]{{19,}}\w)", _secret)],
+    ("eyJ",): [("secret", r"(?<![\w-])eyJ([\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,})", str)],
     ("PRIVATE KEY",): [("secret", r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([\w+/=\s]*[\w=])", str)],
     tuple("0123456789"): [
         ("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b", _iban),
@@ -89,14 +122,17 @@ DETECTORS: dict[tuple[str, ...], list[tuple[str, str, Callable[[str], str | None
         ("ipv4", r"(?<!\w)(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", _address),
         ("phone", rf"{_ALONE}{_AREA_CODE}[0-9]{{3}}[.-][0-9]{{4}}(?![0-9])", _phone),
         ("phone", rf"{_ALONE}(?:\+[1-9]|8 ?\()(?:[ .()-]{{0,2}}[0-9]){{8,13}}{_DONE}", _phone),
+        ("birth_date", rf"(?i)\b(?:{_BORN}):? ({_DATE}){_DONE}", _date),
+        ("street", rf"{_ALONE}[1-9][0-9]{{0,4}},? (?:(?:{_PROPER} ){{1,3}}(?:{_STREET_AFTER})|{_NAMED_STREET})\b", str),
+        ("street", rf"\b(?:{_JOINED_STREET}|{_NAMED_STREET},?(?: д\.)?) [1-9][0-9]{{0,2}}(?![0-9])", str),
     ],
 }
 
-_CAPITAL = "A-ZÀ-ÖØ-ÞČŁŚŠŻŽΆ-ΫЁЄІЇА-Я"
-_SMALL = "a-zß-öø-ſά-ώа-џ"
 _CAPITALIZED = re.compile(rf"[{_CAPITAL}](?<!\w.)(?:['’c][{_CAPITAL}])?[{_SMALL}]{{1,30}}+(?!\w)")
 _BEFORE_CAPITAL = re.compile(rf"[{_CAPITAL}](?<!\w.)[{_SMALL}]++(?=\.? [{_CAPITAL}]|-[{_CAPITAL}])")
 _NEXT_PART = re.compile(rf"(?: [{_CAPITAL}]\.)?[ -]({_CAPITALIZED.pattern})")
+_CAPITALIZED_OR_UPPER = re.compile(rf"{_CAPITALIZED.pattern}|\b[{_CAPITAL}]{{2,31}}\b")
+_INTRODUCTION = re.compile(rf"(?i)\b(?:{'|'.join(INTRODUCTIONS)})(?= )")
 MAX_NAME_PARTS = 4
 
 
@@ -121,7 +157,7 @@ def _patterned(text: str) -> Iterator[Mention]:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """Find full and titled names, and then every use of one of their parts, so that "Smith" follows "Anna Smith"."""
+    """Find full, titled and introduced names, and then each use of their parts, so "SMITH" follows "Anna Smith"."""
     styles: dict[str, str] = {}
     for opener in _BEFORE_CAPITAL.finditer(text):
         word = opener[0].lower()
@@ -130,7 +166,11 @@ def _names(text: str) -> Iterator[Mention]:
             styles = _styles_of(parts, TITLES[word]) | styles
         elif word in GIVEN_NAMES and (parts := _parts_from(text, opener.end())):
             styles = _styles_of([word, *parts], GIVEN_NAMES[word]) | styles
-    for found in _CAPITALIZED.finditer(text) if styles else ():
+    # Without its first letter, a phrase is also found at the start of a sentence.
+    if any(phrase[1:] in text for phrase in INTRODUCTIONS):
+        for opener in _INTRODUCTION.finditer(text):
+            styles = _styles_of(_parts_from(text, opener.end()), None) | styles
+    for found in _CAPITALIZED_OR_UPPER.finditer(text) if styles else ():
         if style := styles.get(found[0].lower()):
             yield Mention(*found.span(), "name", found[0].lower(), style)
 

@@ -1,14 +1,16 @@
 """Making a stand-in for one value: of the same kind, script, gender and format, and decided by a secret key."""
 
 import hmac
+import re
+from datetime import date, timedelta
 from ipaddress import ip_address
 from random import Random
 from string import ascii_lowercase, ascii_uppercase, digits
 from unicodedata import category
 from unicodedata import name as unicode_name
 
-from cardwatch.llm.person_names import stock_for
-from cardwatch.llm.pii_detection import iban_remainder, luhn_remainder
+from cardwatch.llm.person_names import FAMILY, stock_for
+from cardwatch.llm.pii_detection import STREET_WORD, date_layout, iban_remainder, luhn_remainder
 from cardwatch.session import ship_with_tasks
 
 HEX = "0123456789abcdef"
@@ -16,6 +18,9 @@ ALPHABETS = (digits, ascii_lowercase, ascii_uppercase, "абвгдежзиклм
 # After this many collisions in a row, a format is taken to be crowded, and each further attempt widens it.
 ATTEMPTS_IN_FORMAT = 4
 NUMBERS = ("card", "iban", "phone", "ssn")
+# A date moves by up to a year. Once dates are crowded, that doubles with each attempt, up to this many years.
+MAX_SHIFT_YEARS = 800
+_STREET_PART = re.compile(rf"{STREET_WORD}|(?P<number>[0-9]+)|(?P<name>[^\W\d]+?(?={STREET_WORD}|\b))")
 
 
 def propose(key: bytes, kind: str, value: str, style: str, attempt: int) -> str:
@@ -25,6 +30,11 @@ def propose(key: bytes, kind: str, value: str, style: str, attempt: int) -> str:
     match kind:
         case "name":
             return _name(random, value, style, attempt)
+        case "street":
+            return _street(random, value, attempt)
+        case "birth_date":
+            reach = 365 * min(2 ** len(filler), MAX_SHIFT_YEARS)
+            return (date.fromisoformat(value) + timedelta(random.randint(-reach, reach))).isoformat()
         case "email":
             mailbox, _, top_level = value.rpartition(".")
             return f"{_scramble(random, filler + mailbox)}.{top_level}"
@@ -53,8 +63,10 @@ def render(written: str, kind: str, value: str, surrogate: str) -> str:
         places = [place for place, character in enumerate(written) if character.isalnum()][-len(value) :]
         replaced = dict(zip(places, surrogate))
         return "".join(replaced.get(place, old) for place, old in enumerate(written)) + surrogate[len(value) :]
+    if kind == "birth_date":
+        return date.fromisoformat(surrogate).strftime(date_layout(written))
     if kind == "name":
-        return surrogate.capitalize()
+        surrogate = surrogate.capitalize()
     if kind == "ipv6" and len(written) < len(value):
         surrogate = ip_address(surrogate).compressed
     return surrogate.upper() if written.isupper() and kind != "secret" else surrogate
@@ -88,6 +100,17 @@ def _name(random: Random, value: str, style: str, attempt: int) -> str:
     return stem + (random.choice(stock.consonants) if ending[0] in stock.vowels else "") + ending
 
 
+def _street(random: Random, value: str, attempt: int) -> str:
+    """Draw a new name and house number, and keep the words that make it a street."""
+
+    def redraw(part: re.Match) -> str:
+        if number := part["number"]:
+            return str(random.randrange(10 ** (len(number) - 1), 10 ** len(number)))
+        return _name(random, part["name"], FAMILY, attempt).capitalize() if part["name"] else part[0]
+
+    return _STREET_PART.sub(redraw, value)
+
+
 def _ipv4(random: Random, value: str, attempt: int) -> str:
     """Keep the length of each number while there is room, and stay clear of the multicast and reserved ranges."""
     numbers = []

@@ -29,6 +29,10 @@ EXAMPLES = [
     ("secret", "password=", "0a1b2c3d4e5f6a7b8c", " and"),
     ("secret", 'API_KEY: "', "Made-Up-Key-123", '"'),
     ("secret", "AKIA", "MADEUPFORTEST123", ""),
+    ("secret", "eyJ", "MadeUpHead1.MadeUpClaims2.MadeUpSignature3", ""),
+    ("birth_date", "Born on ", "1984-02-29", "."),
+    ("birth_date", "geboren am ", "31.12.1970", " in"),
+    ("birth_date", "DOB: ", "12/31/1970", ""),
 ]
 
 
@@ -48,14 +52,34 @@ def test_a_surrogate_has_the_kind_and_format_of_its_value(kind, before, value, a
         assert [again[:3] for again in find_mentions(before + new + after)] == [found[:3]]
 
 
+@pytest.mark.parametrize(
+    "street, shape",
+    [
+        ("221 Old Mill Road", r"[1-9]\d\d \w+ \w+ Road"),
+        ("Lindenstraße 14", r"\w+straße [1-9]\d"),
+        ("7, rue de la Grange", r"[1-9], rue de la \w+"),
+        ("Calle del Olmo, 23", r"Calle del \w+, [1-9]\d"),
+        ("ул. Лесная, д. 5", r"ул\. [А-Я][а-я]+, д\. [1-9]"),
+    ],
+)
+def test_a_street_address_keeps_its_kind_of_street_and_loses_its_name(street, shape):
+    [found] = find_mentions(f"to {street}.")
+    assert (found.kind, found.value) == ("street", street)
+    for attempt in range(6):
+        new = render(street, "street", street, propose(KEY, "street", street, "", attempt))
+        assert re.fullmatch(shape, new) and not re.search("Old|Mill |Linden|Grange|Olmo|Лесная", new)
+        assert [again.value for again in find_mentions(new)] == [new]
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "Order 4111111111111112 of 2024-03-01 cost 1,234,567.89 in version 1.2.3.4.5 or 999.1.1.1.",
         "Meet @noon at 12:30:45 on 127.0.0.1. Password: required. The Great Wall. Anna. The end.",
+        "Wall Street fell 3 points on 01.02.2003. An idea born on 30.02.1999 needs 2 More Roads and a rue de rien.",
         "a." * 100_000 + "@" + "1" * 100_000 + "Aa " * 50_000 + "token" * 50_000 + "=",
     ],
-    ids=["numbers", "words", "long"],
+    ids=["numbers", "words", "places and dates", "long"],
 )
 def test_look_alikes_are_left_alone(text):
     assert find_mentions(text) == []
@@ -79,6 +103,14 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert stock_for(hers) is stock_for("я") and stock_for(greek) is stock_for("ω")
 
 
+def test_introduced_names_and_birth_dates_stay_the_same_in_every_spelling(spark):
+    text = "My name is Tamsin Okoro, born 1970-12-31. OKORO, Tamsin: DOB 12/31/1970, geboren am 31.12.1970."
+    [new] = rewritten(spark, [text])
+    given, family, year, month, day = re.match(r"My name is (\w+) (\w+), born (\d+)-(\d+)-(\d+)", new).groups()
+    assert new.endswith(f"{family.upper()}, {given}: DOB {month}/{day}/{year}, geboren am {day}.{month}.{year}.")
+    assert not re.search("(?i)tamsin|okoro|1970-12-31", new)
+
+
 def test_one_value_has_one_surrogate_however_it_is_written_and_the_key_decides(spark):
     texts = ["+1 (415) 555-0132", "415.555.0132", "Jo@Example.org", "jo@example.org"]
     long_phone, short_phone, mixed_case, lower_case = new = rewritten(spark, texts)
