@@ -4,9 +4,12 @@ Each stage takes `(spark, docs, sf_dir)` and works on all of `docs`. All but the
 given. The operators' docstrings say what becomes of nulls and repeated rows; an empty table gives an empty one.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
+
+That keeps each stage's result in a folder of OUTPUT, and carries on after the last finished one if it is run again.
 """
 
 import sys
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from cardwatch.llm.pii import replace_personal_data
 from cardwatch.llm.quality import clean_documents
 from cardwatch.llm.simhash import drop_near_duplicates
 from cardwatch.session import default_session
+from cardwatch.storage.files import Folder
 from cardwatch.storage.scratch import materialize
 
 
@@ -63,10 +67,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Do as `run` does, but keep each result in `output` under its stage's name, and skip the stages found there.
+
+    A result is written under a hidden name and renamed when it is whole, so a stop at any point costs one stage at
+    most. Nothing is overwritten or removed: for other documents or settings, name another folder.
+    """
+    docs = queries.read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not Folder(spark, output).contains(name):
+            draft = f"{output}/_draft-{name}-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            Folder(spark, f"{output}/{name}").move_from(draft)
+        docs = spark.read.parquet(f"{output}/{name}")
+    return docs
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
 if __name__ == "__main__":
     tables, output = sys.argv[1:]
-    run(default_session(), tables).write.parquet(output)
+    run_resumably(default_session(), tables, output)

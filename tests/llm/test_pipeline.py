@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from cardwatch.llm import queries
 from cardwatch.storage.scratch import materialize
@@ -36,6 +38,29 @@ def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    documents(spark, ["a", "b", "c"]).write.parquet(str(tmp_path / "documents.parquet"))
+    started = []
+
+    def keeping(condition):
+        def stage(spark, docs, sf_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    def run_with(second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping("doc_id > 0")), ("second", keeping(second))])
+        return corpus_pipeline.run_resumably(spark, str(tmp_path), str(tmp_path / "output"))
+
+    failing = "assert_true(doc_id < 2, 'stopped half way') IS NULL"
+    with pytest.raises(Exception, match="stopped half way"):
+        run_with(failing)
+    for _ in range(2):
+        assert [doc.text for doc in run_with("doc_id < 2").collect()] == ["b"]
+    assert started == ["doc_id > 0", failing, "doc_id < 2"]
+
+
 def test_the_sample_fills_its_sequences(spark, sample_dir):
     pieces = corpus_pipeline.run(spark, sample_dir)
     tokens, sequences = pieces.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
