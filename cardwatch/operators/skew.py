@@ -45,13 +45,17 @@ class HotKeys:
         return _hash_in(key, self.rows) if self else "false"
 
     def shard_count(self, key: str, tasks: int) -> str:
-        """SQL for the number of shards of a key: one, or for a hot key a number in step with its share of rows.
+        """SQL for the number of shards of a key: one, or for a hot key a number in step with its share of rows."""
+        return self.shards_of_size(key, self.total_rows / (tasks * SHARDS_PER_TASK))
+
+    def shards_of_size(self, key: str, shard_rows: float) -> str:
+        """SQL for the number of shards that leaves a hot key about `shard_rows` in each, or fewer. Others have one.
 
         The numbers are powers of two, so a row probes a few hash sets, however many keys are hot.
         """
         by_count = defaultdict(list)
         for key_hash, rows in self.rows.items():
-            by_count[2 ** math.ceil(math.log2(rows / self.total_rows * tasks * SHARDS_PER_TASK))].append(key_hash)
+            by_count[2 ** math.ceil(math.log2(rows / shard_rows))].append(key_hash)
         cases = [f"WHEN {_hash_in(key, hashes)} THEN {count}" for count, hashes in by_count.items() if count > 1]
         return f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1"
 

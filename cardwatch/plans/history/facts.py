@@ -22,6 +22,8 @@ from cardwatch.storage.warehouse import Table, Warehouse
 _RECEIVED = record(STAGED_TRANSACTION, create_dttm=TIME, origin=TEXT)
 _CHECKSUM = f"sum(hash({', '.join(PAYLOAD)})) AS checksum"
 _fact_table = partial(Table, once_per_date=False)
+# A date's rows travel in bundles of about this many, or every task would write a small file for every date.
+FILE_ROWS = 500_000
 
 VERSIONS = _fact_table("transactions", record(_RECEIVED, copy_no=LONG), partitioned_by="file_date")
 VERSIONS_QUARANTINE = _fact_table("transactions_quarantine", record(_RECEIVED, reason=TEXT))
@@ -84,8 +86,9 @@ def append_parcels(warehouse: Warehouse, parcels: Parcels) -> None:
     }
 
     def write_versions() -> None:
-        [much_copied] = find_hot_keys(dated, "transaction_id, transaction_date")
-        load.append(VERSIONS, number_copies(dated, crowded=bool(much_copied)))
+        much_copied, days = find_hot_keys(dated, "transaction_id, transaction_date", "file_date")
+        file_no = f"pmod(xxhash64(transaction_id, transaction_date), {days.shards_of_size('file_date', FILE_ROWS)})"
+        load.append(VERSIONS, number_copies(dated, crowded=bool(much_copied), bundle=f"file_date, {file_no}"))
 
     with warehouse.load(parcels.dates, run_marks(parcels.runs, parcels.batch)) as load:
         in_parallel(warehouse.spark, write_versions, partial(load.write_all, bookkeeping))

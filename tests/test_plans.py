@@ -70,6 +70,19 @@ def test_reading_versions_starts_no_job_and_one_date_of_a_catch_up_opens_only_it
     assert re.search(rf"PartitionFilters: \[[^]]*file_date#\d+ = {feed.dates[-1]}", plan)
 
 
+@pytest.mark.parametrize("file_rows, one_file_a_date", [(facts.FILE_ROWS, True), (10, False)])
+def test_a_date_gets_files_by_its_rows_and_not_by_the_tasks(
+    spark, warehouse, messy_dir, many_hot_keys, monkeypatch, file_rows, one_file_a_date
+):
+    monkeypatch.setattr(facts, "FILE_ROWS", file_rows)
+    feed = Feed.of(Inputs(spark, messy_dir).transactions())
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        facts.append_versions(warehouse, feed)
+    stored = warehouse.read(facts.VERSIONS)
+    assert (len(stored.inputFiles()) == len(feed.dates)) == one_file_a_date
+    assert stored.distinct().count() == feed.rows.where("transaction_date IS NOT NULL").count()
+
+
 def test_the_holder_view_joins_cards_to_accounts_once(spark, messy_dir, plan_of):
     plan = plan_of(queries.card_holders(spark, messy_dir))
     assert sum("card_num" in scan for scan in scans_of("cards", plan)) == 1
