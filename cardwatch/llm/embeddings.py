@@ -7,6 +7,8 @@ Inverted Files" (2008), and Tellez et al., "Succinct Nearest Neighbor Search" (2
 
 A large group of near copies would fill its lists with pairs. But it also gets a pivot, and all vectors within half the
 linking angle of a pivot, its core, link with each other by the triangle inequality. They are counted, not compared.
+
+The lists carry short codes in place of the vectors. A vector follows only to those where its code leaves a link open.
 """
 
 from collections.abc import Iterator
@@ -21,14 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cardwatch.llm import vector_codes
 from cardwatch.llm.components import join_roots, smallest_reachable
-from cardwatch.schemas import INT, record
+from cardwatch.schemas import BYTES, DOUBLE, INT, LONG, record
 from cardwatch.session import ship_with_tasks
 from cardwatch.storage.scratch import materialize
 
 STRIP_ROWS = 512
 NO_CORE = -1
 ROUNDING_MARGIN = 1e-9
+TILE = ("length", "pivot", "low", "high")
 USABLE = (
     "exists(embedding, x -> x != 0) AND forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('infinity'))"
 )
@@ -105,7 +109,7 @@ def choose_pivots(nodes: DataFrame, threshold: float, index: PivotIndex) -> dict
 def describe(nodes: DataFrame, pivots: dict[int, np.ndarray], threshold: float, index: PivotIndex) -> DataFrame:
     """Add the numbers of a vector's `nearest` pivots in order, and of the pivot in whose `core` it lies, if any.
 
-    Where there are too few pivots, negative numbers fill in, which all vectors share.
+    Where there are too few pivots, negative numbers fill in, which all vectors share. Its `code` and `slack` follow.
     """
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
     core_cosine = cos(acos(threshold) / 2) + ROUNDING_MARGIN
@@ -113,7 +117,9 @@ def describe(nodes: DataFrame, pivots: dict[int, np.ndarray], threshold: float,
     def locate(batch: pa.RecordBatch) -> pa.RecordBatch:
         nearest = np.tile(~np.arange(index.described_by, dtype=np.int32), (batch.num_rows, 1))
         core = np.full(batch.num_rows, NO_CORE, np.int32)
+        code, slack = np.empty(batch.num_rows, object), np.empty(batch.num_rows)
         for length, rows, matrix in _by_length(batch["embedding"]):
+            code[rows], slack[rows] = vector_codes.encode(matrix)
             for strip in _strips(len(rows) if length in shared.value else 0):
                 found = _nearest(matrix[strip], shared.value[length], index.described_by)
                 cosines = np.einsum("ij,ij->i", _unit(matrix[strip]), _unit(shared.value[length][found[:, 0]]))
@@ -121,9 +127,11 @@ def describe(nodes: DataFrame, pivots: dict[int, np.ndarray], threshold: float,
                 core[rows[strip]] = np.where(cosines >= core_cosine, found[:, 0], NO_CORE)
         offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * index.described_by
         batch = batch.append_column("nearest", pa.ListArray.from_arrays(offsets, nearest.ravel()))
-        return batch.append_column("core", pa.array(core))
+        batch = batch.append_column("core", pa.array(core)).append_column("code", pa.array(code, pa.binary()))
+        return batch.append_column("slack", pa.array(slack))
 
-    return nodes.mapInArrow(partial(map, locate), record(nodes.schema, nearest=ArrayType(INT), core=INT))
+    schema = record(nodes.schema, nearest=ArrayType(INT), core=INT, code=BYTES, slack=DOUBLE)
+    return nodes.mapInArrow(partial(map, locate), schema)
 
 
 def core_links(described: DataFrame) -> DataFrame:
@@ -139,13 +147,19 @@ def verified_links(described: DataFrame, threshold: float, index: PivotIndex) ->
     """Return, for each tile and each `node` linked in it, the weight of its `links` and the `root` of its tree there.
 
     A pair is looked at only on the list of the least pivot that lists both, and not at all within a core. So no link
-    is counted twice.
+    is counted twice. Each tile is first screened by its codes, and verified on the vectors of the nodes that are left.
     """
 
-    def verify(key: tuple, tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile.sort_by("core"), *(value.as_py() for value in key[1:]), threshold, index)
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen_tile(tile.sort_by("core"), threshold, index).select([*TILE, "part", "node"])
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify_tile(tile.sort_by("core"), threshold, index)
 
-    tiles = tiled_lists(described, index).groupBy("length", "pivot", "low", "high")
+    coded = tiled_lists(described, index).drop("embedding", "copies")
+    posting = record(**dict.fromkeys(TILE, INT), part=INT, node=LONG)
+    hopeful = materialize(coded.groupBy(*TILE).applyInArrow(screen, posting))
+    tiles = hopeful.join(described.drop("code", "slack"), "node").groupBy(*TILE)
     return tiles.applyInArrow(verify, "node long, links long, root long")
 
 
@@ -175,13 +189,33 @@ def tiled_lists(described: DataFrame, index: PivotIndex) -> DataFrame:
     )
 
 
-def _verify_tile(tile: pa.Table, pivot: int, low: int, high: int, threshold: float, index: PivotIndex) -> pa.Table:
-    nodes, copies, core, part = (tile[name].to_numpy() for name in ("node", "copies", "core", "part"))
-    nearest = tile["nearest"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-    listed = nearest[:, : index.listed_under]
+def _screen_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
+    coarse = vector_codes.decode(tile["code"].to_pylist(), tile["length"][0].as_py())
+    slack, hopeful = tile["slack"].to_numpy(), np.zeros(len(tile), bool)
+    for a, b, cosines in _candidates(tile, coarse, index):
+        possible = vector_codes.angles(cosines) - slack[a] - slack[b] <= acos(threshold)
+        hopeful[a[possible]] = hopeful[b[possible]] = True
+    return tile.filter(hopeful)
+
+
+def _verify_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     ((_, _, matrix),) = _by_length(tile["embedding"].combine_chunks())
-    norms = np.linalg.norm(matrix, axis=1)
     links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for a, b, cosines in _candidates(tile, matrix, index):
+        a, b = a[cosines >= threshold], b[cosines >= threshold]
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        join_roots(root, a, b)
+    return pa.table({"node": nodes, "links": links, "root": nodes[root]}).filter(links > 0)
+
+
+def _candidates(tile: pa.Table, matrix: np.ndarray, index: PivotIndex) -> Iterator[tuple[np.ndarray, ...]]:
+    """Give, strip by strip, the two positions of each of a tile's candidate pairs and their cosine in `matrix`."""
+    pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
+    core, part = tile["core"].to_numpy(), tile["part"].to_numpy()
+    nearest = tile["nearest"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    listed, norms = nearest[:, : index.listed_under], np.linalg.norm(matrix, axis=1)
     left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
     for left_strip, right_strip in product(_strips(len(left)), _strips(len(right))):
         rows, columns = left[left_strip], right[right_strip]
@@ -194,12 +228,7 @@ def _verify_tile(tile: pa.Table, pivot: int, low: int, high: int, threshold: flo
         candidates &= _shared_counts(nearest[rows], nearest[columns]) >= index.min_shared
         at_row, at_column = np.nonzero(candidates)
         a, b = rows[at_row], columns[at_column]
-        close = _dots(matrix[rows], matrix[columns], at_row, at_column) / (norms[a] * norms[b]) >= threshold
-        a, b = a[close], b[close]
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
-        join_roots(root, a, b)
-    return pa.table({"node": nodes, "links": links, "root": nodes[root]}).filter(links > 0)
+        yield a, b, _dots(matrix[rows], matrix[columns], at_row, at_column) / (norms[a] * norms[b])
 
 
 def _shared_counts(left: np.ndarray, right: np.ndarray, below: float = np.inf) -> np.ndarray:

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from cardwatch.llm import queries
+from cardwatch.llm import queries, vector_codes
 from cardwatch.llm.embeddings import PivotIndex, choose_pivots, describe, near_duplicate_vectors, tiled_lists
 from tests.llm.corpus import by_id, frame, least_reachable, with_clashing_columns
 
@@ -60,6 +60,18 @@ def test_the_tiles_of_a_tight_group_grow_only_with_its_size(spark):
     assert sum(sizes) < 2 * index.listed_under * len(matrix) and max(sizes) < 2.5 * index.tile_rows
 
 
+@pytest.mark.parametrize("length", [1, 2, 7, 64])
+def test_codes_never_put_two_vectors_further_apart_than_they_are(length):
+    random = np.random.default_rng(length)
+    usual, spiky = random.normal(size=(200, length)), random.standard_cauchy((200, length))
+    matrix = unit(np.concatenate([usual, usual + 1e-9, spiky, -np.ones((1, length)), np.eye(length)]))
+    codes, slack = vector_codes.encode(matrix)
+    coarse = unit(vector_codes.decode(codes, length))
+    least = vector_codes.angles(coarse @ coarse.T) - slack - slack[:, None]
+    assert (least <= vector_codes.angles(matrix @ matrix.T)).all()
+    assert {len(code) for code in codes} == {(length + 1) // 2} and np.median(slack[:200]) < 0.12
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     usable = [[3.0, 4.0], [3e200, 4e200], [3e-200, 4.1e-200], [-3.0, -4.0], [3.0, 4.0, 0.0], [3.0, 4.0, -0.0]]
