@@ -1,7 +1,7 @@
 """Quality rules: measures within a text, and removal of the lines that many documents of one host share.
 
 Navigation, cookie banners and footers repeat across a host's pages and say nothing. Everything here is a built-in
-Spark expression. Only hashes of lines are shuffled to find them, never the lines.
+Spark expression. Only hashes are shuffled to find them, never the lines.
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,8 @@ from cardwatch.llm.columns import WORD, let, or_empty, other_columns, restored_c
 from cardwatch.storage.scratch import materialize
 
 SYMBOL = "[#*$%&|<>]"
+SKETCH_HASHES = 64
+PROBED_HASHES = 4
 
 
 @dataclass(frozen=True)
@@ -20,9 +22,11 @@ class QualityRules:
     """The limits, and the column that names a document's host.
 
     A text fails at once with fewer than `min_words` words, or with over `max_repeat_percent` of them in repeated
-    windows of `window` words. A line is boilerplate on a host if more than `max_line_documents` of the host's distinct
-    texts hold it, and also more than `max_line_share` of them. A text that loses lines is depleted if fewer than
-    `min_letters_left`, or less than `min_share_left`, of its letters remain.
+    windows of `window` words. A line is boilerplate on a host of any size if more than `line_ceiling` of its texts hold
+    it. Up to that count, it is boilerplate if more than `max_line_documents` hold it and also more than
+    `max_line_share` of the host's distinct texts. Holders whose word pairs have a Jaccard similarity of
+    `near_copy_similarity` count once. A text that loses lines is depleted if fewer than `min_letters_left`, or less
+    than `min_share_left`, of its letters remain.
     """
 
     host: str = "source"
@@ -33,13 +37,15 @@ class QualityRules:
     max_line_share: float = 0.01
     min_letters_left: int = 40
     min_share_left: float = 0.2
+    line_ceiling: int = 10
+    near_copy_similarity: float = 0.7
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Return the measures, the losses and the verdict `kept` of each row, with its `doc_id`.
 
-    A null text counts as empty, and fails. All null hosts are one host. Exact copies count as one text, so a page is
-    not depleted by its own copies, and repeated rows each get the same verdict. Other columns are ignored.
+    A null text counts as empty, and fails. All null hosts are one host. Exact and near copies count as one text, so a
+    page is not depleted by its own copies, and repeated rows each get the same verdict. Other columns are ignored.
     """
     measures = text_measures(or_empty("text"), rules.window)
     measured = docs.select("doc_id", _row_key(rules), F.inline(F.array(measures)))
@@ -91,21 +97,16 @@ def boilerplate_losses(docs: DataFrame, rules: QualityRules) -> DataFrame:
         F.split(spelled, "\n"), lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("size"))
     )
     texts = materialize(
-        docs.select(_row_key(rules), F.xxhash64(rules.host), F.xxhash64(text), digests).toDF(
-            "row_key", "host", "content", "lines"
+        docs.select(_row_key(rules), F.xxhash64(rules.host), F.xxhash64(text), digests, _sketch(text)).toDF(
+            "row_key", "host", "content", "lines", "sketch"
         )
     )
     lines = texts.selectExpr("*", "aggregate(lines.size, 0L, (total, size) -> total + size) AS letters")
     lines = lines.selectExpr("row_key", "host", "content", "letters", "posexplode(lines) AS (number, digest)")
     lines = lines.select("*", "digest.*").where("size > 0")
 
-    hosts = texts.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
-    counts = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
-    shared = counts.where(F.col("documents") > rules.max_line_documents).join(materialize(hosts), "host")
     # Stored, the frequent lines are broadcast only if they are few. Otherwise Spark splits the join's hot partitions.
-    frequent = materialize(
-        shared.where(F.col("documents") > rules.max_line_share * F.col("host_documents")).select("host", "line")
-    )
+    frequent = materialize(_frequent_lines(texts, lines, rules))
     removed = lines.join(frequent, ["host", "line"], "left_semi").groupBy("row_key", "letters")
     return removed.agg(F.collect_set(F.struct("number", "size")).alias("removed")).selectExpr(
         "row_key",
@@ -115,6 +116,47 @@ def boilerplate_losses(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def _frequent_lines(texts: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
+    """Return each `host` and `line` that is boilerplate. Near copies are sought only among holders of shared lines."""
+    counts = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
+    shared = materialize(counts.where(F.col("documents") > min(rules.max_line_documents, rules.line_ceiling)))
+    held = materialize(lines.join(shared, ["host", "line"], "left_semi").select("host", "line", "content"))
+    holders = texts.select("host", "content", "sketch").join(held, ["host", "content"], "left_semi")
+    originals = _originals(materialize(holders.dropDuplicates(["host", "content"])), rules.near_copy_similarity)
+    recounted = held.join(originals, ["host", "content"], "left").groupBy("host", "line")
+    recounted = recounted.agg(F.count_distinct(F.coalesce("original", "content")).alias("documents"))
+
+    hosts = materialize(texts.groupBy("host").agg(F.count_distinct("content").alias("host_documents")))
+    by_size = F.greatest(F.lit(rules.max_line_documents), rules.max_line_share * F.col("host_documents"))
+    limit = F.least(by_size, F.lit(rules.line_ceiling))
+    return recounted.join(hosts, "host").where(F.col("documents") > limit).select("host", "line")
+
+
+def _sketch(text: Column) -> Column:
+    """Return the least hashes of a text's pairs of neighbouring words. As in lines, only the letters count."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+    pairs = let(words, lambda found: F.transform(found, lambda word, at: F.hash(word, F.get(found, at + 1))))
+    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH_HASHES)
+
+
+def _originals(texts: DataFrame, similarity: float) -> DataFrame:
+    """Give each `host` and `content` that nearly copies a text with a lesser hash that text, as its `original`.
+
+    A text meets only the first holder of each of its few least hashes, so a huge group costs no more than its rows.
+    The least hashes of two texts together are a random sample of their word pairs, which estimates the similarity.
+    """
+    probes = texts.select("host", "content", F.explode(F.slice("sketch", 1, PROBED_HASHES)).alias("probe"))
+    firsts = probes.groupBy("host", "probe").agg(F.min("content").alias("original"), F.count("*").alias("holders"))
+    met = probes.join(materialize(firsts.where("holders > 1")), ["host", "probe"]).where("original < content")
+    pairs = materialize(met.select("host", "content", "original").distinct())
+    others = texts.selectExpr("host", "content AS original", "sketch AS other")
+    compared = pairs.join(others, ["host", "original"]).join(texts, ["host", "content"])
+    sample = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH_HASHES)
+    in_both = F.array_intersect(sample, F.array_intersect("sketch", "other"))
+    alike = compared.where(F.size(in_both) >= similarity * F.size(sample))
+    return alike.groupBy("host", "content").agg(F.min("original").alias("original"))
+
+
 def _row_key(rules: QualityRules) -> Column:
     return F.xxhash64("doc_id", rules.host, or_empty("text")).alias("row_key")
 

@@ -52,6 +52,28 @@ def test_a_line_that_is_rare_on_a_large_host_stays(spark):
         assert judged.where("removed_lines > 0").count() == removed
 
 
+def test_a_footer_goes_on_a_small_and_on_a_hot_host_alike(spark):
+    footer, quote, rows = prose(-5000, 25, 25), prose(-5001, 8), []
+    for source, pages in (("small", 20), ("hot", 2000)):
+        texts = [footer] + [prose(n, 30) + (f"\n{quote}\n{footer}" if n < 10 else "") for n in range(pages)]
+        rows += [(len(rows) + n, text, source) for n, text in enumerate(texts)]
+    docs = frame(spark, DOCUMENT, rows)
+    expected = [(n, text.removesuffix(f"\n{footer}"), source) for n, text, source in rows if text != footer]
+    assert sorted(map(tuple, clean_documents(docs).collect())) == expected
+    assert sorted(row.doc_id for row in judge_documents(docs).where("NOT kept").collect()) == [0, 21]
+
+
+def test_near_copies_count_once_and_lose_only_the_footer(spark):
+    footer, bodies = "Subscribe to our newsletter", [prose(seed, 40) for seed in range(10)]
+    for length, copies in ((45, 15), (300, 400)):
+        words = prose(length, length).split(" ")
+        for copy in range(copies):
+            at = 7 * copy % len(words)
+            bodies.append(" ".join([*words[:at], prose(1000 + copy, 1), *words[at:]]))
+    cleaned = clean_documents(documents(spark, [f"{body}\n{footer}" for body in bodies]))
+    assert [row.text for row in sorted(cleaned.collect())] == bodies
+
+
 def test_no_documents(spark):
     assert clean_documents(documents(spark, [])).collect() == judge_documents(documents(spark, [])).collect() == []
 
