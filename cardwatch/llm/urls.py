@@ -2,7 +2,8 @@
 
 FP-growth finds the combinations of URL tokens that often come with one verdict. Those with enough support and
 confidence, and no equally good simpler form, become rules (Liu et al., "Integrating Classification and Association Rule
-Mining", 1998). No Python runs on the executors.
+Mining", 1998). Where URLs are too long to list all frequent combinations, a pruned search finds the same rules. No
+Python runs on the executors.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.columns import lower_ascii, or_empty
+from cardwatch.operators.grouping import union_all
 from cardwatch.session import task_count
 from cardwatch.storage.scratch import materialize, materialize_counting
 
@@ -26,8 +28,8 @@ class Mining:
     """What makes a rule.
 
     It holds for at least `min_support` of the labelled URLs and at least `min_examples` of them, and is right on
-    `min_confidence` of those it fits. FP-growth lists every subset of a frequent set, so it is fitted on each URL's
-    `max_tokens` most telling tokens. Its rules are then measured, and later matched, on all tokens.
+    `min_confidence` of those it fits. FP-growth lists every subset of a frequent set, so if a URL has more than
+    `max_tokens` frequent tokens, the sets are grown level by level instead. That choice never changes the rules.
     """
 
     min_support: float = 0.002
@@ -87,7 +89,8 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     labelled = examples.where(F.col("verdict").isin(ALLOW, BLOCK)).selectExpr("tokens", "verdict AS label")
     labelled, total = materialize_counting(labelled.withColumn("id", F.monotonically_increasing_id()))
     needed = max(mining.min_examples, ceil(mining.min_support * total))
-    frequent = materialize(_token_statistics(labelled).where(F.col("urls") >= needed))
+    counts = labelled.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("urls"))
+    frequent = materialize(counts.where(F.col("urls") >= needed))
 
     proposed = _grow_rules(labelled, frequent, needed, mining).select("*", F.explode("tokens").alias("token"))
     anchored = proposed.join(frequent, "token").groupBy("tokens", "verdict")
@@ -98,28 +101,68 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     return materialize(sound)
 
 
-def _token_statistics(labelled: DataFrame) -> DataFrame:
-    """Count each token's `urls`. Its `dullness` is highest where they are blocked just as often as all others."""
-    blocked = F.expr(f"avg(int(label = '{BLOCK}'))")
-    usual = labelled.select(blocked).first()[0]
-    uses = labelled.select("label", F.explode("tokens").alias("token"))
-    return uses.groupBy("token").agg(F.count("*").alias("urls"), (-F.abs(blocked - F.lit(usual))).alias("dullness"))
-
-
 def _grow_rules(labelled: DataFrame, frequent: DataFrame, needed: int, mining: Mining) -> DataFrame:
-    """Run FP-growth over baskets of tokens and a label, and keep the simplest rules that lead to a label."""
+    """Mine baskets of a label and all of a URL's frequent tokens, and keep the simplest rules that lead to a label."""
     uses = labelled.select("id", "label", F.explode("tokens").alias("token")).join(frequent, "token")
-    ranked = uses.groupBy("id", "label").agg(F.expr("array_sort(collect_list(struct(dullness, token))) AS ranked"))
-    items = f"array_append(slice(ranked.token, 1, {mining.max_tokens}), label) AS items"
-    baskets, count = materialize_counting(ranked.selectExpr(items))
+    baskets = uses.groupBy("id", "label").agg(F.expr("array_sort(collect_set(token)) AS held")).drop("id")
+    baskets, long_baskets = materialize_counting(baskets, f"size(held) > {mining.max_tokens}")
+    if long_baskets:
+        rules = _rules_by_levels(baskets, needed, mining.min_confidence)
+    else:
+        rules = _rules_by_tree(baskets, min(1.0, (needed - 0.5) / max(baskets.count(), 1)), mining.min_confidence)
+    return _simplest(materialize(rules))
+
+
+def _rules_by_tree(baskets: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     growth = FPGrowth(
-        minSupport=min(1.0, (needed - 0.5) / max(count, 1)),
-        minConfidence=mining.min_confidence,
-        numPartitions=task_count(labelled.sparkSession),
+        minSupport=min_support, minConfidence=min_confidence, numPartitions=task_count(baskets.sparkSession)
     )
-    rules = growth.fit(baskets).associationRules
+    rules = growth.fit(baskets.selectExpr("array_append(held, label) AS items")).associationRules
     rules = rules.selectExpr("array_sort(antecedent) AS tokens", "consequent[0] AS verdict", "confidence")
-    return _simplest(materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK))))
+    return rules.where(F.col("verdict").isin(ALLOW, BLOCK))
+
+
+def _rules_by_levels(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """Grow sets by one token a pass, until none is left that a simplest rule could contain.
+
+    No such rule contains a set that fits the same URLs without one of its tokens, nor extends a set whose URLs all
+    have one label. So the subsets of a long template are never listed. A branch is a set, its `prefix`, with the
+    `later` tokens that may still join it, and counts the URLs that agree in both.
+    """
+    totals = (F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked"))
+    is_mixed = "blocked > 0 AND blocked < urls"
+    branches = baskets.selectExpr(
+        "slice(held, 1, 0) AS prefix", "held AS later", "1L AS urls", f"bigint(label = '{BLOCK}') AS blocked"
+    )
+    levels = []
+    while True:
+        branches = branches.groupBy("prefix", "later").agg(*totals)
+        branches = materialize(branches.withColumn("branch", F.monotonically_increasing_id()))
+        grown = branches.selectExpr("branch", "prefix", "urls", "blocked", "explode(later) AS token")
+        grown = grown.withColumn("tokens", F.expr("array_append(prefix, token)"))
+        sets = grown.groupBy("tokens").agg(*totals).where(f"greatest(blocked, urls - blocked) >= {needed}")
+        if levels:
+            sets = _narrower_than_all_subsets(sets, levels[-1].where(is_mixed))
+        sets, mixed = materialize_counting(sets, is_mixed)
+        levels.append(sets)
+        if not mixed:
+            break
+        alive = grown.join(sets.where(is_mixed), "tokens", "left_semi").groupBy("branch", "prefix", "urls", "blocked")
+        alive = alive.agg(F.expr("array_sort(collect_list(token)) AS held"))
+        branches = alive.selectExpr("*", "posexplode(slice(held, 1, size(held) - 1)) AS (place, token)").selectExpr(
+            "array_append(prefix, token) AS prefix", "slice(held, place + 2, size(held)) AS later", "urls", "blocked"
+        )
+    sides = f"stack(2, '{BLOCK}', blocked, '{ALLOW}', urls - blocked) AS (verdict, support)"
+    rules = union_all(levels).selectExpr("tokens", "urls", sides).where(F.col("support") >= needed)
+    rules = rules.selectExpr("tokens", "verdict", "support / urls AS confidence")
+    return rules.where(F.col("confidence") >= min_confidence)
+
+
+def _narrower_than_all_subsets(sets: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Keep the sets that, without any one of their tokens, are among `shorter` and fit more URLs."""
+    rests = sets.selectExpr("*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS rest")
+    wider = rests.join(shorter.selectExpr("tokens AS rest", "urls AS rest_urls"), "rest").where("rest_urls > urls")
+    return wider.groupBy(sets.columns).count().where("count = size(tokens)").drop("count")
 
 
 def _simplest(rules: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
+from collections import Counter
 from itertools import combinations
 from random import Random
 
+import pytest
+
 from cardwatch.llm import queries
 from cardwatch.llm.urls import ALLOW, BLOCK, Mining, judge_urls, mine_rules, url_list
 from tests.llm.corpus import by_id, frame, runs_python, with_clashing_columns
@@ -45,7 +48,8 @@ def test_combinations_learnt_from_noisy_labels_judge_held_out_urls(spark):
     assert all(row.confidence >= 0.9 for row in judged.values() if row.verdict == BLOCK)
 
 
-def test_the_rules_are_those_of_an_exhaustive_search(spark):
+@pytest.mark.parametrize("max_tokens", [Mining.max_tokens, 1])
+def test_the_rules_are_those_of_an_exhaustive_search(spark, max_tokens):
     random = Random(2)
     held = [set(random.sample("abcdef", random.randint(0, 4))) for _ in range(400)]
     examples = [(tokens, BLOCK if {"a", "b"} <= tokens or random.random() < 0.1 else ALLOW) for tokens in held]
@@ -61,10 +65,39 @@ def test_the_rules_are_those_of_an_exhaustive_search(spark):
         if all(good.get((rest, verdict), [0])[0] < measures[0] for rest in combinations(tokens, len(tokens) - 1))
     }
     rows = frame(spark, "tokens array<string>, verdict string", [(list(tokens), label) for tokens, label in examples])
-    rules = mine_rules(rows, Mining(min_confidence=0.8)).collect()
+    rules = mine_rules(rows, Mining(min_confidence=0.8, max_tokens=max_tokens)).collect()
+    assert {(tuple(rule.tokens), rule.verdict, rule.confidence, rule.support) for rule in rules} == expected != set()
+
+
+def test_long_urls_give_the_rules_of_an_exhaustive_search(spark):
+    random, counts = Random(3), Counter()
+    held = [sorted(random.sample("abcdefghijklmno", random.choice([3, 5, 13, 14]))) for _ in range(60)]
+    examples = [(tokens, BLOCK if {"a", "b"} <= set(tokens) or random.random() < 0.1 else ALLOW) for tokens in held]
+    for tokens, verdict in examples:
+        counts.update((subset, verdict) for size in range(1, 15) for subset in combinations(tokens, size))
+    shares = {key: count / (counts[key[0], ALLOW] + counts[key[0], BLOCK]) for key, count in counts.items()}
+    good = {key: share for key, share in shares.items() if counts[key] >= 10 and share >= 0.9}
+    expected = {
+        (tokens, verdict, share, counts[tokens, verdict])
+        for (tokens, verdict), share in good.items()
+        if all(good.get((rest, verdict), 0) < share for rest in combinations(tokens, len(tokens) - 1))
+    }
+    rules = mine_rules(frame(spark, "tokens array<string>, verdict string", examples)).collect()
     assert {(tuple(rule.tokens), rule.verdict, rule.confidence, rule.support) for rule in rules} == expected != set()
 
 
+def test_a_combination_is_found_behind_a_long_template(spark):
+    # These URLs are made up for the test. Alone, each word of the template says more than "free" or "pills".
+    template = "/".join(map("".join, combinations("abcdefghij", 2)))
+    slugs = ["free-pills", "free-books", "daily-pills"] * 20
+    urls = [f"http://shop.example/{template}/{slug}" for slug in slugs + ["daily-books"] * 60]
+    urls += ["http://casino.example/"] * 80
+    labels = [(n, BLOCK if "free-pills" in url or "casino" in url else ALLOW) for n, url in enumerate(urls)]
+    pages = frame(spark, PAGE, enumerate([*urls, "http://other.example/pills/for/free"]))
+    unseen = by_id(judge_urls(pages, url_list(spark, []), frame(spark, LABEL, labels)))[len(urls)]
+    assert (unseen.verdict, unseen.learnt_rule) == (BLOCK, "path:free path:pills")
+
+
 def test_no_pages(spark):
     judged = judge_urls(frame(spark, PAGE, []), url_list(spark, queries.URL_LIST), frame(spark, LABEL, []))
     assert judged.collect() == []
