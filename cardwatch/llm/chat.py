@@ -22,8 +22,9 @@ from cardwatch.llm.chat_template import END_OF_TURN, header, parse_turns, render
 from cardwatch.llm.columns import or_empty
 from cardwatch.llm.workers import arrow_type, per_worker, text_slices, to_batches
 from cardwatch.operators.grouping import union_all
+from cardwatch.operators.ranking import with_position
 from cardwatch.session import ship_with_tasks
-from cardwatch.storage.scratch import materialize
+from cardwatch.storage.scratch import materialize, materialize_counting
 
 SYSTEM, ASSISTANT = "system", "assistant"
 WINDOW = (
@@ -34,7 +35,6 @@ DIGEST = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_windows long,"
     " max_window_tokens long"
 )
-LAST_SECTION = 2**63 - 1
 # How a row takes part in a section, in the order in which the section meets them. A notice is no turn: it only tells
 # the section that its conversation has others.
 AS_NOTICE, AS_SYSTEM, AS_HISTORY, AS_NEW = range(4)
@@ -45,8 +45,8 @@ WINDOWS_AT_HAND = 256
 class Budget:
     """A window holds at most `tokens`, and repeats at most `history_turns` turns of at most `history_tokens` in all.
 
-    A window also ends at every multiple of `section_turns` turn numbers. Sections are formatted independently, which
-    spreads an endless conversation over many tasks.
+    A window also ends after every `section_turns` distinct turn numbers, whatever gaps lie between them. Sections are
+    formatted independently, which spreads an endless conversation over many tasks.
     """
 
     tokens: int = 2048
@@ -89,31 +89,51 @@ def format_windows(turns: DataFrame, model_path: str, budget: Budget = Budget())
                 yield *key, number, *_render_window(*span, budget), is_whole and following is None
 
     sections = _sections(turns, budget).repartition("conv_id", "section")
-    ordered = sections.sortWithinPartitions("conv_id", "section", "part", "turn", "role", "text")
+    ordered = sections.sortWithinPartitions("conv_id", "section", "part", F.asc_nulls_last("turn"), "role", "text")
     return ordered.mapInArrow(lambda batches: to_batches(windows(batches), window_type), WINDOW)
 
 
 def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     """Give each section its own turns, the last few before it, and the first system turn if that came earlier."""
     size = budget.section_turns
-    section = F.expr(f"coalesce(turn DIV {size} - int(turn % {size} < 0), {LAST_SECTION}) AS section")
-    rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"), section)
-    ends_section = f"pmod(turn, {size}) >= {size - budget.history_turns}"
-    parts = rows.selectExpr("*", f"explode(IF({ends_section}, array({AS_NEW}, {AS_HISTORY}), array({AS_NEW}))) AS part")
-    parts = parts.withColumn("section", F.expr(f"section + int(part = {AS_HISTORY})"))
+    rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    undivided = rows.selectExpr("*", "0L AS section", f"{AS_NEW} AS part")
+    lengths = rows.groupBy(F.col("conv_id").alias("owner")).count()
+    long, any_long = materialize_counting(lengths.where(F.col("count") > size).select("owner"))
+    if not any_long:
+        return undivided
 
     owned = F.expr("conv_id <=> owner")
-    reach = rows.groupBy(F.col("conv_id").alias("owner")).agg(F.expr("min(section) < max(section) AS is_divided"))
-    divided = materialize(reach.where("is_divided").select("owner"))
-    sections = rows.join(divided, owned, "left_semi").select("conv_id", "section").distinct()
+    rows = rows.join(long, owned, "left_semi")
+    ranks = _turn_ranks(rows, size)
+    rows = rows.join(ranks, owned & F.expr("turn <=> number")).drop("owner", "number")
+    ends_section = f"rank % {size} >= {size - budget.history_turns}"
+    parts = rows.selectExpr("*", f"explode(IF({ends_section}, array({AS_NEW}, {AS_HISTORY}), array({AS_NEW}))) AS part")
+    parts = parts.withColumn("section", F.expr(f"section + int(part = {AS_HISTORY})")).drop("rank")
+
+    sections = materialize(ranks.where(f"rank % {size} = 0").selectExpr("owner AS conv_id", "section"))
+    undivided = undivided.join(sections.where("section = 0").selectExpr("conv_id AS owner"), owned, "left_anti")
     notices = sections.selectExpr("*", "'' AS role", "'' AS text", f"{AS_NOTICE} AS part")
 
     systems = rows.where(F.col("role") == SYSTEM).groupBy("conv_id")
-    systems = systems.agg(F.expr("min(struct(section, turn, role, text)) AS first")).toDF("owner", "first")
+    systems = systems.agg(F.expr("min(struct(section, rank, turn, role, text)) AS first")).toDF("owner", "first")
     reminders = sections.join(systems, owned).where("section > first.section").selectExpr(
         "conv_id", "first.turn", "first.role", "first.text", "section", f"{AS_SYSTEM} AS part"
     )
-    return union_all([parts, reminders, notices])
+    return union_all([undivided, parts, reminders, notices])
+
+
+def _turn_ranks(rows: DataFrame, size: int) -> DataFrame:
+    """Give each turn `number` its `rank` from 0 and its `section`, in each `owner` that has more than one section.
+
+    Only the numbers are sorted, and by many tasks, however long a conversation is.
+    """
+    numbers = materialize(rows.select("conv_id", "turn").distinct())
+    placed = materialize(with_position(numbers, [F.col("conv_id"), F.isnull("turn"), F.col("turn")], "position"))
+    reach = placed.groupBy(F.col("conv_id").alias("owner")).agg(F.min("position"), F.count("*"))
+    starts = materialize(reach.toDF("owner", "start", "numbers").where(F.col("numbers") > size))
+    ranks = placed.join(starts, F.expr("conv_id <=> owner")).withColumn("rank", F.expr("position - start"))
+    return materialize(ranks.selectExpr("owner", "turn AS number", "rank", f"rank DIV {size} AS section"))
 
 
 def choose_spans(section: Iterable[tuple[int, Turn]], budget: Budget) -> Iterator[tuple[list[Turn], list[Turn]]]:

@@ -62,6 +62,17 @@ def test_windows_fit_and_keep_their_context_across_sections(spark, model_path):
         seen += len(shown) - window.repeated_turns
 
 
+def test_gaps_in_the_turn_numbers_change_no_window(spark, model_path):
+    turns = [("system", "Be brief.")] + [("user" if n % 2 else "assistant", f"Turn {n}") for n in range(1, 40)]
+    numberings = [range(40), range(0, 400, 10), range(-5000, 35_000, 1000), [*(2**n for n in range(39)), None]]
+    rows = [(key, number, *turn) for key, numbers in enumerate(numberings) for number, turn in zip(numbers, turns)]
+    in_sections = [turns[:16], [turns[0], *turns[14:32]], [turns[0], *turns[30:]]]
+    for budget, expected in ((Budget(), [turns]), (Budget(section_turns=16), in_sections)):
+        windows = sorted(format_windows(frame(spark, TURN, rows), model_path, budget).collect())
+        for key in range(len(numberings)):
+            assert [list(parse_turns(window.text)) for window in windows if window.conv_id == key] == expected
+
+
 def test_digests_do_not_depend_on_how_the_windows_lie(spark, model_path):
     lengths = {1: 1, 2: 15, 3: 16, 4: 17, 5: 50, None: 9}
     turns = {key: [("assistant", prose(n, 9)) for n in range(length)] for key, length in lengths.items()}
