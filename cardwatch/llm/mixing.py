@@ -23,7 +23,6 @@ from cardwatch.storage.scratch import materialize
 
 NODE = "low long, high long, sources array<int>, quotas array<long>, firsts array<long>, counts array<long>"
 LEVELS_PER_STAGE = 8
-WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 # NumPy draws from urns of under a billion, so the blocks of a larger mix are made larger.
 MAX_BLOCKS = 500_000_000
 
@@ -49,8 +48,8 @@ class Mix:
     """A planned mix.
 
     `sizes` has each `doc_id` with its `size`, `source_size` and `target`. `draws` has one row per use of a document:
-    its `doc_id`, `size`, `epoch`, the `words` taken, and its `shard` and `position` there. All draws are whole
-    documents but each source's last, which ends where the target is met.
+    its `doc_id`, `size`, `epoch`, and its `shard` and `position` there. All draws are whole documents. The one that
+    crosses a source's target is taken unless leaving it comes nearer, or it would exceed the source's epochs.
     """
 
     sizes: DataFrame
@@ -58,15 +57,13 @@ class Mix:
 
     def taken(self) -> DataFrame:
         """Add to `sizes` the words `taken` from each document, repeats counted."""
-        totals = self.draws.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+        totals = self.draws.groupBy("doc_id").agg(F.sum("size").alias("taken"))
         return self.sizes.join(totals, "doc_id", "left").fillna({"taken": 0})
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Return one row of `docs` per draw, partitioned by shard and in the shard's order."""
         rows = first_per_id(docs.select("doc_id", "text", other_columns(docs)), F.xxhash64("others.source", "text"))
-        leading = F.concat_ws("", F.slice(F.split("text", WORD_END), 1, F.col("words").cast("int")))
-        text = F.when(F.expr("words < size"), leading).otherwise(F.col("text"))
-        drawn = rows.join(self.draws, "doc_id").withColumn("text", text).repartition("shard")
+        drawn = rows.join(self.draws, "doc_id").repartition("shard")
         return drawn.sortWithinPartitions("shard", "position").select(restored_columns(docs.columns))
 
 
@@ -85,7 +82,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     planned = sizes.join(targets.withColumnRenamed("source", "name"), F.expr("source <=> name"))
 
     order = [F.col("source_no"), F.xxhash64(F.lit(recipe.seed), "doc_id"), F.col("doc_id")]
-    wanted = planned.where("size > 0 AND goal > 0").drop("source", "name", "target")
+    wanted = planned.where("size > 0 AND goal > 0").drop("source", "name")
     placed = with_position(wanted, order, "position", weight="size").withColumn(
         "offset", F.expr("position - 1 - words_before")
     )
@@ -93,11 +90,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
         "*", "explode(sequence(0L, (goal - offset - 1) DIV source_size)) AS epoch"
     )
     per_epoch = f"((source_size + {block_words - 1}) DIV {block_words})"
-    uses = uses.selectExpr(
+    start = "(epoch * source_size + offset)"
+    uses = uses.where(f"{start} + size / 2 <= target AND {start} + size <= cap").selectExpr(
         "doc_id",
         "size",
         "epoch",
-        "least(size, goal - epoch * source_size - offset) AS words",
         "source_no",
         f"epoch * {per_epoch} + offset DIV {block_words} AS block",
     )
@@ -109,12 +106,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     draws = uses.join(deal_blocks(quotas, recipe.blocks_per_shard, recipe.seed), ["source_no", "block"])
     return Mix(
         planned.select("doc_id", "size", "source_size", "target"),
-        draws.select("doc_id", "size", "epoch", "words", "shard", (F.row_number().over(locally) - 1).alias("position")),
+        draws.select("doc_id", "size", "epoch", "shard", (F.row_number().over(locally) - 1).alias("position")),
     )
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Number the sources, and give each its `target`, the whole-word `goal`, and the `words_before` it in all others.
+    """Number the sources, and give each its `cap`, `target`, whole-word `goal`, and the `words_before` it in others.
 
     Targets rise with the weights like a water level, and each stops at its cap. In the order in which the sources fill
     up, the level is the highest that results from capping the first few and sharing the rest among the others.
@@ -133,7 +130,7 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     )
     targets = levels.selectExpr("*", "least(cap, weight * coalesce(max(level) OVER (), 0)) AS target")
     goal = "least(bigint(round(target)), floor(cap)) AS goal"
-    return targets.selectExpr("source", "source_no", "source_size", "words_before", "target", goal)
+    return targets.selectExpr("source", "source_no", "source_size", "words_before", "cap", "target", goal)
 
 
 def deal_blocks(quotas: DataFrame, blocks_per_shard: int, seed: int) -> DataFrame:

@@ -1,9 +1,11 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64
 
 from cardwatch.llm import queries
 from cardwatch.llm.mixing import Recipe, deal_blocks, permute, plan_mix
@@ -22,16 +24,33 @@ def slow_targets(sizes: dict) -> dict:
         weights = {name: weight for name, weight in weights.items() if name not in full}
 
 
+def draw_order(doc_id: int) -> int:
+    hashed = xxh64(doc_id.to_bytes(8, "little", signed=True), seed=xxh64(bytes(4), seed=42).intdigest())
+    return int.from_bytes(hashed.digest(), signed=True)
+
+
+def slow_draws(docs: list[tuple]) -> Counter:
+    """Count each document's uses in the run of whole documents, three epochs at most, that is nearest to the target."""
+    sizes, queues, draws = {doc[0]: len(split_words(doc[1])) for doc in docs}, defaultdict(list), Counter()
+    for doc_id, _, source in sorted(docs, key=lambda doc: draw_order(doc[0])):
+        queues[source].append(doc_id)
+    targets = slow_targets({source: sum(map(sizes.get, queue)) for source, queue in queues.items()})
+    for source, queue in queues.items():
+        uses = [doc_id for doc_id in queue if sizes[doc_id]] * 3
+        totals = list(accumulate(map(sizes.get, uses), initial=0))
+        draws.update(uses[: min(reversed(range(len(totals))), key=lambda n: abs(totals[n] - targets[source]))])
+    return draws
+
+
 def assert_on_target(docs: list[tuple], found: dict) -> None:
-    sizes, taken = Counter(), Counter()
-    for doc_id, text, source in docs:
+    sizes, draws = Counter(), slow_draws(docs)
+    for _, text, source in docs:
         sizes[source] += len(split_words(text))
-        taken[source] += found[doc_id].taken
     targets = slow_targets(sizes)
     for doc_id, text, source in docs:
         row = found[doc_id]
         assert (row.size, row.source_size) == (len(split_words(text)), sizes[source])
-        assert row.target == pytest.approx(targets[source]) and abs(taken[source] - row.target) <= 0.5
+        assert row.target == pytest.approx(targets[source]) and row.taken == draws[doc_id] * row.size
         epochs = targets[source] // max(sizes[source], 1)
         assert epochs * row.size <= row.taken <= min(epochs + 1, 3) * row.size
 
@@ -69,12 +88,12 @@ def test_capped_sources_hand_their_excess_on_and_the_rows_follow_the_plan(spark)
     mixed, texts, words = mix.apply(docs), {row[0]: row[1] for row in rows}, Counter()
     assert mixed.columns == docs.columns
     for row in mixed.collect():
-        assert texts[row.doc_id].startswith(row.text)
+        assert texts[row.doc_id] == row.text
         words[row.doc_id] += len(split_words(row.text))
     assert words == Counter({doc_id: row.taken for doc_id, row in found.items()})
 
     draws, positions = sorted(mix.draws.collect()), defaultdict(list)
-    assert sum(draw.words < draw.size for draw in draws) <= len(counts)
+    assert Counter(draw.doc_id for draw in draws) == slow_draws(rows)
     for draw in draws:
         positions[draw.shard].append(draw.position)
     assert all(sorted(found) == list(range(len(found))) for found in positions.values())
@@ -84,7 +103,15 @@ def test_capped_sources_hand_their_excess_on_and_the_rows_follow_the_plan(spark)
 def test_a_source_without_weight_gives_nothing_and_caps_bound_a_large_share(spark):
     docs = frame(spark, DOCUMENT, [(1, "a b c", "x"), (2, "d e", "y"), (3, "f", "z")])
     recipe = Recipe(F.expr("CASE source WHEN 'x' THEN 1 WHEN 'y' THEN 0 END"), share=10, max_epochs=2.5)
-    assert {row.doc_id: row.taken for row in plan_mix(docs, recipe).taken().collect()} == {1: 7, 2: 0, 3: 0}
+    assert {row.doc_id: row.taken for row in plan_mix(docs, recipe).taken().collect()} == {1: 6, 2: 0, 3: 0}
+
+
+@pytest.mark.parametrize(("share", "drawn"), [(0.6, 2), (0.65, 3)])
+def test_the_last_document_is_taken_or_left_whole(spark, share, drawn):
+    texts = [prose(seed, 10) for seed in range(4)]
+    docs = documents(spark, texts)
+    mixed = plan_mix(docs, Recipe(F.lit(1), share=share)).apply(docs).collect()
+    assert len(mixed) == drawn and all(row.text == texts[row.doc_id] for row in mixed)
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

@@ -5,7 +5,8 @@ import pytest
 import corpus_pipeline
 from cardwatch.llm import queries
 from cardwatch.storage.scratch import materialize
-from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, frame, prose, split_words, with_clashing_columns
+from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, frame, prose, with_clashing_columns
+from tests.llm.test_mixing import slow_draws
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
@@ -28,7 +29,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert sorted(doc.doc_id for doc in distinct) == sorted(doc.doc_id for doc in private) == [*range(45), 50, 53]
     assert [doc.doc_id for doc in set(private) - set(distinct)] == [53]
     assert all(doc.n_chars == len(doc.text) and address not in doc.text for doc in mixed)
-    assert sum(len(split_words(doc.text)) for doc in mixed) == sum(len(split_words(doc.text)) for doc in private)
+    assert set(mixed) <= set(private)
+    assert Counter(doc.doc_id for doc in mixed) == slow_draws([doc[:3] for doc in private])
     assert Counter(doc.doc_id for doc in mixed if doc.source is None) == dict.fromkeys([*range(30, 45), 53], 3)
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(doc.doc_id for doc in mixed)
 
