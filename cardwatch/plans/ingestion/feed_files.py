@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from cardwatch.functions.expressions import money_total
 from cardwatch.operators.grouping import summarize
 from cardwatch.schemas import BLACKLIST_ENTRY, DATE, LONG, MONEY_TOTAL, TERMINAL, TEXT, TRANSACTION, record
+from cardwatch.session import small_arrow_batches
 from cardwatch.sources import feed_names
 from cardwatch.sources.delimited import file_faults, parse_transaction_files
 from cardwatch.sources.workbooks import read_blacklists, read_terminal_lists
@@ -41,7 +42,8 @@ class FeedReader:
     def parse_into(self, load: Load, deliveries: DataFrame) -> None:
         """Add the good rows of every file to a load, whatever else the file holds."""
         parsed = self.parse(self.files(deliveries), "file_bytes")
-        load.route(parsed, {self.rows: "reason IS NULL", self.quarantine: "true"})
+        with small_arrow_batches(parsed.sparkSession):
+            load.route(parsed, {self.rows: "reason IS NULL", self.quarantine: "true"})
 
     def ingest(self, warehouse: Warehouse, deliveries: DataFrame) -> None:
         """Store the deliveries that have left neither rows nor faults in the warehouse so far."""

@@ -5,7 +5,9 @@ import io
 from collections import defaultdict
 from zipfile import ZIP_BZIP2, ZIP_STORED, BadZipFile, ZipFile
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.plans.cycle.from_files import run_archives
 from cardwatch.plans.cycle.intake import REFUSED_FILES
@@ -14,6 +16,7 @@ from cardwatch.plans.cycle.queries import archive_file_verdicts, archive_to_frau
 from cardwatch.plans.ingestion.archives import DAMAGED_ARCHIVES, MEMBER_CHUNKS, unpack_new_archives
 from cardwatch.plans.ingestion.queries import unpack_archives
 from cardwatch.schemas import ARCHIVE, TERMINAL, TRANSACTION, few_rows
+from cardwatch.session import ARROW_BATCH_SETTING
 from cardwatch.sources.archives import CHUNK_BYTES, expand_archives, read_archive_folder
 from cardwatch.sources.delimited import parse_transaction_chunks
 from cardwatch.sources.tables import Inputs
@@ -198,3 +201,19 @@ def test_archives_delivered_over_several_runs(spark, warehouse, tmp_path, monkey
         ("next", "damaged_workbook"),
         ("south", "bad_amount"),
     ]
+
+
+def test_python_gets_few_archives_at_a_time_however_many_a_task_has(spark, warehouse):
+    def batch_bytes(cells: pa.Array) -> pa.Array:
+        return pa.array([str(cells.nbytes)] * len(cells))
+
+    archives = spark.range(64, numPartitions=1).selectExpr(
+        "string(id) AS archive_name", f"binary(rpad(string(id), {1 << 18}, 'x')) AS archive_bytes"
+    )
+    watched = archives.withColumn("origin", F.arrow_udf(batch_bytes, "string")("archive_bytes"))
+    before = spark.conf.get(ARROW_BATCH_SETTING)
+    with warehouse.load() as load:
+        unpack_new_archives(warehouse, load, watched)
+    sizes = [int(row.origin) for row in warehouse.read(DAMAGED_ARCHIVES).collect()]
+    assert len(sizes) == 64 and max(sizes) < 2 << 20
+    assert spark.conf.get(ARROW_BATCH_SETTING) == before
