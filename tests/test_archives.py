@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import tracemalloc
 from collections import defaultdict
 from zipfile import ZIP_BZIP2, ZIP_STORED, BadZipFile, ZipFile
 
@@ -15,9 +16,10 @@ from cardwatch.plans.cycle.ledgers import archive_member_ledger
 from cardwatch.plans.cycle.queries import archive_file_verdicts, archive_to_fraud_report
 from cardwatch.plans.ingestion.archives import DAMAGED_ARCHIVES, MEMBER_CHUNKS, unpack_new_archives
 from cardwatch.plans.ingestion.queries import unpack_archives
-from cardwatch.schemas import ARCHIVE, TERMINAL, TRANSACTION, few_rows
+from cardwatch.schemas import ARCHIVE, BYTES, LONG, TERMINAL, TRANSACTION, few_rows, record
 from cardwatch.session import ARROW_BATCH_SETTING
 from cardwatch.sources.archives import CHUNK_BYTES, expand_archives, read_archive_folder
+from cardwatch.sources.decoding import decode_files
 from cardwatch.sources.delimited import parse_transaction_chunks
 from cardwatch.sources.tables import Inputs
 from tests.support.feed_files import named_date, parse_slowly, transaction_file, workbook, zip_of
@@ -217,3 +219,18 @@ def test_python_gets_few_archives_at_a_time_however_many_a_task_has(spark, wareh
     sizes = [int(row.origin) for row in warehouse.read(DAMAGED_ARCHIVES).collect()]
     assert len(sizes) == 64 and max(sizes) < 2 << 20
     assert spark.conf.get(ARROW_BATCH_SETTING) == before
+
+
+def test_decoded_members_do_not_pile_up_in_python(spark):
+    def members(_: bytes):
+        tracemalloc.start()
+        try:
+            for _ in range(100):
+                yield bytes(1 << 18), tracemalloc.get_traced_memory()[0]
+        finally:
+            tracemalloc.stop()
+
+    files = few_rows(spark, ARCHIVE, [("a", b"x")])
+    decoded = decode_files(files, "archive_bytes", members, record(member=BYTES, held=LONG))
+    count, most_held = decoded.selectExpr("count(member)", "max(held)").first()
+    assert count == 100 and most_held < 8 << 20
