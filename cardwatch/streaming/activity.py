@@ -136,14 +136,17 @@ class TerminalDeclines(SettlingAggregate):
     set_aside = Table("terminal_declines_set_aside", SET_ASIDE_ROW)
 
     def aggregate(self, rows: DataFrame, horizon: str) -> DataFrame:
-        slot = period_number("transaction_date", self.slide)
-        periods = summarize(
-            self._with_context(rows).selectExpr("*", f"explode(array({slot} - 1, {slot})) AS period"),
+        # There are about as many periods as rows. The declines alone tell which few are worth counting in full.
+        slotted = self._with_context(rows).selectExpr("*", f"{period_number('transaction_date', self.slide)} AS slot")
+        suspects = summarize(
+            slotted.where(DECLINED).selectExpr("*", "explode(array(slot - 1, slot)) AS period"),
             ["terminal", "period"],
-            "count(*) AS operation_count",
-            f"count_if({DECLINED}) AS decline_count",
-            f"count(DISTINCT IF({DECLINED}, card_num, NULL)) AS declined_cards",
+            "count(*) AS decline_count",
+            "count(DISTINCT card_num) AS declined_cards",
         ).where(f"declined_cards >= {self.min_declined_cards}")
+        halves = suspects.selectExpr("*", "explode(array(period, period + 1)) AS slot")
+        operations = slotted.select("terminal", "slot").join(halves, ["terminal", "slot"])
+        periods = summarize(operations, suspects.columns, "count(*) AS operation_count")
         end = period_start("period + 2", self.slide)
         if done := self.warehouse.dates(self.output):
             # The context reaches into one period that the last step has settled already.

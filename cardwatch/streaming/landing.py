@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cardwatch.functions.clock import date_literal
+from cardwatch.functions.clock import date_in
 from cardwatch.operators.grouping import union_all
 from cardwatch.schemas import BLACKLIST_ENTRY, DATE, TERMINAL, TEXT, TRANSACTION, conform, no_rows, record
 from cardwatch.sources import feed_names
@@ -77,12 +77,8 @@ def replay(job: StreamJob, rows: DataFrame, steps: int, day: str = "file_date")
     days = distinct_dates(rows, day)
     if days:
         landing = Landing(spark, scratch_folder(spark, "landing"), job.schema)
-        last_days = [group[-1] for group in batched(days, ceil(len(days) / steps))]
-        cases = " ".join(f"WHEN {day} <= {date_literal(last)} THEN {number}" for number, last in enumerate(last_days))
-        drafts = landing.new_draft()
-        parcels = conform(rows, job.schema).selectExpr("*", f"CASE {cases} END AS parcel")
-        parcels.write.parquet(drafts, partitionBy="parcel")
-        for number in range(len(last_days)):
-            landing.admit(f"{drafts}/parcel={number}")
+        for parcel in batched(days, ceil(len(days) / steps)):
+            # One write partitioned by parcel would make every task sort all of its rows.
+            landing.publish(rows.where(date_in(day, parcel)))
             job.drain(landing.stream())
     return job.result()

@@ -3,8 +3,9 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from cardwatch.functions.clock import OPEN_END
 from cardwatch.operators.history import unused_snapshot_rows
 from cardwatch.plans.fraud import queries, staged
 from cardwatch.plans.fraud.holders import join_masters
@@ -14,6 +15,8 @@ from cardwatch.plans.history.dimensions import BLACKLIST
 from cardwatch.sources.feeds import Feed
 from cardwatch.sources.tables import Inputs
 from cardwatch.storage.scratch import materialize
+from cardwatch.streaming.activity import TerminalDeclines
+from cardwatch.streaming.landing import replay
 from tests.support.frames import settings
 
 # Limits at which a few thousand rows count as skew, in a session that splits a join only if that costs no shuffle.
@@ -116,3 +119,23 @@ def test_spark_can_split_the_quarantine_of_a_key_that_fills_a_snapshot(spark, pl
         unused = unused_snapshot_rows(materialize(snapshot), BLACKLIST)
         assert unused.toArrow().num_rows == 49_999
         assert "SortMergeJoin(skew=true)" in plan_of(unused)
+
+
+def test_only_declines_are_grouped_by_terminal_period_and_card(spark, warehouse, messy_dir, plan_of):
+    periods = TerminalDeclines(warehouse).aggregate(Inputs(spark, messy_dir).transactions(), OPEN_END)
+    [scan] = [scan for scan in scans_of("card_transactions", plan_of(periods)) if "card_num" in scan]
+    assert "EqualTo(oper_result,REJECT)" in scan
+
+
+def test_a_replay_writes_each_parcel_without_a_sort(spark, warehouse, messy_dir, monkeypatch):
+    write, partitioning = DataFrameWriter.parquet, []
+
+    def watched_write(writer, path, **options):
+        partitioning.append(options.get("partitionBy"))
+        write(writer, path, **options)
+
+    job = TerminalDeclines(warehouse)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    monkeypatch.setattr(job, "drain", lambda stream: None)
+    replay(job, Inputs(spark, messy_dir).transactions(), steps=2)
+    assert partitioning == [None, None]
