@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from cardwatch.functions.clock import OPEN_END
 from cardwatch.operators.history import unused_snapshot_rows
+from cardwatch.plans.cycle import daily
 from cardwatch.plans.fraud import queries, staged
 from cardwatch.plans.fraud.holders import join_masters
 from cardwatch.plans.fraud.scoring import fraud_report, with_blacklist_periods
@@ -17,7 +18,7 @@ from cardwatch.sources.tables import Inputs
 from cardwatch.storage.scratch import materialize
 from cardwatch.streaming.activity import TerminalDeclines
 from cardwatch.streaming.landing import replay
-from tests.support.frames import settings
+from tests.support.frames import bag, settings
 
 # Limits at which a few thousand rows count as skew, in a session that splits a join only if that costs no shuffle.
 EAGER_TO_SPLIT = {
@@ -139,3 +140,19 @@ def test_a_replay_writes_each_parcel_without_a_sort(spark, warehouse, messy_dir,
     monkeypatch.setattr(job, "drain", lambda stream: None)
     replay(job, Inputs(spark, messy_dir).transactions(), steps=2)
     assert partitioning == [None, None]
+
+
+def test_the_cycle_scores_against_stored_terminal_places_whose_size_is_known(
+    spark, warehouse, messy_dir, monkeypatch, plan_of
+):
+    plans = []
+
+    def watched_report(rows, holders, terminals, *others):
+        plans.append(plan_of(terminals))
+        return fraud_report(rows, holders, terminals, *others)
+
+    monkeypatch.setattr(daily, "fraud_report", watched_report)
+    inputs = Inputs(spark, messy_dir)
+    daily.DailyCycle(warehouse, inputs.masters()).catch_up(inputs.feeds())
+    [plan] = plans
+    assert "FileScan" in plan and not re.search("Exchange|terminal_address|version_id", plan)
