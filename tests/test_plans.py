@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from cardwatch.functions.clock import OPEN_END
 from cardwatch.operators.history import unused_snapshot_rows
+from cardwatch.operators.versions import number_copies
 from cardwatch.plans.cycle import daily
 from cardwatch.plans.fraud import queries, staged
 from cardwatch.plans.fraud.holders import join_masters
 from cardwatch.plans.fraud.scoring import fraud_report, with_blacklist_periods
 from cardwatch.plans.history import facts
 from cardwatch.plans.history.dimensions import BLACKLIST
+from cardwatch.schemas import STAGED_TRANSACTION, few_rows
 from cardwatch.sources.feeds import Feed
 from cardwatch.sources.tables import Inputs
 from cardwatch.storage.scratch import materialize
 from cardwatch.streaming.activity import TerminalDeclines
 from cardwatch.streaming.landing import replay
-from tests.support.frames import bag, settings
+from tests.support.frames import at, bag, settings, transaction
 
 # Limits at which a few thousand rows count as skew, in a session that splits a join only if that costs no shuffle.
 EAGER_TO_SPLIT = {
@@ -156,3 +158,18 @@ def test_the_cycle_scores_against_stored_terminal_places_whose_size_is_known(
     daily.DailyCycle(warehouse, inputs.masters()).catch_up(inputs.feeds())
     [plan] = plans
     assert "FileScan" in plan and not re.search("Exchange|terminal_address|version_id", plan)
+
+
+def test_the_day_of_an_ordinary_card_lies_in_one_file(spark, warehouse, many_hot_keys, monkeypatch):
+    monkeypatch.setattr(facts, "FILE_ROWS", 10)
+    rows = [transaction(str(n), at(1, n), card=str(n % 20) if n % 2 else "pooled") for n in range(200)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        facts.append_versions(warehouse, Feed.of(few_rows(spark, STAGED_TRANSACTION, rows)))
+    places = warehouse.read(facts.VERSIONS).selectExpr("card_num", "input_file_name()").distinct()
+    assert bag(places.groupBy("card_num").count().where("count > 1").select("card_num")) == bag([("pooled",)])
+
+
+def test_numbering_copies_and_ordering_them_by_date_hold_the_rows_once(spark, messy_dir, plan_of):
+    rows = Inputs(spark, messy_dir).transactions().selectExpr("file_date", "* EXCEPT (file_date)")
+    plan = plan_of(number_copies(rows, bundle="file_date").sortWithinPartitions("file_date"))
+    assert (plan.count("Exchange"), plan.count("Sort "), plan.count("Aggregate")) == (1, 1, 0)
