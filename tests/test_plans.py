@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from cardwatch.functions.clock import OPEN_END
 from cardwatch.operators.history import unused_snapshot_rows
-from cardwatch.operators.versions import number_copies
+from cardwatch.operators.versions import number_copies, supersessions
 from cardwatch.plans.cycle import daily
 from cardwatch.plans.fraud import queries, staged
 from cardwatch.plans.fraud.holders import join_masters
@@ -173,3 +173,19 @@ def test_numbering_copies_and_ordering_them_by_date_hold_the_rows_once(spark, me
     rows = Inputs(spark, messy_dir).transactions().selectExpr("file_date", "* EXCEPT (file_date)")
     plan = plan_of(number_copies(rows, bundle="file_date").sortWithinPartitions("file_date"))
     assert (plan.count("Exchange"), plan.count("Sort "), plan.count("Aggregate")) == (1, 1, 0)
+
+
+def test_new_ids_take_one_shuffle_unless_they_are_crowded(spark, plan_of):
+    rows = spark.range(90).selectExpr("nullif(id % 7, 0) AS key", "id % 4 AS time")
+    assert plan_of(supersessions(rows, rows.where("false"), "key", "time")).count("Exchange") == 1
+    new, stored = rows.where("time = 2"), rows.where("time != 2")
+    plain, crowded = (bag(supersessions(new, stored, "key", "time", crowded)) for crowded in (False, True))
+    assert len(plain) == 12 and plain == crowded
+
+
+def test_spark_can_split_the_search_for_an_id_that_fills_the_stored_facts(spark, plan_of):
+    stored = spark.range(400_000, numPartitions=8).selectExpr("IF(id % 9 > 0, 0, id) AS key", "id % 1000 AS time")
+    with settings(spark, EAGER_TO_SPLIT):
+        closings = supersessions(spark.range(9).selectExpr("id AS key", "id + 1000 AS time"), stored, "key", "time")
+        assert closings.toArrow().num_rows == 1
+        assert "SortMergeJoin(skew=true)" in plan_of(closings)
