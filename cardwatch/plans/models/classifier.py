@@ -12,7 +12,7 @@ from cardwatch.functions.clock import SECOND, date_in, interval
 from cardwatch.operators.grouping import summarize
 from cardwatch.operators.timelines import LookBack, look_back
 from cardwatch.plans.transactions import (
-    DECLINED, DEPOSIT, WITHDRAWAL, Traffic, current_rows, verdicts, with_listed_city
+    DECLINED, DEPOSIT, WITHDRAWAL, Traffic, current_rows, current_rows_with_verdicts, verdicts, with_listed_city
 )
 from cardwatch.schemas import DOUBLE, LONG, TEXT, few_rows, record
 from cardwatch.storage.scratch import materialize_counting
@@ -69,14 +69,20 @@ FEATURES = {
 }
 
 
-def transaction_features(transactions: DataFrame, terminal_snapshots: DataFrame) -> DataFrame:
-    """Describe the latest version of each transaction by the numbers in `FEATURES`."""
+def transaction_features(
+    transactions: DataFrame, terminal_snapshots: DataFrame, reviews: DataFrame | None = None
+) -> DataFrame:
+    """Describe the latest version of each transaction by the numbers in `FEATURES`.
+
+    With `reviews`, each row also carries its verdict `is_fraud`, which no feature reads.
+    """
     traffic = Traffic.of(transactions)
-    located = with_listed_city(current_rows(transactions), terminal_snapshots, traffic)
+    current = current_rows(transactions) if reviews is None else current_rows_with_verdicts(transactions, reviews)
+    located = with_listed_city(current, terminal_snapshots, traffic)
     rows = located.selectExpr("*", "log1p(abs(amount)) AS size", f"{DECLINED} AS declined")
     measured = look_back(rows, traffic.timeline(ties=("transaction_id",)), [_HISTORY])
     features = (f"coalesce(CAST({sql} AS DOUBLE), 0) AS {name}" for name, sql in FEATURES.items())
-    return measured.selectExpr("transaction_id", "file_date", *features)
+    return measured.selectExpr("transaction_id", "file_date", *features, *([] if reviews is None else ["is_fraud"]))
 
 
 def fit_weights(examples: DataFrame) -> dict[str, float]:
@@ -115,13 +121,16 @@ def measure_quality(scored: DataFrame) -> tuple[int, int, float | None]:
 
 
 def train_and_score(
-    warehouse: Warehouse, features: DataFrame, reviews: DataFrame, held_out: Collection[date]
+    warehouse: Warehouse, features: DataFrame, reviews: DataFrame | None, held_out: Collection[date]
 ) -> DataFrame:
-    """Train on the reviewed rows outside the `held_out` dates, then score those dates with the stored model."""
+    """Train on the reviewed rows outside the `held_out` dates, then score those dates with the stored model.
+
+    Features that carry their verdicts need no `reviews`, and are then not shuffled again.
+    """
     spark, is_held_out = warehouse.spark, date_in("file_date", held_out)
-    labelled = features.join(verdicts(reviews), "transaction_id", "left").where(
-        f"{is_held_out} OR is_fraud IS NOT NULL"
-    )
+    if reviews is not None:
+        features = features.drop("is_fraud").join(verdicts(reviews), "transaction_id", "left")
+    labelled = features.where(f"{is_held_out} OR is_fraud IS NOT NULL")
     labelled, example_count = materialize_counting(labelled, f"NOT {is_held_out}")
     weights = fit_weights(labelled.where(f"NOT {is_held_out}")) if example_count else {}
     with warehouse.load() as load:

@@ -17,9 +17,9 @@ def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the verdicts on older files and score every transaction of the three newest for fraud."""
     inputs = Inputs(spark, data_dir)
     transactions = inputs.transactions()
-    features = classifier.transaction_features(transactions, inputs.terminals())
+    features = classifier.transaction_features(transactions, inputs.terminals(), inputs.reviews())
     held_out = distinct_dates(transactions)[-HELD_OUT_DATES:]
-    return classifier.train_and_score(Warehouse.temporary(spark), features, inputs.reviews(), held_out)
+    return classifier.train_and_score(Warehouse.temporary(spark), features, reviews=None, held_out=held_out)
 
 
 def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from cardwatch.plans.fraud.holders import join_masters
 from cardwatch.plans.fraud.scoring import fraud_report, with_blacklist_periods
 from cardwatch.plans.history import facts
 from cardwatch.plans.history.dimensions import BLACKLIST
+from cardwatch.plans.models.classifier import transaction_features
+from cardwatch.plans.transactions import verdicts
 from cardwatch.schemas import STAGED_TRANSACTION, few_rows
 from cardwatch.sources.feeds import Feed
 from cardwatch.sources.tables import Inputs
@@ -189,3 +191,11 @@ def test_spark_can_split_the_search_for_an_id_that_fills_the_stored_facts(spark,
         closings = supersessions(spark.range(9).selectExpr("id AS key", "id + 1000 AS time"), stored, "key", "time")
         assert closings.toArrow().num_rows == 1
         assert "SortMergeJoin(skew=true)" in plan_of(closings)
+
+
+def test_features_get_their_verdicts_without_a_join_by_id(spark, messy_dir, plan_of):
+    inputs = Inputs(spark, messy_dir)
+    labelled = transaction_features(inputs.transactions(), inputs.terminals(), inputs.reviews())
+    assert "Join [transaction_id" not in plan_of(labelled)
+    features = transaction_features(inputs.transactions(), inputs.terminals())
+    assert bag(labelled) == bag(features.join(verdicts(inputs.reviews()), "transaction_id", "left"))
