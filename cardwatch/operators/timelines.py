@@ -107,8 +107,9 @@ def _with_slice(rows: DataFrame, timeline: Timeline, read_twice: bool = False) -
 
 def gather(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Shuffle rows by key, and return them with window keys that lead with a hash, which sorts fastest."""
-    hashed = rows.withColumn("_group", F.expr(f"xxhash64({', '.join(keys)})"))
-    return hashed.repartition("_group"), ["_group", *keys]
+    # A hash does not compress, so it is worked out again after the shuffle and not sent along.
+    group = F.expr(f"xxhash64({', '.join(keys)})")
+    return rows.repartition(group).withColumn("_group", group), ["_group", *keys]
 
 
 def _measure_slices(rows: DataFrame, timeline: Timeline, steps: Sequence[LookBack]) -> DataFrame:

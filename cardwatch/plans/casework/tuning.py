@@ -11,8 +11,8 @@ from cardwatch.functions.expressions import money_total, text_array
 from cardwatch.operators.grouping import summarize, union_all
 from cardwatch.operators.skew import HotKeys, lookup
 from cardwatch.plans.fraud.rules import CityChange, SequenceRule
-from cardwatch.plans.fraud.scoring import daily_hits, sequence_hits, with_terminal_at_run
-from cardwatch.plans.transactions import EVENT_DATE, Traffic, confirmed_fraud, current_rows, verdicts
+from cardwatch.plans.fraud.scoring import daily_hits, sequence_hits, terminal_places, with_terminal_at_run
+from cardwatch.plans.transactions import EVENT_DATE, Traffic, confirmed_fraud, delivered_and_current, verdicts
 from cardwatch.sources.feeds import distinct_dates
 
 ANY_RULE = "any_rule"
@@ -94,9 +94,10 @@ def restate_hits(
 
     A flagged id is `confirmed` if both agree, `withdrawn` if it no longer hits, and `added` if it hits only now.
     """
-    corrected = current_rows(transactions).withColumn("file_date", F.expr(EVENT_DATE))
-    both = union_all([transactions.selectExpr("*", "false AS restated"), corrected.selectExpr("*", "true AS restated")])
-    located = with_terminal_at_run(both, terminals_history, traffic)
-    hits = sequence_hits(located, traffic.timeline("file_date", "restated"), rules)
+    # Most rows are alike in both passes. Side by side and bound for the same task, the two are packed together.
+    passes = f"stack(2, delivered, false, file_date, is_current, true, {EVENT_DATE}) AS (counted, restated, file_date)"
+    both = delivered_and_current(transactions).selectExpr("* EXCEPT (file_date, delivered, is_current)", passes)
+    located = with_terminal_at_run(both.where("counted"), terminal_places(terminals_history), traffic)
+    hits = sequence_hits(located, traffic.timeline("file_date"), rules, apart=["restated"])
     status = "CASE WHEN bool_and(restated) THEN 'added' WHEN bool_or(restated) THEN 'confirmed' ELSE 'withdrawn' END"
     return summarize(hits.where("transaction_id IS NOT NULL"), ["rule_name", "transaction_id"], f"{status} AS status")

@@ -5,6 +5,7 @@ are live then, and its sequences do not reach into other files. Any number of ru
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -119,12 +120,16 @@ def sequence_measures(transactions: DataFrame, timeline: Timeline, rule: Sequenc
     return look_back(_counted_rows(transactions, [rule]), timeline, rule.steps)
 
 
-def sequence_hits(transactions: DataFrame, timeline: Timeline, rules: Sequence[SequenceRule]) -> DataFrame:
+def sequence_hits(
+    transactions: DataFrame, timeline: Timeline, rules: Sequence[SequenceRule], apart: Sequence[str] = ()
+) -> DataFrame:
     """Return one row per transaction and rule that it breaks, with `rule_name`, `event_type` and the measures.
 
-    All rules share one shuffle. For the two-city rule the transactions must have a `city`.
+    All rules share one shuffle. For the two-city rule the transactions must have a `city`. Rows that differ in the
+    columns `apart` are shuffled together but never follow each other.
     """
     steps = _shared_steps([*(rule.screen for rule in rules), *(step for rule in rules for step in rule.steps)])
+    steps = [replace(step, lane=(*apart, *step.lane)) for step in steps]
     any_broken = " OR ".join(f"({rule.condition})" for rule in rules)
     hits = look_back(_counted_rows(transactions, rules), timeline, steps, keep=any_broken)
     outcomes = ", ".join(

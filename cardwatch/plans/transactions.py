@@ -7,9 +7,10 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from cardwatch.functions.clock import DAY, HOUR, MICROSECOND, period_number
+from cardwatch.functions.expressions import window
 from cardwatch.operators.grouping import greatest_per_key, summarize, union_all
 from cardwatch.operators.skew import HotKeys, find_hot_keys, lookup
-from cardwatch.operators.timelines import Slicing, Timeline
+from cardwatch.operators.timelines import Slicing, Timeline, gather
 from cardwatch.schemas import TRANSACTION
 
 # The feed's codes. Anything spelt otherwise is a different code.
@@ -26,6 +27,7 @@ EVENT_DATE = "CAST(transaction_date AS DATE)"
 
 PAYLOAD = tuple(TRANSACTION.names)
 DETAILS = tuple(name for name in PAYLOAD if name != "transaction_id")
+_RECENCY = ("file_date", *DETAILS)
 # Decides the order of a card's transactions at one instant, so that results never depend on the order of the input.
 TIE_BREAKERS = ("transaction_id", "amount", "oper_type", "oper_result", "terminal")
 
@@ -97,7 +99,26 @@ def current_rows(transactions: DataFrame, *measures: str) -> DataFrame:
 
 
 def _latest_per_id(rows: DataFrame, *measures: str) -> DataFrame:
-    return greatest_per_key(rows, ["transaction_id"], ["file_date", *DETAILS], *measures)
+    return greatest_per_key(rows, ["transaction_id"], _RECENCY, *measures)
+
+
+def delivered_and_current(transactions: DataFrame) -> DataFrame:
+    """Return the rows as `delivered` and the `current_rows`, marked `is_current`. As a rule one row stands for both.
+
+    An id with too many rows for one task is reduced before the shuffle, and its current row comes on its own.
+    """
+    [hot_ids] = find_hot_keys(transactions.where(IDENTIFIED), "transaction_id")
+    hot = hot_ids.include("transaction_id")
+    ordinary = f"{IDENTIFIED} AND NOT ({hot})"
+    gathered, keys = gather(transactions.where(ordinary), ["transaction_id"])
+    is_latest = f"row_number() OVER ({window(keys, (f'{name} DESC' for name in _RECENCY))}) = 1"
+    return union_all(
+        [
+            gathered.selectExpr(*transactions.columns, "true AS delivered", f"{is_latest} AS is_current"),
+            transactions.where(f"NOT ({ordinary})").selectExpr("*", "true AS delivered", "false AS is_current"),
+            current_rows(transactions.where(hot)).selectExpr("*", "false AS delivered", "true AS is_current"),
+        ]
+    )
 
 
 def unidentified_rows(transactions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from cardwatch.functions.clock import OPEN_END
 from cardwatch.operators.history import unused_snapshot_rows
 from cardwatch.operators.versions import number_copies, supersessions
+from cardwatch.plans.casework.queries import alert_restatement
 from cardwatch.plans.cycle import daily
 from cardwatch.plans.fraud import queries, staged
 from cardwatch.plans.fraud.holders import join_masters
@@ -15,7 +16,7 @@ from cardwatch.plans.fraud.scoring import fraud_report, with_blacklist_periods
 from cardwatch.plans.history import facts
 from cardwatch.plans.history.dimensions import BLACKLIST
 from cardwatch.plans.models.classifier import transaction_features
-from cardwatch.plans.transactions import verdicts
+from cardwatch.plans.transactions import current_rows, delivered_and_current, verdicts
 from cardwatch.schemas import STAGED_TRANSACTION, few_rows
 from cardwatch.sources.feeds import Feed
 from cardwatch.sources.tables import Inputs
@@ -199,3 +200,17 @@ def test_features_get_their_verdicts_without_a_join_by_id(spark, messy_dir, plan
     assert "Join [transaction_id" not in plan_of(labelled)
     features = transaction_features(inputs.transactions(), inputs.terminals())
     assert bag(labelled) == bag(features.join(verdicts(inputs.reviews()), "transaction_id", "left"))
+
+
+def test_both_passes_of_a_restatement_travel_together_and_without_their_hash(spark, messy_dir, plan_of):
+    plan = plan_of(alert_restatement(spark, messy_dir))
+    [by_card] = [line for line in plan.splitlines() if "Exchange" in line and "card_num" in line]
+    assert "restated" not in by_card and "hashpartitioning(_group#" not in plan
+
+
+def test_marking_current_rows_keeps_every_delivery_also_of_a_crowded_id(spark, messy_dir, many_hot_keys):
+    crowd = few_rows(spark, STAGED_TRANSACTION, [transaction("same", at(1, n % 50)) for n in range(100)])
+    rows = Inputs(spark, messy_dir).transactions().union(crowd)
+    marked = delivered_and_current(rows)
+    assert bag(marked.where("delivered").select(*rows.columns)) == bag(rows)
+    assert bag(marked.where("is_current").select(*rows.columns)) == bag(current_rows(rows).select(*rows.columns))
