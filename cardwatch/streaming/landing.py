@@ -13,7 +13,7 @@ from cardwatch.operators.grouping import union_all
 from cardwatch.schemas import BLACKLIST_ENTRY, DATE, TERMINAL, TEXT, TRANSACTION, conform, no_rows, record
 from cardwatch.sources import feed_names
 from cardwatch.sources.feeds import distinct_dates
-from cardwatch.storage.files import Folder
+from cardwatch.storage.files import Folder, compact_writer
 from cardwatch.storage.scratch import scratch_folder
 from cardwatch.streaming.jobs import StreamJob
 
@@ -59,7 +59,7 @@ class Landing:
     def publish(self, rows: DataFrame) -> None:
         """Write rows as the next parcel."""
         draft = self.new_draft()
-        conform(rows, self.schema).write.parquet(draft)
+        compact_writer(conform(rows, self.schema)).parquet(draft)
         self.admit(draft)
 
     def stream(self) -> DataFrame:

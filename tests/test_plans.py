@@ -20,6 +20,7 @@ from cardwatch.plans.transactions import current_rows, delivered_and_current, ve
 from cardwatch.schemas import STAGED_TRANSACTION, few_rows
 from cardwatch.sources.feeds import Feed
 from cardwatch.sources.tables import Inputs
+from cardwatch.storage.files import CODEC_SETTING
 from cardwatch.storage.scratch import materialize
 from cardwatch.streaming.activity import TerminalDeclines
 from cardwatch.streaming.landing import replay
@@ -214,3 +215,12 @@ def test_marking_current_rows_keeps_every_delivery_also_of_a_crowded_id(spark, m
     marked = delivered_and_current(rows)
     assert bag(marked.where("delivered").select(*rows.columns)) == bag(rows)
     assert bag(marked.where("is_current").select(*rows.columns)) == bag(current_rows(rows).select(*rows.columns))
+
+
+@pytest.mark.parametrize("chosen, codec", [({}, "zstd"), ({CODEC_SETTING: "snappy"}, "snappy")])
+def test_stored_rows_are_packed_tightly_unless_a_codec_is_chosen(spark, warehouse, messy_dir, chosen, codec):
+    with settings(spark, chosen):
+        rows = materialize(Inputs(spark, messy_dir).transactions())
+        facts.append_versions(warehouse, Feed.of(rows))
+    for stored in (rows, warehouse.read(facts.VERSIONS)):
+        assert {path.split(".")[-2] for path in stored.inputFiles()} == {codec}
